@@ -15,9 +15,12 @@ def literal_rows(spark: SparkSession, rows: Iterable[Mapping[str, Any]], schema:
 
     `schema` is a DDL string. Fields that a row lacks are null; fields not in it are ignored.
     """
-    document = F.lit(json.dumps({"rows": list(rows)}, default=str))
+    listed = list(rows)
+    document = F.lit(json.dumps({"rows": listed}, default=str))
     parsed = F.from_json(document, f"rows array<struct<{schema}>>", {"mode": "FAILFAST"})
-    return spark.range(1, numPartitions=1).select(F.inline(parsed["rows"]))
+    frame = spark.range(1, numPartitions=1).select(F.inline(parsed["rows"]))
+    # Spark drops a join with a frame that it can see is empty.
+    return frame if listed else frame.limit(0)
 
 
 def greatest_value(rows: DataFrame, column: str) -> Any:

@@ -18,6 +18,14 @@ from tillhouse.sources.invoices import read_invoice_lines, source_path
 from tillhouse.sources.schemas import FAILED, PASSED, WARNING, TableSpec, ddl
 from tillhouse.sources.warehouse import Warehouse
 
+CHECK_DETAILS = {
+    "clean_rows_available": "Lines with a positive price and a quantity; a load needs one.",
+    "unique_source_row_keys": "Lines whose key another line has, so that one would be lost.",
+    "required_fact_values_present": "Invoice numbers, codes and times that priced lines lack.",
+    "rejected_source_rows": "Lines set aside as unusable.",
+    "negative_quantities_marked_as_returns": "Lines that take goods back outside a return.",
+}
+
 _CHECK_COLUMNS = {
     "check_name": "string",
     "observed_value": "bigint",
@@ -94,42 +102,15 @@ def count_repeated_keys(keyed_lines: DataFrame) -> int:
 
 def judge(counts: SourceCounts, repeated_keys: int) -> list[Check]:
     """The outcome of each check. A failed one blocks a load; a warning does not."""
-
-    def expect_none(name: str, found: int, severity: str, details: str) -> Check:
-        return Check(name, found, severity if found else PASSED, details)
-
-    return [
-        Check(
-            "clean_rows_available",
-            counts.clean_rows,
-            PASSED if counts.clean_rows else FAILED,
-            "Lines with a positive price and a quantity; a load needs at least one.",
-        ),
-        expect_none(
-            "unique_source_row_keys",
-            repeated_keys,
-            FAILED,
-            "Lines whose key another line already has, so that one of them would be lost.",
-        ),
-        expect_none(
-            "required_fact_values_present",
-            counts.missing_values,
-            FAILED,
-            "Invoice numbers, product codes and times that priced lines lack.",
-        ),
-        expect_none(
-            "rejected_source_rows",
-            counts.source_rows - counts.clean_rows,
-            WARNING,
-            "Lines set aside as unusable.",
-        ),
-        expect_none(
-            "negative_quantities_marked_as_returns",
-            counts.negative_non_returns,
-            WARNING,
-            "Lines that take goods back on an invoice that is not a return.",
-        ),
-    ]
+    faults = {
+        "unique_source_row_keys": (repeated_keys, FAILED),
+        "required_fact_values_present": (counts.missing_values, FAILED),
+        "rejected_source_rows": (counts.source_rows - counts.clean_rows, WARNING),
+        "negative_quantities_marked_as_returns": (counts.negative_non_returns, WARNING),
+    }
+    outcomes = [("clean_rows_available", counts.clean_rows, PASSED if counts.clean_rows else FAILED)]
+    outcomes += [(name, found, status if found else PASSED) for name, (found, status) in faults.items()]
+    return [Check(name, found, status, CHECK_DETAILS[name]) for name, found, status in outcomes]
 
 
 def check_rows(spark: SparkSession, checks: Sequence[Check]) -> DataFrame:

@@ -86,10 +86,12 @@ class Table:
         return reduce(DataFrame.unionByName, parts)
 
     def read_or_empty(self, days: Iterable[date] | None = None) -> DataFrame:
-        return reduce(DataFrame.unionByName, self.parts(days) or [self.no_rows()])
+        parts = self.parts(days) or [literal_rows(self.spark, [], ddl(self.spec.columns))]
+        return reduce(DataFrame.unionByName, parts)
 
     def no_rows(self) -> DataFrame:
-        return literal_rows(self.spark, [], ddl(self.spec.columns)).limit(0)
+        """What a write of nothing would return."""
+        return literal_rows(self.spark, [], ddl(self.spec.stored_columns))
 
     def append(self, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Add rows, creating the table if need be, and return them as stored.
