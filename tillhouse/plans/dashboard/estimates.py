@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions import dates
 from tillhouse.functions.facts import is_registered, is_sale
-from tillhouse.functions.money import or_zero, total
+from tillhouse.functions.money import total
 from tillhouse.plans.dashboard.headlines import counted_values
 from tillhouse.scratch import materialize
 from tillhouse.sources.schemas import TableSpec
@@ -17,7 +17,7 @@ from tillhouse.sources.warehouse import Warehouse
 SKETCH_BITS = 14
 
 SHORT_WINDOW_DAYS = 28
-SHORT_WINDOWS_PER_YEAR = 13
+LONG_WINDOW_DAYS = 13 * SHORT_WINDOW_DAYS
 
 PERCENTILES = (50, 90, 99)
 
@@ -59,6 +59,20 @@ def period_estimates(sketches: DataFrame) -> DataFrame:
     )
 
 
+def _counted_on_later_days(sketches: DataFrame, delays: range, together: Column) -> DataFrame:
+    """Repeat each day's sketch on the days that follow it by each `delay`.
+
+    Few rows come in and many merges follow, so the rows are spread over the cluster first.
+    Those equal in `together` feed the same days and stay in one task, which merges them early.
+    """
+    tasks = sketches.sparkSession.sparkContext.defaultParallelism
+    return (
+        sketches.repartition(tasks, together)
+        .withColumn("delay", F.explode(F.lit(list(delays))))
+        .withColumn("date_id", F.date_add("date_id", "delay"))
+    )
+
+
 def rolling_customers(facts: DataFrame) -> DataFrame:
     """For every day, the registered buyers of the 28 and of the 364 days ending on it.
 
@@ -70,25 +84,15 @@ def rolling_customers(facts: DataFrame) -> DataFrame:
         .groupBy("date_id")
         .agg(_sketch(F.col("customer_id")).alias("buyers"), F.count("*").alias("lines"))
     )
-    first, last = map(dates.day_literal, daily.agg(F.min("date_id"), F.max("date_id")).first())
-
-    def counted_on_later_days(rows: DataFrame, times: int, step: int) -> DataFrame:
-        # Few rows come in and many sketch merges follow, so they are spread out first.
-        return (
-            rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, F.weekday("date_id") if step > 1 else dates.month_start())
-            .withColumn("delay", F.explode(F.sequence(F.lit(0), F.lit((times - 1) * step), F.lit(step))))
-            .withColumn("date_id", F.date_add("date_id", "delay"))
-            .where(F.col("date_id") <= last)
-        )
-
     four_weeks = (
-        counted_on_later_days(daily, SHORT_WINDOW_DAYS, 1)
+        _counted_on_later_days(daily, range(SHORT_WINDOW_DAYS), dates.month_start())
         .groupBy("date_id")
         .agg(_merged("buyers").alias("buyers"), F.sum("lines").alias("lines"))
     )
+    phase = F.pmod(F.unix_date("date_id"), SHORT_WINDOW_DAYS)
     is_current = F.col("delay") == 0
     estimates = (
-        counted_on_later_days(four_weeks, SHORT_WINDOWS_PER_YEAR, SHORT_WINDOW_DAYS)
+        _counted_on_later_days(four_weeks, range(0, LONG_WINDOW_DAYS, SHORT_WINDOW_DAYS), phase)
         .groupBy("date_id")
         .agg(
             F.max(F.when(is_current, F.hll_sketch_estimate("buyers"))).alias("customers_28d"),
@@ -96,7 +100,7 @@ def rolling_customers(facts: DataFrame) -> DataFrame:
             F.max(F.when(is_current, F.col("lines"))).alias("lines_28d"),
         )
     )
-    calendar = facts.sparkSession.range(1).select(F.explode(F.sequence(first, last)).alias("date_id"))
+    calendar = daily.selectExpr("explode(sequence(min(date_id), max(date_id))) AS date_id")
     return calendar.join(estimates, "date_id", "left").fillna(0)
 
 

@@ -64,7 +64,8 @@ def period_figures(facts: DataFrame) -> DataFrame:
         spread_over_periods(facts.groupBy(year).agg(*_sums()))
         .groupBy("period")
         .agg(
-            *(total(name).alias(name) for name in (*amounts, "returned")),
+            *(total(name).alias(name) for name in amounts),
+            total_or_zero("returned").alias("returned"),
             F.sum("net_units").alias("net_units"),
         )
     )

@@ -108,10 +108,13 @@ class WeeklyHistory:
         )
 
     def _without_gaps(self, measure: str) -> Column:
-        gap = "week.week_no - if(i = 0, 0, sold[i - 1].week_no) - 1"
-        padded = f"transform(sold, (week, i) -> array_append(array_repeat(0L, {gap}), week.{measure}))"
-        tail = f"array_repeat(0L, {self.weeks} - element_at(sold, -1).week_no)"
-        return F.expr(f"concat(flatten({padded}), {tail})")
+        """Each week in `sold` after the zeros since the one before it, and zeros to the end."""
+        return F.expr(f"""
+            flatten(zip_with(sold, array_prepend(sold.week_no, 0), (week, previous) -> if(
+                week IS NULL,
+                array_repeat(0L, {self.weeks} - previous),
+                array_append(array_repeat(0L, week.week_no - previous - 1), week.{measure}))))
+        """)
 
 
 def history_in(spark: SparkSession, folder: str) -> WeeklyHistory:

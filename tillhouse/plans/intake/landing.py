@@ -106,6 +106,12 @@ def gate_deliveries(warehouse: Warehouse, parsed: Deliveries) -> DataFrame:
     return checks.select(*_GATE_COLUMNS)
 
 
+def gate_folder(warehouse: Warehouse, landing_folder: str) -> DataFrame:
+    with Scratch(warehouse.spark) as scratch:
+        parsed = Deliveries.in_folder(warehouse.spark, landing_folder, scratch)
+        return gate_deliveries(warehouse, parsed)
+
+
 def csv_header_check(spark: SparkSession, folder: str) -> DataFrame:
     """For each archived delivery, whether it can be loaded and else the column that it lacks."""
     headers = read_headers(read_archive(spark, folder))

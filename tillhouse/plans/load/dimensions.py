@@ -81,14 +81,14 @@ def add_dates(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
 
 
 def add_locations(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
-    """Add unknown countries. They are written in name order, so their ids ascend with it."""
-    locations = warehouse.table(DIM_LOCATION)
-    new = unseen_rows(lines.select("country").distinct(), locations.read_or_empty(), ["country"])
-    return locations.append(new.orderBy("country"))
+    return _add_unseen(warehouse.table(DIM_LOCATION), lines.select("country").distinct(), "country")
 
 
 def _add_unseen(table: Table, rows: DataFrame, key: str) -> DataFrame:
-    return table.append(unseen_rows(rows, table.read_or_empty(), [key]))
+    """Append and return the rows with a new key. Ids that the table draws ascend with the key."""
+    table.compact()
+    new = unseen_rows(rows, table.read_or_empty(), [key])
+    return table.append(new.orderBy(key) if table.spec.serial else new)
 
 
 def update_dimensions(warehouse: Warehouse, lines: DataFrame, recost: bool) -> None:

@@ -15,6 +15,19 @@ from tillhouse.sources.schemas import DIM_LOCATION, DIM_PRODUCT, FACT_SALES
 from tillhouse.sources.tables import Table
 from tillhouse.sources.warehouse import Warehouse
 
+# What a fact needs of a keyed line. Leaving the description out keeps it out of the shuffles.
+FACT_INPUTS = (
+    "source_row_key",
+    "invoice_no",
+    "stock_code",
+    "customer_id",
+    "date_id",
+    "country",
+    "quantity",
+    "price",
+    "is_return",
+)
+
 # A fact without the ids and the time that the warehouse gave it.
 LINE_COLUMNS = (
     "source_row_key",

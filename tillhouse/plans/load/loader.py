@@ -7,10 +7,10 @@ the lines' keys keep out what is already there.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from datetime import date
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,27 +20,14 @@ from tillhouse.plans.intake.cleaning import clean, quarantine_rejects, with_keys
 from tillhouse.plans.intake.quality import SourceCounts, count_repeated_keys, count_source, judge
 from tillhouse.plans.load.audit import RunRecord, log_checks, logged_run
 from tillhouse.plans.load.dimensions import update_dimensions
-from tillhouse.plans.load.facts import days_of, new_facts
-from tillhouse.plans.load.mark import next_range, read_mark, write_mark
+from tillhouse.plans.load.facts import FACT_INPUTS, days_of, new_facts
+from tillhouse.plans.load.mark import pending_ranges, read_mark, write_mark
 from tillhouse.scratch import Scratch
 from tillhouse.session import run_together
 from tillhouse.sources.invoices import read_invoice_lines
 from tillhouse.sources.schemas import FACT_SALES, FAILED
 from tillhouse.sources.warehouse import Warehouse
 
-# What a fact needs of a keyed line. Leaving the description out keeps it out of the shuffles.
-_FACT_INPUTS = (
-    "source_row_key",
-    "invoice_no",
-    "stock_code",
-    "customer_id",
-    "date_id",
-    "country",
-    "quantity",
-    "price",
-    "is_return",
-)
-
 
 @dataclass(frozen=True)
 class LoadOptions:
@@ -75,14 +62,11 @@ class LoadResult:
     facts: DataFrame
 
 
-ChunkListener = Callable[[RunRecord, StoredChunk], None]
-
-
 def run_load(
     warehouse: Warehouse,
     source_path: str,
     options: LoadOptions = LoadOptions(),
-    on_stored: ChunkListener | None = None,
+    on_stored: Callable[[RunRecord, StoredChunk], None] | None = None,
 ) -> LoadResult:
     """Load the source's days after the mark, under audit.
 
@@ -90,33 +74,39 @@ def run_load(
     failed; other errors are logged and raised. `on_stored` hears of each chunk once its facts
     are stored and before the mark moves past it.
     """
-    spark = warehouse.spark
+    spark, chunks = warehouse.spark, []
     with logged_run(warehouse, source_path) as record, Scratch(spark) as scratch:
-        source = read_invoice_lines(spark, source_path)
-        mark = read_mark(warehouse)
-        lines = clean(source)
+        source, mark = run_together(
+            spark, partial(read_invoice_lines, spark, source_path), partial(read_mark, warehouse)
+        )
         counts, pending = run_together(
             spark,
             lambda: count_source(source, options.strict),
-            lambda: scratch.materialize(_keyed_after(lines, mark)),
+            lambda: scratch.materialize(_keyed_after(clean(source), mark)),
         )
-        _record_counts(record, counts, mark, options)
-        checks = judge(counts, count_repeated_keys(pending))
-        log_checks(warehouse, record.run_id, checks)
+        ranges = pending_ranges(mark, counts.clean_by_day, options.chunk_days)
+        due = ranges if options.backfill else ranges[:1]
+        _record_counts(record, counts, mark, due)
 
-        chunks: list[StoredChunk] = []
+        checks = judge(counts, count_repeated_keys(pending))
+        steps = [partial(log_checks, warehouse, record.run_id, checks)]
+        if not options.strict:
+            steps.append(partial(quarantine_rejects, warehouse, source))
         if failed := [check.check_name for check in checks if check.status == FAILED]:
             record.error_message = f"Blocked by failed quality checks: {', '.join(failed)}"
         else:
-            if not options.strict:
-                quarantine_rejects(warehouse, source)
-            update_dimensions(warehouse, lines, recost=True)
-            chunks = _store_chunks(
-                warehouse, scratch, pending, counts, mark, options, record, on_stored
-            )
+            steps.append(partial(update_dimensions, warehouse, clean(source), recost=True))
+        run_together(spark, *steps)
+
+        if due and not failed:
+            for chunk in _store_facts(warehouse, pending, due, scratch):
+                if on_stored:
+                    on_stored(record, chunk)
+                write_mark(warehouse, chunk.days.last)
+                chunks.append(chunk)
 
         appended = [chunk.facts for chunk in chunks] or [warehouse.table(FACT_SALES).no_rows()]
-        facts = reduce(DataFrame.unionByName, appended)
+        facts = reduce(DataFrame.union, appended)
         record.inserted_fact_rows = facts.count() if chunks else 0
     return LoadResult(record, chunks, facts)
 
@@ -124,51 +114,33 @@ def run_load(
 def _keyed_after(lines: DataFrame, mark: date | None) -> DataFrame:
     """Identical lines share their day, so the days behind the mark need no keys at all."""
     pending = lines if mark is None else lines.where(F.col("date_id") > day_literal(mark))
-    return with_keys(pending).select(*_FACT_INPUTS)
+    return with_keys(pending).select(*FACT_INPUTS)
 
 
 def _record_counts(
-    record: RunRecord, counts: SourceCounts, mark: date | None, options: LoadOptions
+    record: RunRecord, counts: SourceCounts, mark: date | None, due: list[DayRange]
 ) -> None:
     by_day = counts.clean_by_day
-    due = next_range(mark, by_day, 0 if options.backfill else options.chunk_days)
     record.source_rows = counts.source_rows
     record.clean_rows = counts.clean_rows
     record.rejected_rows = counts.source_rows - counts.clean_rows
-    record.candidate_fact_rows = sum(rows for day, rows in by_day.items() if due and day in due)
+    record.candidate_fact_rows = sum(by_day.get(day, 0) for days in due for day in days)
     record.late_rows = sum(rows for day, rows in by_day.items() if mark and day <= mark)
     record.last_source_date = max(by_day, default=None)
 
 
-def _store_chunks(
-    warehouse: Warehouse,
-    scratch: Scratch,
-    pending: DataFrame,
-    counts: SourceCounts,
-    mark: date | None,
-    options: LoadOptions,
-    record: RunRecord,
-    on_stored: ChunkListener | None,
-) -> list[StoredChunk]:
-    remaining = next_range(mark, counts.clean_by_day)
-    if remaining is None:
-        return []
-    facts = new_facts(warehouse, pending, remaining)
-    if options.backfill:
-        # Joined once and laid out by day, so that each chunk reads only its own rows.
+def _store_facts(
+    warehouse: Warehouse, keyed_lines: DataFrame, due: list[DayRange], scratch: Scratch
+) -> Iterator[StoredChunk]:
+    """Append the new facts of one range after the other, pausing after each."""
+    table, is_staged = warehouse.table(FACT_SALES), len(due) > 1
+    facts = new_facts(warehouse, keyed_lines, DayRange(due[0].first, due[-1].last))
+    if is_staged:
+        # Joined once and laid out by day, so that each range only has to copy its own rows.
         by_day = facts.repartitionByRange("date_id", "source_row_key")
-        facts = scratch.materialize(by_day.sortWithinPartitions("date_id"))
-
-    table, chunks = warehouse.table(FACT_SALES), []
-    while days := next_range(mark, counts.clean_by_day, options.chunk_days):
-        chunks.append(StoredChunk(days, table.append(facts.where(days.holds()))))
-        if on_stored:
-            on_stored(record, chunks[-1])
-        mark = days.last
-        write_mark(warehouse, mark)
-        if not options.backfill:
-            break
-    return chunks
+        facts = scratch.materialize(table.with_serial(by_day.sortWithinPartitions("date_id")))
+    for days in due:
+        yield StoredChunk(days, table.append(facts.where(days.holds()), in_day_order=is_staged))
 
 
 def load_late_lines(warehouse: Warehouse, source_path: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Collection
-from datetime import date, timedelta
+from datetime import date
 
 from tillhouse.functions.dates import DayRange
 from tillhouse.operators.frames import greatest_value, literal_rows
@@ -21,14 +21,20 @@ def write_mark(warehouse: Warehouse, mark: date | None) -> None:
     warehouse.table(ETL_CONTROL).replace(row)
 
 
-def next_range(
+def pending_ranges(
     mark: date | None, source_days: Collection[date], chunk_days: int = 0
-) -> DayRange | None:
-    """The days to load next, at most `chunk_days` of them unless that is 0; None if none is left."""
-    if not source_days or (mark is not None and mark >= max(source_days)):
-        return None
-    first = min(source_days) if mark is None else mark + timedelta(days=1)
-    length = (max(source_days) - first).days + 1
-    if chunk_days > 0:
-        length = min(length, chunk_days)
-    return DayRange(first, first + timedelta(days=length - 1))
+) -> list[DayRange]:
+    """The days from the mark to the source's last, cut into ranges of `chunk_days`; 0 gives one.
+
+    Each range starts the day after the one before it ends, so a load that resumes from any of
+    their marks continues with the same ranges. A range may well hold no lines.
+    """
+    if not source_days:
+        return []
+    first = min(source_days).toordinal() if mark is None else mark.toordinal() + 1
+    last = max(source_days).toordinal()
+    length = chunk_days if chunk_days > 0 else max(last - first + 1, 1)
+    return [
+        DayRange(date.fromordinal(start), date.fromordinal(min(start + length - 1, last)))
+        for start in range(first, last + 1, length)
+    ]

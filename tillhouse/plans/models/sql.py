@@ -88,7 +88,7 @@ GROUP BY stock_code HAVING count(*) >= 8
 
 # The rows and the known columns of the queries whose other columns come from a fitted model.
 
-SEASONAL_HOLDOUT = f"""
+SEASONAL_HOLDOUT_ROWS = f"""
 WITH {WEEKLY}
 SELECT stock_code, week_start, revenue AS actual,
     max(next_week) FILTER (week_no = weeks - 13) OVER product AS baseline
@@ -97,7 +97,7 @@ QUALIFY week_no > weeks - 13
     AND count(*) FILTER (revenue > 0 AND week_no <= weeks - 13) OVER product >= 52
 """
 
-DEMAND_MODEL_HOLDOUT = f"""
+DEMAND_MODEL_HOLDOUT_ROWS = f"""
 WITH {WEEKLY}
 SELECT stock_code, week_start, revenue AS actual, predicted AS baseline FROM series
 QUALIFY weeks >= 26 AND week_no > weeks - 8

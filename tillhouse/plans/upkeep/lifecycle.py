@@ -17,6 +17,7 @@ from tillhouse.sources.schemas import (
     FORECAST_SALES,
     WAREHOUSE_TABLES,
 )
+from tillhouse.sources.tables import MOST_FOLDERS
 from tillhouse.sources.warehouse import Warehouse
 
 
@@ -31,7 +32,7 @@ def reset(warehouse: Warehouse) -> None:
         run_together(warehouse.spark, *steps, partial(write_mark, fresh, None))
 
 
-def compact(warehouse: Warehouse, most_folders: int = 100) -> list[str]:
+def compact(warehouse: Warehouse, most_folders: int = MOST_FOLDERS) -> list[str]:
     """Rewrite each core table that has grown beyond `most_folders` writes as a single one.
 
     Returns all folders that are superseded, for the storage owner to expire once the queries
@@ -39,8 +40,7 @@ def compact(warehouse: Warehouse, most_folders: int = 100) -> list[str]:
     """
     tables = [warehouse.table(spec) for spec in WAREHOUSE_TABLES]
     for table in tables:
-        if table.folder_count() > most_folders:
-            table.replace(table.read())
+        table.compact(most_folders)
     return [folder for table in tables for folder in table.superseded_folders()]
 
 

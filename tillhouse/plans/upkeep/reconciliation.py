@@ -2,24 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import day_literal
 from tillhouse.functions.lines import line_revenue
-from tillhouse.functions.money import total
+from tillhouse.functions.money import or_zero, total
 from tillhouse.plans.intake.cleaning import clean, with_keys
 from tillhouse.sources.invoices import source_in
 from tillhouse.sources.warehouse import Warehouse
 
-# A matched pair reports twice: the line on its day, and the facts on theirs.
-_BOTH_SIDES = """
-    stack(2,
-        source_day, 1L, 0L, if(copies IS NULL, 1L, 0L), 0L, source_revenue,
-        fact_day, 0L, copies, 0L, if(source_day IS NULL, copies, 0L), -fact_revenue
-    ) AS (date_id, source_rows, fact_rows, missing_rows, unexplained_rows, revenue_gap)
-"""
-
 
 def reconcile(lines: DataFrame, facts: DataFrame) -> DataFrame:
     """For each day within the span of the clean `lines`, what is on one side only.
@@ -30,18 +22,28 @@ def reconcile(lines: DataFrame, facts: DataFrame) -> DataFrame:
     first, last = lines.agg(F.min("date_id"), F.max("date_id")).first()
     in_span = F.col("date_id").between(day_literal(first), day_literal(last))
     source = with_keys(lines).select(
-        "source_row_key", F.col("date_id").alias("source_day"), line_revenue().alias("source_revenue")
-    )
-    stored = facts.groupBy("source_row_key", F.when(in_span, F.col("date_id")).alias("fact_day")).agg(
-        F.count("*").alias("copies"), total("revenue").alias("fact_revenue")
+        "source_row_key", "date_id", F.lit(1).alias("lines"), line_revenue().alias("gap")
     )
-    counts = ("source_rows", "fact_rows", "missing_rows", "unexplained_rows")
+    stored = facts.groupBy("source_row_key", F.when(in_span, F.col("date_id")).alias("date_id"))
+    same_key = Window.partitionBy("source_row_key")
+
+    def without_partner(side: str, other: str) -> Column:
+        return F.when(F.count(other).over(same_key) == 0, F.col(side))
+
     return (
-        source.join(stored, "source_row_key", "full")
-        .selectExpr(_BOTH_SIDES)
+        stored.agg(F.count("*").alias("facts"), (-total("revenue")).alias("gap"))
+        .unionByName(source, allowMissingColumns=True)
+        .withColumn("missing", without_partner("lines", "facts"))
+        .withColumn("unexplained", without_partner("facts", "lines"))
         .where("date_id IS NOT NULL")
         .groupBy("date_id")
-        .agg(*(F.sum(name).alias(name) for name in counts), total("revenue_gap").alias("revenue_gap"))
+        .agg(
+            F.count("lines").alias("source_rows"),
+            or_zero(F.sum("facts")).alias("fact_rows"),
+            F.count("missing").alias("missing_rows"),
+            or_zero(F.sum("unexplained")).alias("unexplained_rows"),
+            total("gap").alias("revenue_gap"),
+        )
     )
 
 

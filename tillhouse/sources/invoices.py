@@ -10,7 +10,7 @@ from tillhouse.operators.ranking import rank_with_running_total
 from tillhouse.scratch import Scratch
 from tillhouse.sources import deliveries, workbooks
 from tillhouse.sources.headers import MissingColumnError, columns_by_field
-from tillhouse.sources.schemas import INVOICE_LINES, SOURCE_FIELDS
+from tillhouse.sources.schemas import INVOICE_LINES, SOURCE_FIELDS, casts
 from tillhouse.sources.warehouse import export_path
 
 
@@ -32,7 +32,7 @@ def read_invoice_lines(spark: SparkSession, path: str) -> DataFrame:
         lines = _numbered_across_parts(workbooks.read_workbooks(spark, path, Scratch(spark)))
     else:
         lines = _parquet_lines(spark, path)
-    return lines.selectExpr(*(f"CAST({n} AS {to}) AS {n}" for n, to in INVOICE_LINES.columns.items()))
+    return lines.selectExpr(*casts(INVOICE_LINES.columns))
 
 
 def source_path(folder: str) -> str:

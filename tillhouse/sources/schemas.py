@@ -13,6 +13,11 @@ def ddl(columns: Mapping[str, str]) -> str:
     return ", ".join(f"{name} {kind}" for name, kind in columns.items())
 
 
+def casts(columns: Mapping[str, str]) -> list[str]:
+    """Select expressions that give a frame exactly these columns and types."""
+    return [f"CAST({name} AS {kind}) AS {name}" for name, kind in columns.items()]
+
+
 @dataclass(frozen=True)
 class TableSpec:
     """A table's columns, and what a write fills in when it is not given.

@@ -24,11 +24,13 @@ from pyspark.sql import functions as F
 from tillhouse import files
 from tillhouse.functions.dates import DayRange, day_literal, month_start, time_literal, utc_now
 from tillhouse.operators.frames import greatest_value, literal_rows
-from tillhouse.sources.schemas import TableSpec, ddl
+from tillhouse.sources.schemas import TableSpec, casts, ddl
+
+MOST_FOLDERS = 100
 
 _FULL, _APPEND = "full", "append"
 _MONTH = "stored_month"
-_WRITE_FOLDER = re.compile(r"(.*/write=(\d+)-(full|append)(?:-([^/]+))?)(?:/_SUCCESS)?")
+_WRITE_FOLDER = re.compile(r"(.*/write=(\d+)-(full|append)(?:-[^/]+)?)(?:/_SUCCESS)?")
 
 
 class MissingTableError(FileNotFoundError):
@@ -38,7 +40,6 @@ class MissingTableError(FileNotFoundError):
 class _Write(NamedTuple):
     number: int
     kind: str
-    label: str | None
     path: str
 
 
@@ -52,7 +53,8 @@ class Export:
         """The whole export, whatever the `days`: nothing is known of how its rows were dated."""
         if not files.exists(self.spark, self.path):
             return []
-        return [self.spark.read.schema(ddl(self.spec.columns)).parquet(self.path)]
+        columns = self.spec.columns
+        return [self.spark.read.schema(ddl(columns)).parquet(self.path).selectExpr(*columns)]
 
 
 class Table:
@@ -93,19 +95,30 @@ class Table:
         """What a write of nothing would return."""
         return literal_rows(self.spark, [], ddl(self.spec.stored_columns))
 
-    def append(self, rows: DataFrame, label: str | None = None) -> DataFrame:
+    def append(
+        self, rows: DataFrame, label: str | None = None, in_day_order: bool = False
+    ) -> DataFrame:
         """Add rows, creating the table if need be, and return them as stored.
 
         An append with the `label` of an earlier one is skipped, which makes it safe to repeat.
+        Rows that are already `in_day_order` are spared the shuffle that gathers each month.
         """
         if label is not None:
             for earlier in self._writes(f"write=*-{_APPEND}-{label}/_SUCCESS"):
                 return self._scan([earlier])
-        return self._write(rows, _APPEND, label)
+        return self._write(rows, _APPEND, label, in_day_order)
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make `rows` the table's new version, and return them as stored."""
-        return self._write(rows, _FULL, None)
+        return self._write(rows, _FULL)
+
+    def with_serial(self, rows: DataFrame) -> DataFrame:
+        """Give rows that are about to be written new ids, ascending in their order.
+
+        Each task draws from a range of its own, so a retried task repeats no other's id.
+        """
+        ids = F.monotonically_increasing_id() + self.next_serial()
+        return rows.withColumn(self.spec.serial, ids)
 
     def next_serial(self) -> int:
         """An id above all stored ones. Ids only rise, so the newest write usually settles it."""
@@ -123,6 +136,11 @@ class Table:
         """How many written folders a read has to open."""
         return len(self._current_writes())
 
+    def compact(self, most_folders: int = MOST_FOLDERS) -> None:
+        """Rewrite the table as one folder if appends have spread it over too many."""
+        if self.folder_count() > most_folders:
+            self.replace(self.read())
+
     def superseded_folders(self) -> list[str]:
         """Folders older than the latest full write, which only readers begun before it need."""
         current = self._current_writes()
@@ -133,7 +151,7 @@ class Table:
     def _writes(self, pattern: str) -> list[_Write]:
         paths = files.matching(self.spark, f"{self.folder}/{pattern}")
         found = filter(None, map(_WRITE_FOLDER.fullmatch, paths))
-        return [_Write(int(match[2]), match[3], match[4], match[1]) for match in found]
+        return [_Write(int(match[2]), match[3], match[1]) for match in found]
 
     def _current_writes(self) -> list[_Write]:
         finished = self._writes("write=*/_SUCCESS")
@@ -150,7 +168,7 @@ class Table:
         )
         if self.spec.dated_by and days is not None:
             rows = rows.where(self._may_hold(sorted(days)))
-        return rows.select(*columns)
+        return rows.selectExpr(*columns)
 
     def _may_hold(self, days: list[date]) -> Column:
         """A test for the month folders, and within them the row groups, that hold these days."""
@@ -161,31 +179,28 @@ class Table:
             F.isnull(self.spec.dated_by) | DayRange(days[0], days[-1]).holds(self.spec.dated_by)
         )
 
-    def _write(self, rows: DataFrame, kind: str, label: str | None) -> DataFrame:
-        spec, partitions = self.spec, []
+    def _write(
+        self, rows: DataFrame, kind: str, label: str | None = None, in_day_order: bool = False
+    ) -> DataFrame:
+        spec, given = self.spec, rows.columns
+        partitions = [_MONTH] if spec.dated_by else []
         if spec.dated_by:
+            rows = rows.withColumn(_MONTH, month_start(spec.dated_by))
             # Rebalancing gathers a small month into one file and splits a large one over tasks.
-            partitions = [_MONTH]
-            rows = (
-                rows.withColumn(_MONTH, month_start(spec.dated_by))
-                .hint("rebalance", _MONTH)
-                .sortWithinPartitions(_MONTH, spec.dated_by)
-            )
-        typed = [f"CAST({name} AS {to}) AS {name}" for name, to in spec.stored_columns.items()]
-        rows = rows.withColumns(self._filled_columns(rows.columns)).selectExpr(*typed, *partitions)
+            rows = rows if in_day_order else rows.hint("rebalance", _MONTH)
+            rows = rows.sortWithinPartitions(_MONTH, spec.dated_by)
+        if spec.serial and spec.serial not in given:
+            rows = self.with_serial(rows)
+        if spec.stamped and spec.stamped not in given:
+            rows = rows.withColumn(spec.stamped, time_literal(utc_now()))
+        for name in spec.defaults.keys() - given:
+            rows = rows.withColumn(name, F.lit(spec.defaults[name]))
 
         number = self.next_write_number()
         path = f"{self.folder}/write={number:08d}-{kind}" + (f"-{label}" if label else "")
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(path, mode="errorifexists", partitionBy=partitions or None)
-        return self._scan([_Write(number, kind, label, path)])
-
-    def _filled_columns(self, given: list[str]) -> dict[str, Column]:
-        spec = self.spec
-        filled = {name: F.lit(value) for name, value in spec.defaults.items()}
-        if spec.stamped:
-            filled[spec.stamped] = time_literal(utc_now())
-        if spec.serial and spec.serial not in given:
-            # Drawn in the writing task from a range of its own, so a retry repeats no other's id.
-            filled[spec.serial] = F.monotonically_increasing_id() + self.next_serial()
-        return {name: value for name, value in filled.items() if name not in given}
+        (
+            rows.selectExpr(*casts(spec.stored_columns), *partitions)
+            .write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+            .parquet(path, mode="errorifexists", partitionBy=partitions or None)
+        )
+        return self._scan([_Write(number, kind, path)])

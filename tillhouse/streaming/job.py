@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -19,6 +20,8 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_starting = Lock()
+
 
 @dataclass(frozen=True)
 class StreamJob:
@@ -40,7 +43,7 @@ class StreamJob:
         )
         spark = self.warehouse.spark
         partitions = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-        with _fallback_settings(spark, {**_STATE_SETTINGS, **partitions}):
+        with _starting, _fallback_settings(spark, {**_STATE_SETTINGS, **partitions}):
             return writer.start()
 
     def catch_up(self) -> None:
