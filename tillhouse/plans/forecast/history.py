@@ -138,7 +138,7 @@ def sum_of_weeks(counts: Sequence[int], measure: str = "pence") -> Column:
 
 
 def _entry(count: int, measure: str) -> str:
-    return f"coalesce(get({measure}, week_no - 1 - ({count})), 0L)"
+    return f"coalesce(get({measure}, week_no - ({count + 1})), 0L)"
 
 
 def dense_weeks(history: WeeklyHistory) -> DataFrame:

@@ -30,64 +30,77 @@ QUARTER_WEEKS = 13
 FITS = 4
 
 
-def _features(history: WeeklyHistory) -> list[Column]:
-    """The inputs for `week_no`, all from earlier weeks. Most scale with the product's size."""
-    month, quarter = range(1, 5), range(1, QUARTER_WEEKS + 1)
-    quarter_mean = sum_of_weeks(quarter) / (100 * QUARTER_WEEKS)
-    selling_share = sum((weeks_ago(back) > 0).cast("int") for back in quarter) / QUARTER_WEEKS
-
-    usual_price = ratio(sum_of_weeks(quarter), sum_of_weeks(quarter, "units"))
-    price_move = or_zero(ratio(ratio(weeks_ago(1), weeks_ago(1, "units")), usual_price) - 1)
+def _with_summaries(weeks: DataFrame) -> DataFrame:
+    """Add what is known of a product going into `week_no`, with amounts in pounds."""
+
+    def over_quarter(measure: str, term: str) -> Column:
+        quarter = f"slice({measure}, week_no - {QUARTER_WEEKS}, {QUARTER_WEEKS})"
+        return F.expr(f"aggregate({quarter}, 0L, (sum, value) -> sum + {term}) / {QUARTER_WEEKS}")
+
+    month = [weeks_ago(back) for back in range(1, 5)]
     after, before = sum_of_weeks(range(49, 53)), sum_of_weeks(range(53, 57))
-    last_years_turn = ratio_or_zero(after - before, F.abs(after) + F.abs(before))
-    time_of_year = F.dayofyear(history.week_start()) * (tau / 365.25)
+    return weeks.withColumns(
+        {
+            "month_mean": sum(month) / 400,
+            "median": (sum(month) - F.least(*month) - F.greatest(*month)) / 200,
+            "quarter_mean": over_quarter("pence", "value") / 100,
+            "quarter_units": over_quarter("units", "value"),
+            "selling_share": over_quarter("pence", "int(value > 0)"),
+            "last_price": ratio(weeks_ago(1), weeks_ago(1, "units")) / 100,
+            "last_years_turn": ratio_or_zero(after - before, F.abs(after) + F.abs(before)),
+        }
+    )
 
+
+def _features() -> list[Column]:
+    """The model's inputs. Nearly all scale with the product's size, so one model fits all."""
     median = F.col("median")
+    price_move = or_zero(ratio("last_price", ratio("quarter_mean", "quarter_units")) - 1)
+    time_of_year = F.dayofyear("week_start") * (tau / 365.25)
     return [
         weeks_ago(1) / 100,
         F.col("month_mean"),
-        F.sqrt(sum_of_weeks(month) / 400),
+        F.sqrt("month_mean"),
         median,
-        quarter_mean,
-        quarter_mean * selling_share,
+        F.col("quarter_mean"),
+        F.col("quarter_mean") * F.col("selling_share"),
         median * F.greatest(F.least(price_move, F.lit(0.5)), F.lit(-0.5)),
-        median * last_years_turn,
+        median * F.col("last_years_turn"),
         median * F.sin(time_of_year),
         median * F.cos(time_of_year),
     ]
 
 
 def examples(history: WeeklyHistory, first_week: int, last_week: int) -> DataFrame:
-    """One example per week and product that was active going into it."""
-    last_four = [weeks_ago(back) for back in range(1, 5)]
-    month_total = sum_of_weeks(range(1, 5))
-    middle_two = month_total - F.least(*last_four) - F.greatest(*last_four)
+    """One example per week and product that was active going into it, after the first quarter."""
     series = history.series(min_weeks=MIN_HISTORY_WEEKS, measures=("pence", "units"))
     return (
-        each_week(series, first_week, last_week)
-        .where(month_total > 0)
-        .withColumns({"month_mean": month_total / 400, "median": middle_two / 200})
+        _with_summaries(each_week(series, max(first_week, QUARTER_WEEKS + 1), last_week))
+        .where("month_mean > 0")
+        .withColumn("week_start", history.week_start())
         .select(
             "stock_code",
             "week_no",
-            history.week_start().alias("week_start"),
+            "week_start",
             to_pounds(weeks_ago(0)).alias("actual"),
             to_pounds(predicted(), scale=3).alias("baseline"),
             "month_mean",
             "median",
-            F.array(_features(history)).alias("inputs"),
+            F.array(_features()).alias("inputs"),
             (weeks_ago(0) / 100 - F.col("median")).alias("label"),
         )
     )
 
 
-def train(past: DataFrame, width: int) -> LinearRegressionModel:
-    """Fit the correction to `examples` that have `width` inputs."""
-    blank = blank_examples(past.sparkSession, width, labels=[0.0]).withColumn("month_mean", F.lit(0.0))
-    rows = past.select(blank.columns).union(blank).withColumn("features", array_to_vector("inputs"))
+def train(past: DataFrame) -> LinearRegressionModel:
+    """Fit the correction to `examples`."""
+    blank = blank_examples(past.sparkSession, len(_features()), labels=[0.0])
+    rows = past.unionByName(blank, allowMissingColumns=True).select(
+        array_to_vector("inputs").alias("features"), "label", or_zero("month_mean").alias("usual")
+    )
     regression = LinearRegression(solver="normal", fitIntercept=False, weightCol="weight")
     # Misses smaller than a pound plus a tenth of a usual week all weigh the same.
-    weight = F.expr("1 / greatest(abs(label - prediction), 1 + month_mean / 10)")
+    weight = F.expr("1 / greatest(abs(label - prediction), 1 + usual / 10)")
 
     fitted = rows.withColumn("prediction", F.lit(0.0))
     for _ in range(FITS):
@@ -108,10 +121,9 @@ def evaluate_demand_model(warehouse: Warehouse) -> DataFrame:
     """Train on the year before the holdout, save the model, and score the holdout with it."""
     history = WeeklyHistory.of(warehouse)
     cut = history.weeks - HOLDOUT_WEEKS
-    first_week = max(cut - TRAINING_WEEKS, QUARTER_WEEKS) + 1
-    rows = materialize(examples(history, first_week, history.weeks))
+    rows = materialize(examples(history, cut - TRAINING_WEEKS + 1, history.weeks))
     path = new_model_path(warehouse, MODEL_NAME)
-    train(rows.where(F.col("week_no") <= cut), len(_features(history))).save(path)
+    train(rows.where(F.col("week_no") <= cut)).save(path)
     return record_holdout(warehouse, MODEL_NAME, score(path, rows.where(F.col("week_no") > cut)))
 
 

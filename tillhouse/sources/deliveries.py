@@ -19,7 +19,7 @@ from pyspark.sql.streaming import DataStreamReader
 from tillhouse import files
 from tillhouse.functions import csv_text
 from tillhouse.scratch import Scratch
-from tillhouse.sources.headers import cell_of, field_positions, first_missing_field
+from tillhouse.sources.headers import cell_of, first_missing_field, with_positions
 from tillhouse.sources.schemas import SOURCE_FIELDS
 
 ENCODING = "ISO-8859-1"
@@ -138,7 +138,8 @@ def read_headers(numbered_lines: DataFrame) -> DataFrame:
             F.min_by("content", "line_no").alias("header"),
         )
         .withColumn("cells", csv_text.split_cells(F.decode("header", ENCODING)))
-        .withColumns({"field_count": F.array_size("cells"), "positions": field_positions(headers)})
+        .withColumn("field_count", F.array_size("cells"))
+        .transform(with_positions, headers)
         .withColumn("missing_column", F.when(is_csv, first_missing_field()))
         .withColumn("status", status)
         .drop("header", "cells")

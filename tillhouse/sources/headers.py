@@ -43,16 +43,20 @@ def columns_by_field(rows: DataFrame, source: str) -> dict[str, Column]:
     return found
 
 
-def field_positions(headers: Column) -> Column:
-    """For an array of headers, a struct of each field's position from 1, or 0 if it is absent."""
+def with_positions(rows: DataFrame, headers: Column) -> DataFrame:
+    """Add the struct `positions`: each field's place in an array of headers from 1, or else 0."""
     synonyms = F.create_map(*(F.lit(name) for pair in HEADER_SYNONYMS.items() for name in pair))
 
     def named(header: Column) -> Column:
         name = F.replace(F.lower(F.btrim(header, F.lit(_BLANKS))), F.lit(" "), F.lit("_"))
         return F.coalesce(F.try_element_at(synonyms, name), name)
 
-    names = F.transform(headers, named)
-    return F.struct(*(F.array_position(names, name).cast("int").alias(name) for name in SOURCE_FIELDS))
+    places = ", ".join(f"int(array_position(names, '{name}')) AS {name}" for name in SOURCE_FIELDS)
+    return (
+        rows.withColumn("names", F.transform(headers, named))
+        .withColumn("positions", F.expr(f"struct({places})"))
+        .drop("names")
+    )
 
 
 def first_missing_field() -> Column:

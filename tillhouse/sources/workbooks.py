@@ -22,8 +22,8 @@ from tillhouse.scratch import Scratch
 from tillhouse.sources.headers import (
     MissingColumnError,
     cell_of,
-    field_positions,
     first_missing_field,
+    with_positions,
 )
 from tillhouse.sources.schemas import SOURCE_FIELDS
 
@@ -50,7 +50,7 @@ def read_workbooks(spark: SparkSession, path: str, scratch: Scratch) -> DataFram
     headers = scratch.materialize(
         rows.groupBy("part")
         .agg(F.min("line_no").alias("header_line"), F.min_by("cells", "line_no").alias("header"))
-        .select("part", "header_line", field_positions(F.col("header")).alias("positions"))
+        .transform(with_positions, F.col("header"))
     )
     lacking = headers.select("part", first_missing_field().alias("field")).dropna().first()
     if lacking:

@@ -33,8 +33,8 @@ def batch_size_option(files_per_batch: int | None) -> dict[str, int]:
 def replay(spark: SparkSession, folder: str, spec: TableSpec, batches: int = REPLAY_BATCHES) -> DataFrame:
     """A table of the warehouse in `folder` as a stream of about `batches` batches.
 
-    An export of enough files is streamed where it lies. Any other table is first dealt out over
-    files by a hash of its id, so that its rows arrive in no particular order.
+    An export of enough files is streamed where it lies. Any other table is first cut into files
+    by ranges of its id, as it would have been delivered.
     """
     table = Warehouse(spark, folder).table(spec)
     rows, path = table.read(), export_path(folder, spec)
@@ -43,7 +43,7 @@ def replay(spark: SparkSession, folder: str, spec: TableSpec, batches: int = REP
         size = files.size_in_bytes(spark, table.folder if table.folder_count() else path)
         tasks = min(ceil(size / batches / _BYTES_PER_PIECE), spark.sparkContext.defaultParallelism)
         path, file_count = Scratch(spark).new_path(), batches * max(tasks, 1)
-        rows.repartition(file_count, rows.columns[0]).write.parquet(path)
+        rows.repartitionByRange(file_count, rows.columns[0]).write.parquet(path)
     return watch_folder(spark, path, rows.schema, ceil(file_count / batches))
 
 

@@ -1,7 +1,7 @@
 """Continuous loads: invoice lines into the fact table, and CSV deliveries as they land.
 
 Both give lines the keys that a batch load would, so identical lines must be numbered across
-batches. A *ledger* table records how many copies of each line every batch brought. Unlike
+batches. A *ledger* table records the digest of every line that each batch brought. Unlike
 stream state it can be as large as the facts, and a batch reads only the part for its own days.
 """
 
@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import replace
-from datetime import date
 from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +16,6 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.lines import line_revenue, rejection_reason, row_key
 from tillhouse.functions.money import or_zero, total
-from tillhouse.operators.joins import look_up
 from tillhouse.plans.intake.cleaning import LINE_QUARANTINE, clean, rejects, with_keys
 from tillhouse.plans.intake.landing import DELIVERED_FILES, DELIVERY_QUARANTINE, set_aside
 from tillhouse.plans.load.dimensions import update_dimensions
@@ -32,7 +30,7 @@ from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.inputs import REPLAY_BATCHES, batch_size_option, replay
 from tillhouse.streaming.job import StreamJob
 
-_LEDGER = {"digest": "string", "date_id": "date", "copies": "bigint", "batch_id": "bigint"}
+_LEDGER = {"digest": "string", "date_id": "date", "batch_id": "bigint"}
 
 LINE_LEDGER = TableSpec("streamed_line_ledger", _LEDGER, dated_by="date_id")
 STREAMED_LINE_QUARANTINE = replace(LINE_QUARANTINE, name="streamed_line_quarantine")
@@ -48,33 +46,31 @@ LANDED_LINES = TableSpec(
 
 
 class _LedgerBatch:
-    """One batch's clean lines, numbered among themselves within each value of `within`."""
+    """One batch's clean `lines`, numbered among themselves for each value of `within`."""
 
     def __init__(
-        self, ledger: Table, lines: DataFrame, batch_id: int, scratch: Scratch, within: Sequence[str] = ()
+        self,
+        ledger: Table,
+        batch_id: int,
+        lines: DataFrame,
+        scratch: Scratch,
+        within: Sequence[str] = (),
     ):
         self._ledger, self._batch_id, self._line = ledger, batch_id, [*within, "digest"]
-        self.lines: DataFrame
-        self.days: list[date]
-        self.lines, self.days = run_together(
-            ledger.spark, lambda: scratch.materialize(with_keys(lines, within)), lambda: days_of(lines)
-        )
+        self.lines = scratch.materialize(with_keys(lines, within).drop("source_row_key"))
+        self.days = days_of(self.lines)
 
     def record(self) -> None:
-        copies = self.lines.groupBy(*self._line, "date_id").agg(F.count("*").alias("copies"))
-        self._ledger.append(copies.withColumn("batch_id", F.lit(self._batch_id)), _label(self._batch_id))
+        entries = self.lines.withColumn("batch_id", F.lit(self._batch_id))
+        self._ledger.append(entries, _label(self._batch_id))
 
     def keyed(self) -> DataFrame:
         """The lines, with keys that count on from the copies in earlier batches."""
-        earlier = (
-            self._ledger.read_or_empty(self.days)
-            .where(F.col("batch_id") < self._batch_id)
-            .groupBy(self._line)
-            .agg(F.sum("copies").alias("earlier"))
-        )
+        earlier = self._ledger.read_or_empty(self.days).where(F.col("batch_id") < self._batch_id)
+        copies = earlier.groupBy(*self._line, "date_id").count().drop("date_id")
         return (
-            look_up(self.lines, earlier.hint("merge"), self._line)
-            .withColumn("duplicate_ordinal", F.col("duplicate_ordinal") + or_zero("earlier"))
+            self.lines.join(copies.hint("merge"), self._line, "left")
+            .withColumn("duplicate_ordinal", F.col("duplicate_ordinal") + or_zero("count"))
             .withColumn("source_row_key", row_key())
         )
 
@@ -91,15 +87,17 @@ def fact_load_job(warehouse: Warehouse, source: DataFrame) -> StreamJob:
     """
 
     def load(batch: DataFrame, batch_id: int) -> None:
+        quarantine = warehouse.table(STREAMED_LINE_QUARANTINE)
         with Scratch(warehouse.spark) as scratch:
-            numbered = _LedgerBatch(warehouse.table(LINE_LEDGER), clean(batch), batch_id, scratch)
+            numbered = _LedgerBatch(warehouse.table(LINE_LEDGER), batch_id, clean(batch), scratch)
             run_together(
                 warehouse.spark,
                 numbered.record,
-                lambda: warehouse.table(STREAMED_LINE_QUARANTINE).append(rejects(batch), _label(batch_id)),
+                lambda: quarantine.append(rejects(batch), _label(batch_id)),
                 lambda: update_dimensions(warehouse, numbered.lines, recost=False),
             )
-            warehouse.table(FACT_SALES).append(new_facts(warehouse, numbered.keyed(), numbered.days))
+            facts = new_facts(warehouse, numbered.keyed(), numbered.days)
+            warehouse.table(FACT_SALES).append(facts)
 
     return StreamJob(warehouse, "fact_load", source, load)
 
@@ -118,7 +116,7 @@ def landing_job(warehouse: Warehouse, landing_folder: str, files_per_batch: int
             position = F.expr("shiftleft(pmod(xxhash64(part), 4194304), 40) + line_no")
             lines = clean(parsed.well_formed()).withColumn("row_no", position).drop("text", "part")
             ledger, landed = warehouse.table(LANDED_LEDGER), warehouse.table(LANDED_LINES)
-            numbered = _LedgerBatch(ledger, lines, batch_id, scratch, within=["file_name"])
+            numbered = _LedgerBatch(ledger, batch_id, lines, scratch, within=["file_name"])
             distinct_lines = numbered.keyed().select(*LANDED_LINES.columns).distinct()
             faulty = set_aside(parsed.lines, F.coalesce("fault", rejection_reason()))
             run_together(

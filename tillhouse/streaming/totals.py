@@ -9,6 +9,7 @@ from tillhouse.functions.dates import day_literal, week_start
 from tillhouse.functions.facts import customer_segment, is_registered, is_sale
 from tillhouse.functions.lines import invoice_day, is_priced, line_revenue
 from tillhouse.functions.money import MONEY, total, total_or_zero
+from tillhouse.operators.ranking import ROWS_PER_TASK
 from tillhouse.plans.intake.cleaning import clean
 from tillhouse.plans.intake.profile import UNDATED
 from tillhouse.plans.intake.quality import fault_counts, overall_status
@@ -70,11 +71,19 @@ def _valued(source: DataFrame) -> DataFrame:
 def _with_order_markers(lines: DataFrame, key: str) -> DataFrame:
     """The lines, plus one `is_order` row for each sales invoice the first time it meets a `key`.
 
-    Streams cannot count distinct values. Counting these markers is exact, and its state is one
-    small entry per invoice, spread over all partitions, and not one growing set per key.
+    Streams cannot count distinct values. Counting these markers is exact, and its state is small
+    entries per invoice, spread over all partitions, and not one growing set per key. A stream
+    drops duplicates only after its shuffle, so a huge invoice is first thinned stretch by stretch.
     """
-    orders = lines.where(is_sale()).select(key, "invoice_no").dropDuplicates()
-    return lines.unionByName(orders.withColumn("is_order", F.lit(True)), allowMissingColumns=True)
+    orders = (
+        lines.where(is_sale())
+        .select(key, "invoice_no", F.expr(f"row_no div {ROWS_PER_TASK} AS stretch"))
+        .dropDuplicates()
+        .drop("stretch")
+        .dropDuplicates()
+        .withColumn("is_order", F.lit(True))
+    )
+    return lines.unionByName(orders, allowMissingColumns=True)
 
 
 def daily_kpis_job(warehouse: Warehouse, source: DataFrame) -> StreamJob:
