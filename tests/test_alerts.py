@@ -5,7 +5,7 @@ import pytest
 
 from tests.support.compare import tuples_of
 from tests.support.faults import stopped_at
-from tests.support.tables import day, fact, forecast_row, forecast_run, line, product, weekly_facts
+from tests.support.tables import day, fact, forecast_row, forecast_run, line, product
 from tillhouse import Warehouse
 from tillhouse.plans.alerts.dispatch import ALERT_OUTBOX, raise_alerts
 from tillhouse.plans.alerts.margins import margin_alerts
@@ -120,9 +120,7 @@ def test_the_webhook_gets_heading_and_message_as_json():
 
 def test_a_night_whose_forecast_fails_still_alerts_and_its_rerun_doubles_nothing(warehouse_of):
     tables = two_weeks(A=HALVED)
-    history = [
-        {**row, "date_id": day(7 * week - 70)} for week, row in enumerate(weekly_facts("A", [9] * 8))
-    ]
+    history = [fact(7 * week - 70, stock_code="A") for week in range(9)]
     warehouse = warehouse_of(
         fact_sales=tables["fact_sales"] + history,
         dim_product=tables["dim_product"],

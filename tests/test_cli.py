@@ -6,7 +6,6 @@ from tillhouse import Warehouse, cli
 from tillhouse.plans.load.mark import read_mark
 from tillhouse.plans.upkeep.summary import MONTHLY_SUMMARY
 from tillhouse.sources.schemas import ALERT_LOG, INVOICE_LINES
-from tillhouse.streaming.totals import DAILY_KPIS
 
 
 @pytest.fixture
@@ -43,10 +42,26 @@ def test_a_failed_check_sets_the_exit_status(warehouse, tmp_path):
     assert cli.main(["load", warehouse.root, source]) == 1
 
 
-def test_a_stream_runs_until_its_folder_is_used_up(warehouse, tmp_path):
+def test_a_stream_runs_until_its_folder_is_used_up(spark, warehouse, tmp_path):
     write_table(tmp_path / "inbox" / "a.parquet", INVOICE_LINES.columns, [line(), line()])
     assert cli.main(["stream", warehouse.root, str(tmp_path / "inbox"), "daily-kpis"]) == 0
-    assert tuples_of(DAILY_KPIS.read(warehouse), "net_revenue", "total_orders") == [(20, 1)]
+    output = str(tmp_path / "days")
+    assert cli.main(["live", warehouse.root, "daily-kpis", "--output", output]) == 0
+    assert tuples_of(spark.read.parquet(output), "net_revenue", "total_orders") == [(20, 1)]
+
+
+def test_a_mended_or_resent_delivery_is_loaded_once(warehouse, tmp_path):
+    # The delivery that lacks an invoice number is made up for the test.
+    first, second = (f"{invoice},MUG,Mug,1,1/2/2024 9:00,5,7,Norland" for invoice in "12")
+    landing = tmp_path / "landing"
+    write_csv(landing / "a.csv", [HEADER, first, first])
+    write_csv(landing / "b.csv", [HEADER, second, second[1:]])
+    cli.main(["load-csv", warehouse.root, str(landing)])
+    assert tuples_of(warehouse.facts(), "invoice_no") == [("1",), ("1",)]
+
+    write_csv(landing / "both mended.csv", [HEADER, first, first, second])
+    cli.main(["load-csv", warehouse.root, str(landing)])
+    assert tuples_of(warehouse.facts(), "invoice_no") == [("1",), ("1",), ("2",)]
 
 
 def test_a_year_is_refused_for_a_report_that_has_none(warehouse):

@@ -1,5 +1,4 @@
 from datetime import timedelta
-from pathlib import Path
 
 import numpy as np
 import pandas as pd
@@ -7,8 +6,9 @@ import pytest
 from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import functions as F
 
+from tests.support.awkward import LAST_DAY, awkward_tables
 from tests.support.compare import assert_same_rows, rows_of, run_sql, tuples_of
-from tests.support.tables import product, weekly_facts
+from tests.support.tables import day, fact, product, weekly_facts
 from tillhouse import Warehouse
 from tillhouse.functions.dates import day_literal, monday_of
 from tillhouse.plans.forecast.sql import WEEKLY_SERIES_DENSE
@@ -17,9 +17,14 @@ from tillhouse.plans.models.demand_model import evaluate_demand_model, feature_b
 from tillhouse.plans.models.repeat_purchase import (
     evaluate_repeat_purchase_model,
     repeat_purchase_model,
+    repeat_purchase_outlook,
 )
 from tillhouse.plans.models.scores import HOLDOUT_SCORE
-from tillhouse.plans.models.seasonal import evaluate_seasonal_model, seasonal_forecast
+from tillhouse.plans.models.seasonal import (
+    evaluate_seasonal_model,
+    seasonal_forecast,
+    seasonal_outlook,
+)
 from tillhouse.plans.models.weights import forecast_weights_fit
 from tillhouse.sources.schemas import FACT_SALES
 
@@ -86,7 +91,8 @@ def test_a_flat_product_is_forecast_flat(spark, folder_of):
 @pytest.mark.parametrize("evaluate", [evaluate_seasonal_model, evaluate_demand_model])
 def test_models_beat_the_baseline_on_held_out_weeks_and_record_it(spark, large_sample, evaluate):
     warehouse = Warehouse.trial(spark, large_sample)
-    holdout = pd.DataFrame(rows_of(evaluate(warehouse).drop("stock_code", "week_start")), dtype=float)
+    rows = rows_of(evaluate(warehouse).select("actual", "baseline", "forecast"))
+    holdout = pd.DataFrame(rows, dtype=float)
     errors = holdout.sub(holdout["actual"], axis=0).abs().sum() / holdout["actual"].abs().sum()
     assert errors["forecast"] < errors["baseline"]
     recorded = warehouse.read(HOLDOUT_SCORE).first()
@@ -102,7 +108,8 @@ def test_held_out_revenue_does_not_leak(spark, sample, evaluate, held_out_weeks,
     plain, inflated = Warehouse.trial(spark, sample), Warehouse.trial(spark, sample)
     start = monday_of(plain.latest_day()) - timedelta(weeks=held_out_weeks)
     factor = F.when(F.col("date_id") >= day_literal(start), 9).otherwise(1)
-    inflated.table(FACT_SALES).replace(plain.facts().withColumn("revenue", F.col("revenue") * factor))
+    facts = plain.facts().withColumn("revenue", F.col("revenue") * factor)
+    inflated.table(FACT_SALES).replace(facts)
 
     unaffected = F.col("week_start") < day_literal(start + timedelta(weeks=unaffected_weeks))
     before, after = (
@@ -118,7 +125,7 @@ def test_repeat_buyers_score_higher_and_the_model_is_saved(spark, large_sample,
     came_back, stayed_away = (scored.score[scored.ordered_again == flag] for flag in (True, False))
     area_under_curve = (np.sign(np.subtract.outer(came_back.values, stayed_away.values)) + 1) / 2
     assert area_under_curve.mean() >= 0.8
-    (saved,) = Path(warehouse.path("models/repeat_purchase")).iterdir()
+    (saved,) = (tmp_path / "models" / "repeat_purchase").iterdir()
     assert LogisticRegressionModel.load(str(saved)).numFeatures == 5
 
 
@@ -132,3 +139,23 @@ def test_later_orders_do_not_leak_into_repeat_purchase_scores(spark, sample):
         for warehouse in (plain, anonymous)
     )
     assert before == after
+
+
+@pytest.mark.parametrize(
+    "outlook, backtest, days_back",
+    [
+        (seasonal_outlook, seasonal_forecast, 91),
+        (repeat_purchase_outlook, repeat_purchase_model, 90),
+    ],
+)
+def test_an_outlook_made_back_then_is_what_the_backtest_scores(
+    spark, folder_of, outlook, backtest, days_back
+):
+    tables = awkward_tables()
+    then = LAST_DAY - days_back
+    facts, products = [*tables["fact_sales"], fact(then)], tables["dim_product"]
+    known_then = [row for row in facts if row["date_id"] and row["date_id"] <= day(then)]
+    made_then = outlook(spark, folder_of(fact_sales=known_then, dim_product=products))
+    scored_now = backtest(spark, folder_of(fact_sales=facts, dim_product=products))
+    assert not made_then.isEmpty()
+    assert_same_rows(rows_of(made_then), rows_of(scored_now.select(made_then.columns)))

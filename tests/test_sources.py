@@ -128,7 +128,8 @@ def test_the_gate_holds_back_a_failed_file_whole_and_loses_no_line(spark, landin
     assert checks == [("gaps.csv", "failed"), ("good.csv", "warning")]
     assert tuples_of(warehouse.read(landing.RELEASED_LINES), "invoice_no") == [("1",)]
     quarantine = tuples_of(warehouse.read(landing.DELIVERY_QUARANTINE), "file_name", "reason")
-    assert quarantine[:2] == [("gaps.csv", "file_held_back"), ("gaps.csv", "missing_required_value")]
+    held_back = [reason for file_name, reason in quarantine if file_name == "gaps.csv"]
+    assert held_back == ["file_held_back", "missing_required_value"]
     assert len(quarantine) == 7
 
 

@@ -36,7 +36,11 @@ RESUMABLE = {
     "orders": (totals.customer_orders_job, totals.CUSTOMER_ORDERS.read, sql.STREAM_CUSTOMER_ORDERS),
     "quality": (totals.quality_monitor_job, totals.SOURCE_QUALITY.read, sql.STREAM_QUALITY_MONITOR),
     "margins": (watches.margin_watch_job, watches.open_margin_drops, sql.STREAM_MARGIN_WATCH),
-    "sales": (watches.forecast_tracking_job, watches.forecast_tracking, sql.STREAM_FORECAST_TRACKING),
+    "tracking": (
+        watches.forecast_tracking_job,
+        watches.forecast_tracking,
+        sql.STREAM_FORECAST_TRACKING,
+    ),
 }
 
 
@@ -75,7 +79,8 @@ def test_a_live_table_gives_the_latest_values_before_and_after_folding(spark):
 
 
 def test_a_late_row_withdraws_a_margin_drop(spark, tmp_path, warehouse_of):
-    warehouse, inbox = warehouse_of(dim_product=[product()]), Inbox(spark, tmp_path / "in", FACT_SALES)
+    warehouse = warehouse_of(dim_product=[product()])
+    inbox = Inbox(spark, tmp_path / "facts", FACT_SALES)
     job = watches.margin_watch_job(warehouse, inbox.stream)
     inbox.deliver(fact(0, 100, 50), fact(7, 100, 20))
     job.catch_up()

@@ -1,15 +1,15 @@
 from pathlib import Path
 from types import SimpleNamespace
+from unittest.mock import patch
 from urllib.parse import urlparse
 
 import pytest
 
 from tests.support.compare import tuples_of
-from tests.support.faults import stopped_at
 from tests.support.tables import day, fact, product
 from tillhouse import Warehouse
 from tillhouse.functions.dates import DayRange
-from tillhouse.plans.upkeep.lifecycle import compact, reset, table_sizes
+from tillhouse.plans.upkeep.lifecycle import compact, partition_facts, reset, table_sizes
 from tillhouse.scratch import Scratch, shared_root
 from tillhouse.sources import schemas
 from tillhouse.sources.schemas import DIM_PRODUCT, FACT_SALES, TableSpec
@@ -86,7 +86,7 @@ def test_a_labelled_append_happens_once(spark, notes):
 def test_reading_some_days_opens_only_their_months_and_the_undated(warehouse_of):
     warehouse = warehouse_of(fact_sales=[fact(0), fact(35), fact(40), fact(70), fact(None)])
     table, february = warehouse.table(FACT_SALES), DayRange(day(33), day(36))
-    table.replace(table.read())
+    partition_facts(warehouse)
     scan = table.read(february)._jdf.queryExecution().executedPlan().collectLeaves().head()
     assert scan.selectedPartitions().partitionCount() == 2
     assert tuples_of(table.read(february), "date_id") == [(day(35),), (None,)]
@@ -107,7 +107,7 @@ def test_a_trial_sees_its_base_and_never_writes_to_it(spark, warehouse_of):
 def test_reset_drops_everything_at_once_and_can_be_repeated(spark, warehouse_of):
     warehouse = warehouse_of(fact_sales=[fact()], etl_control=[{"last_loaded_date": day(0)}])
     warehouse.table(NOTES).append(texts(spark, "a"))
-    with stopped_at("alert_log"):
+    with patch("tillhouse.files.touch", side_effect=OSError), pytest.raises(OSError):
         reset(warehouse)
     assert warehouse.facts().count() == 1
 
@@ -117,7 +117,7 @@ def test_reset_drops_everything_at_once_and_can_be_repeated(spark, warehouse_of)
         assert tuples_of(warehouse.read(schemas.ETL_CONTROL)) == [(1, None)]
         assert not warehouse.table(NOTES).exists()
         for spec in schemas.WAREHOUSE_TABLES:
-            assert warehouse.read(spec).columns == list(spec.columns)
+            assert warehouse.read(spec).dtypes == list(spec.columns.items())
 
 
 def test_compaction_keeps_the_rows_and_names_what_may_be_expired(warehouse_of):

@@ -23,6 +23,7 @@ from tillhouse.plans.intake.landing import gate_folder, ingest_folder
 from tillhouse.plans.intake.profile import profile_lines
 from tillhouse.plans.intake.quality import check_source
 from tillhouse.plans.load.audit import RunRecord
+from tillhouse.plans.load.delivered import load_deliveries
 from tillhouse.plans.load.loader import LoadOptions, StoredChunk, load_late_lines, run_load
 from tillhouse.plans.models.demand_model import evaluate_demand_model
 from tillhouse.plans.models.repeat_purchase import evaluate_repeat_purchase_model
@@ -30,7 +31,9 @@ from tillhouse.plans.models.seasonal import evaluate_seasonal_model
 from tillhouse.plans.nightly import run_nightly
 from tillhouse.plans.upkeep import lifecycle, restatement, summary
 from tillhouse.reports import REPORTS
+from tillhouse.scratch import Scratch
 from tillhouse.session import build_session
+from tillhouse.sources.deliveries import Deliveries
 from tillhouse.sources.invoices import read_invoice_lines
 from tillhouse.sources.schemas import FACT_SALES, FAILED, INVOICE_LINES, ddl
 from tillhouse.sources.warehouse import Warehouse
@@ -43,6 +46,7 @@ WEBHOOK_VARIABLE = "TILLHOUSE_WEBHOOK_URL"
 SHOWN_ROWS = 50
 
 UPKEEP_JOBS = {
+    "partition-facts": lifecycle.partition_facts,
     "restate-costs": restatement.restate_costs,
     "merge-summary": summary.merge_new_facts,
     "rebuild-summary": summary.rebuild_summary,
@@ -56,16 +60,16 @@ MODELS = {
     "repeat-purchase": evaluate_repeat_purchase_model,
 }
 
-# Each stream job, with the kind of Parquet rows that it reads.
+# Each stream job, the kind of Parquet rows that it reads, and how to read what it maintains.
 STREAMS = {
-    "fact-load": (loads.fact_load_job, INVOICE_LINES),
-    "products": (products.product_upsert_job, INVOICE_LINES),
-    "daily-kpis": (totals.daily_kpis_job, INVOICE_LINES),
-    "weekly-revenue": (totals.weekly_revenue_job, INVOICE_LINES),
-    "customer-orders": (totals.customer_orders_job, INVOICE_LINES),
-    "quality": (totals.quality_monitor_job, INVOICE_LINES),
-    "margin-watch": (watches.margin_watch_job, FACT_SALES),
-    "forecast-tracking": (watches.forecast_tracking_job, FACT_SALES),
+    "fact-load": (loads.fact_load_job, INVOICE_LINES, Warehouse.facts),
+    "products": (products.product_upsert_job, INVOICE_LINES, products.products_with_line_counts),
+    "daily-kpis": (totals.daily_kpis_job, INVOICE_LINES, totals.DAILY_KPIS.read),
+    "weekly-revenue": (totals.weekly_revenue_job, INVOICE_LINES, totals.weekly_revenue),
+    "customer-orders": (totals.customer_orders_job, INVOICE_LINES, totals.CUSTOMER_ORDERS.read),
+    "quality": (totals.quality_monitor_job, INVOICE_LINES, totals.SOURCE_QUALITY.read),
+    "margin-watch": (watches.margin_watch_job, FACT_SALES, watches.open_margin_drops),
+    "forecast-tracking": (watches.forecast_tracking_job, FACT_SALES, watches.forecast_tracking),
 }
 CSV_STREAM = "csv-landing"
 
@@ -111,6 +115,13 @@ def gate(warehouse: Warehouse, args: Namespace) -> bool:
     return _show_verdicts(gate_folder(warehouse, args.source).orderBy("status", "file_name"))
 
 
+def load_csv(warehouse: Warehouse, args: Namespace) -> None:
+    """Gate a folder of CSV deliveries and load their lines once, even if files were resent."""
+    with Scratch(warehouse.spark) as scratch:
+        parsed = Deliveries.in_folder(warehouse.spark, args.source, scratch)
+        print(f"Appended {load_deliveries(warehouse, parsed).count()} facts")
+
+
 def forecast(warehouse: Warehouse, args: Namespace) -> None:
     """Forecast the next full week and save it as a new run."""
     _show(publish_forecast(warehouse).header)
@@ -148,7 +159,7 @@ def stream(warehouse: Warehouse, args: Namespace) -> None:
     if args.job == CSV_STREAM:
         job = loads.landing_job(warehouse, args.source, args.files_per_batch)
     else:
-        make_job, spec = STREAMS[args.job]
+        make_job, spec, _ = STREAMS[args.job]
         schema = ddl(spec.stored_columns)
         rows = watch_folder(warehouse.spark, args.source, schema, args.files_per_batch)
         job = make_job(warehouse, rows)
@@ -161,9 +172,18 @@ def report(warehouse: Warehouse, args: Namespace) -> None:
     if args.year is not None and "year" not in inspect.signature(query).parameters:
         raise SystemExit(f"{args.name} cannot be limited to a year")
     options = {} if args.year is None else {"year": args.year}
-    rows = query(warehouse.spark, warehouse.root, **options)
-    if args.output:
-        rows.write.parquet(args.output)
+    _deliver(query(warehouse.spark, warehouse.root, **options), args.output)
+
+
+def live(warehouse: Warehouse, args: Namespace) -> None:
+    """Show the start of the table that a stream maintains, or write all of it as Parquet."""
+    read = loads.landed_by_day if args.job == CSV_STREAM else STREAMS[args.job][-1]
+    _deliver(read(warehouse), args.output)
+
+
+def _deliver(rows: DataFrame, output: str | None) -> None:
+    if output:
+        rows.write.parquet(output)
     else:
         _show(rows)
 
@@ -201,7 +221,7 @@ def build_parser() -> ArgumentParser:
         command(run)
     for run in (profile, check, catch_up):
         command(run, invoices)
-    for run in (ingest, gate):
+    for run in (ingest, gate, load_csv):
         command(run, "a folder of CSV deliveries")
     for arguments in (command(alerts), command(nightly, invoices)):
         arguments.add_argument(
@@ -224,6 +244,10 @@ def build_parser() -> ArgumentParser:
     option("name", choices=REPORTS, metavar="name", help=", ".join(REPORTS))
     option("--year", type=int)
     option("--output", help="a new folder to write the whole report to")
+
+    option = command(live).add_argument
+    option("job", choices=[*STREAMS, CSV_STREAM])
+    option("--output", help="a new folder to write the whole table to")
     return parser
 
 

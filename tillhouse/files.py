@@ -32,12 +32,6 @@ def any_matching(spark: SparkSession, pattern: str) -> bool:
     return bool(system.globStatus(location))
 
 
-def size_in_bytes(spark: SparkSession, path: str) -> int:
-    """The size of a file, or of everything under a folder."""
-    system, location = _locate(spark, path)
-    return system.getContentSummary(location).getLength()
-
-
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file unless one is there."""
     system, location = _locate(spark, path)

@@ -24,7 +24,8 @@ _MONTH_FIRST_TIME = r"\A(\d\d?)/(\d\d?)/(?!0000)(\d{4}) (\d\d?:\d\d)\z"
 def split_cells(line: Column) -> Column:
     """The line's cells with their quotes still on, or null if the quoting is broken."""
     quoted_cells = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_CELL}),"), 1)
-    return F.when(~line.contains('"'), F.split(line, ",")).when(line.rlike(_SOUND_LINE), quoted_cells)
+    is_plain = ~line.contains('"')
+    return F.when(is_plain, F.split(line, ",")).when(line.rlike(_SOUND_LINE), quoted_cells)
 
 
 def cell_text(cell: Column) -> Column:

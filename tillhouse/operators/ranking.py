@@ -77,7 +77,8 @@ def rank_with_running_total(rows: DataFrame, order: Sequence[Column], amount: st
     The rows are cut into ranges of the order. Only each range's size and sum are fetched, and
     every range then counts on from those before it. Give rows that are cheap to read twice.
     """
-    ranged = materialize(rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
+    in_ranges = rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id())
+    ranged = materialize(in_ranges)
     sizes = ranged.groupBy("_range").agg(F.count("*").alias("size"), F.sum(amount).alias("sum"))
     sum_type = sizes.schema["sum"].dataType.simpleString()
 
@@ -85,7 +86,8 @@ def rank_with_running_total(rows: DataFrame, order: Sequence[Column], amount: st
     for part in sorted(sizes.collect()):
         starts.append({"_range": part["_range"], "_places": places, "_running": running})
         places, running = places + part["size"], running + part["sum"]
-    offsets = literal_rows(rows.sparkSession, starts, f"_range int, _places long, _running {sum_type}")
+    schema = f"_range int, _places long, _running {sum_type}"
+    offsets = literal_rows(rows.sparkSession, starts, schema)
 
     so_far = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     return ranged.join(offsets, "_range").select(

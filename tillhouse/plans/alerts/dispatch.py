@@ -1,7 +1,12 @@
-"""The alert job: deliver and log each alert once per type, product and period."""
+"""The alert job: deliver and log each alert once per type, product and period.
+
+A check raises at most five alerts of each type, so they are fetched and sent one by one.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,7 +31,9 @@ HEADINGS = {MARGIN_DROP: "Margin alert", DEMAND_DROP: "Demand forecast alert"}
 _IDENTITY = {"alert_type": "string", "stock_code": "string", "period_end": "date"}
 _ALERT = {**_IDENTITY, "metric_value": MONEY, "message": "string"}
 
-ALERT_OUTBOX = TableSpec("alert_outbox", {**_ALERT, "queued_at": "timestamp_ntz"}, stamped="queued_at")
+ALERT_OUTBOX = TableSpec(
+    "alert_outbox", {**_ALERT, "queued_at": "timestamp_ntz"}, stamped="queued_at"
+)
 
 
 def raise_alerts(
@@ -40,29 +47,16 @@ def raise_alerts(
     Each goes to the outbox table, exactly once, and then to `send` if that is given. It is logged
     only afterwards, so a failed delivery is tried again by the next run.
     """
-    spark, log = warehouse.spark, warehouse.table(ALERT_LOG)
-
-    def new_margin_alerts() -> list[Row]:
-        found = margin_alerts(warehouse, threshold).withColumns(
-            {"alert_type": F.lit(MARGIN_DROP), "metric_value": F.col("recent_margin_pct").cast(MONEY)}
-        )
-        worded = with_recommendations(_not_in(log, found), writer or configured_writer(spark))
-        return worded.select(*_ALERT).collect()
-
-    def new_demand_alerts() -> list[Row]:
-        found = demand_alerts(warehouse).withColumns(
-            {"alert_type": F.lit(DEMAND_DROP), "metric_value": F.col("expected_change_pct")}
-        )
-        return _not_in(log, found).select(*_ALERT).collect()
-
-    def as_frame(alerts: list[Row]) -> DataFrame:
-        return literal_rows(spark, (alert.asDict() for alert in alerts), ddl(_ALERT))
-
-    margin, demand = run_together(spark, new_margin_alerts, new_demand_alerts)
+    spark = warehouse.spark
+    margin, demand = run_together(
+        spark,
+        lambda: _new_margin_alerts(warehouse, threshold, writer or configured_writer(spark)),
+        lambda: _new_demand_alerts(warehouse),
+    )
     alerts, delivered = margin + demand, []
     if alerts:
         outbox = warehouse.table(ALERT_OUTBOX)
-        outbox.append(_not_in(outbox, as_frame(alerts)))
+        outbox.append(_not_in(outbox, _as_frame(spark, alerts)))
     try:
         for alert in alerts:
             if send:
@@ -70,19 +64,43 @@ def raise_alerts(
             delivered.append(alert)
     finally:
         if delivered:
-            log.append(as_frame(delivered))
-    return as_frame(delivered)
+            warehouse.table(ALERT_LOG).append(_as_frame(spark, delivered))
+    return _as_frame(spark, delivered)
+
+
+def _new_margin_alerts(warehouse: Warehouse, threshold: float, writer: Writer | None) -> list[Row]:
+    found = _typed(margin_alerts(warehouse, threshold), MARGIN_DROP, "recent_margin_pct")
+    unlogged = _not_in(warehouse.table(ALERT_LOG), found)
+    return with_recommendations(unlogged, writer).select(*_ALERT).collect()
+
+
+def _new_demand_alerts(warehouse: Warehouse) -> list[Row]:
+    found = _typed(demand_alerts(warehouse), DEMAND_DROP, "expected_change_pct")
+    return _not_in(warehouse.table(ALERT_LOG), found).select(*_ALERT).collect()
+
+
+def _typed(alerts: DataFrame, alert_type: str, metric: str) -> DataFrame:
+    columns = {"alert_type": F.lit(alert_type), "metric_value": F.col(metric).cast(MONEY)}
+    return alerts.withColumns(columns)
 
 
 def _not_in(table: Table, alerts: DataFrame) -> DataFrame:
-    """Those of a check's few alerts that the table lacks, reading only their periods from it."""
+    """Those of a check's few alerts that the table lacks. Only rows that could match are read."""
     found = alerts.collect()
-    periods = [day_literal(period) for period in {alert.period_end for alert in found}]
-    stored = table.read_or_empty().where(F.col("period_end").isin(periods))
-    fixed = literal_rows(table.spark, (alert.asDict() for alert in found), alerts.schema.toDDL())
-    return unseen_rows(fixed, stored, list(_IDENTITY))
+    stored = table.read_or_empty().where(
+        F.col("period_end").isin([day_literal(alert.period_end) for alert in found])
+        & F.col("stock_code").isin([alert.stock_code for alert in found])
+    )
+    fetched = _as_frame(table.spark, found, alerts.schema.toDDL())
+    return unseen_rows(fetched, stored, list(_IDENTITY))
 
 
-def alert_run(spark: SparkSession, folder: str, threshold: float = DROP_THRESHOLD_POINTS) -> DataFrame:
+def _as_frame(spark: SparkSession, alerts: Sequence[Row], schema: str = ddl(_ALERT)) -> DataFrame:
+    return literal_rows(spark, (alert.asDict() for alert in alerts), schema)
+
+
+def alert_run(
+    spark: SparkSession, folder: str, threshold: float = DROP_THRESHOLD_POINTS
+) -> DataFrame:
     """The alerts that the alert job delivers and logs."""
     return raise_alerts(Warehouse.trial(spark, folder), threshold).drop("message")

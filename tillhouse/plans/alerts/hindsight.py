@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions import margins as rule
 from tillhouse.functions.dates import day_literal
 from tillhouse.functions.facts import is_sale
-from tillhouse.functions.margins import DROP_THRESHOLD_POINTS, MIN_PRIOR_REVENUE, PERIOD_DAYS
+from tillhouse.functions.margins import DROP_THRESHOLD_POINTS, PERIOD_DAYS
 from tillhouse.functions.money import or_zero, to_pence, to_pounds, total
 from tillhouse.operators.joins import look_up
 from tillhouse.operators.ranking import top_per_group
@@ -46,7 +46,10 @@ def _sliding_periods(daily: DataFrame) -> DataFrame:
         "profit": or_zero(to_pence("profit")),
         "costed_days": F.isnotnull("profit").cast("long"),
     }
-    events = f"stack(3, 0, 1, 0, {PERIOD_DAYS}, -1, 1, {2 * PERIOD_DAYS}, 0, -1) AS (delay, recent, prior)"
+    events = f"""stack(3,
+        0, 1, 0,
+        {PERIOD_DAYS}, -1, 1,
+        {2 * PERIOD_DAYS}, 0, -1) AS (delay, recent, prior)"""
     timeline = Window.partitionBy("stock_code").orderBy("since", "delay")
     so_far = timeline.rowsBetween(Window.unboundedPreceding, 0)
     periods = ("recent", "prior")
@@ -55,16 +58,18 @@ def _sliding_periods(daily: DataFrame) -> DataFrame:
         for period in periods
         for name in measures
     ]
-    in_pounds = {f"{period}_revenue": to_pounds(f"{period}_revenue") for period in periods} | {
-        f"{period}_profit": F.when(F.col(f"{period}_costed_days") > 0, to_pounds(f"{period}_profit"))
-        for period in periods
-    }
+    in_pounds = {}
+    for period in periods:
+        has_profit = F.col(f"{period}_costed_days") > 0
+        in_pounds[f"{period}_revenue"] = to_pounds(f"{period}_revenue")
+        in_pounds[f"{period}_profit"] = F.when(has_profit, to_pounds(f"{period}_profit"))
+    until = F.date_sub(F.lead("since").over(timeline), 1).alias("until")
     return (
         daily.withColumns(measures)
         .selectExpr("*", events)
         .withColumn("since", F.date_add("date_id", "delay"))
-        .select("stock_code", "since", F.date_sub(F.lead("since").over(timeline), 1).alias("until"), *running)
-        .where(f"until >= since AND prior_revenue > {100 * MIN_PRIOR_REVENUE} AND recent_revenue != 0")
+        .select("stock_code", "since", until, *running)
+        .where("until >= since AND prior_revenue > 0 AND recent_revenue != 0")
         .withColumns(in_pounds)
     )
 
@@ -84,7 +89,9 @@ def replay_margin_checks(
     return (
         top_per_group(drops, "period_end", order, ALERTS_PER_CHECK)
         .join(trading_days, "period_end")
-        .select("period_end", "place", "stock_code", "prior_revenue", "recent_revenue", "drop_points")
+        .select(
+            "period_end", "place", "stock_code", "prior_revenue", "recent_revenue", "drop_points"
+        )
     )
 
 
@@ -97,16 +104,17 @@ def sweep_thresholds(
     """How many drops each threshold flags over the seven-day periods counted back from `today`."""
     period = -F.floor(F.datediff(day_literal(today), "date_id") / PERIOD_DAYS)
     in_order = Window.partitionBy("stock_code").orderBy("period")
+    carried = ("period", "revenue", "profit")
     cases = (
         _known_sales(facts, products, period.alias("period"))
-        .withColumns({f"prior_{name}": F.lag(name).over(in_order) for name in ("period", "revenue", "profit")})
+        .withColumns({f"prior_{name}": F.lag(name).over(in_order) for name in carried})
         .withColumnsRenamed({"revenue": "recent_revenue", "profit": "recent_profit"})
         .where(F.expr("prior_period = period - 1") & rule.is_comparable())
     )
     flags = {f"over_{position}": threshold for position, threshold in enumerate(thresholds)}
     # Cases are tallied per product and per period in one pass; the other key is then null.
     tallies = (
-        cases.withColumns({name: rule.is_margin_drop(threshold) for name, threshold in flags.items()})
+        cases.withColumns({name: rule.is_margin_drop(points) for name, points in flags.items()})
         .groupingSets([["stock_code"], ["period"]], "stock_code", "period")
         .agg(F.count("*").alias("cases"), *(F.count_if(name).alias(name) for name in flags))
     )
@@ -137,7 +145,8 @@ def judge_demand_alerts(alerts: DataFrame, facts: DataFrame, today: date | None)
     keys = ["stock_code", "period_end"]
     warnings = alerts.where((F.col("alert_type") == DEMAND_DROP) & F.isnotnull("stock_code"))
     offsets = f"concat(sequence({-7 * (ACTIVITY_WEEKS + 1)}, -8), sequence(0, 6))"
-    daily = facts.where(is_sale()).groupBy("stock_code", "date_id").agg(F.sum("revenue").alias("revenue"))
+    sales = facts.where(is_sale())
+    daily = sales.groupBy("stock_code", "date_id").agg(F.sum("revenue").alias("revenue"))
     sums = (
         warnings.select(keys)
         .distinct()
@@ -151,10 +160,11 @@ def judge_demand_alerts(alerts: DataFrame, facts: DataFrame, today: date | None)
         )
     )
     is_over = F.datediff(day_literal(today), "period_end") >= 7
+    has_fallen = F.expr(f"100 * actual_revenue <= {100 - RISK_DECLINE_PCT} * base_revenue")
     outcome = (
         F.when(~F.coalesce(is_over, F.lit(False)), "pending")
         .when(F.col("base_revenue") <= 0, "no_base")
-        .when(F.expr(f"100 * actual_revenue <= {100 - RISK_DECLINE_PCT} * base_revenue"), "confirmed")
+        .when(has_fallen, "confirmed")
         .otherwise("not_confirmed")
     )
     return (

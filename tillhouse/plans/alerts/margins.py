@@ -84,7 +84,9 @@ def explain_drops(periods: DataFrame, threshold: float = DROP_THRESHOLD_POINTS)
     prior_outlay = F.expr("prior_revenue - prior_profit")
     recent_outlay = F.expr("recent_revenue - recent_profit")
     before = quotient(prior_outlay * 100, F.col("prior_revenue"))
-    between = quotient(prior_outlay * F.col("recent_units") * 100, F.expr("recent_revenue * prior_units"))
+    between = quotient(
+        prior_outlay * F.col("recent_units") * 100, F.expr("recent_revenue * prior_units")
+    )
     after = quotient(recent_outlay * 100, F.col("recent_revenue"))
     sold_in_both = F.expr("recent_revenue > 0 AND recent_units > 0 AND prior_units > 0")
     return periods.where(sold_in_both & rule.is_margin_drop(threshold)).select(

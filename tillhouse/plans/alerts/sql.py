@@ -71,8 +71,10 @@ MARGIN_DROP_CAUSES = f"""
 WITH {_KNOWN_SALES},
 periods AS (
     SELECT stock_code,
-        sum(revenue) FILTER (age >= 7) AS prior_revenue, sum(profit) FILTER (age >= 7) AS prior_profit,
-        sum(revenue) FILTER (age < 7) AS recent_revenue, sum(profit) FILTER (age < 7) AS recent_profit,
+        sum(revenue) FILTER (age >= 7) AS prior_revenue,
+        sum(profit) FILTER (age >= 7) AS prior_profit,
+        sum(revenue) FILTER (age < 7) AS recent_revenue,
+        sum(profit) FILTER (age < 7) AS recent_profit,
         sum(quantity) FILTER (age >= 7) AS q0, sum(quantity) FILTER (age < 7) AS q1,
         {pence("prior_revenue")} AS r0, {pence("prior_revenue - prior_profit")} AS c0,
         {pence("recent_revenue")} AS r1, {pence("recent_revenue - recent_profit")} AS c1
@@ -126,7 +128,8 @@ SELECT alert_id, stock_code, period_end,
     sum(if(date_id - period_end BETWEEN 0 AND 6, revenue, 0)) AS actual_revenue,
     CASE WHEN ({TODAY} >= period_end + 7) IS NOT TRUE THEN 'pending'
         WHEN base_revenue <= 0 THEN 'no_base'
-        WHEN actual_revenue <= 0.8 * base_revenue THEN 'confirmed' ELSE 'not_confirmed' END AS outcome
+        WHEN actual_revenue <= 0.8 * base_revenue THEN 'confirmed'
+        ELSE 'not_confirmed' END AS outcome
 FROM alert_log LEFT JOIN (SELECT * FROM fact_sales WHERE NOT is_return) USING (stock_code)
 WHERE alert_type = 'forecast_demand_drop' AND stock_code IS NOT NULL
 GROUP BY alert_id, stock_code, period_end

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillhouse.functions import dates
 from tillhouse.functions.facts import is_sale, ordered_invoice, registered_customer
@@ -27,21 +26,23 @@ def roll_up_by_country(facts: DataFrame, locations: DataFrame) -> DataFrame:
     counted = {"orders": ordered_invoice(), "registered_customers": registered_customer()}
 
     def by_country_and_period(monthly: DataFrame) -> DataFrame:
-        labels = (label("month") for label in (dates.month_label, dates.quarter_label, dates.year_label))
+        labels = (dates.month_label, dates.quarter_label, dates.year_label)
         return (
             monthly.join(locations, "location_id", "left")
             .fillna({"country": UNSPECIFIED_COUNTRY})
-            .withColumn("period", dates.periods(*labels))
+            .withColumn("period", dates.periods(*(label("month") for label in labels)))
         )
 
     keys = ["country", "period"]
+    monthly = dated.groupBy(grain).agg(*(amount.alias(name) for name, amount in amounts.items()))
     sums = (
-        by_country_and_period(dated.groupBy(grain).agg(*(c.alias(n) for n, c in amounts.items())))
+        by_country_and_period(monthly)
         .groupBy(keys)
         .agg(*(total_or_zero(name).alias(name) for name in amounts))
     )
     values = by_country_and_period(distinct_values(dated, grain, counted))
-    return sums.join(count_values(values, keys, list(counted)), keys, "left").fillna(0, list(counted))
+    counts = count_values(values, keys, list(counted))
+    return sums.join(counts, keys, "left").fillna(0, subset=list(counted))
 
 
 def country_calendar_rollup(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.functions.dates import day_literal
 from tillhouse.functions.money import or_zero
 from tillhouse.operators.periods import spread_over_periods
+from tillhouse.plans.load.mark import read_mark
 from tillhouse.sources.warehouse import Warehouse
 
 
@@ -35,6 +37,18 @@ def warehouse_profile(spark: SparkSession, folder: str) -> DataFrame:
     return profile_facts(Warehouse(spark, folder).facts())
 
 
+def data_freshness(spark: SparkSession, folder: str) -> DataFrame:
+    """The newest fact, the latest load and the mark. Facts beyond the mark mean a stopped load."""
+    warehouse = Warehouse(spark, folder)
+    mark = day_literal(read_mark(warehouse))
+    return warehouse.facts().agg(
+        F.max("date_id").alias("latest_transaction_date"),
+        F.max("loaded_at").alias("latest_loaded_at"),
+        mark.alias("last_loaded_date"),
+        F.count_if(F.col("date_id") > mark).alias("facts_beyond_mark"),
+    )
+
+
 def available_years(spark: SparkSession, folder: str) -> DataFrame:
     """The years that the dashboard's year filter can offer, in order."""
     years = Warehouse(spark, folder).facts().select(F.year("date_id").alias("year"))

@@ -69,7 +69,11 @@ def cohort_retention(facts: DataFrame) -> DataFrame:
         .groupBy("cohort_month", months_since.alias("months_since"))
         .agg(F.count("*").alias("active_customers"), total("revenue").alias("revenue"))
         .select(
-            "cohort_month", "months_since", cohort_size.alias("cohort_size"), "active_customers", "revenue"
+            "cohort_month",
+            "months_since",
+            cohort_size.alias("cohort_size"),
+            "active_customers",
+            "revenue",
         )
         .withColumn("retention_pct", percent("active_customers", "cohort_size"))
     )

@@ -123,7 +123,8 @@ def frequent_products(facts: DataFrame, share: float = 0.0015, tracked: int = 10
 
 def order_value_quantiles(facts: DataFrame, accuracy: int = 2000) -> DataFrame:
     """Per period, order values whose rank is within 1 / `accuracy` of each of `PERCENTILES`."""
-    values = F.percentile_approx("value", [percentile / 100 for percentile in PERCENTILES], accuracy)
+    shares = [percentile / 100 for percentile in PERCENTILES]
+    values = F.percentile_approx("value", shares, accuracy)
     return (
         facts.where(is_sale())
         .groupBy(F.year("date_id").alias("year"), "invoice_no")

@@ -21,10 +21,12 @@ def code_families(named_codes: DataFrame) -> DataFrame:
     Each code is linked only to the smallest code of each of its descriptions. That connects
     the same codes as linking all pairs would, with one link per code and description.
     """
-    names = materialize(named_codes.select("stock_code", "description").dropna(subset="stock_code").distinct())
-    telling = names.where((F.col("description") != UNKNOWN_DESCRIPTION) & (F.trim("description") != ""))
+    pairs = named_codes.select("stock_code", "description").dropna(subset="stock_code")
+    names = materialize(pairs.distinct())
+    telling = names.where(f"description != '{UNKNOWN_DESCRIPTION}' AND trim(description) != ''")
     hubs = telling.groupBy("description").agg(F.min("stock_code").alias("hub"))
-    members = connected_components(look_up(telling, hubs, ["description"]).select("stock_code", "hub"))
+    links = look_up(telling, hubs, ["description"]).select("stock_code", "hub")
+    members = connected_components(links)
     relatives = members.groupBy(F.col("root").alias("family_code")).count()
     families = (
         names.select("stock_code")

@@ -101,6 +101,7 @@ def full_history(facts: DataFrame) -> DataFrame:
         )
     )
     leaders = customers.orderBy(F.desc_nulls_last("revenue")).limit(TOP_SIZE).agg(F.sum("revenue"))
+    top_ten_share = percent_or_zero("top_ten_revenue", "base.registered_revenue")
     return (
         facts.agg(
             *_sums(),
@@ -119,14 +120,14 @@ def full_history(facts: DataFrame) -> DataFrame:
             "base.one_time_customers",
             "base.repeat_customers",
             ratio_or_zero("net_revenue", "base.known_customers").alias("revenue_per_customer"),
-            percent_or_zero("top_ten_revenue", "base.registered_revenue").alias("top_ten_share_pct"),
+            top_ten_share.alias("top_ten_share_pct"),
             *_commercial_health(),
         )
     )
 
 
 def compare_years(facts: DataFrame) -> DataFrame:
-    """Each year beside the one before. Revenue and orders are of sales; profit and units are net."""
+    """Each year beside the one before. Revenue and orders are of sales; the others are net."""
     yearly = (
         facts.where("date_id IS NOT NULL")
         .groupBy(F.year("date_id").alias("year"))
@@ -140,12 +141,13 @@ def compare_years(facts: DataFrame) -> DataFrame:
         )
     )
     changes = {f"{name}_change_pct": percent_change(name, f"prior_{name}") for name in _COMPARED}
+    own_and_prior = "stack(2, year, figures, NULL, year + 1, NULL, figures) AS (year, own, prior)"
     return (
-        yearly.selectExpr("stack(2, year, figures, NULL, year + 1, NULL, figures) AS (year, own, prior)")
+        yearly.selectExpr(own_and_prior)
         .groupBy("year")
         .agg(F.max("own").alias("own"), F.max("prior").alias("prior"))
         .where("own IS NOT NULL")
-        .select("year", "own.*", *(F.col(f"prior.{name}").alias(f"prior_{name}") for name in _COMPARED))
+        .selectExpr("year", "own.*", *(f"prior.{name} AS prior_{name}" for name in _COMPARED))
         .fillna(0, subset=["prior_orders"])
         .withColumns(changes)
     )
@@ -164,7 +166,9 @@ def revenue_trend(facts: DataFrame) -> DataFrame:
     return sales.groupBy("date_id").agg(total("revenue").alias("revenue"))
 
 
-def dashboard_selected_period(spark: SparkSession, folder: str, year: int | None = None) -> DataFrame:
+def dashboard_selected_period(
+    spark: SparkSession, folder: str, year: int | None = None
+) -> DataFrame:
     """The period page's headline figures."""
     return only_year(period_figures(Warehouse(spark, folder).facts_of_year(year)), year)
 

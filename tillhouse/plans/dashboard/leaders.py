@@ -16,7 +16,9 @@ from tillhouse.sources.warehouse import Warehouse
 TOP_SIZE = 10
 
 
-def most_profitable_products(facts: DataFrame, products: DataFrame, size: int = TOP_SIZE) -> DataFrame:
+def most_profitable_products(
+    facts: DataFrame, products: DataFrame, size: int = TOP_SIZE
+) -> DataFrame:
     """Sales profit by product description; codes that share one are one product to a reader.
 
     A description with no known profit at all ranks first, where the gap gets noticed.
@@ -31,7 +33,8 @@ def most_profitable_products(facts: DataFrame, products: DataFrame, size: int =
         .agg(total("profit").alias("profit"))
     )
     order = [F.desc_nulls_first("profit"), F.asc_nulls_last("description")]
-    return top_per_group(profits, "period", order, size).select("period", "place", "description", "profit")
+    leaders = top_per_group(profits, "period", order, size)
+    return leaders.select("period", "place", "description", "profit")
 
 
 def _customer_revenue(facts: DataFrame) -> DataFrame:
@@ -48,7 +51,8 @@ def _customer_revenue(facts: DataFrame) -> DataFrame:
 
 
 def _leading(customers: DataFrame, size: int) -> DataFrame:
-    return top_per_group(customers, "period", [F.desc_nulls_last("revenue"), F.asc("customer_id")], size)
+    order = [F.desc_nulls_last("revenue"), F.asc("customer_id")]
+    return top_per_group(customers, "period", order, size)
 
 
 def best_customers(facts: DataFrame, size: int = TOP_SIZE) -> DataFrame:

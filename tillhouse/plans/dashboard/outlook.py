@@ -26,13 +26,16 @@ def summarise_forecast(forecast: SavedForecast) -> DataFrame:
         total("forecast_revenue").alias("forecast_revenue"),
         F.count_if(F.col("risk_level") == HIGH_RISK).alias("high_risk_skus"),
     )
-    header = forecast.header.select("forecast_run_id", "forecast_week", "backtest_wape", "sku_count")
-    return header.join(totals, "forecast_run_id")
+    shown = ("forecast_run_id", "forecast_week", "backtest_wape", "sku_count")
+    return forecast.header.select(*shown).join(totals, "forecast_run_id")
 
 
-def riskiest_products(forecast: SavedForecast, products: DataFrame, size: int = TOP_SIZE) -> DataFrame:
+def riskiest_products(
+    forecast: SavedForecast, products: DataFrame, size: int = TOP_SIZE
+) -> DataFrame:
     """The known high-risk products with the steepest expected decline, the surer one first."""
-    order = [F.asc_nulls_last("expected_change_pct"), F.desc("confidence_score"), F.asc("stock_code")]
+    steepest = F.asc_nulls_last("expected_change_pct")
+    order = [steepest, F.desc("confidence_score"), F.asc("stock_code")]
     return top_per_group(forecast.risks(products), "forecast_run_id", order, size).select(
         "place",
         "stock_code",

@@ -1,6 +1,6 @@
 """The dashboard queries in plain SQL for DuckDB, each named after its query."""
 
-from tillhouse.plans.sql_parts import LATEST_RUN, by_period
+from tillhouse.plans.sql_parts import LATEST_RUN, MARK, by_period
 
 _FACTS_BY_PERIOD = f"""
 spread AS {by_period("fact_sales", "date_id")},
@@ -77,6 +77,12 @@ SELECT period, count(sales_id) AS row_count, min(date_id) AS first_date,
 FROM periods LEFT JOIN spread USING (period) GROUP BY period
 """
 
+DATA_FRESHNESS = f"""
+SELECT max(date_id) AS latest_transaction_date, max(loaded_at) AS latest_loaded_at,
+    {MARK} AS last_loaded_date, count(*) FILTER (date_id > {MARK}) AS facts_beyond_mark
+FROM fact_sales
+"""
+
 AVAILABLE_YEARS = """
 SELECT DISTINCT year(date_id)::INT AS year FROM fact_sales WHERE date_id IS NOT NULL ORDER BY 1
 """
@@ -97,7 +103,8 @@ SELECT period, place::INT AS place, customer_id, revenue FROM buyers WHERE place
 
 CUSTOMER_CONCENTRATION = f"""
 WITH {_FACTS_BY_PERIOD}, {_BUYERS}
-SELECT period, count(customer_id) AS customer_count, coalesce(sum(revenue), 0) AS registered_revenue,
+SELECT period, count(customer_id) AS customer_count,
+    coalesce(sum(revenue), 0) AS registered_revenue,
     sum(if(place <= 10, revenue, 0)) AS top_ten_revenue,
     if(registered_revenue != 0, 100 * top_ten_revenue / registered_revenue, 0) AS top_ten_share_pct
 FROM periods LEFT JOIN buyers USING (period) GROUP BY period
@@ -126,7 +133,8 @@ FROM {by_period("alert_log", "triggered_at")} QUALIFY place <= 10
 
 CUSTOMER_COHORT_RETENTION = """
 WITH sales AS (
-    SELECT *, date_trunc('month', min(date_id) OVER (PARTITION BY customer_id))::DATE AS cohort_month
+    SELECT *,
+        date_trunc('month', min(date_id) OVER (PARTITION BY customer_id))::DATE AS cohort_month
     FROM fact_sales WHERE NOT is_return AND date_id IS NOT NULL AND customer_id != 'GUEST'),
 cohorts AS (SELECT cohort_month, count(DISTINCT customer_id) AS cohort_size FROM sales GROUP BY ALL)
 SELECT cohort_month, date_diff('month', cohort_month, date_id)::INT AS months_since, cohort_size,
@@ -162,7 +170,8 @@ RETURNS_MATCHED_TO_SALES = """
 SELECT r.sales_id AS return_id, s.sales_id AS sale_id,
     (r.date_id - s.date_id)::INT AS days_since_sale, r.unit_price - s.unit_price AS price_gap
 FROM (SELECT * FROM fact_sales WHERE is_return) r
-LEFT JOIN (SELECT * FROM fact_sales WHERE NOT is_return AND quantity > 0 AND customer_id != 'GUEST') s
+LEFT JOIN (
+    SELECT * FROM fact_sales WHERE NOT is_return AND quantity > 0 AND customer_id != 'GUEST') s
     ON s.customer_id = r.customer_id AND s.stock_code = r.stock_code AND s.date_id <= r.date_id
 QUALIFY row_number() OVER (PARTITION BY r.sales_id ORDER BY s.date_id DESC, s.sales_id DESC) = 1
 """
@@ -186,7 +195,8 @@ FROM reach GROUP BY stock_code
 DEMAND_OUTLOOK = f"""
 WITH {LATEST_RUN}
 SELECT forecast_run_id, latest_run.forecast_week, backtest_wape, sku_count,
-    sum(forecast_revenue) AS forecast_revenue, count(*) FILTER (risk_level = 'high') AS high_risk_skus
+    sum(forecast_revenue) AS forecast_revenue,
+    count(*) FILTER (risk_level = 'high') AS high_risk_skus
 FROM latest_run JOIN latest_rows USING (forecast_run_id) GROUP BY ALL
 """
 
@@ -247,5 +257,6 @@ GROUP BY year, stock_code
 
 EXACT_ORDER_VALUES = f"""
 WITH {_FACTS_BY_PERIOD}
-SELECT period, sum(revenue) AS order_value FROM spread WHERE NOT is_return GROUP BY period, invoice_no
+SELECT period, sum(revenue) AS order_value FROM spread WHERE NOT is_return
+GROUP BY period, invoice_no
 """

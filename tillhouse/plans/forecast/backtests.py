@@ -45,9 +45,11 @@ def weekly_backtests(history: WeeklyHistory) -> DataFrame:
 
 def replayed_forecasts(history: WeeklyHistory) -> DataFrame:
     """For the forecast as of each past week: how often its band held and its risks came true."""
-    so_far = Window.partitionBy("stock_code").orderBy("week_no").rowsBetween(Window.unboundedPreceding, 0)
+    timeline = Window.partitionBy("stock_code").orderBy("week_no")
+    so_far = timeline.rowsBetween(Window.unboundedPreceding, 0)
     last_testable = history.weeks - FORECAST_LEAD_WEEKS
     is_active = F.col("recent") > 0
+    is_covered = is_active & F.col("outcome").between(*baseline.band())
     at_risk = is_active & baseline.is_high_risk()
     return (
         each_week(history.series(), baseline.FIRST_PREDICTED_WEEK, last_testable)
@@ -71,7 +73,7 @@ def replayed_forecasts(history: WeeklyHistory) -> DataFrame:
         .groupBy(history.week_start().alias("training_end_week"))
         .agg(
             F.count_if(is_active).alias("sku_count"),
-            F.count_if(is_active & F.col("outcome").between(*baseline.band())).alias("covered_skus"),
+            F.count_if(is_covered).alias("covered_skus"),
             F.count_if(at_risk).alias("high_risk_skus"),
             F.count_if(at_risk & baseline.is_decline(F.col("outcome"))).alias("confirmed_risks"),
         )

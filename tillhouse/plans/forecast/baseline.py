@@ -87,7 +87,7 @@ def _confidence_scale() -> Column:
 
 
 def walk_forward(history: WeeklyHistory) -> DataFrame:
-    """Each active product's series in every week that can be predicted, with that week's `error`."""
+    """Each active product's series in every week that can be predicted, with its `error`."""
     active = history.series(history.is_active(), MIN_HISTORY_WEEKS)
     weeks = each_week(active, FIRST_PREDICTED_WEEK, history.weeks)
     return weeks.withColumn("error", actual() - predicted())

@@ -72,7 +72,8 @@ def publish_forecast(warehouse: Warehouse) -> PublishedForecast:
         "status": COMPLETED,
     }
     header = literal_rows(warehouse.spark, [run], _HEADER)
-    rows = warehouse.table(FORECAST_SALES).append(forecasts.withColumn("forecast_run_id", F.lit(run_id)))
+    of_this_run = forecasts.withColumn("forecast_run_id", F.lit(run_id))
+    rows = warehouse.table(FORECAST_SALES).append(of_this_run)
     warehouse.table(FORECAST_RUN).append(header)
     return PublishedForecast(history, header, rows.select(*_PRODUCT_COLUMNS))
 

@@ -88,7 +88,7 @@ def score_runs(runs: DataFrame, rows: DataFrame, facts: DataFrame) -> DataFrame:
     days = (
         runs.select("forecast_week")
         .distinct()
-        .withColumn("date_id", F.explode(F.sequence("forecast_week", F.date_add("forecast_week", 6))))
+        .withColumn("date_id", F.expr("explode(sequence(forecast_week, forecast_week + 6))"))
     )
     actuals = (
         facts.where(is_sale())

@@ -21,7 +21,8 @@ _CHANGE = nearest(f"1000 * {pence('40 * next_week - 10 * four_weeks')}", pence("
 FORECAST_PUBLISH = f"""
 WITH {WEEKLY},
 fitted AS (
-    SELECT *, (stddev_samp(revenue - predicted) OVER (PARTITION BY stock_code))::DECIMAL(28, 9) AS s,
+    SELECT *,
+        (stddev_samp(revenue - predicted) OVER (PARTITION BY stock_code))::DECIMAL(28, 9) AS s,
         greatest(0, 1 - s / greatest(next_week, 1)) AS confidence
     FROM active_series QUALIFY week_no = weeks)
 SELECT stock_code, {CURRENT_WEEK} + 7 AS forecast_week, round(next_week, 2) AS forecast_revenue,
@@ -79,7 +80,8 @@ FROM replayed GROUP BY week_start
 
 FORECAST_RUN_COMPARISON = """
 WITH runs AS (
-    SELECT forecast_run_id, row_number() OVER (ORDER BY created_at DESC, forecast_run_id DESC) AS age
+    SELECT forecast_run_id,
+        row_number() OVER (ORDER BY created_at DESC, forecast_run_id DESC) AS age
     FROM forecast_run WHERE status = 'completed'),
 aged AS (SELECT * FROM forecast_sales JOIN runs USING (forecast_run_id))
 SELECT stock_code, p.forecast_revenue AS previous_revenue, c.forecast_revenue AS current_revenue,
@@ -103,6 +105,6 @@ WITH scored AS (
 SELECT forecast_run_id, forecast_week, count(*) AS scored_skus,
     sum(forecast_revenue) AS forecast_total, sum(actual) AS actual_total,
     100 * sum(abs(actual - forecast_revenue)) / nullif(sum(abs(actual)), 0) AS wape_pct,
-    100 * count(*) FILTER (actual BETWEEN lower_revenue AND upper_revenue) / count(*) AS coverage_pct
+    100 * avg((actual BETWEEN lower_revenue AND upper_revenue)::INT) AS coverage_pct
 FROM scored GROUP BY ALL
 """

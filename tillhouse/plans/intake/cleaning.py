@@ -56,7 +56,9 @@ def clean_invoice_lines(spark: SparkSession, folder: str) -> DataFrame:
 def rejected_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The source lines that cannot become facts, as quarantined, each with its reason."""
     stored = quarantine_rejects(Warehouse.trial(spark), source_in(spark, folder))
-    return stored.select("row_no", "sheet", "invoice_no", "stock_code", "quantity", "price", "reason")
+    return stored.select(
+        "row_no", "sheet", "invoice_no", "stock_code", "quantity", "price", "reason"
+    )
 
 
 def source_row_keys(spark: SparkSession, folder: str) -> DataFrame:

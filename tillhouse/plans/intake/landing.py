@@ -31,7 +31,9 @@ DELIVERED_FILES = TableSpec(
     "delivered_files", {"file_name": "string", "status": "string", "missing_column": "string"}
 )
 DELIVERED_LINES = TableSpec("delivered_lines", {"file_name": "string", **SOURCE_FIELDS})
-RELEASED_LINES = TableSpec("released_lines", DELIVERED_LINES.columns)
+RELEASED_LINES = TableSpec(
+    "released_lines", {"part": "string", "line_no": "bigint", **DELIVERED_LINES.columns}
+)
 DELIVERY_CHECK = TableSpec(
     "delivery_check", {**_GATE_COLUMNS, "checked_at": "timestamp_ntz"}, stamped="checked_at"
 )
@@ -97,7 +99,8 @@ def gate_deliveries(warehouse: Warehouse, parsed: Deliveries) -> DataFrame:
     """
     checks = warehouse.table(DELIVERY_CHECK).append(file_checks(parsed))
     lines = parsed.lines.join(checks.select("file_name", "status"), "file_name", "left")
-    reason = F.coalesce("fault", rejection_reason(), F.when(F.col("status") == FAILED, FILE_HELD_BACK))
+    held_back = F.when(F.col("status") == FAILED, FILE_HELD_BACK)
+    reason = F.coalesce("fault", rejection_reason(), held_back)
     run_together(
         warehouse.spark,
         lambda: warehouse.table(RELEASED_LINES).replace(lines.where(reason.isNull())),

@@ -102,15 +102,17 @@ def count_repeated_keys(keyed_lines: DataFrame) -> int:
 
 def judge(counts: SourceCounts, repeated_keys: int) -> list[Check]:
     """The outcome of each check. A failed one blocks a load; a warning does not."""
-    faults = {
-        "unique_source_row_keys": (repeated_keys, FAILED),
-        "required_fact_values_present": (counts.missing_values, FAILED),
-        "rejected_source_rows": (counts.source_rows - counts.clean_rows, WARNING),
-        "negative_quantities_marked_as_returns": (counts.negative_non_returns, WARNING),
-    }
-    outcomes = [("clean_rows_available", counts.clean_rows, PASSED if counts.clean_rows else FAILED)]
-    outcomes += [(name, found, status if found else PASSED) for name, (found, status) in faults.items()]
-    return [Check(name, found, status, CHECK_DETAILS[name]) for name, found, status in outcomes]
+
+    def check(name: str, observed: int, if_none: str = PASSED, if_any: str = PASSED) -> Check:
+        return Check(name, observed, if_any if observed else if_none, CHECK_DETAILS[name])
+
+    return [
+        check("clean_rows_available", counts.clean_rows, if_none=FAILED),
+        check("unique_source_row_keys", repeated_keys, if_any=FAILED),
+        check("required_fact_values_present", counts.missing_values, if_any=FAILED),
+        check("rejected_source_rows", counts.source_rows - counts.clean_rows, if_any=WARNING),
+        check("negative_quantities_marked_as_returns", counts.negative_non_returns, if_any=WARNING),
+    ]
 
 
 def check_rows(spark: SparkSession, checks: Sequence[Check]) -> DataFrame:

@@ -5,7 +5,8 @@ from tillhouse.plans.sql_parts import COSTS, DELIVERIES, KEPT, KEYED, PRICED
 
 SOURCE_PROFILE = """
 SELECT coalesce(CAST(year(invoice_date) AS VARCHAR), 'undated') AS period, count(*) AS row_count,
-    min(invoice_date) AS first_at, max(invoice_date) AS last_at, count(DISTINCT sheet) AS sheet_count
+    min(invoice_date) AS first_at, max(invoice_date) AS last_at,
+    count(DISTINCT sheet) AS sheet_count
 FROM invoice_lines GROUP BY period
 UNION ALL
 SELECT 'all', count(*), min(invoice_date), max(invoice_date), count(DISTINCT sheet)

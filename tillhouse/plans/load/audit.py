@@ -113,8 +113,8 @@ def _with_recovery(runs: DataFrame) -> DataFrame:
     month = month_start(F.col("started_at").cast("date"))
     backwards = Window.partitionBy(month).orderBy(F.desc("started_at"), F.desc("run_id"))
     openers = runs.groupBy(month).agg(F.min(success).alias("run")).agg(F.collect_list("run"))
-    later_opener = F.array_min(F.filter("openers", lambda run: run.started_at > F.col("started_at")))
-    following = F.coalesce(F.min(success).over(backwards), later_opener)
+    later_openers = F.filter("openers", lambda run: run.started_at > F.col("started_at"))
+    following = F.coalesce(F.min(success).over(backwards), F.array_min(later_openers))
     return runs.withColumn("openers", openers.scalar()).withColumn(
         "recovered_by", F.when(~completed, following["run_id"])
     )

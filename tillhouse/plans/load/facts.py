@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -10,7 +10,9 @@ from pyspark.sql import DataFrame
 from tillhouse.functions.facts import profit_at
 from tillhouse.functions.lines import line_revenue
 from tillhouse.operators.joins import unseen_rows
-from tillhouse.plans.load.dimensions import location_ids
+from tillhouse.plans.intake.cleaning import with_keys
+from tillhouse.plans.load.dimensions import location_ids, update_dimensions
+from tillhouse.session import run_together
 from tillhouse.sources.schemas import DIM_LOCATION, DIM_PRODUCT, FACT_SALES
 from tillhouse.sources.tables import Table
 from tillhouse.sources.warehouse import Warehouse
@@ -70,3 +72,19 @@ def new_facts(warehouse: Warehouse, keyed_lines: DataFrame, days: Iterable[date]
         .withColumnRenamed("price", "unit_price")
         .select(*LINE_COLUMNS, "location_id")
     )
+
+
+def append_lines(warehouse: Warehouse, lines: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """Append and return facts for the clean lines that are not stored, whatever the mark says.
+
+    Missing dimension rows are added first, and costs stay as the dimension has them. If lines
+    are numbered `within` some columns, those that end up with the same key count once.
+    """
+    keyed, days, _ = run_together(
+        warehouse.spark,
+        lambda: with_keys(lines, within).select(*FACT_INPUTS),
+        lambda: days_of(lines),
+        lambda: update_dimensions(warehouse, lines, recost=False),
+    )
+    facts = new_facts(warehouse, keyed.distinct() if within else keyed, days)
+    return warehouse.table(FACT_SALES).append(facts)

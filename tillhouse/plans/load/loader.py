@@ -20,7 +20,7 @@ from tillhouse.plans.intake.cleaning import clean, quarantine_rejects, with_keys
 from tillhouse.plans.intake.quality import SourceCounts, count_repeated_keys, count_source, judge
 from tillhouse.plans.load.audit import RunRecord, log_checks, logged_run
 from tillhouse.plans.load.dimensions import update_dimensions
-from tillhouse.plans.load.facts import FACT_INPUTS, days_of, new_facts
+from tillhouse.plans.load.facts import FACT_INPUTS, append_lines, new_facts
 from tillhouse.plans.load.mark import pending_ranges, read_mark, write_mark
 from tillhouse.scratch import Scratch
 from tillhouse.session import run_together
@@ -150,10 +150,4 @@ def load_late_lines(warehouse: Warehouse, source_path: str) -> DataFrame:
     """
     source = read_invoice_lines(warehouse.spark, source_path)
     late = clean(source).where(F.col("date_id") <= day_literal(read_mark(warehouse)))
-    keyed, days, _ = run_together(
-        warehouse.spark,
-        lambda: with_keys(late),
-        lambda: days_of(late),
-        lambda: update_dimensions(warehouse, late, recost=False),
-    )
-    return warehouse.table(FACT_SALES).append(new_facts(warehouse, keyed, days))
+    return append_lines(warehouse, late)

@@ -1,6 +1,6 @@
 """The load queries in plain SQL for DuckDB, each named after its query."""
 
-from tillhouse.plans.sql_parts import COSTS, KEPT, KEYED, MARK, PRICED
+from tillhouse.plans.sql_parts import COSTS, DELIVERIES, KEPT, KEYED, MARK, PRICED
 
 _UNSTORED = f"""{KEYED},
 unstored AS (
@@ -102,6 +102,35 @@ SELECT (row_number() OVER (ORDER BY start_date))::INT AS run_no, *,
 FROM runs
 """
 
+PENDING_LOAD_RANGES = f"""
+WITH {KEPT},
+starts AS (
+    SELECT max(date_id) AS last_day, unnest(generate_series(
+        coalesce({MARK} + 1, min(date_id)), max(date_id), INTERVAL 30 DAY))::DATE AS start_date
+    FROM kept)
+SELECT (row_number() OVER (ORDER BY start_date))::INT AS run_no, start_date,
+    least(start_date + 29, last_day) AS end_date, count(row_no) AS candidate_rows
+FROM starts LEFT JOIN kept ON date_id BETWEEN start_date AND start_date + 29
+GROUP BY start_date, last_day
+"""
+
+# The well-formed lines of the files that do not fail stand in for `invoice_lines`.
+CSV_DELIVERY_LOAD = f"""
+WITH {DELIVERIES},
+invoice_lines AS (
+    SELECT *, 0 AS row_no, file_name AS sheet FROM delivered
+    WHERE is_well_formed AND price > 0 AND quantity IS NOT NULL
+    QUALIFY bool_and(invoice_no IS NOT NULL AND stock_code IS NOT NULL AND invoice_date IS NOT NULL)
+        OVER (PARTITION BY file_name)),
+{KEYED},
+keyed_per_file AS (
+    SELECT * REPLACE (left(source_row_key, 33)
+        || row_number() OVER (PARTITION BY sheet, identity) - 1 AS source_row_key)
+    FROM keyed)
+SELECT DISTINCT {_FACT_COLUMNS} FROM keyed_per_file LEFT JOIN dim_product USING (stock_code)
+WHERE source_row_key NOT IN (SELECT source_row_key FROM fact_sales)
+"""
+
 LOAD_RESTART_AFTER_STOP = f"""
 WITH {KEYED},
 due AS (
@@ -124,7 +153,8 @@ WITH counting AS (
     QUALIFY row_number() OVER (
         PARTITION BY run_id, check_name ORDER BY checked_at DESC, quality_check_id DESC) = 1),
 runs AS (
-    SELECT run_id, status, date_diff('microsecond', started_at, finished_at) / 1e6 AS duration_seconds,
+    SELECT run_id, status,
+        date_diff('microsecond', started_at, finished_at) / 1e6 AS duration_seconds,
         (SELECT later.run_id FROM etl_run_log later
             WHERE run.status != 'completed' AND later.status = 'completed'
                 AND (later.started_at, later.run_id) > (run.started_at, run.run_id)

@@ -10,20 +10,19 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import day_literal
 from tillhouse.functions.money import MONEY, total_or_zero
 from tillhouse.operators.frames import literal_rows
+from tillhouse.plans.intake.quality import count_source
 from tillhouse.plans.load.audit import RunRecord
 from tillhouse.plans.load.facts import LINE_COLUMNS
 from tillhouse.plans.load.loader import LoadOptions, StoredChunk, load_late_lines, run_load
-from tillhouse.plans.load.mark import read_mark
-from tillhouse.sources.invoices import source_path
+from tillhouse.plans.load.mark import pending_ranges, read_mark
+from tillhouse.sources.invoices import source_in, source_path
 from tillhouse.sources.schemas import DIM_LOCATION
 from tillhouse.sources.warehouse import Warehouse
 
 CHUNK_DAYS = 30
 
-_BACKFILL_REPORT = (
-    f"run_no int, start_date date, end_date date, inserted_rows bigint, net_revenue {MONEY}, "
-    "total_rows bigint"
-)
+_RANGE = "run_no int, start_date date, end_date date"
+_BACKFILL_REPORT = f"{_RANGE}, inserted_rows bigint, net_revenue {MONEY}, total_rows bigint"
 
 
 def initial_load(spark: SparkSession, folder: str) -> DataFrame:
@@ -73,6 +72,24 @@ def late_lines_catch_up(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def pending_load_ranges(
+    spark: SparkSession, folder: str, chunk_days: int = CHUNK_DAYS
+) -> DataFrame:
+    """The ranges of days that chunked loads still have to go through, and the lines in each."""
+    by_day = count_source(source_in(spark, folder), strict=False).clean_by_day
+    ranges = pending_ranges(read_mark(Warehouse(spark, folder)), by_day, chunk_days)
+    report = (
+        {
+            "run_no": run_no,
+            "start_date": days.first,
+            "end_date": days.last,
+            "candidate_rows": sum(by_day.get(day, 0) for day in days),
+        }
+        for run_no, days in enumerate(ranges, start=1)
+    )
+    return literal_rows(spark, report, f"{_RANGE}, candidate_rows bigint")
+
+
 def staged_backfill(spark: SparkSession, folder: str, chunk_days: int = CHUNK_DAYS) -> DataFrame:
     """What each run stores when an empty warehouse is filled a few weeks at a time."""
     options = LoadOptions(chunk_days, backfill=True, strict=False)

@@ -110,7 +110,7 @@ def train(past: DataFrame) -> LinearRegressionModel:
 
 
 def score(model_path: str, upcoming: DataFrame) -> DataFrame:
-    """The saved model's `forecast` for each of the `examples`, in whole pence and never negative."""
+    """The saved model's `forecast` for each of the `examples`, to the penny and never negative."""
     model = LinearRegressionModel.load(model_path)
     scored = model.transform(upcoming.withColumn("features", array_to_vector("inputs")))
     forecast = F.round(F.expr("greatest(median + prediction, 0)"), 2).alias("forecast")

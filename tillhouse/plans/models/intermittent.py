@@ -25,6 +25,7 @@ SMOOTHING_RATE = 0.1
 def classify_demand(history: WeeklyHistory) -> DataFrame:
     """Each product's demand pattern, from how often and how evenly it has sold since it began."""
     scatter = F.col("demand_weeks") * F.col("squares") - squared("total")
+    squared_cv = F.round(quotient(scatter, squared("total")), 4).cast("decimal(12,4)")
     is_rare = F.col("span") >= F.col("demand_weeks") * F.lit(RARE_INTERVAL)
     is_uneven = F.col("squared_cv") >= F.lit(UNEVEN_SQUARED_CV)
     pattern = (
@@ -43,8 +44,9 @@ def classify_demand(history: WeeklyHistory) -> DataFrame:
             F.sum(squared("pence")).alias("squares"),
         )
         .withColumn("mean_interval", F.expr("span / demand_weeks"))
-        .withColumn("squared_cv", F.round(quotient(scatter, squared("total")), 4).cast("decimal(12,4)"))
-        .select("stock_code", "demand_weeks", "mean_interval", "squared_cv", pattern.alias("pattern"))
+        .withColumn("squared_cv", squared_cv)
+        .withColumn("pattern", pattern)
+        .select("stock_code", "demand_weeks", "mean_interval", "squared_cv", "pattern")
     )
 
 

@@ -18,7 +18,13 @@ from tillhouse.sources.warehouse import Warehouse
 MODEL_NAME = "repeat_purchase"
 HORIZON = timedelta(days=90)
 
-_FEATURES = ("order_count", "orders_last_quarter", "orders_last_year", "days_since_order", "days_known")
+_FEATURES = (
+    "order_count",
+    "orders_last_quarter",
+    "orders_last_year",
+    "days_since_order",
+    "days_known",
+)
 
 
 def order_days(facts: DataFrame) -> DataFrame:
@@ -50,7 +56,7 @@ def customers_at(orders: DataFrame, cut: date | None) -> DataFrame:
 
 def train(customers: DataFrame) -> LogisticRegressionModel:
     """Fit a logistic regression to `customers_at` a cut whose horizon has passed."""
-    known = materialize(customers.select("inputs", F.col("ordered_again").cast("double").alias("label")))
+    known = materialize(customers.selectExpr("inputs", "double(ordered_again) AS label"))
     rows = known.union(blank_examples(customers.sparkSession, len(_FEATURES), labels=[0.0, 1.0]))
     regression = LogisticRegression(regParam=0.01, tol=1e-4)
     return regression.fit(rows.withColumn("features", array_to_vector("inputs")))
@@ -60,18 +66,31 @@ def score(model: LogisticRegressionModel, customers: DataFrame) -> DataFrame:
     """Each customer's probability of ordering again, cut off above the noise of parallel sums."""
     scored = model.transform(customers.withColumn("features", array_to_vector("inputs")))
     probability = F.round(vector_to_array("probability")[1], 6).alias("score")
-    return scored.select("customer_id", "order_count", "days_since_order", "ordered_again", probability)
+    return scored.select(
+        "customer_id", "order_count", "days_since_order", "ordered_again", probability
+    )
 
 
-def evaluate_repeat_purchase_model(warehouse: Warehouse) -> DataFrame:
-    """Score the customers of 90 days ago with a saved model trained on those of 180 days ago."""
+def score_customers(warehouse: Warehouse, days_back: timedelta = timedelta(0)) -> DataFrame:
+    """Score the customers as of `days_back`, with a saved model trained one horizon earlier."""
     today = warehouse.latest_day()
+    cut = today and today - days_back
     orders = materialize(order_days(warehouse.facts()))
-    model = train(customers_at(orders, today and today - 2 * HORIZON))
+    model = train(customers_at(orders, cut and cut - HORIZON))
     model.save(new_model_path(warehouse, MODEL_NAME))
-    return score(model, customers_at(orders, today and today - HORIZON))
+    return score(model, customers_at(orders, cut))
+
+
+def evaluate_repeat_purchase_model(warehouse: Warehouse) -> DataFrame:
+    """Score the customers of one horizon ago, whose outcomes are known by now."""
+    return score_customers(warehouse, days_back=HORIZON)
 
 
 def repeat_purchase_model(spark: SparkSession, folder: str) -> DataFrame:
     """Each registered customer's predicted chance of ordering again, beside what they then did."""
     return evaluate_repeat_purchase_model(Warehouse.trial(spark, folder))
+
+
+def repeat_purchase_outlook(spark: SparkSession, folder: str) -> DataFrame:
+    """Each registered customer's chance of ordering in the 90 days after the newest fact."""
+    return score_customers(Warehouse.trial(spark, folder)).drop("ordered_again")

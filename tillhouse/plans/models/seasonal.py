@@ -12,13 +12,13 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.money import ratio_or_zero, to_pounds
 from tillhouse.plans.forecast.baseline import predicted
-from tillhouse.plans.forecast.history import WeeklyHistory, each_week, weeks_ago
+from tillhouse.plans.forecast.history import WeeklyHistory, each_week, history_in, weeks_ago
 from tillhouse.plans.models.scores import record_holdout
 from tillhouse.sources.warehouse import Warehouse
 
 MODEL_NAME = "seasonal_profile"
 YEAR_WEEKS = 52
-HOLDOUT_WEEKS = 13
+QUARTER_WEEKS = 13
 
 # The profile averages over this many weeks on either side.
 SMOOTHING_REACH = 6
@@ -29,11 +29,12 @@ def yearly_pattern(series: DataFrame, training_weeks: int) -> DataFrame:
 
     Only the first `training_weeks` are read, and a product must have sold for a year by then.
     """
-    launched = series.withColumn("launch", F.expr("array_position(transform(pence, p -> p > 0), true)"))
+    launch = F.array_position(F.transform("pence", lambda pence: pence > 0), True)
+    nearby = F.sequence(F.lit(-SMOOTHING_REACH), F.lit(SMOOTHING_REACH))
     sold = F.greatest(weeks_ago(0), F.lit(0))
     level = F.median(ratio_or_zero("latest", "profile")).over(Window.partitionBy("stock_code"))
     return (
-        each_week(launched, 1, training_weeks)
+        each_week(series.withColumn("launch", launch), 1, training_weeks)
         .where("week_no >= launch")
         .groupBy("stock_code", (F.col("week_no") % YEAR_WEEKS).alias("season"))
         .agg(
@@ -41,7 +42,7 @@ def yearly_pattern(series: DataFrame, training_weeks: int) -> DataFrame:
             F.count("*").alias("weeks"),
             F.max_by(sold, "week_no").alias("latest"),
         )
-        .withColumn("offset", F.explode(F.sequence(F.lit(-SMOOTHING_REACH), F.lit(SMOOTHING_REACH))))
+        .withColumn("offset", F.explode(nearby))
         .groupBy("stock_code", F.pmod(F.expr("season + offset"), YEAR_WEEKS).alias("season"))
         .agg(
             F.expr("sum(pence) / sum(weeks) AS profile"),
@@ -51,13 +52,16 @@ def yearly_pattern(series: DataFrame, training_weeks: int) -> DataFrame:
     )
 
 
-def seasonal_holdout(history: WeeklyHistory) -> DataFrame:
-    """The last quarter of each product with 52 earlier demand weeks: actual, baseline and forecast."""
-    cut = history.weeks - HOLDOUT_WEEKS
-    established = history.series(F.expr(f"count_if(pence > 0 AND week_no <= {cut}) >= {YEAR_WEEKS}"))
-    at_the_cut = established.withColumn("week_no", F.lit(cut)).withColumn("mills", predicted(ahead=1))
+def quarter_after(history: WeeklyHistory, cut: int) -> DataFrame:
+    """The thirteen weeks after week `cut`, for each product with 52 demand weeks by then.
+
+    Gives the `actual` revenue, and the `baseline` and seasonal `forecast` as made at the cut.
+    """
+    demand_weeks = F.expr(f"count_if(pence > 0 AND week_no <= {cut})")
+    established = history.series(having=demand_weeks >= YEAR_WEEKS)
+    at_the_cut = established.withColumn("week_no", F.lit(cut + 1)).withColumn("mills", predicted())
     return (
-        each_week(at_the_cut, cut + 1, history.weeks)
+        each_week(at_the_cut, cut + 1, cut + QUARTER_WEEKS)
         .select(
             "stock_code",
             (F.col("week_no") % YEAR_WEEKS).alias("season"),
@@ -72,9 +76,17 @@ def seasonal_holdout(history: WeeklyHistory) -> DataFrame:
 
 def evaluate_seasonal_model(warehouse: Warehouse) -> DataFrame:
     """Forecast the held-out quarter, and record both models' pooled error in the warehouse."""
-    return record_holdout(warehouse, MODEL_NAME, seasonal_holdout(WeeklyHistory.of(warehouse)))
+    history = WeeklyHistory.of(warehouse)
+    holdout = quarter_after(history, history.weeks - QUARTER_WEEKS)
+    return record_holdout(warehouse, MODEL_NAME, holdout)
 
 
 def seasonal_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """Seasonal forecasts for the last thirteen weeks, beside the baseline and what was sold."""
     return evaluate_seasonal_model(Warehouse.trial(spark, folder))
+
+
+def seasonal_outlook(spark: SparkSession, folder: str) -> DataFrame:
+    """Seasonal forecasts for the thirteen weeks after the last completed one."""
+    history = history_in(spark, folder)
+    return quarter_after(history, history.weeks).drop("actual")

@@ -17,29 +17,56 @@ TIE_FACTOR = 1.000000001
 BACKTEST_WEEKS = 13
 
 
-def tune_smoothing(history: WeeklyHistory) -> DataFrame:
-    """Smooth each active product exponentially, at the lowest rate that fits its history best."""
+def _smoothing_fit() -> Column:
+    """The final `level` and the summed `squares` of smoothing a series at `alpha_pct`.
+
+    A week's error is its change in revenue plus the share of the previous error that the level
+    did not take up. So only that error has to be carried along the weekly `changes`.
+    """
+    left_over = F.col("left_over")
+
+    def step(before: Column, change: Column) -> Column:
+        error = before["error"]
+        return F.struct(
+            (change + left_over * error).alias("error"),
+            (before["earlier_squares"] + error * error).alias("earlier_squares"),
+        )
 
-    def state(level: Column, squares: Column) -> Column:
-        return F.struct(level.alias("level"), squares.alias("squares"))
+    def finish(last: Column) -> Column:
+        error = last["error"]
+        return F.struct(
+            (F.col("last_revenue") - left_over * error).alias("level"),
+            (last["earlier_squares"] + error * error).alias("squares"),
+        )
+
+    start = F.expr("struct(0D AS error, 0D AS earlier_squares)")
+    return F.aggregate("changes", start, step, finish)
 
-    def step(before: Column, pence: Column) -> Column:
-        error = pence / 100 - before["level"]
-        return state(before["level"] + F.col("rate") * error, before["squares"] + error * error)
 
-    start = state(F.col("pence")[0] / 100, F.lit(0.0))
-    rates = F.create_map(*(F.lit(value) for pct in SMOOTHING_RATES_PCT for value in (pct, pct / 100)))
+def tune_smoothing(history: WeeklyHistory) -> DataFrame:
+    """Smooth each active product exponentially, at the lowest rate that fits its history best."""
+    steps = max(history.weeks - 1, 1)
     least = F.min("fit.squares").over(Window.partitionBy("stock_code"))
     return (
         history.series(history.is_active(), MIN_HISTORY_WEEKS)
-        .select("*", F.explode(rates).alias("alpha_pct", "rate"))
-        .withColumn("fit", F.aggregate(F.slice("pence", 2, F.size("pence")), start, step))
+        .select(
+            "stock_code",
+            (F.element_at("pence", -1) / 100).alias("last_revenue"),
+            F.zip_with(
+                F.slice("pence", 1, steps),
+                F.slice("pence", 2, steps),
+                lambda before, after: (after - before) / 100,
+            ).alias("changes"),
+        )
+        .withColumn("alpha_pct", F.explode(F.lit(list(SMOOTHING_RATES_PCT))))
+        .withColumn("left_over", 1 - F.col("alpha_pct") / 100)
+        .withColumn("fit", _smoothing_fit())
         .withColumn("is_best", F.col("fit.squares") <= least * TIE_FACTOR)
         .where("is_best")
         .groupBy("stock_code")
         .agg(
             F.min("alpha_pct").alias("alpha_pct"),
-            F.sqrt(F.min_by("fit.squares", "alpha_pct") / (history.weeks - 1)).alias("rmse"),
+            F.sqrt(F.min_by("fit.squares", "alpha_pct") / steps).alias("rmse"),
             F.min_by("fit.level", "alpha_pct").alias("forecast_revenue"),
         )
     )
@@ -66,7 +93,12 @@ def select_models(history: WeeklyHistory) -> DataFrame:
             F.max(F.when(~is_past, prediction)).alias(f"{name}_forecast"),
         ]
     entries = (
-        f"struct({name}_error AS error, {rank} AS rank, '{name}' AS model, {name}_forecast AS forecast)"
+        F.struct(
+            F.col(f"{name}_error").alias("error"),
+            F.lit(rank).alias("rank"),
+            F.lit(name).alias("model"),
+            F.col(f"{name}_forecast").alias("forecast"),
+        )
         for rank, name in enumerate(models)
     )
     active = history.series(history.is_active(), BACKTEST_WEEKS + len(WEIGHTS))
@@ -74,7 +106,7 @@ def select_models(history: WeeklyHistory) -> DataFrame:
         each_week(active, history.weeks - BACKTEST_WEEKS + 1, history.weeks + 1)
         .groupBy("stock_code")
         .agg(*scores)
-        .withColumn("winner", F.least(*map(F.expr, entries)))
+        .withColumn("winner", F.least(*entries))
         .select(
             "stock_code",
             "winner.model",

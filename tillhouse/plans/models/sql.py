@@ -22,7 +22,8 @@ INTERMITTENT_DEMAND_FORECAST = f"""
 WITH {WEEKLY},
 demands AS (
     SELECT stock_code, revenue, row_number() OVER timeline AS position,
-        coalesce(week_no - lag(week_no) OVER timeline, lead(week_no) OVER timeline - week_no) AS gap,
+        coalesce(week_no - lag(week_no) OVER timeline, lead(week_no) OVER timeline - week_no)
+            AS gap,
         if(position = 1, 1, 0.1) * pow(0.9, count(*) OVER (PARTITION BY stock_code) - position)
             AS weight
     FROM dense WHERE revenue > 0 WINDOW timeline AS (PARTITION BY stock_code ORDER BY week_no))
@@ -57,7 +58,8 @@ predictions AS (
         0.1 * sum(revenue) OVER (timeline ROWS 9 PRECEDING)
     FROM active_series WINDOW timeline AS (PARTITION BY stock_code ORDER BY week_no)
     UNION ALL
-    SELECT *, 3, 'last_year', 1.0 * lag(revenue, 52, 0) OVER by_week, 1.0 * lag(revenue, 51, 0) OVER by_week
+    SELECT *, 3, 'last_year', 1.0 * lag(revenue, 52, 0) OVER by_week,
+        1.0 * lag(revenue, 51, 0) OVER by_week
     FROM active_series WINDOW by_week AS (PARTITION BY stock_code ORDER BY week_no)),
 scores AS (
     SELECT stock_code, preference, model, sum(abs(revenue - this_week)) AS model_error,

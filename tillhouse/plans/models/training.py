@@ -13,7 +13,7 @@ from tillhouse.sources.warehouse import Warehouse
 
 def new_model_path(warehouse: Warehouse, model_name: str) -> str:
     """Where to save a newly trained model; earlier ones stay, in order of time."""
-    return warehouse.path(f"models/{model_name}/{utc_now():%Y%m%dT%H%M%S.%f}")
+    return f"{warehouse.home()}/models/{model_name}/{utc_now():%Y%m%dT%H%M%S.%f}"
 
 
 def blank_examples(spark: SparkSession, width: int, labels: Sequence[float]) -> DataFrame:

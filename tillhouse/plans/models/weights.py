@@ -7,7 +7,7 @@ from itertools import combinations_with_replacement
 from math import sqrt
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.operators.frames import literal_rows
@@ -15,31 +15,34 @@ from tillhouse.plans.forecast.baseline import FIRST_PREDICTED_WEEK, WEIGHTS
 from tillhouse.plans.forecast.history import WeeklyHistory, each_week, history_in, weeks_ago
 
 _LAGS = range(len(WEIGHTS) + 1)
-_RESULT = "weeks_back int, weight double, example_count bigint, fitted_rmse double, baseline_rmse double"
+_RESULT = (
+    "weeks_back int, weight double, example_count bigint, fitted_rmse double, baseline_rmse double"
+)
 
 
 def lag_products(history: WeeklyHistory) -> tuple[int, np.ndarray]:
-    """The number of examples, and the exact sums over them of (revenue i weeks ago) x (j weeks ago).
+    """The number of examples, and their exact sums of (revenue i weeks ago) x (j weeks ago).
 
     This 5 x 5 matrix is all that least squares needs. Its entries with the same j - i differ
     only in the weeks that they cover, so five products per week are enough for all fifteen.
     """
-    revenue = weeks_ago(0).cast("decimal(19,0)")
-    by_distance = [
-        F.sum(F.when((weeks_ago(0) != 0) & (weeks_ago(gap) != 0), revenue * weeks_ago(gap))).alias(f"gap_{gap}")
-        for gap in _LAGS
-    ]
-    pairs = list(combinations_with_replacement(_LAGS, 2))
+
+    def product_at(gap: int) -> Column:
+        now, then = weeks_ago(0), weeks_ago(gap)
+        return F.when((now != 0) & (then != 0), now.cast("decimal(19,0)") * then)
 
     def over_examples(column: str, lag: int) -> str:
         weeks = f"week_no + {lag} BETWEEN {FIRST_PREDICTED_WEEK} AND {history.weeks}"
         return f"coalesce(sum({column}) FILTER (WHERE {weeks}), 0)"
 
+    pairs = list(combinations_with_replacement(_LAGS, 2))
+    by_distance = [F.sum(product_at(gap)).alias(f"gap_{gap}") for gap in _LAGS]
+    entries = [over_examples(f"gap_{j - i}", i) for i, j in pairs]
     examples, *sums = (
         each_week(history.series(), 1, history.weeks)
         .groupBy("week_no")
         .agg(F.count("*").alias("products"), *by_distance)
-        .selectExpr(over_examples("products", 0), *(over_examples(f"gap_{j - i}", i) for i, j in pairs))
+        .selectExpr(over_examples("products", 0), *entries)
         .first()
     )
     matrix = np.empty((len(_LAGS), len(_LAGS)), dtype=object)

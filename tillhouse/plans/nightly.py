@@ -32,7 +32,8 @@ class NightlyResult:
         active = history.series(history.is_active(), MIN_HISTORY_WEEKS)
 
         def logged(alert_type: str) -> Column:
-            return self.alerts.agg(F.count_if(F.col("alert_type") == alert_type).cast("int")).scalar()
+            of_type = self.alerts.where(F.col("alert_type") == alert_type)
+            return of_type.agg(F.count("*").cast("int")).scalar()
 
         return (
             each_week(active, history.weeks + 1, history.weeks + 1)

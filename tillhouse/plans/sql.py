@@ -33,7 +33,8 @@ SELECT * FROM (
     {WEEKLY}, {TOP_MARGIN_DROPS},
     raised AS (
         SELECT * FROM (
-            SELECT * FROM risks UNION ALL SELECT stock_code, period_end, 'margin_drop' FROM top_drops)
+            SELECT * FROM risks
+            UNION ALL SELECT stock_code, period_end, 'margin_drop' FROM top_drops)
         ANTI JOIN alert_log USING (alert_type, stock_code, period_end))
     SELECT (SELECT count(*) FROM appended) AS inserted_rows, {TODAY} AS latest_date,
         {CURRENT_WEEK} + 7 AS forecast_week,

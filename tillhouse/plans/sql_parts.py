@@ -8,7 +8,7 @@ from __future__ import annotations
 
 
 def nearest(dividend: str, divisor: str) -> str:
-    """The whole number nearest to a ratio of integers with a positive divisor, halves away from 0."""
+    """The whole number nearest to an integer over a positive integer, halves away from zero."""
     return f"(sign({dividend}) * ((2 * abs({dividend}) + ({divisor})) // (2 * ({divisor}))))"
 
 
@@ -86,11 +86,11 @@ latest_run AS (
     SELECT * FROM forecast_run WHERE status = 'completed'
     ORDER BY created_at DESC, forecast_run_id DESC LIMIT 1),
 latest_rows AS (
-    SELECT * FROM forecast_sales WHERE forecast_run_id IN (SELECT forecast_run_id FROM latest_run))"""
+    SELECT * FROM forecast_sales SEMI JOIN latest_run USING (forecast_run_id))"""
 
 WEEKLY = f"""
 weekly AS (
-    SELECT stock_code, CAST(date_trunc('week', date_id) AS DATE) AS week_start, sum(revenue) AS revenue
+    SELECT stock_code, date_trunc('week', date_id)::DATE AS week_start, sum(revenue) AS revenue
     FROM fact_sales JOIN dim_product USING (stock_code)
     WHERE NOT is_return AND date_id < {CURRENT_WEEK} GROUP BY ALL),
 mondays AS (
@@ -107,13 +107,14 @@ dense AS (
 series AS (
     SELECT *, sum(revenue) OVER (timeline ROWS 3 PRECEDING) AS four_weeks,
         0.4 * lag(revenue, 1) OVER timeline + 0.3 * lag(revenue, 2) OVER timeline
-            + 0.2 * lag(revenue, 3) OVER timeline + 0.1 * lag(revenue, 4) OVER timeline AS predicted,
+            + 0.2 * lag(revenue, 3) OVER timeline + 0.1 * lag(revenue, 4) OVER timeline
+            AS predicted,
         0.4 * revenue + 0.3 * lag(revenue, 1) OVER timeline
             + 0.2 * lag(revenue, 2) OVER timeline + 0.1 * lag(revenue, 3) OVER timeline AS next_week
     FROM dense WINDOW timeline AS (PARTITION BY stock_code ORDER BY week_no)),
 active_series AS (
-    SELECT * FROM series WHERE weeks >= 8
-        AND stock_code IN (SELECT stock_code FROM series WHERE week_no = weeks AND four_weeks > 0))"""
+    SELECT * FROM series WHERE weeks >= 8 AND stock_code IN (
+        SELECT stock_code FROM series WHERE week_no = weeks AND four_weeks > 0))"""
 
 _FALL = f"""100 * ({pence("prior_profit")} * {pence("recent_revenue")}
     - {pence("recent_profit")} * {pence("prior_revenue")}) * sign(recent_revenue)"""
@@ -131,7 +132,8 @@ two_weeks AS (
     SELECT stock_code, description,
         sum(revenue) FILTER (age BETWEEN 7 AND 13) AS prior_revenue,
         sum(profit) FILTER (age BETWEEN 7 AND 13) AS prior_profit,
-        sum(revenue) FILTER (age < 7) AS recent_revenue, sum(profit) FILTER (age < 7) AS recent_profit
+        sum(revenue) FILTER (age < 7) AS recent_revenue,
+        sum(profit) FILTER (age < 7) AS recent_profit
     FROM (SELECT *, {TODAY} - date_id AS age FROM fact_sales) JOIN dim_product USING (stock_code)
     WHERE NOT is_return GROUP BY ALL),
 top_drops AS (
@@ -154,7 +156,7 @@ _FIELDS = (
 DELIVERIES = rf"""
 decoded AS (
     SELECT file_name, line_no, coalesce(array_to_string(list_transform(
-        regexp_extract_all(hex(content), '..'), lambda b: chr(CAST('0x' || b AS INT))), ''), '') AS line
+        regexp_extract_all(hex(content), '..'), lambda b: chr(('0x' || b)::INT)), ''), '') AS line
     FROM (SELECT DISTINCT * FROM landing_lines)),
 celled AS (
     SELECT *, if(regexp_full_match(line, '{_CELL}(?:,{_CELL})*'), list_transform(

@@ -40,9 +40,10 @@ def _repeats(rows: DataFrame, key: tuple[str, ...]) -> DataFrame:
 
 
 def _orphans(rows: DataFrame, column: str, parent: DataFrame) -> DataFrame:
-    """The number of rows whose value has no parent. Counting first keeps hot values out of the join."""
+    """The number of rows whose value has no parent. Counting first takes skew out of the join."""
     uses = rows.dropna(subset=column).groupBy(column).count()
-    return uses.join(parent, column, "left_anti").selectExpr("coalesce(sum(count), 0) AS violations")
+    unknown = uses.join(parent, column, "left_anti")
+    return unknown.selectExpr("coalesce(sum(count), 0) AS violations")
 
 
 def check_integrity(warehouse: Warehouse) -> DataFrame:
@@ -58,8 +59,9 @@ def check_integrity(warehouse: Warehouse) -> DataFrame:
         orphans = _orphans(tables[spec.name], column, tables[parent.name])
         checks[f"reference:{spec.name}.{column}"] = orphans
     has_gap = " OR ".join(f"{name} IS NULL" for name in REQUIRED_FACT_COLUMNS)
-    checks["required:fact_sales"] = tables["fact_sales"].selectExpr(f"count_if({has_gap}) AS violations")
-    checks["single_row:etl_control"] = tables["etl_control"].selectExpr("abs(count(*) - 1) AS violations")
+    facts, control = tables[schemas.FACT_SALES.name], tables[schemas.ETL_CONTROL.name]
+    checks["required:fact_sales"] = facts.selectExpr(f"count_if({has_gap}) AS violations")
+    checks["single_row:etl_control"] = control.selectExpr("abs(count(*) - 1) AS violations")
 
     named = (found.select(F.lit(name).alias("check_name"), "*") for name, found in checks.items())
     return reduce(DataFrame.unionByName, named)

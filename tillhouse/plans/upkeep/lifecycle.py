@@ -8,17 +8,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import or_zero, total
-from tillhouse.plans.load.mark import write_mark
+from tillhouse.operators.frames import literal_rows
 from tillhouse.session import run_together
 from tillhouse.sources.schemas import (
     COMPLETED,
     ETL_CONTROL,
+    FACT_SALES,
     FORECAST_RUN,
     FORECAST_SALES,
     WAREHOUSE_TABLES,
+    TableSpec,
+    ddl,
 )
 from tillhouse.sources.tables import MOST_FOLDERS
-from tillhouse.sources.warehouse import Warehouse
+from tillhouse.sources.warehouse import Warehouse, export_path
 
 
 def reset(warehouse: Warehouse) -> None:
@@ -26,10 +29,23 @@ def reset(warehouse: Warehouse) -> None:
 
     The switch is atomic. Dropped tables' files are no longer read, but they are not erased.
     """
-    with warehouse.next_generation() as fresh:
-        tables = [fresh.table(spec) for spec in WAREHOUSE_TABLES if spec is not ETL_CONTROL]
-        steps = [partial(table.replace, table.no_rows()) for table in tables]
-        run_together(warehouse.spark, *steps, partial(write_mark, fresh, None))
+    spark = warehouse.spark
+
+    def create(spec: TableSpec, folder: str) -> None:
+        rows = [spec.defaults] if spec is ETL_CONTROL else []
+        literal_rows(spark, rows, ddl(spec.columns)).write.parquet(export_path(folder, spec))
+
+    with warehouse.next_generation() as folder:
+        run_together(spark, *(partial(create, spec, folder) for spec in WAREHOUSE_TABLES))
+
+
+def partition_facts(warehouse: Warehouse) -> None:
+    """Rewrite exported facts by month, once, so that later loads read only the days they touch.
+
+    From then on a fact is looked for under its own day, or among the undated ones.
+    """
+    facts = warehouse.table(FACT_SALES)
+    facts.replace(facts.read())
 
 
 def compact(warehouse: Warehouse, most_folders: int = MOST_FOLDERS) -> list[str]:
@@ -60,7 +76,9 @@ def table_sizes(warehouse: Warehouse) -> DataFrame:
     tables = {spec.name: warehouse.table(spec).read_or_empty() for spec in WAREHOUSE_TABLES}
     sizes = (
         rows.selectExpr(
-            f"'{name}' AS table_name", "count(*) AS row_count", f"{len(rows.columns)} AS column_count"
+            f"'{name}' AS table_name",
+            "count(*) AS row_count",
+            f"{len(rows.columns)} AS column_count",
         )
         for name, rows in tables.items()
     )
@@ -72,7 +90,8 @@ def warehouse_setup(spark: SparkSession, folder: str) -> DataFrame:
     warehouse = Warehouse.trial(spark, folder)
     before = table_sizes(warehouse).selectExpr("table_name", "row_count AS rows_dropped")
     reset(warehouse)
-    return before.join(table_sizes(warehouse), "table_name").withColumnRenamed("row_count", "rows_after")
+    after = table_sizes(warehouse).withColumnRenamed("row_count", "rows_after")
+    return before.join(after, "table_name")
 
 
 def forecast_run_cleanup(spark: SparkSession, folder: str) -> DataFrame:
@@ -87,9 +106,8 @@ def forecast_run_cleanup(spark: SparkSession, folder: str) -> DataFrame:
         .agg(F.count("*").alias("rows_after"), total("forecast_revenue").alias("revenue_after"))
     )
     action = F.when(F.isnull("status"), "orphaned").when(F.col("status") == COMPLETED, "kept")
-    return (
-        headers.join(before.join(after, "forecast_run_id", "left"), "forecast_run_id", "full")
-    ).select(
+    sizes = before.join(after, "forecast_run_id", "left")
+    return headers.join(sizes, "forecast_run_id", "full").select(
         "forecast_run_id",
         action.otherwise("deleted").alias("action"),
         or_zero("count").alias("rows_before"),

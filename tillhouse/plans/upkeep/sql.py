@@ -37,7 +37,9 @@ def _linked(table: str, column: str, parent: str) -> str:
         FROM {table} ANTI JOIN {parent} USING ({column})"""
 
 
-WAREHOUSE_SETUP = " UNION ALL ".join([*map(_dropped, _EXPORTED_TABLES), "SELECT 'dim_date', 0, 0, 8"])
+WAREHOUSE_SETUP = " UNION ALL ".join(
+    [*map(_dropped, _EXPORTED_TABLES), "SELECT 'dim_date', 0, 0, 8"]
+)
 
 WAREHOUSE_INTEGRITY_REPORT = " UNION ALL ".join(
     [

@@ -29,7 +29,9 @@ _SUMS = {
 
 # Each row remembers the latest load that it covers. Progress is thus saved in the same write as
 # the figures, and no stop can make a merge count a fact twice.
-MONTHLY_SUMMARY = TableSpec("monthly_summary", {**_KEYS, **_SUMS, "loaded_through": "timestamp_ntz"})
+MONTHLY_SUMMARY = TableSpec(
+    "monthly_summary", {**_KEYS, **_SUMS, "loaded_through": "timestamp_ntz"}
+)
 
 
 def summarise(facts: DataFrame) -> DataFrame:
@@ -56,7 +58,7 @@ def rebuild_summary(warehouse: Warehouse, as_of: datetime | None = None) -> None
 
 
 def merge_new_facts(warehouse: Warehouse) -> DataFrame:
-    """Add the facts loaded since the summary was last written; return it with each row's `action`."""
+    """Add the facts loaded since the summary was written; return it with each row's `action`."""
     table, facts = warehouse.table(MONTHLY_SUMMARY), warehouse.facts()
     stored = table.read_or_empty()
     if table.exists():
@@ -66,9 +68,9 @@ def merge_new_facts(warehouse: Warehouse) -> DataFrame:
         (or_zero(f"stored.{name}") + or_zero(f"incoming.{name}")).cast(kind).alias(name)
         for name, kind in _SUMS.items()
     ]
-    progress = F.greatest("stored.loaded_through", "incoming.loaded_through").alias("loaded_through")
+    progress = F.greatest("stored.loaded_through", "incoming.loaded_through")
     paired = line_up(stored, summarise(facts), list(_KEYS))
-    merged = materialize(paired.select(*_KEYS, *sums, progress, "action"))
+    merged = materialize(paired.select(*_KEYS, *sums, progress.alias("loaded_through"), "action"))
     table.replace(merged)
     return merged.drop("loaded_through")
 

@@ -14,8 +14,15 @@ from tillhouse.plans.dashboard import (
 )
 from tillhouse.plans.forecast import backtests, history, saved
 from tillhouse.plans.intake import cleaning, costs, landing, profile
-from tillhouse.plans.load import audit
-from tillhouse.plans.models import intermittent, price_response, selection, weights
+from tillhouse.plans.load import audit, trials
+from tillhouse.plans.models import (
+    intermittent,
+    price_response,
+    repeat_purchase,
+    seasonal,
+    selection,
+    weights,
+)
 from tillhouse.plans.upkeep import integrity, reconciliation
 
 REPORTS = {
@@ -27,6 +34,7 @@ REPORTS = {
         headlines.year_change_labels,
         headlines.daily_revenue,
         coverage.warehouse_profile,
+        coverage.data_freshness,
         coverage.available_years,
         leaders.top_products,
         leaders.top_customers,
@@ -58,7 +66,9 @@ REPORTS = {
         selection.smoothed_forecast_tuning,
         selection.forecast_model_selection,
         weights.forecast_weights_fit,
+        seasonal.seasonal_outlook,
         price_response.price_response_fit,
+        repeat_purchase.repeat_purchase_outlook,
         margins.margin_alert_messages,
         margins.margin_drop_causes,
         demand.demand_alert_messages,
@@ -73,6 +83,7 @@ REPORTS = {
         costs.sku_unit_cost,
         costs.approx_sku_unit_cost,
         landing.csv_header_check,
+        trials.pending_load_ranges,
         audit.load_audit_history,
         integrity.warehouse_integrity_report,
         reconciliation.source_warehouse_reconciliation,

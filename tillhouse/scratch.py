@@ -22,17 +22,12 @@ def shared_root(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def new_shared_path(spark: SparkSession, purpose: str) -> str:
-    """An unused path in the shared folder."""
-    return f"{shared_root(spark)}/tillhouse/{purpose}-{uuid4().hex}"
-
-
 class Scratch:
     """A private folder for intermediate tables; as a context manager it is removed on leaving."""
 
     def __init__(self, spark: SparkSession):
         self.spark = spark
-        self._folder = OwnFolder(spark, new_shared_path(spark, "scratch"))
+        self._folder = OwnFolder(spark, f"{shared_root(spark)}/tillhouse/{uuid4().hex}")
 
     def __enter__(self) -> Scratch:
         return self

@@ -114,8 +114,9 @@ def _delivery_name(folder: str) -> Column:
 
     path, prefix = unescaped("part"), f"{folder}/"
     below_folder = F.substr(path, F.instr(path, prefix) + len(prefix))
+    whole_of_part = unescaped(F.regexp_extract(path, _PART_OF_DELIVERY, 1))
     return (
-        F.when(path.rlike(_PART_OF_DELIVERY), unescaped(F.regexp_extract(path, _PART_OF_DELIVERY, 1)))
+        F.when(path.rlike(_PART_OF_DELIVERY), whole_of_part)
         .when(path.contains(prefix), below_folder)
         .otherwise(F.substring_index(path, "/", -1))
     )

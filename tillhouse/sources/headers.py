@@ -33,7 +33,7 @@ def field_name(header: str) -> str:
 
 
 def columns_by_field(rows: DataFrame, source: str) -> dict[str, Column]:
-    """A frame's columns under their field names, of two equal ones the first; none may be absent."""
+    """A frame's columns by field name, of two equal ones the first. None may be absent."""
     found: dict[str, Column] = {}
     for header in rows.columns:
         found.setdefault(field_name(header), rows[f"`{header.replace('`', '``')}`"])

@@ -27,9 +27,9 @@ def read_invoice_lines(spark: SparkSession, path: str) -> DataFrame:
     if not files.exists(spark, path):
         raise FileNotFoundError(f"There is no source at {path}")
     if holds(deliveries.SUFFIX):
-        lines = _numbered_across_parts(_csv_lines(spark, path))
+        lines = numbered_across_parts(_csv_lines(spark, path))
     elif holds(workbooks.SUFFIX):
-        lines = _numbered_across_parts(workbooks.read_workbooks(spark, path, Scratch(spark)))
+        lines = numbered_across_parts(workbooks.read_workbooks(spark, path, Scratch(spark)))
     else:
         lines = _parquet_lines(spark, path)
     return lines.selectExpr(*casts(INVOICE_LINES.columns))
@@ -51,7 +51,7 @@ def _parquet_lines(spark: SparkSession, path: str) -> DataFrame:
     if "row_no" in columns:
         return stored.select(*fields)
     position = [F.expr("_metadata.file_path AS part"), F.expr("_metadata.row_index + 1 AS line_no")]
-    return _numbered_across_parts(stored.select(*fields, *position))
+    return numbered_across_parts(stored.select(*fields, *position))
 
 
 def _csv_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -64,7 +64,7 @@ def _csv_lines(spark: SparkSession, path: str) -> DataFrame:
     return parsed.lines.select("part", "line_no", F.col("file_name").alias("sheet"), *fields)
 
 
-def _numbered_across_parts(lines: DataFrame) -> DataFrame:
+def numbered_across_parts(lines: DataFrame) -> DataFrame:
     """Add `row_no`: the `line_no` within a `part`, counted on from the parts before it."""
     scratch = Scratch(lines.sparkSession)
     sizes = scratch.materialize(lines.groupBy("part").agg(F.max("line_no").alias("size")))

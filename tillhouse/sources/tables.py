@@ -60,16 +60,14 @@ class Export:
 class Table:
     """One table of a warehouse."""
 
-    def __init__(
-        self, spark: SparkSession, spec: TableSpec, folder: str, origin: Table | Export | None
-    ):
+    def __init__(self, spark: SparkSession, spec: TableSpec, folder: str, origin: Table | Export):
         self.spark, self.spec, self.folder, self._origin = spark, spec, folder, origin
 
     def parts(self, days: Iterable[date] | None = None) -> list[DataFrame]:
         """The frames that make up the table; none if it does not exist."""
         writes = self._current_writes()
         own = [self._scan(writes, days)] if writes else []
-        if self._origin is None or (writes and writes[0].kind == _FULL):
+        if writes and writes[0].kind == _FULL:
             return own
         return self._origin.parts(days) + own
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import date
@@ -12,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse import files
 from tillhouse.functions.dates import DayRange
 from tillhouse.operators.frames import greatest_value
-from tillhouse.scratch import new_shared_path
+from tillhouse.scratch import Scratch
 from tillhouse.sources.schemas import FACT_SALES, TableSpec
 from tillhouse.sources.tables import Export, Table
 
@@ -29,7 +28,7 @@ class Warehouse:
 
     A table starts from the export `<root>/<name>.parquet` if there is one, so a folder of
     exported tables is a warehouse as it stands. With a `base`, tables start from that
-    warehouse's instead. After a reset they live in `<root>/generation=<n>` and start empty.
+    warehouse's instead. A reset moves on to a new folder of exports, `<root>/generation=<n>`.
     """
 
     def __init__(self, spark: SparkSession, root: str, base: Warehouse | None = None):
@@ -37,21 +36,20 @@ class Warehouse:
 
     @classmethod
     def trial(cls, spark: SparkSession, root: str | None = None) -> Warehouse:
-        """A warehouse in the shared folder that starts as the one at `root`, or else empty.
+        """A warehouse in scratch space that starts as the one at `root`, or else empty.
 
         Nothing is copied and `root` is never written, so any job can be tried on live data.
+        What the trial writes is removed when the Spark application ends.
         """
         base = None if root is None else cls(spark, root)
-        return cls(spark, new_shared_path(spark, "trial"), base)
+        return cls(spark, Scratch(spark).new_path(), base)
 
     def table(self, spec: TableSpec) -> Table:
-        home = self._home()
-        if home != self.root:
-            origin = None
-        elif self._base:
+        home = self.home()
+        if self._base and home == self.root:
             origin = self._base.table(spec)
         else:
-            origin = Export(self.spark, spec, export_path(self.root, spec))
+            origin = Export(self.spark, spec, export_path(home, spec))
         return Table(self.spark, spec, f"{home}/{spec.name}", origin)
 
     def read(self, spec: TableSpec) -> DataFrame:
@@ -69,19 +67,16 @@ class Warehouse:
         """The day of the newest fact, which every job treats as today."""
         return greatest_value(self.facts(), "date_id")
 
-    def path(self, name: str) -> str:
-        """A place for what belongs with the tables, such as stream checkpoints and models."""
-        return f"{self._home()}/{name}"
+    def home(self) -> str:
+        """The folder of the current tables, and of the checkpoints and models that go with them."""
+        ready = files.matching(self.spark, f"{self.root}/generation=*/{_READY}")
+        return ready[-1].removesuffix(f"/{_READY}") if ready else self.root
 
     @contextmanager
-    def next_generation(self) -> Iterator[Warehouse]:
-        """Yield an empty warehouse, which replaces this one at once if the block succeeds."""
+    def next_generation(self) -> Iterator[str]:
+        """Yield a new folder, which becomes the `home` at once if the block succeeds."""
         begun = files.matching(self.spark, f"{self.root}/generation=*")
-        number = max((int(re.search(r"\d+$", path)[0]) for path in begun), default=0) + 1
+        number = max((int(path.rpartition("=")[2]) for path in begun), default=0) + 1
         folder = f"{self.root}/generation={number:04d}"
-        yield Warehouse(self.spark, folder)
+        yield folder
         files.touch(self.spark, f"{folder}/{_READY}")
-
-    def _home(self) -> str:
-        ready = files.matching(self.spark, f"{self.root}/generation=*/{_READY}")
-        return ready[-1].removesuffix(f"/{_READY}") if ready else self.root

@@ -8,7 +8,6 @@ from math import ceil
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tillhouse import files
 from tillhouse.scratch import Scratch
 from tillhouse.sources.schemas import TableSpec
 from tillhouse.sources.warehouse import Warehouse, export_path
@@ -16,7 +15,7 @@ from tillhouse.streaming.job import StreamJob
 
 REPLAY_BATCHES = 3
 
-_BYTES_PER_PIECE = 2**21
+_FILE_ROWS = 25_000
 
 
 def watch_folder(
@@ -30,18 +29,20 @@ def batch_size_option(files_per_batch: int | None) -> dict[str, int]:
     return {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
 
 
-def replay(spark: SparkSession, folder: str, spec: TableSpec, batches: int = REPLAY_BATCHES) -> DataFrame:
+def replay(
+    spark: SparkSession, folder: str, spec: TableSpec, batches: int = REPLAY_BATCHES
+) -> DataFrame:
     """A table of the warehouse in `folder` as a stream of about `batches` batches.
 
     An export of enough files is streamed where it lies. Any other table is first cut into files
     by ranges of its id, as it would have been delivered.
     """
-    table = Warehouse(spark, folder).table(spec)
-    rows, path = table.read(), export_path(folder, spec)
+    warehouse = Warehouse(spark, folder)
+    table = warehouse.table(spec)
+    rows, path = table.read(), export_path(warehouse.home(), spec)
     file_count = len(rows.inputFiles())
     if table.folder_count() or file_count < batches:
-        size = files.size_in_bytes(spark, table.folder if table.folder_count() else path)
-        tasks = min(ceil(size / batches / _BYTES_PER_PIECE), spark.sparkContext.defaultParallelism)
+        tasks = min(rows.count() // batches // _FILE_ROWS, spark.sparkContext.defaultParallelism)
         path, file_count = Scratch(spark).new_path(), batches * max(tasks, 1)
         rows.repartitionByRange(file_count, rows.columns[0]).write.parquet(path)
     return watch_folder(spark, path, rows.schema, ceil(file_count / batches))

@@ -39,7 +39,7 @@ class StreamJob:
         writer = (
             self.updates.writeStream.outputMode("update")
             .foreachBatch(self.apply)
-            .option("checkpointLocation", self.warehouse.path(f"streams/{self.name}"))
+            .option("checkpointLocation", f"{self.warehouse.home()}/streams/{self.name}")
             .trigger(**trigger)
         )
         spark = self.warehouse.spark

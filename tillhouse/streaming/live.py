@@ -45,4 +45,4 @@ class LiveTable:
 
     def fed_by(self, warehouse: Warehouse, totals: DataFrame) -> StreamJob:
         """The job that keeps this table equal to a streaming aggregate on its keys."""
-        return StreamJob(warehouse, self.name, totals, lambda batch, _: self.update(warehouse, batch))
+        return StreamJob(warehouse, self.name, totals, lambda rows, _: self.update(warehouse, rows))

@@ -35,7 +35,9 @@ _LEDGER = {"digest": "string", "date_id": "date", "batch_id": "bigint"}
 LINE_LEDGER = TableSpec("streamed_line_ledger", _LEDGER, dated_by="date_id")
 STREAMED_LINE_QUARANTINE = replace(LINE_QUARANTINE, name="streamed_line_quarantine")
 
-LANDED_LEDGER = TableSpec("landed_line_ledger", {"file_name": "string", **_LEDGER}, dated_by="date_id")
+LANDED_LEDGER = TableSpec(
+    "landed_line_ledger", {"file_name": "string", **_LEDGER}, dated_by="date_id"
+)
 LANDED_FILES = replace(DELIVERED_FILES, name="landed_files")
 LANDED_QUARANTINE = replace(DELIVERY_QUARANTINE, name="landed_quarantine")
 LANDED_LINES = TableSpec(
@@ -102,7 +104,9 @@ def fact_load_job(warehouse: Warehouse, source: DataFrame) -> StreamJob:
     return StreamJob(warehouse, "fact_load", source, load)
 
 
-def landing_job(warehouse: Warehouse, landing_folder: str, files_per_batch: int | None = None) -> StreamJob:
+def landing_job(
+    warehouse: Warehouse, landing_folder: str, files_per_batch: int | None = None
+) -> StreamJob:
     """Append the clean lines of the deliveries that land in a folder to `LANDED_LINES`.
 
     Identical lines in one delivery are real, and in another they are a redelivery. Numbering

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.money import or_zero
 from tillhouse.operators.joins import line_up
 from tillhouse.plans.intake.cleaning import clean
 from tillhouse.sources.schemas import DIM_PRODUCT, INVOICE_LINES
@@ -43,31 +42,35 @@ def product_upsert_job(warehouse: Warehouse, source: DataFrame) -> StreamJob:
     def merge(batch: DataFrame, batch_id: int) -> None:
         dimension = warehouse.table(DIM_PRODUCT)
         stored = dimension.read_or_empty()
-        # Novelty is recorded before the dimension changes, so a repeated batch judges it alike.
-        seen = STREAMED_PRODUCTS.update(
-            warehouse,
-            batch.join(STREAMED_PRODUCTS.read(warehouse).select("stock_code", "is_new"), "stock_code", "left")
+        seen_before = STREAMED_PRODUCTS.read(warehouse).select("stock_code", "is_new")
+        changed = (
+            batch.join(seen_before, "stock_code", "left")
             .join(stored.selectExpr("stock_code", "true AS is_stored"), "stock_code", "left")
-            .withColumn("is_new", F.coalesce("is_new", F.isnull("is_stored"))),
-        )
-        dimension.replace(
-            line_up(stored, seen, ["stock_code"]).selectExpr(
-                "stock_code",
-                "coalesce(incoming.description, stored.description) AS description",
-                "stored.unit_cost",
-                "if(incoming.is_new, incoming.first_seen_date, stored.first_seen_date) AS first_seen_date",
-            )
+            .withColumn("is_new", F.coalesce("is_new", F.isnull("is_stored")))
         )
+        # Novelty is recorded before the dimension changes, so a repeated batch sees the same.
+        seen = STREAMED_PRODUCTS.update(warehouse, changed)
+        dimension.replace(_merged(stored, seen))
 
     return StreamJob(warehouse, STREAMED_PRODUCTS.name, totals, merge)
 
 
+def _merged(stored: DataFrame, seen: DataFrame) -> DataFrame:
+    return line_up(stored, seen, ["stock_code"]).selectExpr(
+        "stock_code",
+        "coalesce(incoming.description, stored.description) AS description",
+        "stored.unit_cost",
+        "if(incoming.is_new, incoming.first_seen_date, stored.first_seen_date) AS first_seen_date",
+    )
+
+
 def products_with_line_counts(warehouse: Warehouse) -> DataFrame:
     counts = STREAMED_PRODUCTS.read(warehouse).select("stock_code", "line_count")
     products = warehouse.table(DIM_PRODUCT).read_or_empty()
-    return products.join(counts, "stock_code", "left").withColumn("line_count", or_zero("line_count"))
+    return products.join(counts, "stock_code", "left").fillna({"line_count": 0})
 
 
 def stream_product_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """The product dimension and each product's number of lines, once the source has streamed in."""
-    return products_with_line_counts(replay_through(spark, folder, INVOICE_LINES, product_upsert_job))
+    warehouse = replay_through(spark, folder, INVOICE_LINES, product_upsert_job)
+    return products_with_line_counts(warehouse)

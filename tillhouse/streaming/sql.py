@@ -81,7 +81,8 @@ SELECT sheet, coalesce(date_id::VARCHAR, 'undated') AS source_day, count(*) AS s
     count(*) FILTER (is_priced AND is_unmarked) AS negative_non_returns,
     count(*) FILTER (is_priced AND date_id <= {MARK}) AS late_rows,
     CASE WHEN rejected_rows = source_rows OR missing_values > 0 THEN 'failed'
-        WHEN rejected_rows > 0 OR negative_non_returns > 0 THEN 'warning' ELSE 'passed' END AS status
+        WHEN rejected_rows > 0 OR negative_non_returns > 0 THEN 'warning'
+        ELSE 'passed' END AS status
 FROM judged GROUP BY sheet, source_day
 """
 

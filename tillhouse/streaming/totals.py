@@ -116,7 +116,7 @@ def weekly_revenue_job(warehouse: Warehouse, source: DataFrame) -> StreamJob:
 
 
 def weekly_revenue(warehouse: Warehouse) -> DataFrame:
-    """The live product weeks with sales. Completeness is decided here, so no week is rewritten for it."""
+    """The live product weeks with sales. Judging completeness here saves rewriting old weeks."""
     weeks = WEEKLY_REVENUE.read(warehouse)
     running_week = warehouse.table(WEEKLY_REVENUE.spec).read_or_empty().agg(F.max("week_start"))
     is_complete = F.col("week_start") < running_week.scalar()
@@ -139,7 +139,7 @@ def customer_orders_job(warehouse: Warehouse, source: DataFrame) -> StreamJob:
 
 
 def quality_monitor_job(warehouse: Warehouse, source: DataFrame) -> StreamJob:
-    """Keep each sheet's daily faults in `SOURCE_QUALITY`. Late means behind the mark at the start."""
+    """Keep each sheet's daily faults in `SOURCE_QUALITY`, against the mark as it is now."""
     is_late = is_priced() & (invoice_day() <= day_literal(read_mark(warehouse)))
     totals = (
         source.groupBy("sheet", invoice_day().alias("day"))

@@ -40,7 +40,7 @@ def margin_watch_job(
     verdicts = (
         facts.where(is_sale() & F.isnotnull("date_id") & F.isnotnull("stock_code"))
         .withColumn("week", week_start())
-        .selectExpr("*", "stack(2, week, true, date_add(week, 7), false) AS (week_start, is_recent)")
+        .selectExpr("*", "stack(2, week, true, week + 7, false) AS (week_start, is_recent)")
         .groupBy("stock_code", "week_start")
         .agg(*sums)
         .withColumn("drop_points", F.when(is_margin_drop(threshold), drop_points()))
@@ -64,12 +64,13 @@ def forecast_tracking_job(warehouse: Warehouse, facts: DataFrame) -> StreamJob:
     """Keep each product's sales in the week of the forecast that is the latest at the start."""
     forecast = latest_forecast(warehouse)
     in_week = F.datediff("date_id", day_literal(forecast.week)).between(0, 6)
-    sales = facts.where(is_sale() & in_week).groupBy("stock_code")
-    return _tracked_sales(forecast).fed_by(warehouse, sales.agg(total("revenue").alias("actual_revenue")))
+    sales = facts.where(is_sale() & in_week)
+    totals = sales.groupBy("stock_code").agg(total("revenue").alias("actual_revenue"))
+    return _tracked_sales(forecast).fed_by(warehouse, totals)
 
 
 def forecast_tracking(warehouse: Warehouse) -> DataFrame:
-    """Every product of the latest forecast with its sales so far, and where in its band they lie."""
+    """Every product of the latest forecast, its sales so far, and where they lie in its band."""
     forecast = latest_forecast(warehouse)
     position = (
         F.when(F.expr("actual_revenue < lower_revenue"), "below")
