@@ -18,8 +18,8 @@ def executed_plan(frame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
-@pytest.mark.parametrize("rows_per_task, is_split", [(100_000, False), (7, True)])
-def test_copies_are_numbered_alike_with_and_without_splitting(spark, rows_per_task, is_split):
+@pytest.mark.parametrize("stretch, is_split", [(2000, False), (7, True)])
+def test_copies_are_numbered_alike_with_and_without_splitting(spark, stretch, is_split):
     random = Random(1)
     rows = [(random.choice("aaaaaabcdef"), at) for at in random.sample(range(-400, 400), 300)]
     seen, expected = Counter(), []
@@ -28,13 +28,13 @@ def test_copies_are_numbered_alike_with_and_without_splitting(spark, rows_per_ta
         seen[key] += 1
 
     frame = spark.createDataFrame(rows, "key string, position long")
-    numbered = number_copies(frame, ["key"], "position", "ordinal", rows_per_task)
+    numbered = number_copies(frame, ["key"], "position", "ordinal", stretch)
     assert tuples_of(numbered) == expected
     assert ("_stretch" in executed_plan(numbered)) == is_split
 
 
 def test_a_third_of_the_rows_in_one_group_is_noticed_and_split(spark):
-    rows = spark.range(450_000).selectExpr("if(id % 3 = 0, -1, id) AS key", "id")
+    rows = spark.range(60_000).selectExpr("if(id % 3 = 0, -1, id) AS key", "id")
     numbered = number_copies(rows, ["key"], "id", "ordinal")
     wrong = numbered.where("ordinal != if(key = -1, id div 3, 0)")
     assert "_stretch" in executed_plan(wrong)

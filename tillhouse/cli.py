@@ -33,6 +33,7 @@ from tillhouse.plans.upkeep import lifecycle, restatement, summary
 from tillhouse.reports import REPORTS
 from tillhouse.scratch import Scratch
 from tillhouse.session import build_session
+from tillhouse.sources.archive import read_archive, unpack_archive
 from tillhouse.sources.deliveries import Deliveries
 from tillhouse.sources.invoices import read_invoice_lines
 from tillhouse.sources.schemas import FACT_SALES, FAILED, INVOICE_LINES, ddl
@@ -122,6 +123,11 @@ def load_csv(warehouse: Warehouse, args: Namespace) -> None:
         print(f"Appended {load_deliveries(warehouse, parsed).count()} facts")
 
 
+def restore(warehouse: Warehouse, args: Namespace) -> None:
+    """Write the archived CSV deliveries back out as a landing folder."""
+    unpack_archive(read_archive(warehouse.spark, warehouse.root), args.target)
+
+
 def forecast(warehouse: Warehouse, args: Namespace) -> None:
     """Forecast the next full week and save it as a new run."""
     _show(publish_forecast(warehouse).header)
@@ -227,6 +233,7 @@ def build_parser() -> ArgumentParser:
         arguments.add_argument(
             "--threshold", type=float, default=DROP_THRESHOLD_POINTS, help="in margin points"
         )
+    command(restore).add_argument("target", help="a new folder")
     command(upkeep).add_argument("job", choices=UPKEEP_JOBS)
     command(train).add_argument("model", choices=MODELS)
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The fixed wording of the two kinds of alert.
 MARGIN_MESSAGE = (
     "Product %s (%s) margin dropped from %s%% to %s%% week over week. "
     "Consider reviewing pricing, discounting, or supplier cost for this item."

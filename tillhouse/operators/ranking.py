@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from math import isqrt
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -11,10 +12,7 @@ from tillhouse.functions.money import or_zero
 from tillhouse.operators.frames import literal_rows
 from tillhouse.scratch import materialize
 
-ROWS_PER_TASK = 100_000
-
-# A group of ROWS_PER_TASK rows is expected this many times in the probe for crowded groups.
-_PROBE_HITS = 100
+SHORTEST_STRETCH = 2000
 
 
 def top_per_group(rows: DataFrame, group: str, order: Sequence[Column], size: int) -> DataFrame:
@@ -32,23 +30,26 @@ def number_copies(
     keys: Sequence[str],
     position: str,
     name: str,
-    rows_per_task: int = ROWS_PER_TASK,
+    shortest_stretch: int = SHORTEST_STRETCH,
 ) -> DataFrame:
     """Number the rows that are equal in `keys` 0, 1, 2, ... by the unique integer `position`.
 
     While all groups are small, that is one window. Otherwise groups are cut into stretches of
-    `rows_per_task` positions, which are numbered separately and shifted by the sizes of the
-    stretches before them. Both plans number every row, and alike. Keys must not be null.
+    positions, which are numbered separately and shifted by the sizes of the stretches before
+    them. A stretch is about the square root of all rows long, which bounds both steps. Either
+    plan numbers every row, and alike. Keys must not be null.
     """
 
     def ordinal(*group: str) -> Column:
         return (F.row_number().over(Window.partitionBy(*group).orderBy(position)) - 1).cast("long")
 
-    if not _has_crowded_group(rows, keys, rows_per_task):
+    all_rows, largest_group = _rough_sizes(rows, keys, share=min(1.0, 2 / shortest_stretch))
+    length = max(shortest_stretch, isqrt(all_rows))
+    if largest_group <= length:
         return rows.withColumn(name, ordinal(*keys))
 
     stretch = [*keys, "_stretch"]
-    cut = rows.withColumn("_stretch", F.expr(f"{position} div {rows_per_task}"))
+    cut = rows.withColumn("_stretch", F.expr(f"{position} div {length}"))
     so_far = Window.partitionBy(*keys).orderBy("_stretch")
     shifts = (
         cut.groupBy(*stretch)
@@ -64,11 +65,11 @@ def number_copies(
     )
 
 
-def _has_crowded_group(rows: DataFrame, keys: Sequence[str], size: int) -> bool:
-    """Whether some group comes near `size` rows. This only picks a plan, so a probe will do."""
-    share = min(1.0, _PROBE_HITS / size)
+def _rough_sizes(rows: DataFrame, keys: Sequence[str], share: float) -> tuple[int, int]:
+    """Estimates of the row count and of the largest group. They pick a plan, never a result."""
     hits = rows.sample(share, seed=0).groupBy(*keys).count()
-    return not hits.where(F.col("count") > size * share / 2).isEmpty()
+    seen, most = hits.agg(or_zero(F.sum("count")), or_zero(F.max("count"))).first()
+    return int(seen / share), int(most / share)
 
 
 def rank_with_running_total(rows: DataFrame, order: Sequence[Column], amount: str) -> DataFrame:

@@ -21,6 +21,7 @@ LONG_WINDOW_DAYS = 13 * SHORT_WINDOW_DAYS
 
 PERCENTILES = (50, 90, 99)
 
+_MERGE_LANES = 256
 _COUNTS = ("total_orders", "active_skus", "registered_customers")
 
 DAILY_SKETCH = TableSpec(
@@ -108,14 +109,22 @@ def frequent_products(facts: DataFrame, share: float = 0.0015, tracked: int = 10
     """Per year, the products estimated to be on at least `share` of its sales lines.
 
     A frequent-items sketch follows `tracked` products, and overstates no count by more than
-    3.5 / `tracked` of the year's lines.
+    3.5 / `tracked` of the year's lines. The tasks' sketches are merged in two steps, so that a
+    year's many thousands do not all meet in one task.
     """
-    leaders = F.expr(f"approx_top_k(stock_code, {min(tracked, int(2 / share))}, {tracked})")
+    merged = f"approx_top_k_combine(sketch, {tracked})"
+    leaders = F.expr(f"approx_top_k_estimate({merged}, {min(tracked, int(2 / share))})")
     return (
         facts.where(is_sale())
         .dropna(subset=["stock_code", "date_id"])
-        .groupBy(F.year("date_id").alias("year"))
-        .agg(leaders.alias("leaders"), F.count("*").alias("total_lines"))
+        .withColumns({"year": F.year("date_id"), "lane": F.spark_partition_id() % _MERGE_LANES})
+        .groupBy("year", "lane")
+        .agg(
+            F.expr(f"approx_top_k_accumulate(stock_code, {tracked}) AS sketch"),
+            F.count("*").alias("lines"),
+        )
+        .groupBy("year")
+        .agg(leaders.alias("leaders"), F.sum("lines").alias("total_lines"))
         .selectExpr("year", "inline(leaders) AS (stock_code, line_estimate)", "total_lines")
         .where(F.col("line_estimate") >= F.col("total_lines") * share)
     )

@@ -10,7 +10,8 @@ _IS_DUE = f"date_id IS NOT NULL AND coalesce(date_id > {MARK}, true)"
 _IS_COMPLETE = "NOT EXISTS (SELECT * FROM priced WHERE gaps > 0)"
 
 _FACT_COLUMNS = """source_row_key, invoice_no, stock_code, customer_id, date_id, quantity,
-    price AS unit_price, unit_cost, revenue, revenue - unit_cost * quantity AS profit, is_return"""
+    price AS unit_price, unit_cost, revenue,
+    revenue - unit_cost::DECIMAL(22, 2) * quantity AS profit, is_return"""
 
 DIM_PRODUCT_UPSERT = f"""
 WITH {KEPT}, {COSTS},

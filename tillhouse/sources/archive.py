@@ -9,7 +9,7 @@ from tillhouse.scratch import Scratch
 from tillhouse.sources.schemas import LANDING_LINES
 from tillhouse.sources.warehouse import Warehouse
 
-LINES_PER_PART = 1_000_000
+LINES_PER_PART = 250_000
 
 
 def read_archive(spark: SparkSession, folder: str) -> DataFrame:

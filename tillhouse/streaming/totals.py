@@ -9,7 +9,6 @@ from tillhouse.functions.dates import day_literal, week_start
 from tillhouse.functions.facts import customer_segment, is_registered, is_sale
 from tillhouse.functions.lines import invoice_day, is_priced, line_revenue
 from tillhouse.functions.money import MONEY, total, total_or_zero
-from tillhouse.operators.ranking import ROWS_PER_TASK
 from tillhouse.plans.intake.cleaning import clean
 from tillhouse.plans.intake.profile import UNDATED
 from tillhouse.plans.intake.quality import fault_counts, overall_status
@@ -20,6 +19,8 @@ from tillhouse.streaming.inputs import replay_through
 from tillhouse.streaming.job import StreamJob
 from tillhouse.streaming.live import LiveTable
 
+_STRETCH_ROWS = 10_000
+
 DAILY_KPIS = LiveTable(
     "live_daily_kpis",
     keys={"date_id": "date"},
@@ -77,7 +78,7 @@ def _with_order_markers(lines: DataFrame, key: str) -> DataFrame:
     """
     orders = (
         lines.where(is_sale())
-        .select(key, "invoice_no", F.expr(f"row_no div {ROWS_PER_TASK} AS stretch"))
+        .select(key, "invoice_no", F.expr(f"row_no div {_STRETCH_ROWS} AS stretch"))
         .dropDuplicates()
         .drop("stretch")
         .dropDuplicates()
