@@ -68,6 +68,15 @@ def test_a_table_of_many_files_is_replayed_where_it_lies(spark, tmp_path):
     assert str(tmp_path) in query.lastProgress["sources"][0]["description"]
 
 
+def test_a_trial_replay_ignores_what_the_same_stream_wrote_to_the_warehouse(
+    spark, warehouse_of, lines_inbox
+):
+    warehouse = warehouse_of(invoice_lines=[line(0)])
+    lines_inbox.deliver(line(5))
+    totals.daily_kpis_job(warehouse, lines_inbox.stream).catch_up()
+    assert tuples_of(totals.stream_daily_kpis(spark, warehouse.root), "date_id") == [(day(0),)]
+
+
 def test_a_live_table_gives_the_latest_values_before_and_after_folding(spark):
     table = LiveTable("scores", {"name": "string"}, {"score": "int"}, fold_after=3)
     warehouse, expected = Warehouse.trial(spark), {}

@@ -120,16 +120,18 @@ def test_reset_drops_everything_at_once_and_can_be_repeated(spark, warehouse_of)
             assert warehouse.read(spec).dtypes == list(spec.columns.items())
 
 
-def test_compaction_keeps_the_rows_and_names_what_may_be_expired(warehouse_of):
-    warehouse = warehouse_of(dim_product=[product("A")])
-    table, exported = warehouse.table(DIM_PRODUCT), warehouse.read(DIM_PRODUCT)
-    for code in "BCD":
-        table.append(exported.replace("A", code))
-    before = tuples_of(table.read())
-    assert compact(warehouse, most_folders=3) == []
-    superseded = compact(warehouse, most_folders=2)
-    assert (len(superseded), table.folder_count()) == (3, 1)
-    assert tuples_of(table.read()) == before
+def test_compaction_merges_only_new_appends_and_names_what_may_be_expired(warehouse_of):
+    warehouse = warehouse_of(fact_sales=[fact(0), fact(None)])
+    table, exported = warehouse.table(FACT_SALES), warehouse.facts().drop("sales_id")
+    for merges in (1, 2):
+        table.append(exported)
+        table.append(exported)
+        before = tuples_of(table.read())
+        assert len(compact(warehouse, most_appends=2)) == 2 * (merges - 1)
+        superseded = compact(warehouse, most_appends=1)
+        assert (len(superseded), table.folder_count()) == (2 * merges, merges)
+        assert tuples_of(table.read()) == before
+    assert table.read().select("sales_id").distinct().count() == 10
     assert not any(folder.split("/")[-1] in str(table.read().inputFiles()) for folder in superseded)
 
 

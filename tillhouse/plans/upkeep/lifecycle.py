@@ -20,7 +20,7 @@ from tillhouse.sources.schemas import (
     TableSpec,
     ddl,
 )
-from tillhouse.sources.tables import MOST_FOLDERS
+from tillhouse.sources.tables import MOST_APPENDS
 from tillhouse.sources.warehouse import Warehouse, export_path
 
 
@@ -48,15 +48,15 @@ def partition_facts(warehouse: Warehouse) -> None:
     facts.replace(facts.read())
 
 
-def compact(warehouse: Warehouse, most_folders: int = MOST_FOLDERS) -> list[str]:
-    """Rewrite each core table that has grown beyond `most_folders` writes as a single one.
+def compact(warehouse: Warehouse, most_appends: int = MOST_APPENDS) -> list[str]:
+    """Merge the appends of each core table that has more than `most_appends` of them.
 
-    Returns all folders that are superseded, for the storage owner to expire once the queries
-    that were reading them have ended.
+    Returns the superseded folders of all tables, for the storage owner to expire once the
+    queries that were reading them have ended.
     """
-    tables = [warehouse.table(spec) for spec in WAREHOUSE_TABLES]
-    for table in tables:
-        table.compact(most_folders)
+    for spec in WAREHOUSE_TABLES:
+        warehouse.table(spec).compact(most_appends)
+    tables = (warehouse.table(TableSpec(name, {})) for name in warehouse.written_tables())
     return [folder for table in tables for folder in table.superseded_folders()]
 
 

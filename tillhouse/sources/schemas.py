@@ -30,6 +30,7 @@ class TableSpec:
         stamped: A column that gets the time of the write.
         defaults: Columns that get a constant.
         dated_by: A date column; rows are stored by its month and sorted by it.
+        of_stream: The table goes with a stream's checkpoint, so a trial starts without it.
     """
 
     name: str
@@ -39,6 +40,7 @@ class TableSpec:
     stamped: str | None = None
     defaults: Mapping[str, Any] = field(default_factory=dict)
     dated_by: str | None = None
+    of_stream: bool = False
 
     @property
     def stored_columns(self) -> dict[str, str]:

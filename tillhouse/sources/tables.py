@@ -5,9 +5,10 @@ Every write goes to a folder of its own and counts once Spark has put `_SUCCESS`
     dim_customer/write=00000001-full/
     dim_customer/write=00000002-append/
 
-A table is its latest full write and the appends after it. Until there is a full write, its
-origin takes that place. Nothing is overwritten or removed, so a reader sees the old table or the
-new one, and a job may replace the table that it reads. A table takes one writer at a time.
+A table is its latest full write and what was added after it. Until there is a full write, its
+origin takes that place. A `merged` write stands for the run of appends just before it. Nothing
+is overwritten or removed, so a reader sees the old table or the new one, and a job may replace
+the table that it reads. A table takes one writer at a time.
 """
 
 from __future__ import annotations
@@ -26,11 +27,11 @@ from tillhouse.functions.dates import DayRange, day_literal, month_start, time_l
 from tillhouse.operators.frames import greatest_value, literal_rows
 from tillhouse.sources.schemas import TableSpec, casts, ddl
 
-MOST_FOLDERS = 100
+MOST_APPENDS = 100
 
-_FULL, _APPEND = "full", "append"
+_FULL, _APPEND, _MERGED = "full", "append", "merged"
 _MONTH = "stored_month"
-_WRITE_FOLDER = re.compile(r"(.*/write=(\d+)-(full|append)(?:-[^/]+)?)(?:/_SUCCESS)?")
+_WRITE_FOLDER = re.compile(r"(.*/write=(\d+)-(full|append|merged)(?:-[^/]+)?)(?:/_SUCCESS)?")
 
 
 class MissingTableError(FileNotFoundError):
@@ -134,17 +135,17 @@ class Table:
         """How many written folders a read has to open."""
         return len(self._current_writes())
 
-    def compact(self, most_folders: int = MOST_FOLDERS) -> None:
-        """Rewrite the table as one folder if appends have spread it over too many."""
-        if self.folder_count() > most_folders:
-            self.replace(self.read())
+    def compact(self, most_appends: int = MOST_APPENDS) -> None:
+        """Merge the latest appends into one folder if they are too many. No row is merged twice."""
+        appends = [write for write in self._current_writes() if write.kind == _APPEND]
+        if len(appends) > most_appends:
+            self._write(self._scan(appends), _MERGED)
 
     def superseded_folders(self) -> list[str]:
-        """Folders older than the latest full write, which only readers begun before it need."""
-        current = self._current_writes()
-        if not current or current[0].kind != _FULL:
-            return []
-        return [write.path for write in self._writes("write=*") if write.number < current[0].number]
+        """Folders that were replaced, merged or abandoned. Only readers begun earlier need any."""
+        current = [write.number for write in self._current_writes()]
+        unused = set(range(max(current, default=0))).difference(current)
+        return [write.path for write in self._writes("write=*") if write.number in unused]
 
     def _writes(self, pattern: str) -> list[_Write]:
         paths = files.matching(self.spark, f"{self.folder}/{pattern}")
@@ -152,9 +153,14 @@ class Table:
         return [_Write(int(match[2]), match[3], match[1]) for match in found]
 
     def _current_writes(self) -> list[_Write]:
-        finished = self._writes("write=*/_SUCCESS")
-        start = max((write.number for write in finished if write.kind == _FULL), default=0)
-        return [write for write in finished if write.number >= start]
+        current: list[_Write] = []
+        for write in self._writes("write=*/_SUCCESS"):
+            if write.kind == _FULL:
+                current = []
+            elif write.kind == _MERGED:
+                current = [earlier for earlier in current if earlier.kind != _APPEND]
+            current.append(write)
+        return current
 
     def _scan(self, writes: list[_Write], days: Iterable[date] | None = None) -> DataFrame:
         columns = self.spec.stored_columns

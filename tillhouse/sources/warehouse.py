@@ -46,12 +46,17 @@ class Warehouse:
 
     def table(self, spec: TableSpec) -> Table:
         home = self.home()
-        if self._base and home == self.root:
+        if self._base and home == self.root and not spec.of_stream:
             origin = self._base.table(spec)
         else:
             origin = Export(self.spark, spec, export_path(home, spec))
         return Table(self.spark, spec, f"{home}/{spec.name}", origin)
 
+    def written_tables(self) -> list[str]:
+        """The names of the tables that any job has written to."""
+        writes = files.matching(self.spark, f"{self.home()}/*/write=*")
+        return sorted({path.split("/")[-2] for path in writes})
+
     def read(self, spec: TableSpec) -> DataFrame:
         return self.table(spec).read()
 

@@ -28,7 +28,8 @@ class LiveTable:
 
     @property
     def spec(self) -> TableSpec:
-        return TableSpec(self.name, {**self.keys, **self.values, "revision": "bigint"})
+        columns = {**self.keys, **self.values, "revision": "bigint"}
+        return TableSpec(self.name, columns, of_stream=True)
 
     def read(self, warehouse: Warehouse) -> DataFrame:
         latest = (F.max_by(name, "revision").alias(name) for name in self.values)

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import replace
+from functools import partial
 from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,16 +31,19 @@ from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.inputs import REPLAY_BATCHES, batch_size_option, replay
 from tillhouse.streaming.job import StreamJob
 
-_LEDGER = {"digest": "string", "date_id": "date", "batch_id": "bigint"}
-
-LINE_LEDGER = TableSpec("streamed_line_ledger", _LEDGER, dated_by="date_id")
-STREAMED_LINE_QUARANTINE = replace(LINE_QUARANTINE, name="streamed_line_quarantine")
+LINE_LEDGER = TableSpec(
+    "streamed_line_ledger",
+    {"digest": "string", "date_id": "date", "batch_id": "bigint"},
+    dated_by="date_id",
+    of_stream=True,
+)
+STREAMED_LINE_QUARANTINE = replace(LINE_QUARANTINE, name="streamed_line_quarantine", of_stream=True)
 
-LANDED_LEDGER = TableSpec(
-    "landed_line_ledger", {"file_name": "string", **_LEDGER}, dated_by="date_id"
+LANDED_LEDGER = replace(
+    LINE_LEDGER, name="landed_line_ledger", columns={"file_name": "string", **LINE_LEDGER.columns}
 )
-LANDED_FILES = replace(DELIVERED_FILES, name="landed_files")
-LANDED_QUARANTINE = replace(DELIVERY_QUARANTINE, name="landed_quarantine")
+LANDED_FILES = replace(DELIVERED_FILES, name="landed_files", of_stream=True)
+LANDED_QUARANTINE = replace(DELIVERY_QUARANTINE, name="landed_quarantine", of_stream=True)
 LANDED_LINES = TableSpec(
     "landed_lines",
     {"source_row_key": "string", **SOURCE_FIELDS, "date_id": "date", "is_return": "boolean"},
@@ -63,12 +67,12 @@ class _LedgerBatch:
         self.days = days_of(self.lines)
 
     def record(self) -> None:
-        entries = self.lines.withColumn("batch_id", F.lit(self._batch_id))
-        self._ledger.append(entries, _label(self._batch_id))
+        _append_once(self._ledger, self.lines, self._batch_id)
 
     def keyed(self) -> DataFrame:
         """The lines, with keys that count on from the copies in earlier batches."""
         earlier = self._ledger.read_or_empty(self.days).where(F.col("batch_id") < self._batch_id)
+        # Grouping by the day as well leaves the join its own shuffle, which Spark can then split.
         copies = earlier.groupBy(*self._line, "date_id").count().drop("date_id")
         return (
             self.lines.join(copies.hint("merge"), self._line, "left")
@@ -77,8 +81,10 @@ class _LedgerBatch:
         )
 
 
-def _label(batch_id: int) -> str:
-    return f"batch{batch_id}"
+def _append_once(table: Table, rows: DataFrame, batch_id: int) -> None:
+    """Append a batch's rows, with its id, unless an earlier attempt at the batch did."""
+    table.compact()
+    table.append(rows.withColumn("batch_id", F.lit(batch_id)), label=f"batch{batch_id}")
 
 
 def fact_load_job(warehouse: Warehouse, source: DataFrame) -> StreamJob:
@@ -87,21 +93,21 @@ def fact_load_job(warehouse: Warehouse, source: DataFrame) -> StreamJob:
     Lines are costed as the product dimension stands, so those of a new product have no cost
     until a batch load estimates one and the facts are restated.
     """
-
-    def load(batch: DataFrame, batch_id: int) -> None:
-        quarantine = warehouse.table(STREAMED_LINE_QUARANTINE)
-        with Scratch(warehouse.spark) as scratch:
-            numbered = _LedgerBatch(warehouse.table(LINE_LEDGER), batch_id, clean(batch), scratch)
-            run_together(
-                warehouse.spark,
-                numbered.record,
-                lambda: quarantine.append(rejects(batch), _label(batch_id)),
-                lambda: update_dimensions(warehouse, numbered.lines, recost=False),
-            )
-            facts = new_facts(warehouse, numbered.keyed(), numbered.days)
-            warehouse.table(FACT_SALES).append(facts)
-
-    return StreamJob(warehouse, "fact_load", source, load)
+    return StreamJob(warehouse, "fact_load", source, partial(_load_batch, warehouse))
+
+
+def _load_batch(warehouse: Warehouse, batch: DataFrame, batch_id: int) -> None:
+    facts, quarantine = warehouse.table(FACT_SALES), warehouse.table(STREAMED_LINE_QUARANTINE)
+    facts.compact()
+    with Scratch(warehouse.spark) as scratch:
+        numbered = _LedgerBatch(warehouse.table(LINE_LEDGER), batch_id, clean(batch), scratch)
+        run_together(
+            warehouse.spark,
+            numbered.record,
+            lambda: _append_once(quarantine, rejects(batch), batch_id),
+            lambda: update_dimensions(warehouse, numbered.lines, recost=False),
+        )
+        facts.append(new_facts(warehouse, numbered.keyed(), numbered.days))
 
 
 def landing_job(
@@ -112,27 +118,29 @@ def landing_job(
     Identical lines in one delivery are real, and in another they are a redelivery. Numbering
     them per delivery gives a redelivered line a key that is already stored.
     """
-
-    def load(batch: DataFrame, batch_id: int) -> None:
-        with Scratch(warehouse.spark) as scratch:
-            parsed = Deliveries.parse(number_lines(batch, landing_folder, scratch), scratch)
-            # Any order will do for identical lines, if it keeps a delivery's parts apart.
-            position = F.expr("shiftleft(pmod(xxhash64(part), 4194304), 40) + line_no")
-            lines = clean(parsed.well_formed()).withColumn("row_no", position).drop("text", "part")
-            ledger, landed = warehouse.table(LANDED_LEDGER), warehouse.table(LANDED_LINES)
-            numbered = _LedgerBatch(ledger, batch_id, lines, scratch, within=["file_name"])
-            distinct_lines = numbered.keyed().select(*LANDED_LINES.columns).distinct()
-            faulty = set_aside(parsed.lines, F.coalesce("fault", rejection_reason()))
-            run_together(
-                warehouse.spark,
-                numbered.record,
-                lambda: warehouse.table(LANDED_FILES).append(parsed.headers, _label(batch_id)),
-                lambda: warehouse.table(LANDED_QUARANTINE).append(faulty, _label(batch_id)),
-                lambda: landed.append(not_yet_stored(distinct_lines, landed, numbered.days)),
-            )
-
     reader = warehouse.spark.readStream.options(**batch_size_option(files_per_batch))
-    return StreamJob(warehouse, "csv_landing", scan_folder(reader, landing_folder), load)
+    apply = partial(_land_batch, warehouse, landing_folder)
+    return StreamJob(warehouse, "csv_landing", scan_folder(reader, landing_folder), apply)
+
+
+def _land_batch(warehouse: Warehouse, landing_folder: str, batch: DataFrame, batch_id: int) -> None:
+    ledger, landed = warehouse.table(LANDED_LEDGER), warehouse.table(LANDED_LINES)
+    landed.compact()
+    with Scratch(warehouse.spark) as scratch:
+        parsed = Deliveries.parse(number_lines(batch, landing_folder, scratch), scratch)
+        # Any order will do for identical lines, if it keeps a delivery's parts apart.
+        position = F.expr("shiftleft(xxhash64(part), 40) + line_no")
+        lines = clean(parsed.well_formed()).withColumn("row_no", position).drop("text", "part")
+        numbered = _LedgerBatch(ledger, batch_id, lines, scratch, within=["file_name"])
+        once = numbered.keyed().select(*LANDED_LINES.columns).distinct()
+        faulty = set_aside(parsed.lines, F.coalesce("fault", rejection_reason()))
+        run_together(
+            warehouse.spark,
+            lambda: landed.append(not_yet_stored(once, landed, numbered.days)),
+            numbered.record,
+            lambda: _append_once(warehouse.table(LANDED_FILES), parsed.headers, batch_id),
+            lambda: _append_once(warehouse.table(LANDED_QUARANTINE), faulty, batch_id),
+        )
 
 
 def landed_by_day(warehouse: Warehouse) -> DataFrame:
