@@ -1,6 +1,7 @@
 import pytest
 
 from tests.support.compare import assert_same_rows, rows_of
+from tests.support.tables import day, noon
 from tillhouse.plans.dashboard import headlines, leaders
 
 
@@ -24,3 +25,9 @@ def test_a_report_for_one_year_is_that_part_of_the_whole(spark, awkward, report)
     expected = [row for row in rows_of(report(spark, awkward)) if year_of(row) == "2023"]
     assert expected
     assert_same_rows(rows_of(report(spark, awkward, year=2023)), expected)
+
+
+def test_alerts_can_be_filed_under_the_year_that_they_are_about(spark, folder_of):
+    folder = folder_of(alert_log=[{"triggered_at": noon(0), "period_end": day(-1)}])
+    assert leaders.recent_alerts(spark, folder, year=2023).isEmpty()
+    assert leaders.recent_alerts(spark, folder, year=2023, year_of="period_end").count() == 1

@@ -1,3 +1,8 @@
+from random import Random
+
+import numpy as np
+import pytest
+
 from tests.support.compare import tuples_of
 from tests.support.faults import stopped_at
 from tests.support.tables import day, fact, forecast_row, forecast_run, product, weekly_facts
@@ -34,6 +39,28 @@ def test_known_series_give_known_forecasts(warehouse_of):
     assert (header.sku_count, header.backtest_wape) == (3, 60)
 
 
+def test_random_series_agree_with_the_model_worked_out_by_hand(warehouse_of):
+    random, series = Random(5), {}
+    for number in range(150):
+        highest, gaps = 10 ** random.randint(1, 9), random.random()
+        series[f"p{number}"] = [
+            0 if random.random() < gaps else random.randint(0, highest) / 100 for _ in range(20)
+        ]
+    published = publish_forecast(warehouse_of(**shop(**series)))
+    rows = {row.stock_code: row for row in published.rows.collect()}
+    assert rows.keys() == {code for code, weeks in series.items() if any(weeks[-4:])}
+
+    for code, row in rows.items():
+        *past, forecast = np.convolve(series[code], [0.4, 0.3, 0.2, 0.1], mode="valid")
+        spread = np.std(np.subtract(series[code][4:], past), ddof=1)
+        band = [max(0, forecast - 1.96 * spread), forecast, forecast + 1.96 * spread]
+        stored = [row.lower_revenue, row.forecast_revenue, row.upper_revenue]
+        assert list(map(float, stored)) == pytest.approx(band, abs=0.00501)
+        confidence = max(0, 1 - spread / max(forecast, 1))
+        assert float(row.confidence_score) == pytest.approx(confidence, abs=0.0000501)
+        assert -60 <= row.expected_change_pct <= 60
+
+
 def test_a_decline_of_exactly_a_fifth_is_a_risk_if_the_model_is_confident(warehouse_of):
     steady, erratic = [100] * 40, [0, 200] * 20
     tables = shop(

@@ -93,6 +93,24 @@ def test_reading_some_days_opens_only_their_months_and_the_undated(warehouse_of)
     assert tuples_of(warehouse.facts(february), "date_id") == [(day(35),)]
 
 
+def test_the_latest_day_is_found_in_exports_appends_and_new_versions(warehouse_of):
+    warehouse = warehouse_of(fact_sales=[fact(3), fact(59), fact(None)])
+    table, exported = warehouse.table(FACT_SALES), warehouse.facts()
+    table.append(exported.where("sales_id != 2"))
+    assert warehouse.latest_day() == day(59)
+    table.append(exported.withColumn("date_id", exported["date_id"] + 31))
+    assert warehouse.latest_day() == day(90)
+    table.replace(exported.where("sales_id != 2"))
+    assert warehouse.latest_day() == day(3)
+
+
+def test_own_sql_sees_the_core_tables_and_takes_parameters(warehouse_of):
+    warehouse = warehouse_of(fact_sales=[fact(revenue=5), fact(revenue=9)], dim_product=[product()])
+    statement = """SELECT description, revenue FROM fact_sales JOIN dim_product USING (stock_code)
+        WHERE revenue > :least"""
+    assert tuples_of(warehouse.sql(statement, least=6)) == [("Old MUG", 9)]
+
+
 def test_a_trial_sees_its_base_and_never_writes_to_it(spark, warehouse_of):
     base = warehouse_of(dim_product=[product("A")])
     base.table(DIM_PRODUCT).append(base.read(DIM_PRODUCT).replace("A", "B"))

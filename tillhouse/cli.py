@@ -187,6 +187,11 @@ def live(warehouse: Warehouse, args: Namespace) -> None:
     _deliver(read(warehouse), args.output)
 
 
+def sql(warehouse: Warehouse, args: Namespace) -> None:
+    """Run your own Spark SQL on the core tables."""
+    _deliver(warehouse.sql(args.statement), args.output)
+
+
 def _deliver(rows: DataFrame, output: str | None) -> None:
     if output:
         rows.write.parquet(output)
@@ -247,14 +252,16 @@ def build_parser() -> ArgumentParser:
     option("--every", help="keep running with this interval, such as '5 minutes'")
     option("--files-per-batch", type=int)
 
-    option = command(report).add_argument
+    def reading(run: Callable) -> ArgumentParser:
+        arguments = command(run)
+        arguments.add_argument("--output", help="a new folder to write the whole result to")
+        return arguments
+
+    option = reading(report).add_argument
     option("name", choices=REPORTS, metavar="name", help=", ".join(REPORTS))
     option("--year", type=int)
-    option("--output", help="a new folder to write the whole report to")
-
-    option = command(live).add_argument
-    option("job", choices=[*STREAMS, CSV_STREAM])
-    option("--output", help="a new folder to write the whole table to")
+    reading(live).add_argument("job", choices=[*STREAMS, CSV_STREAM])
+    reading(sql).add_argument("statement")
     return parser
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from calendar import monthrange
 from collections.abc import Iterator
 from dataclasses import dataclass
 from datetime import date, datetime, timedelta, timezone
@@ -23,6 +24,10 @@ class DayRange:
     def of_year(cls, year: int) -> DayRange:
         return cls(date(year, 1, 1), date(year, 12, 31))
 
+    @classmethod
+    def of_month(cls, day: date) -> DayRange:
+        return cls(day.replace(day=1), day.replace(day=monthrange(day.year, day.month)[1]))
+
     def __iter__(self) -> Iterator[date]:
         return (self.first + timedelta(days=n) for n in range((self.last - self.first).days + 1))
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import DayRange, year_and_all_time
+from tillhouse.functions.dates import year_and_all_time
 from tillhouse.functions.facts import is_registered, is_sale
 from tillhouse.functions.money import percent_or_zero, total, total_or_zero
 from tillhouse.operators.periods import only_year, spread_over_periods
@@ -74,9 +74,11 @@ def concentration(facts: DataFrame) -> DataFrame:
     ).withColumn("top_ten_share_pct", percent_or_zero("top_ten_revenue", "registered_revenue"))
 
 
-def latest_alerts(alerts: DataFrame, size: int = TOP_SIZE) -> DataFrame:
-    """The newest alerts by the year in which they fired. One without a time comes first."""
-    by_period = alerts.withColumn("year", F.year("triggered_at")).select("*", year_and_all_time())
+def latest_alerts(
+    alerts: DataFrame, year_of: str = "triggered_at", size: int = TOP_SIZE
+) -> DataFrame:
+    """The newest alerts for each year of the column `year_of`. One without a time comes first."""
+    by_period = alerts.withColumn("year", F.year(year_of)).select("*", year_and_all_time())
     order = [F.desc_nulls_first("triggered_at"), F.desc("alert_id")]
     return top_per_group(by_period, "period", order, size).select(
         "period", "place", "alert_id", "triggered_at", "stock_code", "message"
@@ -100,10 +102,9 @@ def customer_concentration(spark: SparkSession, folder: str, year: int | None =
     return only_year(concentration(Warehouse(spark, folder).facts_of_year(year)), year)
 
 
-def recent_alerts(spark: SparkSession, folder: str, year: int | None = None) -> DataFrame:
-    """The ten latest alerts of each period."""
+def recent_alerts(
+    spark: SparkSession, folder: str, year: int | None = None, year_of: str = "triggered_at"
+) -> DataFrame:
+    """The ten latest alerts of each year in which they fired, or of each year of `period_end`."""
     alerts = Warehouse(spark, folder).table(ALERT_LOG).read_or_empty()
-    if year is not None:
-        fired = alerts.withColumn("fired_on", F.col("triggered_at").cast("date"))
-        alerts = fired.where(DayRange.of_year(year).holds("fired_on"))
-    return only_year(latest_alerts(alerts), year)
+    return only_year(latest_alerts(alerts, year_of), year)

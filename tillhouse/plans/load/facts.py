@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from tillhouse.functions.facts import profit_at
 from tillhouse.functions.lines import line_revenue
-from tillhouse.operators.joins import unseen_rows
+from tillhouse.operators.joins import look_up, unseen_rows
 from tillhouse.plans.intake.cleaning import with_keys
 from tillhouse.plans.load.dimensions import location_ids, update_dimensions
 from tillhouse.session import run_together
@@ -63,10 +63,10 @@ def not_yet_stored(keyed_lines: DataFrame, table: Table, days: Iterable[date]) -
 def new_facts(warehouse: Warehouse, keyed_lines: DataFrame, days: Iterable[date]) -> DataFrame:
     """Fact rows for the lines that are not stored yet, at the product dimension's current costs."""
     costs = warehouse.read(DIM_PRODUCT).select("stock_code", "unit_cost")
+    unstored = not_yet_stored(keyed_lines, warehouse.table(FACT_SALES), days)
     return (
-        not_yet_stored(keyed_lines, warehouse.table(FACT_SALES), days)
+        look_up(unstored, location_ids(warehouse.read(DIM_LOCATION)), ["country"])
         .join(costs, "stock_code", "left")
-        .join(location_ids(warehouse.read(DIM_LOCATION)), "country", "left")
         .withColumn("revenue", line_revenue())
         .withColumn("profit", profit_at("unit_cost"))
         .withColumnRenamed("price", "unit_price")

@@ -1,53 +1,67 @@
-"""Bringing the costs that were frozen into facts at load time up to date."""
+"""Bringing the costs that were frozen into facts at load time up to date.
+
+A fact whose product has no cost in the dimension stays as it is.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.facts import profit_at
-from tillhouse.functions.money import MONEY, total_or_zero
+from tillhouse.functions.money import MONEY, total, total_or_zero
 from tillhouse.scratch import materialize
 from tillhouse.sources.schemas import DIM_PRODUCT, FACT_SALES
 from tillhouse.sources.warehouse import Warehouse
 
 
-def restated(facts: DataFrame, products: DataFrame) -> DataFrame:
-    """All facts at their product's `current_cost`, with `is_restated` and their `old_profit`.
-
-    A fact whose product has no cost stays as it is.
-    """
+def _with_current_cost(facts: DataFrame, products: DataFrame) -> DataFrame:
     costs = products.selectExpr("stock_code", "unit_cost AS current_cost")
     is_stale = F.expr("current_cost IS NOT NULL AND NOT (unit_cost <=> current_cost)")
-    return facts.join(costs, "stock_code", "left").withColumns(
-        {
-            "is_restated": is_stale,
-            "old_profit": F.col("profit"),
-            "unit_cost": F.coalesce("current_cost", "unit_cost"),
-            "profit": F.when(is_stale, profit_at("current_cost")).otherwise(F.col("profit")),
-        }
-    )
+    return facts.join(costs, "stock_code", "left").withColumn("is_stale", is_stale)
 
 
-def restate_costs(warehouse: Warehouse) -> DataFrame:
-    """Write the restated facts as a new version, and return the drift of each affected product.
+def _current_profit() -> Column:
+    return F.when(F.col("is_stale"), profit_at("current_cost")).otherwise(F.col("profit"))
+
+
+def restated(facts: DataFrame, products: DataFrame) -> DataFrame:
+    """All facts, at their product's current cost."""
+    current = {"unit_cost": F.coalesce("current_cost", "unit_cost"), "profit": _current_profit()}
+    return _with_current_cost(facts, products).withColumns(current).select(facts.columns)
 
-    If no cost has drifted, the fact table is not rewritten.
+
+def cost_drift(facts: DataFrame, products: DataFrame) -> DataFrame:
+    """What restating would do to the profit of each product that it affects.
+
+    Profit is linear in revenue and quantity, so facts with the same cost are restated as one.
     """
-    table = warehouse.table(FACT_SALES)
-    facts = restated(table.read(), warehouse.read(DIM_PRODUCT))
-    drift = materialize(
-        facts.groupBy("stock_code", F.col("current_cost").alias("unit_cost"))
+    by_cost = facts.groupBy("stock_code", "unit_cost").agg(
+        F.count("*").alias("facts"),
+        F.sum("quantity").alias("quantity"),
+        total("revenue").alias("revenue"),
+        total("profit").alias("profit"),
+    )
+    return (
+        _with_current_cost(by_cost, products)
+        .groupBy("stock_code", F.col("current_cost").alias("unit_cost"))
         .agg(
-            F.count_if("is_restated").alias("restated_rows"),
-            total_or_zero("old_profit").alias("old_profit"),
-            total_or_zero("profit").alias("new_profit"),
+            F.expr("sum(facts) FILTER (WHERE is_stale) AS restated_rows"),
+            total_or_zero("profit").alias("old_profit"),
+            total_or_zero(_current_profit()).alias("new_profit"),
         )
         .where("restated_rows > 0")
         .withColumn("profit_change", F.expr("new_profit - old_profit").cast(MONEY))
     )
+
+
+def restate_costs(warehouse: Warehouse) -> DataFrame:
+    """Write the restated facts as a new version if any cost has drifted, and return the drift."""
+    table = warehouse.table(FACT_SALES)
+    facts, products = table.read(), warehouse.read(DIM_PRODUCT)
+    drift = materialize(cost_drift(facts, products))
     if not drift.isEmpty():
-        table.replace(facts)
+        table.replace(restated(facts, products))
     return drift
 
 

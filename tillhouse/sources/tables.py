@@ -90,6 +90,15 @@ class Table:
         parts = self.parts(days) or [literal_rows(self.spark, [], ddl(self.spec.columns))]
         return reduce(DataFrame.unionByName, parts)
 
+    def latest_day(self) -> date | None:
+        """The greatest date in a dated table. Of the stored months, only the last is opened."""
+        current = {write.path for write in self._current_writes()}
+        folders = files.matching(self.spark, f"{self.folder}/write=*/{_MONTH}=[0-9]*")
+        found = (folder.split(f"/{_MONTH}=") for folder in folders)
+        months = [date.fromisoformat(month) for path, month in found if path in current]
+        days = DayRange.of_month(max(months)) if months else None
+        return greatest_value(self.read(days), self.spec.dated_by)
+
     def no_rows(self) -> DataFrame:
         """What a write of nothing would return."""
         return literal_rows(self.spark, [], ddl(self.spec.stored_columns))

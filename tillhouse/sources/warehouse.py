@@ -10,9 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse import files
 from tillhouse.functions.dates import DayRange
-from tillhouse.operators.frames import greatest_value
 from tillhouse.scratch import Scratch
-from tillhouse.sources.schemas import FACT_SALES, TableSpec
+from tillhouse.sources.schemas import FACT_SALES, WAREHOUSE_TABLES, TableSpec
 from tillhouse.sources.tables import Export, Table
 
 _READY = "_READY"
@@ -70,7 +69,13 @@ class Warehouse:
 
     def latest_day(self) -> date | None:
         """The day of the newest fact, which every job treats as today."""
-        return greatest_value(self.facts(), "date_id")
+        return self.table(FACT_SALES).latest_day()
+
+    def sql(self, statement: str, **parameters) -> DataFrame:
+        """Run Spark SQL with `:name` parameters, on the core tables as temporary views."""
+        for spec in WAREHOUSE_TABLES:
+            self.table(spec).read_or_empty().createOrReplaceTempView(spec.name)
+        return self.spark.sql(statement, args=parameters)
 
     def home(self) -> str:
         """The folder of the current tables, and of the checkpoints and models that go with them."""
