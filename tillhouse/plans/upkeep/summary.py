@@ -7,11 +7,11 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import month_start, time_literal
+from tillhouse.functions.dates import DayRange, month_start, time_literal
 from tillhouse.functions.facts import is_sale
 from tillhouse.functions.money import MONEY, or_zero, total_or_zero
 from tillhouse.operators.frames import greatest_value
-from tillhouse.operators.joins import line_up
+from tillhouse.operators.joins import KEPT, line_up
 from tillhouse.scratch import materialize
 from tillhouse.sources.schemas import TableSpec
 from tillhouse.sources.warehouse import Warehouse
@@ -57,22 +57,36 @@ def rebuild_summary(warehouse: Warehouse, as_of: datetime | None = None) -> None
     warehouse.table(MONTHLY_SUMMARY).replace(summarise(facts))
 
 
-def merge_new_facts(warehouse: Warehouse) -> DataFrame:
-    """Add the facts loaded since the summary was written; return it with each row's `action`."""
-    table, facts = warehouse.table(MONTHLY_SUMMARY), warehouse.facts()
-    stored = table.read_or_empty()
-    if table.exists():
-        covered = greatest_value(stored, "loaded_through") or datetime.min
-        facts = facts.where(F.col("loaded_at") > time_literal(covered))
+def merged(stored: DataFrame, additions: DataFrame) -> DataFrame:
+    """The sum of two summaries, with the `action` that each row took."""
     sums = [
         (or_zero(f"stored.{name}") + or_zero(f"incoming.{name}")).cast(kind).alias(name)
         for name, kind in _SUMS.items()
     ]
     progress = F.greatest("stored.loaded_through", "incoming.loaded_through")
-    paired = line_up(stored, summarise(facts), list(_KEYS))
-    merged = materialize(paired.select(*_KEYS, *sums, progress.alias("loaded_through"), "action"))
-    table.replace(merged)
-    return merged.drop("loaded_through")
+    paired = line_up(stored, additions, list(_KEYS))
+    return paired.select(*_KEYS, *sums, progress.alias("loaded_through"), "action")
+
+
+def merge_new_facts(warehouse: Warehouse) -> DataFrame:
+    """Add the facts loaded since the summary was written; return it with each row's `action`.
+
+    Parquet cannot skip by load time, so the new facts' span of days is found first, from two
+    small columns, and only those days are read in full.
+    """
+    table = warehouse.table(MONTHLY_SUMMARY)
+    stored, is_new = table.read_or_empty(), F.lit(True)
+    if table.exists():
+        covered = greatest_value(stored, "loaded_through") or datetime.min
+        is_new = F.col("loaded_at") > time_literal(covered)
+    first, last = warehouse.facts().where(is_new).agg(F.min("date_id"), F.max("date_id")).first()
+    if first is None:
+        return stored.withColumn("action", F.lit(KEPT))
+
+    new_facts = warehouse.facts(DayRange(first, last)).where(is_new)
+    summary = materialize(merged(stored, summarise(new_facts)))
+    table.replace(summary)
+    return summary
 
 
 def monthly_summary_merge(spark: SparkSession, folder: str) -> DataFrame:
@@ -80,4 +94,4 @@ def monthly_summary_merge(spark: SparkSession, folder: str) -> DataFrame:
     warehouse = Warehouse.trial(spark, folder)
     latest_load = greatest_value(warehouse.facts(), "loaded_at")
     rebuild_summary(warehouse, latest_load and latest_load - timedelta(days=RECENT_LOAD_DAYS))
-    return merge_new_facts(warehouse)
+    return merge_new_facts(warehouse).drop("loaded_through")

@@ -28,7 +28,6 @@ ACCEPTED, REJECTED, IGNORED = "accepted", "rejected", "ignored"
 INCOMPLETE_FILE = "incomplete_file"
 
 _PART_OF_DELIVERY = r"/delivery=([^/]*\.csv)/part=[^/]*/[^/]*\z"
-_DELIVERY_PATH = rf"\.csv\z|{_PART_OF_DELIVERY}"
 
 _PARSERS = {
     "quantity": csv_text.parse_quantity,
@@ -69,14 +68,14 @@ class Deliveries:
 
 def scan_folder(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
     """The undecoded lines of the deliveries under `folder`, as a batch or as a stream."""
-    line = F.col("value").cast("binary")
+    path, line = F.col("_metadata.file_path"), F.col("value").cast("binary")
     has_carriage_return = F.substring(line, -1, 1) == F.lit(b"\r")
     content = F.when(has_carriage_return, F.substring(line, 1, F.length(line) - 1)).otherwise(line)
     return (
         reader.text(folder, lineSep="\n", recursiveFileLookup=True)
-        .where(F.col("_metadata.file_path").rlike(_DELIVERY_PATH))
+        .where(path.endswith(SUFFIX) | path.contains(f"{SUFFIX}/part="))
         .select(
-            F.col("_metadata.file_path").alias("part"),
+            path.alias("part"),
             F.col("_metadata.file_block_start").alias("block"),
             content.alias("content"),
         )
