@@ -1,3 +1,4 @@
+import os
 from itertools import count
 
 import pytest
@@ -58,7 +59,7 @@ def test_a_stream_stopped_after_writing_a_batch_repeats_it_harmlessly(
 
 
 def test_a_table_of_many_files_is_replayed_where_it_lies(spark, tmp_path):
-    for number in range(6):
+    for number in range(12):
         path = tmp_path / "invoice_lines.parquet" / f"{number}.parquet"
         write_table(path, INVOICE_LINES.columns, [line(number, row_no=number)])
     job = totals.daily_kpis_job(Warehouse.trial(spark), replay(spark, str(tmp_path), INVOICE_LINES))
@@ -144,7 +145,8 @@ def test_deliveries_land_once_however_they_are_named_split_or_interrupted(spark,
     job.catch_up()
     assert tuples_of(loads.landed_by_day(warehouse)) == [(day(0), 2, 0, 6)]
 
-    write_csv(tmp_path / "delivery=week.csv/part=1/lines", [HEADER, row, row])
+    long_in_transit = write_csv(tmp_path / "delivery=week.csv/part=1/lines", [HEADER, row, row])
+    os.utime(long_in_transit, (1e9, 1e9))
     for _ in range(2):
         job.catch_up()
     assert tuples_of(loads.landed_by_day(warehouse)) == [(day(0), 3, 0, 9)]

@@ -15,18 +15,20 @@ from tillhouse.streaming.job import StreamJob
 
 REPLAY_BATCHES = 3
 
-_FILE_ROWS = 25_000
+_FILES_PER_BATCH = 4
 
 
 def watch_folder(
     spark: SparkSession, folder: str, schema: StructType | str, files_per_batch: int | None = None
 ) -> DataFrame:
     """The rows of the Parquet files in `folder`, now and as more are put there."""
-    return spark.readStream.load(folder, "parquet", schema, **batch_size_option(files_per_batch))
+    return spark.readStream.load(folder, "parquet", schema, **watch_options(files_per_batch))
 
 
-def batch_size_option(files_per_batch: int | None) -> dict[str, int]:
-    return {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
+def watch_options(files_per_batch: int | None) -> dict[str, str | int]:
+    """Options of a file stream. By default Spark skips a new file whose timestamp is a week old."""
+    batch_size = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
+    return {"maxFileAge": "36500d", **batch_size}
 
 
 def replay(
@@ -34,17 +36,17 @@ def replay(
 ) -> DataFrame:
     """A table of the warehouse in `folder` as a stream of about `batches` batches.
 
-    An export of enough files is streamed where it lies. Any other table is first cut into files
-    by ranges of its id, as it would have been delivered.
+    An export of enough files is streamed where it lies. Any other table is first cut into files,
+    in its stored order and without a shuffle.
     """
     warehouse = Warehouse(spark, folder)
     table = warehouse.table(spec)
     rows, path = table.read(), export_path(warehouse.home(), spec)
-    file_count = len(rows.inputFiles())
-    if table.folder_count() or file_count < batches:
-        tasks = min(rows.count() // batches // _FILE_ROWS, spark.sparkContext.defaultParallelism)
-        path, file_count = Scratch(spark).new_path(), batches * max(tasks, 1)
-        rows.repartitionByRange(file_count, rows.columns[0]).write.parquet(path)
+    enough_files = batches * _FILES_PER_BATCH
+    if table.folder_count() or len(rows.inputFiles()) < enough_files:
+        path = Scratch(spark).new_path()
+        rows.write.option("maxRecordsPerFile", ceil(rows.count() / enough_files)).parquet(path)
+    file_count = len(spark.read.schema(rows.schema).parquet(path).inputFiles())
     return watch_folder(spark, path, rows.schema, ceil(file_count / batches))
 
 

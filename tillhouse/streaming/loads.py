@@ -28,7 +28,7 @@ from tillhouse.sources.deliveries import Deliveries, number_lines, scan_folder
 from tillhouse.sources.schemas import FACT_SALES, INVOICE_LINES, SOURCE_FIELDS, TableSpec
 from tillhouse.sources.tables import Table
 from tillhouse.sources.warehouse import Warehouse
-from tillhouse.streaming.inputs import REPLAY_BATCHES, batch_size_option, replay
+from tillhouse.streaming.inputs import REPLAY_BATCHES, replay, watch_options
 from tillhouse.streaming.job import StreamJob
 
 LINE_LEDGER = TableSpec(
@@ -118,7 +118,7 @@ def landing_job(
     Identical lines in one delivery are real, and in another they are a redelivery. Numbering
     them per delivery gives a redelivered line a key that is already stored.
     """
-    reader = warehouse.spark.readStream.options(**batch_size_option(files_per_batch))
+    reader = warehouse.spark.readStream.options(**watch_options(files_per_batch))
     apply = partial(_land_batch, warehouse, landing_folder)
     return StreamJob(warehouse, "csv_landing", scan_folder(reader, landing_folder), apply)
 
