@@ -31,6 +31,8 @@ def test_from_a_csv_file_to_forecast_alert_and_report(spark, warehouse, tmp_path
     capsys.readouterr()
     cli.main(["report", root, "demand_outlook"])
     assert "100.00" in capsys.readouterr().out
+    cli.main(["sql", root, "SELECT message FROM alert_outbox JOIN dim_product USING (stock_code)"])
+    assert "Product MUG (Mug) margin dropped" in capsys.readouterr().out
     output = str(tmp_path / "trend")
     cli.main(["report", root, "daily_revenue", "--year", "2024", "--output", output])
     assert spark.read.parquet(output).count() == 10

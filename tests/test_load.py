@@ -5,7 +5,7 @@ from tests.support.faults import stopped_at
 from tests.support.tables import day, fact, key_of, line, product
 from tillhouse.functions.dates import DayRange
 from tillhouse.plans.intake.cleaning import LINE_QUARANTINE, source_row_keys
-from tillhouse.plans.intake.quality import SourceCounts, count_repeated_keys, judge
+from tillhouse.plans.intake.quality import SourceCounts, count_repeated_keys, grade
 from tillhouse.plans.load import sql
 from tillhouse.plans.load.dimensions import dim_location_extend
 from tillhouse.plans.load.facts import LINE_COLUMNS
@@ -58,7 +58,7 @@ def test_the_set_of_keys_does_not_depend_on_row_order(spark, folder_of):
 
 def test_a_repeated_key_fails_its_check(spark):
     repeated = count_repeated_keys(spark.range(5).selectExpr("string(id % 3) AS source_row_key"))
-    failed = [c for c in judge(SourceCounts(5, 5, 0, 0, {}), repeated) if c.status != "passed"]
+    failed = [c for c in grade(SourceCounts(5, 5, 0, 0, {}), repeated) if c.status != "passed"]
     assert [(c.check_name, c.observed_value, c.status) for c in failed] == [
         ("unique_source_row_keys", 2, "failed")
     ]

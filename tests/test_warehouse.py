@@ -108,7 +108,8 @@ def test_own_sql_sees_the_core_tables_and_takes_parameters(warehouse_of):
     warehouse = warehouse_of(fact_sales=[fact(revenue=5), fact(revenue=9)], dim_product=[product()])
     statement = """SELECT description, revenue FROM fact_sales JOIN dim_product USING (stock_code)
         WHERE revenue > :least"""
-    assert tuples_of(warehouse.sql(statement, least=6)) == [("Old MUG", 9)]
+    warehouse.create_views()
+    assert tuples_of(warehouse.spark.sql(statement, args={"least": 6})) == [("Old MUG", 9)]
 
 
 def test_a_trial_sees_its_base_and_never_writes_to_it(spark, warehouse_of):

@@ -30,7 +30,7 @@ from tillhouse.plans.models.repeat_purchase import evaluate_repeat_purchase_mode
 from tillhouse.plans.models.seasonal import evaluate_seasonal_model
 from tillhouse.plans.nightly import run_nightly
 from tillhouse.plans.upkeep import lifecycle, restatement, summary
-from tillhouse.reports import REPORTS
+from tillhouse.reports import REPORTS, TABLES
 from tillhouse.scratch import Scratch
 from tillhouse.session import build_session
 from tillhouse.sources.archive import read_archive, unpack_archive
@@ -188,8 +188,9 @@ def live(warehouse: Warehouse, args: Namespace) -> None:
 
 
 def sql(warehouse: Warehouse, args: Namespace) -> None:
-    """Run your own Spark SQL on the core tables."""
-    _deliver(warehouse.sql(args.statement), args.output)
+    """Run your own Spark SQL on the warehouse's tables."""
+    warehouse.create_views(TABLES)
+    _deliver(warehouse.spark.sql(args.statement), args.output)
 
 
 def _deliver(rows: DataFrame, output: str | None) -> None:

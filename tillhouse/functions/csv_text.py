@@ -39,6 +39,7 @@ def parse_quantity(text: Column) -> Column:
 
 
 def parse_price(text: Column) -> Column:
+    """A plain decimal that needs no more than eight digits before the point and two after."""
     return F.when(text.rlike(_WHOLE_PENCE), text.try_cast("decimal(10,2)"))
 
 

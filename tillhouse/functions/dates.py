@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from calendar import monthrange
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from datetime import date, datetime, timedelta, timezone
 
@@ -39,6 +39,9 @@ class DayRange:
         return F.col(column).between(day_literal(self.first), day_literal(self.last))
 
 
+Days = DayRange | Sequence[date]
+
+
 def day_literal(day: date | None) -> Column:
     """A constant day. Comparing with a missing one is never true, so it selects no rows."""
     return F.lit(day and day.isoformat()).cast("date")

@@ -20,6 +20,7 @@ def is_registered() -> Column:
 
 
 def profit_at(unit_cost: str) -> Column:
+    """The fact's profit if each unit costs what the column `unit_cost` says."""
     return (F.col("revenue") - F.col(unit_cost) * F.col("quantity")).cast(MONEY)
 
 

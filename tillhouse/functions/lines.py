@@ -55,6 +55,7 @@ def is_return() -> Column:
 
 
 def is_unmarked_negative() -> Column:
+    """The line takes goods back, but not on a return invoice."""
     return (F.col("quantity") < 0) & ~is_return()
 
 

@@ -1 +1 @@
-"""Margin and demand alerts: finding, wording and delivering them, and judging them afterwards."""
+"""Margin and demand alerts: finding, wording and delivering them, and testing them afterwards."""

@@ -1,4 +1,4 @@
-"""Judging the alert rules against history: what they would have raised, and what came true."""
+"""Testing the alert rules against history: what they would have raised, and what came true."""
 
 from __future__ import annotations
 
@@ -136,7 +136,7 @@ def sweep_thresholds(
     return tallies.agg(outcomes.alias("outcomes")).select(F.inline("outcomes"))
 
 
-def judge_demand_alerts(alerts: DataFrame, facts: DataFrame, today: date | None) -> DataFrame:
+def check_demand_alerts(alerts: DataFrame, facts: DataFrame, today: date | None) -> DataFrame:
     """Whether the week that each demand alert warned of fell below the weeks the forecast saw.
 
     Those ended a week before the warned-of week began. Each product and period is spread over
@@ -196,4 +196,4 @@ def margin_threshold_sweep(spark: SparkSession, folder: str) -> DataFrame:
 def demand_alert_outcomes(spark: SparkSession, folder: str) -> DataFrame:
     """Every logged demand alert checked against what was then sold."""
     warehouse = Warehouse(spark, folder)
-    return judge_demand_alerts(warehouse.read(ALERT_LOG), warehouse.facts(), warehouse.latest_day())
+    return check_demand_alerts(warehouse.read(ALERT_LOG), warehouse.facts(), warehouse.latest_day())

@@ -71,6 +71,7 @@ def sharpest_drops(periods: DataFrame, threshold: float = DROP_THRESHOLD_POINTS)
 
 
 def margin_alerts(warehouse: Warehouse, threshold: float = DROP_THRESHOLD_POINTS) -> DataFrame:
+    """The `sharpest_drops` of the seven days that end with the warehouse's newest fact."""
     facts, today = last_two_periods(warehouse)
     return sharpest_drops(compare_periods(facts, warehouse.read(DIM_PRODUCT), today), threshold)
 

@@ -82,7 +82,7 @@ def band() -> tuple[Column, Column]:
 
 
 def _confidence_scale() -> Column:
-    """Spread is judged against the forecast, but against no less than a pound."""
+    """Spread is measured against the forecast, but against no less than a pound."""
     return F.greatest("forecast", F.lit(MILLS_PER_POUND))
 
 

@@ -118,6 +118,7 @@ class WeeklyHistory:
 
 
 def history_in(spark: SparkSession, folder: str) -> WeeklyHistory:
+    """The weekly history of the warehouse in `folder`."""
     return WeeklyHistory.of(Warehouse(spark, folder))
 
 

@@ -110,6 +110,7 @@ def gate_deliveries(warehouse: Warehouse, parsed: Deliveries) -> DataFrame:
 
 
 def gate_folder(warehouse: Warehouse, landing_folder: str) -> DataFrame:
+    """Run `gate_deliveries` on every delivery under a folder."""
     with Scratch(warehouse.spark) as scratch:
         parsed = Deliveries.in_folder(warehouse.spark, landing_folder, scratch)
         return gate_deliveries(warehouse, parsed)

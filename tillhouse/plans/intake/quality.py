@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions import lines as rules
+from tillhouse.functions.dates import DayRange
 from tillhouse.functions.money import or_zero
 from tillhouse.operators.frames import literal_rows
 from tillhouse.plans.intake.cleaning import clean, with_keys
@@ -42,6 +43,8 @@ SOURCE_CHECK = TableSpec(
 
 @dataclass(frozen=True)
 class Check:
+    """One check's outcome, as it is logged."""
+
     check_name: str
     observed_value: int
     status: str
@@ -58,6 +61,9 @@ class SourceCounts:
     negative_non_returns: int
     clean_by_day: dict[date, int]
 
+    def clean_in(self, days: DayRange) -> int:
+        return sum(self.clean_by_day.get(day, 0) for day in days)
+
 
 def fault_counts(is_clean: Column) -> list[Column]:
     """Aggregates: the lines that count as clean, and the faults found among them."""
@@ -100,7 +106,7 @@ def count_repeated_keys(keyed_lines: DataFrame) -> int:
     return keyed_lines.selectExpr("count(*) - count(DISTINCT source_row_key)").first()[0]
 
 
-def judge(counts: SourceCounts, repeated_keys: int) -> list[Check]:
+def grade(counts: SourceCounts, repeated_keys: int) -> list[Check]:
     """The outcome of each check. A failed one blocks a load; a warning does not."""
 
     def check(name: str, observed: int, if_none: str = PASSED, if_any: str = PASSED) -> Check:
@@ -128,7 +134,7 @@ def check_source(warehouse: Warehouse, path: str) -> DataFrame:
         lambda: count_source(source),
         lambda: count_repeated_keys(with_keys(clean(source))),
     )
-    results = check_rows(spark, judge(counts, repeated_keys))
+    results = check_rows(spark, grade(counts, repeated_keys))
     return warehouse.table(SOURCE_CHECK).append(results.withColumn("source_path", F.lit(path)))
 
 

@@ -51,7 +51,7 @@ WITH {KEYED}, {PRICED},
 faults(check_name, found, severity) AS (
     SELECT 'unique_source_row_keys', count(*) - count(DISTINCT source_row_key), 'failed' FROM keyed
     UNION ALL SELECT 'required_fact_values_present', coalesce(sum(gaps), 0), 'failed' FROM priced
-    UNION ALL SELECT 'rejected_source_rows', count(*), 'warning' FROM judged WHERE NOT is_priced
+    UNION ALL SELECT 'rejected_source_rows', count(*), 'warning' FROM marked WHERE NOT is_priced
     UNION ALL SELECT 'negative_quantities_marked_as_returns', count(*), 'warning' FROM priced
         WHERE is_unmarked),
 outcomes(check_name, observed_value, status) AS (
@@ -72,7 +72,7 @@ WITH {DELIVERIES} SELECT * EXCLUDE (is_well_formed) FROM delivered WHERE is_well
 
 CSV_QUALITY_GATE = f"""
 WITH {DELIVERIES},
-judged AS (
+marked AS (
     SELECT *, is_well_formed AND price > 0 AND quantity IS NOT NULL AS is_clean FROM delivered),
 counted AS (
     SELECT file_name, count(*) FILTER (is_well_formed) AS source_rows,
@@ -83,7 +83,7 @@ counted AS (
             + count(*) FILTER (is_clean AND invoice_date IS NULL) AS missing_values,
         count(*) FILTER (is_clean AND quantity < 0 AND coalesce(invoice_no, '') NOT LIKE 'C%')
             AS negative_non_returns
-    FROM headers LEFT JOIN judged USING (file_name) WHERE status = 'accepted' GROUP BY file_name)
+    FROM headers LEFT JOIN marked USING (file_name) WHERE status = 'accepted' GROUP BY file_name)
 SELECT *,
     CASE WHEN clean_rows = 0 OR missing_values > 0 THEN 'failed'
         WHEN clean_rows < source_rows OR malformed_rows > 0 OR negative_non_returns > 0

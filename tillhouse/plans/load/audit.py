@@ -73,6 +73,7 @@ def logged_run(warehouse: Warehouse, source_path: str) -> Iterator[RunRecord]:
 
 
 def log_checks(warehouse: Warehouse, run_id: int, checks: Sequence[Check]) -> None:
+    """Store a run's checks under its id."""
     rows = check_rows(warehouse.spark, checks).withColumn("run_id", F.lit(run_id))
     warehouse.table(ETL_QUALITY_CHECK).append(rows)
 

@@ -62,6 +62,7 @@ def location_ids(locations: DataFrame) -> DataFrame:
 
 
 def upsert_products(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
+    """Store and return the `merged_products` as the new version of the dimension."""
     products = warehouse.table(DIM_PRODUCT)
     return products.replace(merged_products(products.read_or_empty(), lines))
 
@@ -81,6 +82,7 @@ def add_dates(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
 
 
 def add_locations(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
+    """Add unknown countries, with ids above all stored ones."""
     return _add_unseen(warehouse.table(DIM_LOCATION), lines.select("country").distinct(), "country")
 
 

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
 
+from tillhouse.functions.dates import Days
 from tillhouse.functions.facts import profit_at
 from tillhouse.functions.lines import line_revenue
 from tillhouse.operators.joins import look_up, unseen_rows
@@ -51,7 +52,7 @@ def days_of(lines: DataFrame) -> list[date]:
     return [row.date_id for row in lines.select("date_id").distinct().collect()]
 
 
-def not_yet_stored(keyed_lines: DataFrame, table: Table, days: Iterable[date]) -> DataFrame:
+def not_yet_stored(keyed_lines: DataFrame, table: Table, days: Days) -> DataFrame:
     """The lines, all dated on `days`, whose key is not in the table.
 
     A key covers the line's time, so stored rows of other days cannot match and are skipped.
@@ -60,7 +61,7 @@ def not_yet_stored(keyed_lines: DataFrame, table: Table, days: Iterable[date]) -
     return unseen_rows(keyed_lines, table.read_or_empty(days).hint("merge"), ["source_row_key"])
 
 
-def new_facts(warehouse: Warehouse, keyed_lines: DataFrame, days: Iterable[date]) -> DataFrame:
+def new_facts(warehouse: Warehouse, keyed_lines: DataFrame, days: Days) -> DataFrame:
     """Fact rows for the lines that are not stored yet, at the product dimension's current costs."""
     costs = warehouse.read(DIM_PRODUCT).select("stock_code", "unit_cost")
     unstored = not_yet_stored(keyed_lines, warehouse.table(FACT_SALES), days)

@@ -7,7 +7,7 @@ the lines' keys keep out what is already there.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
 from datetime import date
 from functools import partial, reduce
@@ -17,7 +17,13 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import DayRange, day_literal
 from tillhouse.plans.intake.cleaning import clean, quarantine_rejects, with_keys
-from tillhouse.plans.intake.quality import SourceCounts, count_repeated_keys, count_source, judge
+from tillhouse.plans.intake.quality import (
+    Check,
+    SourceCounts,
+    count_repeated_keys,
+    count_source,
+    grade,
+)
 from tillhouse.plans.load.audit import RunRecord, log_checks, logged_run
 from tillhouse.plans.load.dimensions import update_dimensions
 from tillhouse.plans.load.facts import FACT_INPUTS, append_lines, new_facts
@@ -85,20 +91,11 @@ def run_load(
             lambda: scratch.materialize(_keyed_after(clean(source), mark)),
         )
         ranges = pending_ranges(mark, counts.clean_by_day, options.chunk_days)
-        due = ranges if options.backfill else ranges[:1]
+        due = {days: counts.clean_in(days) for days in (ranges if options.backfill else ranges[:1])}
         _record_counts(record, counts, mark, due)
 
-        checks = judge(counts, count_repeated_keys(pending))
-        steps = [partial(log_checks, warehouse, record.run_id, checks)]
-        if not options.strict:
-            steps.append(partial(quarantine_rejects, warehouse, source))
-        if failed := [check.check_name for check in checks if check.status == FAILED]:
-            record.error_message = f"Blocked by failed quality checks: {', '.join(failed)}"
-        else:
-            steps.append(partial(update_dimensions, warehouse, clean(source), recost=True))
-        run_together(spark, *steps)
-
-        if due and not failed:
+        checks = grade(counts, count_repeated_keys(pending))
+        if _admit(warehouse, record, source, checks, options) and due:
             for chunk in _store_facts(warehouse, pending, due, scratch):
                 if on_stored:
                     on_stored(record, chunk)
@@ -118,29 +115,51 @@ def _keyed_after(lines: DataFrame, mark: date | None) -> DataFrame:
 
 
 def _record_counts(
-    record: RunRecord, counts: SourceCounts, mark: date | None, due: list[DayRange]
+    record: RunRecord, counts: SourceCounts, mark: date | None, due: Mapping[DayRange, int]
 ) -> None:
     by_day = counts.clean_by_day
     record.source_rows = counts.source_rows
     record.clean_rows = counts.clean_rows
     record.rejected_rows = counts.source_rows - counts.clean_rows
-    record.candidate_fact_rows = sum(by_day.get(day, 0) for days in due for day in days)
+    record.candidate_fact_rows = sum(due.values())
     record.late_rows = sum(rows for day, rows in by_day.items() if mark and day <= mark)
     record.last_source_date = max(by_day, default=None)
 
 
+def _admit(
+    warehouse: Warehouse,
+    record: RunRecord,
+    source: DataFrame,
+    checks: list[Check],
+    options: LoadOptions,
+) -> bool:
+    """Log the checks, update the dimensions unless one failed, and tell whether to go on."""
+    steps = [partial(log_checks, warehouse, record.run_id, checks)]
+    if not options.strict:
+        steps.append(partial(quarantine_rejects, warehouse, source))
+    if failed := [check.check_name for check in checks if check.status == FAILED]:
+        record.error_message = f"Blocked by failed quality checks: {', '.join(failed)}"
+    else:
+        steps.append(partial(update_dimensions, warehouse, clean(source), recost=True))
+    run_together(warehouse.spark, *steps)
+    return not failed
+
+
 def _store_facts(
-    warehouse: Warehouse, keyed_lines: DataFrame, due: list[DayRange], scratch: Scratch
+    warehouse: Warehouse, keyed_lines: DataFrame, due: Mapping[DayRange, int], scratch: Scratch
 ) -> Iterator[StoredChunk]:
-    """Append the new facts of one range after the other, pausing after each."""
+    """Append the new facts of each range, given with its number of lines, pausing after each."""
     table, is_staged = warehouse.table(FACT_SALES), len(due) > 1
-    facts = new_facts(warehouse, keyed_lines, DayRange(due[0].first, due[-1].last))
+    facts = new_facts(warehouse, keyed_lines, [day for days in due for day in days])
     if is_staged:
         # Joined once and laid out by day, so that each range only has to copy its own rows.
         by_day = facts.repartitionByRange("date_id", "source_row_key")
         facts = scratch.materialize(table.with_serial(by_day.sortWithinPartitions("date_id")))
-    for days in due:
-        yield StoredChunk(days, table.append(facts.where(days.holds()), in_day_order=is_staged))
+    for days, line_count in due.items():
+        if line_count:
+            yield StoredChunk(days, table.append(facts.where(days.holds()), in_day_order=is_staged))
+        else:
+            yield StoredChunk(days, table.no_rows())
 
 
 def load_late_lines(warehouse: Warehouse, source_path: str) -> DataFrame:

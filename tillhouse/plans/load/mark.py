@@ -17,6 +17,7 @@ def read_mark(warehouse: Warehouse) -> date | None:
 
 
 def write_mark(warehouse: Warehouse, mark: date | None) -> None:
+    """Store the mark. All facts up to that day must be stored already."""
     row = literal_rows(warehouse.spark, [{"last_loaded_date": mark}], "last_loaded_date date")
     warehouse.table(ETL_CONTROL).replace(row)
 

@@ -67,7 +67,7 @@ counted AS (
         count(*) FILTER (is_priced AND {_IS_DUE}) AS candidate_fact_rows,
         count(*) FILTER (is_priced AND date_id <= {MARK}) AS late_rows,
         max(date_id) FILTER (is_priced) AS last_source_date
-    FROM judged),
+    FROM marked),
 gated AS (
     SELECT *, CASE WHEN clean_rows = 0 THEN 'clean_rows_available'
         WHEN NOT {_IS_COMPLETE} THEN 'required_fact_values_present' END AS failed_check

@@ -16,7 +16,7 @@ from tillhouse.plans.load.facts import LINE_COLUMNS
 from tillhouse.plans.load.loader import LoadOptions, StoredChunk, load_late_lines, run_load
 from tillhouse.plans.load.mark import pending_ranges, read_mark
 from tillhouse.sources.invoices import source_in, source_path
-from tillhouse.sources.schemas import DIM_LOCATION
+from tillhouse.sources.schemas import DIM_LOCATION, ETL_RUN_LOG
 from tillhouse.sources.warehouse import Warehouse
 
 CHUNK_DAYS = 30
@@ -40,16 +40,18 @@ def incremental_load(spark: SparkSession, folder: str, chunk_days: int = 0) -> D
 
 
 def load_run_logging(spark: SparkSession, folder: str) -> DataFrame:
-    """The log record of the next scheduled load."""
-    record = run_load(Warehouse.trial(spark, folder), source_path(folder)).record
-    return record.as_frame(spark).select(
+    """The record that the next scheduled load leaves in the log, and its number of late lines."""
+    warehouse = Warehouse.trial(spark, folder)
+    record = run_load(warehouse, source_path(folder)).record
+    logged = warehouse.read(ETL_RUN_LOG).where(F.col("run_id") == record.run_id)
+    return logged.select(
         "run_id",
         "status",
         "source_rows",
         "clean_rows",
         "rejected_rows",
         "candidate_fact_rows",
-        "late_rows",
+        F.lit(record.late_rows).cast("bigint").alias("late_rows"),
         "inserted_fact_rows",
         "last_source_date",
         "error_message",
@@ -76,14 +78,14 @@ def pending_load_ranges(
     spark: SparkSession, folder: str, chunk_days: int = CHUNK_DAYS
 ) -> DataFrame:
     """The ranges of days that chunked loads still have to go through, and the lines in each."""
-    by_day = count_source(source_in(spark, folder), strict=False).clean_by_day
-    ranges = pending_ranges(read_mark(Warehouse(spark, folder)), by_day, chunk_days)
+    counts = count_source(source_in(spark, folder), strict=False)
+    ranges = pending_ranges(read_mark(Warehouse(spark, folder)), counts.clean_by_day, chunk_days)
     report = (
         {
             "run_no": run_no,
             "start_date": days.first,
             "end_date": days.last,
-            "candidate_rows": sum(by_day.get(day, 0) for day in days),
+            "candidate_rows": counts.clean_in(days),
         }
         for run_no, days in enumerate(ranges, start=1)
     )

@@ -1,7 +1,7 @@
 """One demand model for all products, from past revenue, prices and the calendar.
 
 It starts from the median of a product's last four weeks and learns a linear correction. Forecasts
-are judged by absolute error, so the correction is a median regression, fitted by repeating least
+are scored by absolute error, so the correction is a median regression, fitted by repeating least
 squares with each example weighted down by the size of its last miss.
 """
 

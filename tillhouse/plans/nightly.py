@@ -22,6 +22,8 @@ from tillhouse.sources.warehouse import Warehouse
 
 @dataclass(frozen=True)
 class NightlyResult:
+    """What each of the three jobs did."""
+
     load: LoadResult
     forecast: PublishedForecast
     alerts: DataFrame

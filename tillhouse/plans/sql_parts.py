@@ -69,13 +69,13 @@ costs AS (
     FROM medians)"""
 
 PRICED = """
-judged AS (
+marked AS (
     SELECT *, coalesce(price > 0 AND quantity IS NOT NULL, false) AS is_priced,
         CAST(invoice_date AS DATE) AS date_id,
         (invoice_no IS NULL)::INT + (stock_code IS NULL)::INT + (invoice_date IS NULL)::INT AS gaps,
         quantity < 0 AND NOT coalesce(starts_with(invoice_no, 'C'), false) AS is_unmarked
     FROM invoice_lines),
-priced AS (SELECT * FROM judged WHERE is_priced)"""
+priced AS (SELECT * FROM marked WHERE is_priced)"""
 
 MARK = "(SELECT max(last_loaded_date) FROM etl_control)"
 TODAY = "(SELECT max(date_id) FROM fact_sales)"

@@ -35,6 +35,7 @@ MONTHLY_SUMMARY = TableSpec(
 
 
 def summarise(facts: DataFrame) -> DataFrame:
+    """Lines, units, revenue and profit per product and month, of the facts that have both."""
     return (
         facts.dropna(subset=["stock_code", "date_id"])
         .groupBy("stock_code", month_start().alias("month_start"))

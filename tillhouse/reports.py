@@ -1,6 +1,6 @@
-"""The read-only reports that the command line offers, by name."""
+"""What the command line offers for reading: reports by name, and tables for SQL."""
 
-from tillhouse.plans.alerts import demand, hindsight, margins, wording
+from tillhouse.plans.alerts import demand, dispatch, hindsight, margins, wording
 from tillhouse.plans.dashboard import (
     countries,
     coverage,
@@ -13,17 +13,39 @@ from tillhouse.plans.dashboard import (
     returns,
 )
 from tillhouse.plans.forecast import backtests, history, saved
-from tillhouse.plans.intake import cleaning, costs, landing, profile
+from tillhouse.plans.intake import cleaning, costs, landing, profile, quality
 from tillhouse.plans.load import audit, trials
 from tillhouse.plans.models import (
     intermittent,
     price_response,
     repeat_purchase,
+    scores,
     seasonal,
     selection,
     weights,
 )
-from tillhouse.plans.upkeep import integrity, reconciliation
+from tillhouse.plans.upkeep import integrity, reconciliation, summary
+from tillhouse.sources.schemas import WAREHOUSE_TABLES
+from tillhouse.streaming import loads
+
+TABLES = (
+    *WAREHOUSE_TABLES,
+    quality.SOURCE_CHECK,
+    cleaning.LINE_QUARANTINE,
+    landing.DELIVERED_FILES,
+    landing.DELIVERED_LINES,
+    landing.DELIVERY_CHECK,
+    landing.DELIVERY_QUARANTINE,
+    landing.RELEASED_LINES,
+    loads.LANDED_FILES,
+    loads.LANDED_LINES,
+    loads.LANDED_QUARANTINE,
+    loads.STREAMED_LINE_QUARANTINE,
+    summary.MONTHLY_SUMMARY,
+    estimates.DAILY_SKETCH,
+    scores.HOLDOUT_SCORE,
+    dispatch.ALERT_OUTBOX,
+)
 
 REPORTS = {
     report.__name__: report

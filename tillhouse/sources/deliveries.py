@@ -51,6 +51,7 @@ class Deliveries:
 
     @classmethod
     def parse(cls, numbered_lines: DataFrame, scratch: Scratch) -> Deliveries:
+        """Match each file's lines to its header. The result lasts as long as `scratch`."""
         headers = scratch.materialize(read_headers(numbered_lines))
         return cls(headers, scratch.materialize(_parse_lines(numbered_lines, headers)))
 
@@ -113,16 +114,16 @@ def _delivery_name(folder: str) -> Column:
 
     path, prefix = unescaped("part"), f"{folder}/"
     below_folder = F.substr(path, F.instr(path, prefix) + len(prefix))
-    whole_of_part = unescaped(F.regexp_extract(path, _PART_OF_DELIVERY, 1))
+    name_of_whole = unescaped(F.regexp_extract(path, _PART_OF_DELIVERY, 1))
     return (
-        F.when(path.rlike(_PART_OF_DELIVERY), whole_of_part)
+        F.when(path.rlike(_PART_OF_DELIVERY), name_of_whole)
         .when(path.contains(prefix), below_folder)
         .otherwise(F.substring_index(path, "/", -1))
     )
 
 
 def read_headers(numbered_lines: DataFrame) -> DataFrame:
-    """Judge each file by its first line.
+    """Accept or reject each file by its first line.
 
     Gives its `line_count`, its `status`, the first `missing_column` of a rejected file, and what
     parsing needs: the `header_line`, the `field_count` and the `positions` of the source fields.

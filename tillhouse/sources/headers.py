@@ -28,6 +28,7 @@ class MissingColumnError(ValueError):
 
 
 def field_name(header: str) -> str:
+    """The source field that a header stands for, or else its tidied name."""
     name = header.strip(_BLANKS).lower().replace(" ", "_")
     return HEADER_SYNONYMS.get(name, name)
 

@@ -41,6 +41,7 @@ def source_path(folder: str) -> str:
 
 
 def source_in(spark: SparkSession, folder: str) -> DataFrame:
+    """The invoice lines that wait to be loaded in a folder of exported tables."""
     return read_invoice_lines(spark, source_path(folder))
 
 

@@ -14,7 +14,6 @@ the table that it reads. A table takes one writer at a time.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable
 from datetime import date
 from functools import reduce
 from typing import NamedTuple
@@ -23,7 +22,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse import files
-from tillhouse.functions.dates import DayRange, day_literal, month_start, time_literal, utc_now
+from tillhouse.functions.dates import (
+    DayRange,
+    Days,
+    day_literal,
+    month_start,
+    time_literal,
+    utc_now,
+)
 from tillhouse.operators.frames import greatest_value, literal_rows
 from tillhouse.sources.schemas import TableSpec, casts, ddl
 
@@ -50,7 +56,7 @@ class Export:
     def __init__(self, spark: SparkSession, spec: TableSpec, path: str):
         self.spark, self.spec, self.path = spark, spec, path
 
-    def parts(self, days: Iterable[date] | None = None) -> list[DataFrame]:
+    def parts(self, days: Days | None = None) -> list[DataFrame]:
         """The whole export, whatever the `days`: nothing is known of how its rows were dated."""
         if not files.exists(self.spark, self.path):
             return []
@@ -64,7 +70,7 @@ class Table:
     def __init__(self, spark: SparkSession, spec: TableSpec, folder: str, origin: Table | Export):
         self.spark, self.spec, self.folder, self._origin = spark, spec, folder, origin
 
-    def parts(self, days: Iterable[date] | None = None) -> list[DataFrame]:
+    def parts(self, days: Days | None = None) -> list[DataFrame]:
         """The frames that make up the table; none if it does not exist."""
         writes = self._current_writes()
         own = [self._scan(writes, days)] if writes else []
@@ -75,7 +81,7 @@ class Table:
     def exists(self) -> bool:
         return bool(self.parts())
 
-    def read(self, days: Iterable[date] | None = None) -> DataFrame:
+    def read(self, days: Days | None = None) -> DataFrame:
         """The table as it is now; later writes do not change the frame.
 
         `days` lets the scan skip rows dated otherwise. It is no filter: undated rows and the
@@ -86,7 +92,8 @@ class Table:
             raise MissingTableError(f"There is no table {self.spec.name} at {self.folder}")
         return reduce(DataFrame.unionByName, parts)
 
-    def read_or_empty(self, days: Iterable[date] | None = None) -> DataFrame:
+    def read_or_empty(self, days: Days | None = None) -> DataFrame:
+        """Like `read`, for a table that need not have been written yet."""
         parts = self.parts(days) or [literal_rows(self.spark, [], ddl(self.spec.columns))]
         return reduce(DataFrame.unionByName, parts)
 
@@ -171,7 +178,7 @@ class Table:
             current.append(write)
         return current
 
-    def _scan(self, writes: list[_Write], days: Iterable[date] | None = None) -> DataFrame:
+    def _scan(self, writes: list[_Write], days: Days | None = None) -> DataFrame:
         columns = self.spec.stored_columns
         partitions = {_MONTH: "date"} if self.spec.dated_by else {}
         rows = (

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from datetime import date
 
@@ -71,11 +71,10 @@ class Warehouse:
         """The day of the newest fact, which every job treats as today."""
         return self.table(FACT_SALES).latest_day()
 
-    def sql(self, statement: str, **parameters) -> DataFrame:
-        """Run Spark SQL with `:name` parameters, on the core tables as temporary views."""
-        for spec in WAREHOUSE_TABLES:
+    def create_views(self, specs: Iterable[TableSpec] = WAREHOUSE_TABLES) -> None:
+        """Make tables, as they are now, available to `spark.sql` under their names."""
+        for spec in specs:
             self.table(spec).read_or_empty().createOrReplaceTempView(spec.name)
-        return self.spark.sql(statement, args=parameters)
 
     def home(self) -> str:
         """The folder of the current tables, and of the checkpoints and models that go with them."""

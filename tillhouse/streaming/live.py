@@ -32,6 +32,7 @@ class LiveTable:
         return TableSpec(self.name, columns, of_stream=True)
 
     def read(self, warehouse: Warehouse) -> DataFrame:
+        """Each key's current values."""
         latest = (F.max_by(name, "revision").alias(name) for name in self.values)
         return warehouse.table(self.spec).read_or_empty().groupBy(*self.keys).agg(*latest)
 

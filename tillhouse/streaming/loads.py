@@ -67,6 +67,7 @@ class _LedgerBatch:
         self.days = days_of(self.lines)
 
     def record(self) -> None:
+        """Enter the batch's lines in the ledger."""
         _append_once(self._ledger, self.lines, self._batch_id)
 
     def keyed(self) -> DataFrame:
@@ -144,6 +145,7 @@ def _land_batch(warehouse: Warehouse, landing_folder: str, batch: DataFrame, bat
 
 
 def landed_by_day(warehouse: Warehouse) -> DataFrame:
+    """Lines, return lines and net revenue per day, of all that has landed."""
     return (
         warehouse.table(LANDED_LINES)
         .read_or_empty()

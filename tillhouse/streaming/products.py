@@ -65,6 +65,7 @@ def _merged(stored: DataFrame, seen: DataFrame) -> DataFrame:
 
 
 def products_with_line_counts(warehouse: Warehouse) -> DataFrame:
+    """The product dimension, with the number of lines that the stream has seen of each."""
     counts = STREAMED_PRODUCTS.read(warehouse).select("stock_code", "line_count")
     products = warehouse.table(DIM_PRODUCT).read_or_empty()
     return products.join(counts, "stock_code", "left").fillna({"line_count": 0})

@@ -83,7 +83,7 @@ SELECT sheet, coalesce(date_id::VARCHAR, 'undated') AS source_day, count(*) AS s
     CASE WHEN rejected_rows = source_rows OR missing_values > 0 THEN 'failed'
         WHEN rejected_rows > 0 OR negative_non_returns > 0 THEN 'warning'
         ELSE 'passed' END AS status
-FROM judged GROUP BY sheet, source_day
+FROM marked GROUP BY sheet, source_day
 """
 
 STREAM_MARGIN_WATCH = f"""

@@ -117,7 +117,7 @@ def weekly_revenue_job(warehouse: Warehouse, source: DataFrame) -> StreamJob:
 
 
 def weekly_revenue(warehouse: Warehouse) -> DataFrame:
-    """The live product weeks with sales. Judging completeness here saves rewriting old weeks."""
+    """The live product weeks with sales. Deciding completeness here saves rewriting old weeks."""
     weeks = WEEKLY_REVENUE.read(warehouse)
     running_week = warehouse.table(WEEKLY_REVENUE.spec).read_or_empty().agg(F.max("week_start"))
     is_complete = F.col("week_start") < running_week.scalar()
