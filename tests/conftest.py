@@ -19,6 +19,7 @@ def spark() -> SparkSession:
         "local[*]",
         {
             "spark.driver.memory": "4g",
+            "spark.executorEnv.PYTHONPATH": str(Path(__file__).parents[1]),
             "spark.sql.shuffle.partitions": "8",
             # A zone with daylight saving, since no result may depend on the zone.
             "spark.sql.session.timeZone": "Europe/London",

@@ -110,11 +110,13 @@ def sweep_thresholds(
         .withColumns({f"prior_{name}": F.lag(name).over(in_order) for name in carried})
         .withColumnsRenamed({"revenue": "recent_revenue", "profit": "recent_profit"})
         .where(F.expr("prior_period = period - 1") & rule.is_comparable())
+        .withColumn("is_drop", rule.is_margin_drop(min(thresholds)))
     )
     flags = {f"over_{position}": threshold for position, threshold in enumerate(thresholds)}
+    tests = {name: F.col("is_drop") & rule.is_margin_drop(points) for name, points in flags.items()}
     # Cases are tallied per product and per period in one pass; the other key is then null.
     tallies = (
-        cases.withColumns({name: rule.is_margin_drop(points) for name, points in flags.items()})
+        cases.withColumns(tests)
         .groupingSets([["stock_code"], ["period"]], "stock_code", "period")
         .agg(F.count("*").alias("cases"), *(F.count_if(name).alias(name) for name in flags))
     )

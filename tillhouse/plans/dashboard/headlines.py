@@ -102,20 +102,19 @@ def full_history(facts: DataFrame) -> DataFrame:
     )
     leaders = customers.orderBy(F.desc_nulls_last("revenue")).limit(TOP_SIZE).agg(F.sum("revenue"))
     top_ten_share = percent_or_zero("top_ten_revenue", "base.registered_revenue")
+    counted = {"total_orders": rules.ordered_invoice(), "active_skus": rules.sold_product()}
+    counts = count_values(distinct_values(facts, [], counted), [], list(counted))
     return (
-        facts.agg(
-            *_sums(),
-            F.count_distinct(rules.ordered_invoice()).alias("total_orders"),
-            F.count_distinct(rules.sold_product()).alias("active_skus"),
-        )
+        facts.agg(*_sums())
         .withColumns({"base": base.scalar(), "top_ten_revenue": leaders.scalar()})
+        .withColumn("counts", counts.select(F.struct(*counted)).scalar())
+        .select("*", "counts.*")
         .select(
             "gross_revenue",
             "net_revenue",
             "net_profit",
             "net_units",
-            "total_orders",
-            "active_skus",
+            *counted,
             "base.registered_customers",
             "base.one_time_customers",
             "base.repeat_customers",

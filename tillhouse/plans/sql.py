@@ -5,6 +5,7 @@ from tillhouse.plans.sql_parts import (
     COSTS,
     CURRENT_WEEK,
     KEYED,
+    LATEST_RUN,
     MARK,
     TODAY,
     TOP_MARGIN_DROPS,
@@ -26,10 +27,14 @@ products_after AS (
     SELECT stock_code, '' AS description FROM dim_product UNION SELECT stock_code, '' FROM kept)
 SELECT * FROM (
     WITH fact_sales AS (SELECT * FROM facts_after), dim_product AS (SELECT * FROM products_after),
+    published AS ({FORECAST_PUBLISH}), {LATEST_RUN},
     risks AS (
         SELECT stock_code, forecast_week AS period_end, 'forecast_demand_drop' AS alert_type
-        FROM ({FORECAST_PUBLISH}) WHERE risk_level = 'high'
-        ORDER BY expected_change_pct, stock_code LIMIT 5),
+        FROM (
+            SELECT * FROM published UNION ALL BY NAME
+            SELECT * FROM latest_rows WHERE NOT EXISTS (SELECT * FROM published))
+        JOIN dim_product USING (stock_code) WHERE risk_level = 'high'
+        ORDER BY expected_change_pct NULLS LAST, stock_code LIMIT 5),
     {WEEKLY}, {TOP_MARGIN_DROPS},
     raised AS (
         SELECT * FROM (

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -49,7 +51,8 @@ def with_positions(rows: DataFrame, headers: Column) -> DataFrame:
     synonyms = F.create_map(*(F.lit(name) for pair in HEADER_SYNONYMS.items() for name in pair))
 
     def named(header: Column) -> Column:
-        name = F.replace(F.lower(F.btrim(header, F.lit(_BLANKS))), F.lit(" "), F.lit("_"))
+        trimmed = F.btrim(header, F.lit(_BLANKS))
+        name = F.translate(trimmed, f"{ascii_uppercase} ", f"{ascii_lowercase}_")
         return F.coalesce(F.try_element_at(synonyms, name), name)
 
     places = ", ".join(f"int(array_position(names, '{name}')) AS {name}" for name in SOURCE_FIELDS)
