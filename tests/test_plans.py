@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from tillhouse import Warehouse
 from tillhouse.plans.alerts.hindsight import margin_alert_replay
@@ -74,3 +75,24 @@ def test_the_forecast_shuffles_the_weekly_sums_once(spark, sample):
 def test_stored_keys_are_never_broadcast(spark, sample):
     facts = new_facts(Warehouse(spark, sample), with_keys(clean(source_in(spark, sample))), days=[])
     assert re.search(r"SortMergeJoin \[source_row_key.* LeftAnti", plan_of(facts))
+
+
+def test_a_hot_product_and_country_are_split_when_dimensions_are_not_broadcast(
+    spark, sample, configure
+):
+    configure(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k",
+            "spark.sql.shuffle.partitions": "32",
+        }
+    )
+    hot_code = F.expr("if(row_no % 3 = 0, 'HOT', stock_code)")
+    lines = with_keys(clean(source_in(spark, sample).withColumn("stock_code", hot_code)))
+    facts = new_facts(Warehouse(spark, sample), lines, days=[])
+    facts.collect()
+    split_on = re.findall(r"SortMergeJoin\(skew=true\) \[(\w+)#", plan_of(facts))
+    assert sorted(split_on) == ["country", "stock_code"]

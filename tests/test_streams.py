@@ -23,7 +23,10 @@ class Inbox:
         self._folder, self._spec, self._numbers = folder, spec, count()
 
     def deliver(self, *rows: dict) -> None:
-        write_table(self._folder / f"{next(self._numbers)}.parquet", self._spec.columns, rows)
+        """Streams skip names with a leading dot, so the file appears only when it is whole."""
+        hidden = self._folder / ".incoming"
+        write_table(hidden, self._spec.columns, rows)
+        hidden.rename(self._folder / f"{next(self._numbers)}.parquet")
 
 
 @pytest.fixture
@@ -78,6 +81,18 @@ def test_a_trial_replay_ignores_what_the_same_stream_wrote_to_the_warehouse(
     assert tuples_of(totals.stream_daily_kpis(spark, warehouse.root), "date_id") == [(day(0),)]
 
 
+def test_a_running_stream_counts_an_invoice_once_when_its_lines_come_apart(spark, lines_inbox):
+    warehouse = Warehouse.trial(spark)
+    query = totals.customer_orders_job(warehouse, lines_inbox.stream).start(every="1 second")
+    try:
+        for invoice_no, segment in (("1", "one_time"), ("1", "one_time"), ("2", "repeat")):
+            lines_inbox.deliver(line(invoice_no=invoice_no))
+            query.processAllAvailable()
+            assert tuples_of(totals.CUSTOMER_ORDERS.read(warehouse), "segment") == [(segment,)]
+    finally:
+        query.stop()
+
+
 def test_a_live_table_gives_the_latest_values_before_and_after_folding(spark):
     table = LiveTable("scores", {"name": "string"}, {"score": "int"}, fold_after=3)
     warehouse, expected = Warehouse.trial(spark), {}

@@ -139,8 +139,8 @@ class Table:
         """An id above all stored ones. Ids only rise, so the newest write usually settles it."""
         newest = self._current_writes()[-1:]
         highest = greatest_value(self._scan(newest), self.spec.serial) if newest else None
-        if highest is None and self.exists():
-            highest = greatest_value(self.read(), self.spec.serial)
+        if highest is None:
+            highest = greatest_value(self.read_or_empty(), self.spec.serial)
         return 1 if highest is None else highest + 1
 
     def next_write_number(self) -> int:
