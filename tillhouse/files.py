@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from uuid import uuid4
+
 from pyspark.sql import SparkSession
 
 
@@ -39,13 +41,11 @@ def touch(spark: SparkSession, path: str) -> None:
 
 
 class OwnFolder:
-    """A newly made folder, removed by `remove` or else when the Spark application ends."""
+    """A new folder with a random name, removed by `remove` or else when the application ends."""
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.path = path
-        self._system, self._location = _locate(spark, path)
-        if self._system.exists(self._location):
-            raise FileExistsError(path)
+    def __init__(self, spark: SparkSession, parent: str):
+        self.path = f"{parent}/{uuid4().hex}"
+        self._system, self._location = _locate(spark, self.path)
         self._system.mkdirs(self._location)
         self._system.deleteOnExit(self._location)
 

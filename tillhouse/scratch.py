@@ -27,7 +27,7 @@ class Scratch:
 
     def __init__(self, spark: SparkSession):
         self.spark = spark
-        self._folder = OwnFolder(spark, f"{shared_root(spark)}/tillhouse/{uuid4().hex}")
+        self._folder = OwnFolder(spark, f"{shared_root(spark)}/tillhouse")
 
     def __enter__(self) -> Scratch:
         return self
