@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
 
 # The constants of the SplitMix64 generator.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
@@ -33,6 +34,18 @@ def ranges(starts: np.ndarray | int, sizes: np.ndarray) -> np.ndarray:
     return np.arange(bounds[-1]) + np.repeat(starts - bounds[:-1], sizes)
 
 
+def unnest(lists: pa.ListArray) -> tuple[np.ndarray, list[pa.Array]]:
+    """For lists of structs: the row of each struct, and the structs' fields."""
+    sizes = lists.value_lengths().fill_null(0).to_numpy()
+    return np.repeat(np.arange(len(lists)), sizes), lists.flatten().flatten()
+
+
+def nest(rows: np.ndarray, row_count: int, **fields: np.ndarray) -> pa.ListArray:
+    """The reverse of `unnest`, for ascending `rows`."""
+    bounds = np.searchsorted(rows, np.arange(row_count + 1)).astype(np.int32)
+    return pa.ListArray.from_arrays(bounds, pa.record_batch(fields).to_struct_array())
+
+
 @dataclass(frozen=True)
 class Ragged:
     """Rows of differing length: row `i` is `values[bounds[i]:bounds[i + 1]]`."""

@@ -12,10 +12,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
+from tillhouse.scratch import Scratch
+
 SLICE_BYTES = 1 << 19
 
 # What even an empty row costs to work on.
 _ROW_BYTES = 256
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def text_of(column: str = "text") -> Column:
@@ -23,6 +26,11 @@ def text_of(column: str = "text") -> Column:
     return F.coalesce(F.make_valid_utf8(F.col(column).cast("string")), F.lit(""))
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """`body` of a value that is computed once, even where `body` uses it inside a loop."""
+    return F.transform(F.array(value), body)[0]
+
+
 def identified(docs: DataFrame) -> DataFrame:
     """The `doc_id` and `text` of the rows that can be compared with others."""
     return docs.where(F.isnotnull("doc_id")).select(
@@ -48,6 +56,27 @@ def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     return held.drop(*held.schema[holder].dataType.names).select("*", f"{holder}.*").drop(holder)
 
 
+def with_evidence(
+    docs: DataFrame, evidence: DataFrame, judge: Callable[[Column], Column]
+) -> DataFrame:
+    """Add the fields that `judge` makes of each document's row of `evidence`, or of null."""
+    holder = unused_name(docs, "evidence")
+    packed = evidence.select(F.struct("*").alias(holder))
+    joined = docs.join(packed, F.col("doc_id").cast("long") == F.col(holder)["doc_id"], "left")
+    return with_fields(joined, judge(F.col(holder))).drop(holder)
+
+
+def stored(scratch: Scratch, rows: DataFrame) -> DataFrame:
+    """Write a step's result to shared storage, and free the disk that its shuffles took."""
+    settings = rows.sparkSession.conf
+    before = settings.get(_FREE_SHUFFLES)
+    settings.set(_FREE_SHUFFLES, "true")
+    try:
+        return scratch.materialize(rows)
+    finally:
+        settings.set(_FREE_SHUFFLES, before)
+
+
 def slices[Batch: (pa.Array, pa.RecordBatch)](
     batches: Iterable[Batch], most_bytes: int = SLICE_BYTES
 ) -> Iterator[Batch]:

@@ -16,7 +16,8 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.frames import text_of, with_fields
+from tillhouse.llm.frames import let, text_of, with_fields
+from tillhouse.llm.words import BLANKS
 
 # When each rule fails. Its place is its bit in stored ledgers, so new rules go at the end.
 RULES = {
@@ -147,21 +148,16 @@ def _total(column: str, condition: Column) -> Column:
     return F.sum(F.when(condition, F.col(column)).otherwise(0))
 
 
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """`body` of a value that is computed once, even where `body` uses it inside a loop."""
-    return F.transform(F.array(value), body)[0]
-
-
 def _measurements(text: Column) -> list[Column]:
     """Structs of counts. Regular expressions are slow, so only one reads all of the text."""
     spaced = text
-    for blank in "\t\n\v\f\r":
+    for blank in BLANKS.replace(" ", ""):
         spaced = F.replace(spaced, F.lit(blank), F.lit(" "))
     lines = F.filter(F.split(text, "\n"), lambda line: _trimmed(line) != "")
     return [
-        _let(spaced, lambda held: _let(F.split(held, " "), lambda parts: _word_counts(held, parts))),
-        _let(lines, _line_counts),
-        _let(_matching(text, r"[^\p{Ll}\s]+"), _character_counts),
+        let(spaced, lambda held: let(F.split(held, " "), lambda parts: _word_counts(held, parts))),
+        let(lines, _line_counts),
+        let(_matching(text, r"[^\p{Ll}\s]+"), _character_counts),
     ]
 
 
@@ -175,7 +171,7 @@ def _word_counts(text: Column, between_spaces: Column) -> Column:
         )
 
     words = F.filter(between_spaces, lambda part: part != "")
-    return _let(F.transform(words, lambda word: F.xxhash64(word)), counts)
+    return let(F.transform(words, lambda word: F.xxhash64(word)), counts)
 
 
 def _line_counts(lines: Column) -> Column:
@@ -218,7 +214,7 @@ def _repeat_words(hashes: Column) -> Column:
         def joined(held: Column) -> Column:
             return F.transform(held, lambda run, at: F.xxhash64(run, F.get(held, at + length)))
 
-        return _let(runs, joined)
+        return let(runs, joined)
 
     def repeated_starts(ordered: Column) -> Column:
         def has_twin(one: Column, at: Column) -> Column:
@@ -233,15 +229,15 @@ def _repeat_words(hashes: Column) -> Column:
 
     def count(windows: Column) -> Column:
         placed = F.transform(windows, lambda x, at: F.struct(x.alias("hash"), at.alias("start")))
-        repeated = _let(_let(F.sort_array(placed), repeated_starts), covered)
+        repeated = let(let(F.sort_array(placed), repeated_starts), covered)
         return F.when(F.size(F.array_distinct(windows)) < F.size(windows), repeated).otherwise(0)
 
     whole_windows = F.slice(reduce(doubled, (1, 2, 4), hashes), 1, F.size(hashes) - 7)
-    return F.when(F.size(hashes) > 8, _let(whole_windows, count)).otherwise(0)
+    return F.when(F.size(hashes) > 8, let(whole_windows, count)).otherwise(0)
 
 
 def _trimmed(line: Column) -> Column:
-    return F.btrim(line, F.lit(" \t\v\f\r"))
+    return F.btrim(line, F.lit(BLANKS))
 
 
 def _matching(text: Column, pattern: str) -> Column:

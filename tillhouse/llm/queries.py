@@ -5,7 +5,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.llm import byte_bpe, language, main_text, quality, secret_scan
+from tillhouse.llm import (
+    byte_bpe,
+    decontamination,
+    language,
+    licences,
+    line_dedup,
+    main_text,
+    near_dedup,
+    passage_dedup,
+    quality,
+    secret_scan,
+)
 
 HELD_OUT_ONE_IN = 5
 
@@ -15,6 +26,13 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def document_licences(spark: SparkSession, folder: str) -> DataFrame:
+    """The licence notices in each document, and the families that they confirm."""
+    docs = _texts(spark, folder)
+    model = licences.train_licence_model(licences.labelled_paragraphs(docs))
+    return licences.scan_licences(docs, model).drop("text")
+
+
 def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
     """Where each document holds secrets, with counts by kind. The secrets themselves are left out.
 
@@ -50,6 +68,17 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document without the passages of 50 words or more that an earlier one has."""
+    return passage_dedup.remove_repeated_passages(_texts(spark, folder)).select(
+        "doc_id",
+        (F.col("n_removed_words") > 0).alias("has_repeat"),
+        "n_removed_words",
+        "passages",
+        "text",
+    )
+
+
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's ledger row, with the verdicts of the base and the standard policy."""
     judged = quality.apply_policy(quality.quality_ledger(_texts(spark, folder))).drop("text")
@@ -62,6 +91,17 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each document holds items of the benchmark, and which."""
+    judged = decontamination.find_leaks(_texts(spark, folder), read_table(spark, folder, "benchmark"))
+    return judged.select("doc_id", "contaminated", "leaks")
+
+
+def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document without the blocks of lines that an earlier one has."""
+    return line_dedup.delete_common_blocks(_texts(spark, folder))
+
+
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The article of each web page."""
     pages = read_table(spark, folder, "pages").select("page_id", "url", "html")
@@ -79,5 +119,11 @@ def token_digests(spark: SparkSession, folder: str, ranks: str | None = None) ->
     )
 
 
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's group, when documents are linked by 80% of their two-word shingles."""
+    rule = near_dedup.Resemblance(shingle_words=2)
+    return near_dedup.near_duplicate_groups(_texts(spark, folder), rule)
+
+
 def _texts(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "documents").select("doc_id", "text")

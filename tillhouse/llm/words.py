@@ -12,6 +12,7 @@ import pyarrow.compute as pc
 from tillhouse.llm.arrays import GOLDEN, Ragged, bounds_of, mix, ranges
 
 SHINGLE_WORDS = 5
+BLANKS = string.whitespace
 SPACE = ord(" ")
 
 _LOW_BYTES = np.array([256**count - 1 for count in range(9)], np.uint64)
@@ -23,8 +24,8 @@ def folding(separators: str) -> bytes:
     return bytes.maketrans(given.encode(), string.ascii_lowercase.ljust(len(given)).encode())
 
 
-AT_SPACES = folding(string.whitespace)
-AT_PUNCTUATION = folding(string.whitespace + string.punctuation)
+AT_SPACES = folding(BLANKS)
+AT_PUNCTUATION = folding(BLANKS + string.punctuation)
 
 
 def folded_bytes(texts: pa.Array, table: bytes | None, margin: int = 1) -> Ragged:
