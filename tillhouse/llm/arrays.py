@@ -62,6 +62,11 @@ class Ragged:
     def sizes(self) -> np.ndarray:
         return np.diff(self.bounds)
 
+    def to_arrow(self) -> pa.ListArray:
+        """The rows as lists. Hashes become signed, since Spark has no unsigned integers."""
+        values = self.values.view(np.int64) if self.values.dtype == np.uint64 else self.values
+        return pa.ListArray.from_arrays(self.bounds.astype(np.int32), values)
+
     def owners(self) -> np.ndarray:
         """The row of each value."""
         return np.repeat(np.arange(len(self)), self.sizes())

@@ -104,7 +104,7 @@ class ByteBpe:
         known = ids < len(self._tokens)
         merged = Ragged(ids, np.append(0, np.flatnonzero(~known) + 1)).where(known)
         whole = pc.index_in(pre_tokens.cast(pa.binary()), self._tokens)
-        return pc.if_else(whole.is_valid(), _uncut(whole), _lists(merged.bounds, merged.values))
+        return pc.if_else(whole.is_valid(), _uncut(whole), merged.to_arrow())
 
 
 def encode_documents(docs: DataFrame, tokenizer: ByteBpe) -> DataFrame:

@@ -33,6 +33,7 @@ from tillhouse.scratch import Scratch
 
 _LEAKS = "array<struct<item_id long, similarity double>>"
 _WORDS_AT_ONCE = 8192
+_LIGHT_WORD_BYTES = 3
 
 
 @dataclass(frozen=True)
@@ -94,38 +95,45 @@ class _ItemBlock:
     def __init__(self, items: pa.Table, rule: LeakRule):
         def ragged(column: str, kind: type) -> Ragged:
             lists = items[column].combine_chunks()
-            values = lists.flatten().to_numpy().view(kind)
+            values = lists.flatten().to_numpy(False).view(kind)
             return Ragged(values, bounds_of(lists.value_lengths().to_numpy()))
 
         self._rule, self._ids = rule, items["item_id"].to_pylist()
-        self._words = ragged("words", np.uint64)
+        self._words, self._heavy = ragged("words", np.uint64), ragged("heavy", bool)
         self._shingles, self._weights = ragged("shingles", np.uint64), ragged("weights", np.float64)
 
     def leaks_of(self, text: Column) -> Column:
         return batched(lambda texts: [self._leaks(texts)], f"leaks {_LEAKS}", text)
 
     def _leaks(self, texts: pa.Array) -> list[list[tuple]]:
-        words = Words.of(texts, AT_PUNCTUATION).hashes
+        words, heavy = _features(texts)
         runs = shingles(words, self._rule.shingle_words)
         best = defaultdict(float)
-        for row, item, start in set(self._candidates(words)):
+        for row, item, start in set(self._candidates(words, heavy.values)):
             if best[row, item] < 1:
-                length, weights = len(self._words[item]), self._weights[item]
+                length = len(self._words[item])
                 near = runs[row][max(start - length // 4, 0) : start + length + length // 4]
-                held = weights[np.isin(self._shingles[item], near)].sum() / weights.sum()
-                best[row, item] = max(best[row, item], round(held, 9))
+                best[row, item] = max(best[row, item], self._similarity(item, near))
         leaks = [[] for _ in range(len(texts))]
         for (row, item), similarity in best.items():
             if similarity >= self._rule.similarity:
                 leaks[row].append((self._ids[item], similarity))
         return leaks
 
-    def _candidates(self, words: Ragged) -> Iterator[tuple[int, int, int]]:
+    def _similarity(self, item: int, near: np.ndarray) -> float:
+        own, weights = self._shingles[item], self._weights[item]
+        places = np.searchsorted(own, near) % len(own)
+        held = np.zeros(len(own), bool)
+        held[places[own[places] == near]] = True
+        return round(float(weights[held].sum() / weights.sum()), 9)
+
+    def _candidates(self, words: Ragged, heavy: np.ndarray) -> Iterator[tuple[int, int, int]]:
         """Each text, item and word of the text at which that item may begin."""
         longest = max((windows.size for windows in self._windows), default=1)
         step = max(_WORDS_AT_ONCE, longest)
         for begin in range(0, len(words.values), step):
-            votes = Votes(words.values[begin : begin + step + longest - 1], longest)
+            part = slice(begin, begin + step + longest - 1)
+            votes = Votes(words.values[part], heavy[part], longest)
             for windows in self._windows:
                 places, found = windows.index.search(votes.fingerprints(windows.size)[:step])
                 if len(places):
@@ -139,7 +147,8 @@ class _ItemBlock:
         by_size = defaultdict(list)
         for item, length in enumerate(self._words.sizes().tolist()):
             size = self._rule.window_size(length)
-            prints, offsets = np.unique(Votes(self._words[item], size).fingerprints(size), True)
+            votes = Votes(self._words[item], self._heavy[item], size)
+            prints, offsets = np.unique(votes.fingerprints(size), return_index=True)
             by_size[size].append((prints, np.full(len(prints), item), offsets))
         joined = {size: map(np.concatenate, zip(*parts)) for size, parts in by_size.items()}
         return [
@@ -148,19 +157,24 @@ class _ItemBlock:
         ]
 
 
+def _features(texts: pa.Array) -> tuple[Ragged, Ragged]:
+    """The words, and which weigh fully. Short ones are so common that all windows would look alike."""
+    words = Words.of(texts, AT_PUNCTUATION)
+    return words.hashes, Ragged(words.lengths() > _LIGHT_WORD_BYTES, words.hashes.bounds)
+
+
 def _weighted_items(benchmark: DataFrame, rule: LeakRule) -> DataFrame:
     """Each item's `words`, and its `shingles` with `weights` of one over the texts that have them."""
 
-    def split(texts: pa.Array) -> tuple:
-        words = Words.of(texts, AT_PUNCTUATION).hashes
-        return [
-            pa.ListArray.from_arrays(rows.bounds.astype(np.int32), rows.values.view(np.int64))
-            for rows in (words, shingles(words, rule.shingle_words).distinct())
-        ]
+    def split(texts: pa.Array) -> list[pa.Array]:
+        words, heavy = _features(texts)
+        runs = shingles(words, rule.shingle_words).distinct()
+        return [rows.to_arrow() for rows in (words, heavy, runs)]
 
+    fields = "words array<long>, heavy array<boolean>, runs array<long>"
     listed = benchmark.select(F.col("item_id").cast("long"), text_of().alias("text")).distinct()
     items = (
-        with_fields(listed, batched(split, "words array<long>, runs array<long>", "text"))
+        with_fields(listed, batched(split, fields, "text"))
         .selectExpr("*", "size(words) AS n_words", "xxhash64(words) AS wording")
         .where(F.col("n_words") >= rule.shortest_item)
     )
@@ -176,6 +190,7 @@ def _weighted_items(benchmark: DataFrame, rule: LeakRule) -> DataFrame:
         "wording",
         "n_words",
         "words",
+        "heavy",
         "weighted.shingle AS shingles",
         "weighted.weight AS weights",
     )

@@ -15,23 +15,25 @@ _BLOCK_VALUES = 1 << 16
 
 
 class Votes:
-    """For each bit, how many features so far have it set; a window's votes are a difference.
+    """For each bit, the running vote of the features so far; a window's vote is a difference.
 
-    Several counters share a 64-bit integer. They overflow into each other, but that cancels out
-    in any difference over at most `longest` features.
+    A feature has three votes. A `heavy` one casts all for its own bit and another only two, which
+    weighs them three to one. Several counters share a 64-bit integer. They overflow into each
+    other, but that cancels out in any difference over at most `longest` features.
     """
 
-    def __init__(self, features: np.ndarray, longest: int):
-        self._counter = np.min_scalar_type(longest)
-        bits = np.unpackbits(features.view(np.uint8)).astype(self._counter, copy=False)
-        lanes = bits.view(np.uint64).reshape(-1, 8 * self._counter.itemsize)
+    def __init__(self, features: np.ndarray, heavy: np.ndarray, longest: int):
+        self._counter = np.min_scalar_type(3 * longest)
+        third = np.where(heavy, features, ~features)
+        cast = 2 * np.unpackbits(features.view(np.uint8)) + np.unpackbits(third.view(np.uint8))
+        lanes = cast.astype(self._counter, copy=False).view(np.uint64).reshape(len(features), -1)
         self._running = np.zeros((len(lanes) + 1, lanes.shape[1]), np.uint64)
         np.cumsum(lanes, axis=0, out=self._running[1:])
 
     def fingerprints(self, size: int) -> np.ndarray:
-        """For every window of `size` features, the bits that most of them have."""
+        """For every window of `size` features, the bits that win the vote."""
         votes = (self._running[size:] - self._running[:-size]).view(self._counter)
-        return np.packbits(votes.ravel() > size // 2).view(np.uint64)
+        return np.packbits(votes.ravel() > 3 * size // 2).view(np.uint64)
 
 
 class HammingIndex:

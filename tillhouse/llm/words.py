@@ -56,6 +56,10 @@ class Words:
         bounds = np.searchsorted(starts, content.bounds)
         return cls(Ragged(hashes, bounds), edges, content.bounds + 1)
 
+    def lengths(self) -> np.ndarray:
+        """The bytes in each word of the batch."""
+        return self._edges[:, 1] - self._edges[:, 0]
+
     def byte_spans(self, row: int) -> np.ndarray:
         """The start and the end of each word in the UTF-8 of one text."""
         return Ragged(self._edges, self.hashes.bounds)[row] - self._text_starts[row]
