@@ -53,6 +53,12 @@ class Ragged:
     values: np.ndarray
     bounds: np.ndarray
 
+    @classmethod
+    def from_arrow(cls, lists: pa.ListArray, kind: type) -> Ragged:
+        """Lists without nulls, their values viewed as a `kind` of the same width."""
+        bounds = bounds_of(lists.value_lengths().to_numpy())
+        return cls(lists.flatten().to_numpy(False).view(kind), bounds)
+
     def __len__(self) -> int:
         return len(self.bounds) - 1
 

@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.arrays import Ragged, bounds_of
+from tillhouse.llm.arrays import Ragged
 from tillhouse.llm.frames import batched, stored, text_of, unused_name, with_fields
 from tillhouse.llm.simhash import HammingIndex, Votes
 from tillhouse.llm.words import AT_PUNCTUATION, SHINGLE_WORDS, Words, shingles
@@ -94,13 +94,11 @@ class _ItemBlock:
 
     def __init__(self, items: pa.Table, rule: LeakRule):
         def ragged(column: str, kind: type) -> Ragged:
-            lists = items[column].combine_chunks()
-            values = lists.flatten().to_numpy(False).view(kind)
-            return Ragged(values, bounds_of(lists.value_lengths().to_numpy()))
+            return Ragged.from_arrow(items[column].combine_chunks(), kind)
 
         self._rule, self._ids = rule, items["item_id"].to_pylist()
         self._words, self._heavy = ragged("words", np.uint64), ragged("heavy", bool)
-        self._shingles, self._weights = ragged("shingles", np.uint64), ragged("weights", np.float64)
+        self._shingles, self._weights = ragged("shingles", np.int64), ragged("weights", np.float64)
 
     def leaks_of(self, text: Column) -> Column:
         return batched(lambda texts: [self._leaks(texts)], f"leaks {_LEAKS}", text)
@@ -113,7 +111,7 @@ class _ItemBlock:
             if best[row, item] < 1:
                 length = len(self._words[item])
                 near = runs[row][max(start - length // 4, 0) : start + length + length // 4]
-                best[row, item] = max(best[row, item], self._similarity(item, near))
+                best[row, item] = max(best[row, item], self._similarity(item, near.view(np.int64)))
         leaks = [[] for _ in range(len(texts))]
         for (row, item), similarity in best.items():
             if similarity >= self._rule.similarity:

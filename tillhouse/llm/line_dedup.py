@@ -1,22 +1,33 @@
 """Deleting blocks of lines that a document has in common with an earlier one.
 
-Every shared line names one partner: the earliest document that holds it. So a document has at most
-as many partners as lines, and a line in a third of all documents makes no more pairs than it has
-holders. Partners are aligned by patience diff, the one with the rarest shared line first, since a
-rare line is the best sign of a true source. A commoner line is followed up only if it is still
-there afterwards. Only line hashes travel to the alignment, those of a long partner in sections.
+Documents overlap if they share a *clue*: a line that is too long to recur by chance, or a short line
+together with as many neighbours as make it that rare. Every clue names one partner, the earliest
+document that holds it. So no clue needs a cap: one in a third of all documents makes no more pairs
+than it has holders. Partners are aligned by patience diff, the one with the rarest clue first, as
+it is the likeliest source. A commoner clue is followed up only if it is still there afterwards.
+Only line hashes travel to the alignment, those of a long partner in sections.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.frames import batched, identified, let, stored, text_of, with_evidence
+from tillhouse.llm.arrays import Ragged, bounds_of, mix, nest, ranges
+from tillhouse.llm.frames import (
+    batched,
+    identified,
+    let,
+    stored,
+    text_of,
+    with_evidence,
+    with_fields,
+)
 from tillhouse.llm.patience import align
 from tillhouse.llm.words import BLANKS
 from tillhouse.scratch import Scratch
@@ -37,7 +48,7 @@ def delete_common_blocks(docs: DataFrame, shortest_block: int = SHORTEST_BLOCK)
     left alone. Columns named like the new ones are replaced.
     """
     with Scratch(docs.sparkSession) as scratch:
-        hashed = stored(scratch, identified(docs).select("doc_id", *_line_summary()))
+        hashed = stored(scratch, _hashed_lines(identified(docs), shortest_block))
         verdicts = _verdicts(hashed, _partner_sections(hashed, shortest_block), shortest_block)
         verdicts = stored(Scratch(docs.sparkSession), verdicts)
 
@@ -60,36 +71,32 @@ class LaterDocument:
     """The lines of a document by hash and length, as blocks are deleted from it."""
 
     def __init__(self, hashes: Sequence[int], lengths: Sequence[int], shortest_block: int):
-        self._all_lengths, self._shortest_block = lengths, shortest_block
+        self._lines, self._all_lengths, self._shortest_block = hashes, lengths, shortest_block
         self._lengths = [length for length in lengths if length]
-        self._lines = list(hashes)
         self._deleted = [False] * len(hashes)
-        self._places = defaultdict(list)
+        self._remaining = defaultdict(set)
         for at, line in enumerate(hashes):
-            self._places[line].append(at)
+            self._remaining[line].add(at)
 
-    def still_holds(self, lines: Sequence[int]) -> list[int]:
-        """The places at which any of these lines is not yet deleted."""
-        places = (at for line in self._places.keys() & lines for at in self._places[line])
-        return sorted(at for at in places if not self._deleted[at])
+    def delete_blocks_of(self, partner: list[int], clues: list[dict]) -> bool:
+        """Delete what aligns with a partner's lines, unless its clues are gone; say which it was.
 
-    def delete_blocks_of(self, partner: list[int]) -> bool:
-        """Delete what aligns with a partner's lines, and say whether there was any.
-
-        One alignment keeps to one order, so what it leaves is aligned again, for moved blocks.
+        An alignment keeps to one order. The blocks that it leaves, which were moved or repeated,
+        are lined up on their clues.
         """
-        found, waiting = False, self.still_holds(partner)
-        while waiting:
-            settled = set()
-            for block in set(self._aligned_blocks(waiting, partner)):
-                for start in self._places[block[0]]:
-                    end = start + len(block)
-                    if tuple(self._lines[start:end]) == block:
-                        settled.update(range(start, end))
-                        if sum(self._lengths[start:end]) >= self._shortest_block:
-                            found, self._deleted[start:end] = True, [True] * len(block)
-            waiting = [at for at in waiting if at not in settled]
-        return found
+
+        def is_open(clue: dict) -> bool:
+            return not all(self._deleted[clue["place"] : clue["place"] + clue["size"]])
+
+        if not any(map(is_open, clues)):
+            return False
+        shared = sorted(at for line in set(partner) for at in self._remaining[line])
+        for number, theirs in align([self._lines[at] for at in shared], partner):
+            if not self._deleted[shared[number]]:
+                self._delete_around(shared[number], theirs, partner)
+        for clue in filter(is_open, clues):
+            self._delete_around(clue["place"], clue["source_place"], partner)
+        return True
 
     def deleted_lines(self) -> list[bool]:
         """The fate of every line, blank ones included."""
@@ -99,62 +106,93 @@ class LaterDocument:
             fates.append(self._deleted[max(at, 0)])
         return fates
 
-    def _aligned_blocks(self, places: list[int], partner: list[int]) -> Iterator[tuple[int, ...]]:
-        """Each aligned line, with all the lines around it that both documents have there."""
-        own, end = self._lines, 0
-        matches = align([own[at] for at in places], partner) or [(0, partner.index(own[places[0]]))]
-        for number, theirs in matches:
-            if places[number] >= end:
-                start = end = places[number]
-                shift = theirs - start
-                while start > max(0, -shift) and own[start - 1] == partner[start - 1 + shift]:
-                    start -= 1
-                while end < min(len(own), len(partner) - shift) and own[end] == partner[end + shift]:
-                    end += 1
-                yield tuple(own[start:end])
-
-
-def _line_summary() -> list[Column]:
-    """A text's `checksum`, the `lengths` of all its lines, and the `hashes` of those not blank."""
+    def _delete_around(self, place: int, theirs: int, partner: list[int]) -> None:
+        """Delete all that both documents have in common around a line, if that is enough."""
+        own, shift, start, end = self._lines, theirs - place, place, place
+        while start > max(0, -shift) and own[start - 1] == partner[start - 1 + shift]:
+            start -= 1
+        while end < min(len(own), len(partner) - shift) and own[end] == partner[end + shift]:
+            end += 1
+        if sum(self._lengths[start:end]) >= self._shortest_block:
+            for at in range(start, end):
+                self._deleted[at] = True
+                self._remaining[own[at]].discard(at)
+
+
+def _hashed_lines(texts: DataFrame, shortest_block: int) -> DataFrame:
+    """Per `doc`: the `lengths` of all lines, the `hashes` of those not blank, and their `clues`.
+
+    A `doc` is an id and a checksum, which tells apart the texts of rows that share the id.
+    """
+
+    def summary(lines: Column) -> Column:
+        return F.struct(
+            F.transform(lines, lambda line: F.length(line)).alias("lengths"),
+            F.transform(F.array_remove(lines, ""), lambda line: F.xxhash64(line)).alias("hashes"),
+        )
+
     lines = F.transform(F.split("text", "\n"), lambda line: F.btrim(line, F.lit(BLANKS)))
-    return [
-        F.xxhash64("text").alias("checksum"),
-        F.transform(lines, lambda line: F.length(line)).alias("lengths"),
-        F.transform(F.array_remove(lines, ""), lambda line: F.xxhash64(line)).alias("hashes"),
-    ]
+    doc = F.struct("doc_id", F.xxhash64("text").alias("checksum")).alias("doc")
+    hashed = with_fields(texts, let(lines, summary)).select(doc, "lengths", "hashes")
+    clues = batched(
+        lambda hashes, lengths: [_clues(hashes, lengths, shortest_block)],
+        "clues array<struct<clue long, place long, size long>>",
+        "hashes",
+        "lengths",
+    )
+    return with_fields(hashed, clues)
+
 
+def _clues(hashes: pa.ListArray, lengths: pa.ListArray, shortest_block: int) -> pa.ListArray:
+    """The fewest lines from each line on, and up to each line, that make a block."""
+    lines = Ragged.from_arrow(hashes, np.uint64)
+    lengths = lengths.flatten().to_numpy()
+    before, places = bounds_of(lengths[lengths > 0]), np.arange(len(lines.values))
+    forward_ends = np.searchsorted(before, before[:-1] + shortest_block)
+    backward_starts = np.searchsorted(before, before[1:] - shortest_block, "right") - 1
+    is_new = forward_ends[backward_starts] != places + 1
 
-def _partner_sections(hashed: DataFrame, margin: int) -> DataFrame:
-    """Per `doc_id`, the `sections` of earlier documents in which its lines first occur.
+    rows = np.repeat(lines.owners(), 2)
+    starts = np.column_stack([places, np.where(is_new, backward_starts, -1)]).ravel()
+    ends = np.column_stack([forward_ends, places + 1]).ravel()
+    within = (starts >= lines.bounds[rows]) & (ends <= lines.bounds[rows + 1])
+    rows, starts, sizes = rows[within], starts[within], (ends - starts)[within]
+    parts = mix(lines.values[ranges(starts, sizes)] + ranges(0, sizes).view(np.uint64))
+    clues = Ragged(parts, bounds_of(sizes)).sums().view(np.int64)
+    return nest(rows, len(lines), clue=clues, place=starts - lines.bounds[rows], size=sizes)
 
-    Sections overlap by `margin` lines, so that no block is too short merely for being cut.
+
+def _partner_sections(hashed: DataFrame, overlap: int) -> DataFrame:
+    """Per `doc`, the `sections` of earlier documents in which its clues first occur.
+
+    Sections `overlap` by the most lines that a clue can have.
     """
-    lines = hashed.select("doc_id", F.posexplode("hashes").alias("place", "line"))
-    home = F.expr(f"struct(doc_id AS source_id, place div {SECTION_LINES} AS section)")
+    clues = hashed.select("doc", F.inline("clues"))
+    home = F.struct(F.col("doc").alias("source"), F.col("place").alias("home"))
     shared = (
-        lines.groupBy("line")
-        .agg(F.min(home).alias("home"), F.max("doc_id").alias("last"), F.count("*").alias("times"))
-        .where("home.source_id < last")
-        .select("line", "times", "home.*")
+        clues.groupBy("clue")
+        .agg(F.min(home).alias("first"), F.count("*").alias("times"))
+        .where("times > 1")
+        .select("clue", "times", "first.*")
     )
+    placed = F.expr(f"struct(place, size, home % {SECTION_LINES} AS source_place)")
     wanted = (
-        lines.join(shared.hint("rebalance"), "line")
-        .where("source_id < doc_id")
-        .groupBy("doc_id", "source_id", "section")
-        .agg(F.min("times").alias("rarest"), F.collect_set("line").alias("shared"))
+        clues.join(shared.hint("rebalance"), "clue")
+        .where("source.doc_id < doc.doc_id")
+        .groupBy("doc", "source", F.expr(f"home div {SECTION_LINES} AS section"))
+        .agg(F.min("times").alias("rarest"), F.collect_set(placed).alias("clues"))
     )
-    first = f"greatest(section * {SECTION_LINES} - {margin}, 0)"
     sections = hashed.selectExpr(
-        "doc_id AS source_id",
-        "hashes",
-        f"explode(sequence(0, size(hashes) div {SECTION_LINES})) AS section",
+        "*", f"explode(sequence(0, size(hashes) div {SECTION_LINES})) AS section"
     ).selectExpr(
-        "source_id", "section", f"slice(hashes, {first} + 1, {SECTION_LINES + 2 * margin}) AS lines"
+        "doc AS source",
+        "section",
+        f"slice(hashes, 1 + section * {SECTION_LINES}, {SECTION_LINES + overlap}) AS lines",
     )
-    section = F.struct("rarest", "source_id", "section", "lines", "shared")
+    section = F.struct("rarest", "source.doc_id", "section", "lines", "clues")
     return (
-        wanted.join(sections.distinct(), ["source_id", "section"])
-        .groupBy("doc_id")
+        wanted.join(sections.distinct(), ["source", "section"])
+        .groupBy("doc")
         .agg(F.sort_array(F.collect_list(section)).alias("sections"))
     )
 
@@ -164,12 +202,8 @@ def _verdicts(hashed: DataFrame, partners: DataFrame, shortest_block: int) -> Da
 
     def judge(hashes: list[int], lengths: list[int], sections: list[dict]) -> tuple:
         later = LaterDocument(hashes, lengths, shortest_block)
-        sources = [
-            section["source_id"]
-            for section in sections
-            if later.still_holds(section["shared"]) and later.delete_blocks_of(section["lines"])
-        ]
-        deleted = later.deleted_lines() if sources else []
+        sources = [s["doc_id"] for s in sections if later.delete_blocks_of(s["lines"], s["clues"])]
+        deleted = later.deleted_lines()
         return deleted, sum(deleted), list(dict.fromkeys(sources))
 
     def judge_all(*columns: pa.Array) -> list:
@@ -179,9 +213,8 @@ def _verdicts(hashed: DataFrame, partners: DataFrame, shortest_block: int) -> Da
     verdict = batched(judge_all, fields, "hashes", "lengths", "sections")
     entries = F.collect_set(F.struct("checksum", "verdict"))
     return (
-        hashed.join(partners.hint("rebalance"), "doc_id")
-        .select("doc_id", "checksum", F.explode(F.array(verdict)).alias("verdict"))
-        .where("verdict.n_deleted_lines > 0")
+        hashed.join(partners.hint("rebalance"), "doc")
+        .select("doc.*", verdict.alias("verdict"))
         .groupBy("doc_id")
         .agg(F.map_from_entries(entries).alias("by_text"))
     )
