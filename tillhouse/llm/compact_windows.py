@@ -88,7 +88,6 @@ def join_intervals(matches: Agreements, needed: int, tolerance: int) -> Agreemen
     row, source, shift, track = row[order], source[order], shift[order], track[order]
     first, last = track + first[order], track + last[order]
 
-    depth = np.arange(1, len(first) + 1) - np.searchsorted(np.sort(last), first)
     begins = np.flatnonzero(first > np.maximum.accumulate(np.append(0, last))[:-1] + tolerance)
     joined = Agreements(
         row[begins],
@@ -98,10 +97,18 @@ def join_intervals(matches: Agreements, needed: int, tolerance: int) -> Agreemen
         np.minimum.reduceat(shift, begins),
         np.maximum.reduceat(shift, begins),
     )
-    enough = np.maximum.reduceat(depth, begins) >= needed
+    enough = np.maximum.reduceat(deepest_overlap(first, last), begins) >= needed
     return Agreements(*(column[enough] for column in joined))
 
 
+def deepest_overlap(first: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """For each interval, the most intervals that hold one of its places, itself included."""
+    starts = np.sort(first)
+    depths = np.arange(1, len(starts) + 1) - np.searchsorted(np.sort(last), starts)
+    within = np.column_stack([np.searchsorted(starts, first), np.searchsorted(starts, last, "right")])
+    return np.maximum.reduceat(np.append(depths, 0), within.ravel())[::2]
+
+
 def _changes(values: np.ndarray) -> np.ndarray:
     """Where a value differs from the one before it, or is the first."""
     changed = np.ones(len(values), bool)

@@ -108,7 +108,7 @@ def train_licence_model(samples: DataFrame, most_samples: int = 20_000) -> Licen
 
     ngrams = _vocabulary(fitting)
     # Without evidence a paragraph is no notice, so the fit starts from there.
-    bias = np.where(np.arange(len(families)) == 0, 5.0, 0.0)
+    bias = np.where(np.arange(len(families)) == 0, 8.0, 0.0)
     model = LicenceModel(families, ngrams, np.zeros((len(ngrams), len(families))), bias)
     model = _fitted(model, model.features(fitting), labels[:split])
     return _calibrated(model, model.features(held_out), labels[split:])

@@ -216,6 +216,7 @@ def _identifiers(phrases: DataFrame) -> DataFrame:
         f"concat('/', replace(phrase, ' ', '/'), '/v', {number})",
         f"concat(replace(initcap(phrase), ' ', '_'), '_', {day})",
         "string(xxhash64(phrase, 4))",
+        "repeat(substr('-_/+0xXA', int(1 + pmod(xxhash64(phrase, 5), 8)), 1), 8)",
     )
     style = f"int(1 + pmod(xxhash64(phrase), {len(styles)}))"
     return phrases.selectExpr(f"elt({style}, {', '.join(styles)}) AS token", "false AS is_random")
