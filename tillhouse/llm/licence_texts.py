@@ -135,7 +135,7 @@ def labelled_paragraphs(
     def varied(text: str) -> str:
         words = text.split()
         if len(words) > 12:
-            words = [word for word in words if chance.random() > 0.03 or word.istitle()]
+            words = [word for word in words if chance.random() > 0.03 or not word.islower()]
         text = _british(" ".join(words)) if chance.random() < 0.2 else " ".join(words)
         return f"{chance.choice(prose)} {text}" if chance.random() < 0.3 else text
 

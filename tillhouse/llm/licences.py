@@ -30,6 +30,7 @@ MOST_FEATURES = 8192
 WRAPPED_LINE_BYTES = 100
 
 _LONGEST_NGRAM = 3
+_LEAST_SURPLUS = 5
 _FILTER_BITS = 18
 _EPOCHS, _BATCH_ROWS, _LEARNING_RATE, _L1_PENALTY = 12, 64, 0.5, 2e-6
 _LEGAL_WORDS = r"(?i)licen[cs]|copyright|rights|permi[st]|public|proprietary|reproduc|commons|\bcc|gpl"
@@ -106,7 +107,7 @@ def train_licence_model(samples: DataFrame, most_samples: int = 20_000) -> Licen
     texts, split = table["text"].combine_chunks(), len(labels) - len(labels) // 5
     fitting, held_out = (Words.of(part, AT_PUNCTUATION).hashes for part in (texts[:split], texts[split:]))
 
-    ngrams = _vocabulary(fitting)
+    ngrams = _vocabulary(fitting, labels[:split] > 0)
     # Without evidence a paragraph is no notice, so the fit starts from there.
     bias = np.where(np.arange(len(families)) == 0, 8.0, 0.0)
     model = LicenceModel(families, ngrams, np.zeros((len(ngrams), len(families))), bias)
@@ -203,11 +204,18 @@ def _ngrams(words: np.ndarray) -> list[np.ndarray]:
     return hashes
 
 
-def _vocabulary(words: Ragged) -> np.ndarray:
-    """The commonest n-grams of those that occur at least four times."""
-    ngrams, counts = np.unique(np.concatenate(_ngrams(words.values)), return_counts=True)
-    commonest = np.argsort(-counts, kind="stable")[:MOST_FEATURES]
-    return np.sort(ngrams[commonest[counts[commonest] >= 4]])
+def _vocabulary(words: Ragged, is_notice: np.ndarray) -> np.ndarray:
+    """The n-grams that notices hold most often, beyond the times that other paragraphs do."""
+    signs = np.repeat(np.where(is_notice, 1, -1), words.sizes())
+    owners, ngrams, votes = words.owners(), [], []
+    for length, hashes in enumerate(_ngrams(words.values), 1):
+        within = np.flatnonzero(owners[: len(hashes)] == owners[length - 1 :])
+        ngrams.append(hashes[within])
+        votes.append(signs[within])
+    distinct, numbers = np.unique(np.concatenate(ngrams), return_inverse=True)
+    surplus = np.bincount(numbers, np.concatenate(votes))
+    best = np.argsort(-surplus, kind="stable")[:MOST_FEATURES]
+    return np.sort(distinct[best[surplus[best] >= _LEAST_SURPLUS]])
 
 
 def _softmax(scores: np.ndarray) -> np.ndarray:
