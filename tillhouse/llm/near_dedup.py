@@ -4,8 +4,9 @@
 2. Sets that agree in a whole band of registers share a bucket.
 3. Each member of a bucket is compared with its hub, the member that meets most others. In a group
    of near copies that tends to be the original, which ties the group together in linear work.
-4. What is left are members tied to different hubs or to none. They are compared by their sketches
-   in tiles of bounded size, so no bucket is capped and none lands in one task.
+4. What is left are members tied to different hubs or to none. They are compared in tiles of
+   bounded size, so no bucket is capped and none lands in one task. Only the links that connect a
+   tile leave it, never its pairs.
 
 A pair is a link only if the likelihood of its registers allows it and its full sets confirm it.
 """
@@ -22,14 +23,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.llm import set_sketch
-from tillhouse.llm.arrays import Ragged, nest, ranges, unnest
+from tillhouse.llm.arrays import Ragged, mix, ranges, unnest
 from tillhouse.llm.frames import batched, identified, stored, text_of, with_fields
 from tillhouse.llm.words import SHINGLE_WORDS, Words, shingles
 from tillhouse.operators.components import connected_components
-from tillhouse.operators.joins import look_up
 from tillhouse.scratch import Scratch
 
 _PAIRS_AT_ONCE = 4096
+_DETAILS = ("n_shingles", "sketch", "text")
 
 
 @dataclass(frozen=True)
@@ -49,10 +50,6 @@ class Resemblance:
     def sets(self, texts: pa.Array) -> Ragged:
         return shingles(Words.of(texts).hashes, self.shingle_words).distinct()
 
-    def registers(self, sketches: pa.Array) -> np.ndarray:
-        flat = np.frombuffer(b"".join(sketches.to_numpy(False)), set_sketch.REGISTER)
-        return flat.reshape(-1, self.bands * self.band_registers)
-
 
 def near_duplicate_groups(docs: DataFrame, rule: Resemblance = Resemblance()) -> DataFrame:
     """Per row: `doc_id`, `n_shingles`, the smallest linked id as `component_id`, and `kept`.
@@ -114,44 +111,71 @@ def _distinct_sets(sketches: DataFrame) -> DataFrame:
 def _links(scratch: Scratch, sets: DataFrame, docs: DataFrame, rule: Resemblance) -> DataFrame:
     """Enough confirmed pairs of `one` and `other` to connect all that any pair would connect."""
     members = stored(scratch, _bucket_members(sets, rule))
-    involved = members.select("doc_id").distinct().hint("rebalance")
-    sketches = stored(scratch, sets.drop("digest").join(involved, "doc_id", "left_semi"))
-    texts = stored(scratch, docs.join(involved, "doc_id", "left_semi").distinct())
+    involved = sets.join(members, "doc_id", "left_semi").join(docs, "doc_id")
+    details = stored(scratch, involved.select("doc_id", *_DETAILS).distinct())
 
-    spokes = members.where("doc_id != hub.doc_id")
+    hubs = members.groupBy("band", "bucket").agg(F.max(F.struct("meetings", "doc_id")).alias("hub"))
+    spokes = members.join(hubs.drop("band"), "bucket").where("doc_id != hub.doc_id")
     to_hubs = spokes.selectExpr("doc_id AS one", "hub.doc_id AS other", "hub").distinct()
-    tied = stored(scratch, _confirmed(_plausible(to_hubs, sketches, rule), texts, rule))
+    tied = stored(scratch, _confirmed(to_hubs, details, rule))
+
     best_hubs = tied.groupBy(F.col("one").alias("doc_id")).agg(F.max("hub").alias("tied_to"))
-    labelled = look_up(spokes, best_hubs, ["doc_id"]).selectExpr(
-        "bucket", "doc_id", "coalesce(tied_to.doc_id, doc_id) AS label"
+    labelled = spokes.join(best_hubs, "doc_id", "left").selectExpr(
+        "band", "bucket", "doc_id", "coalesce(tied_to.doc_id, doc_id) AS label"
+    )
+    links = batched(
+        lambda band, tile: [_links_in_tiles(band.to_numpy(), tile, rule)],
+        "links array<struct<one long, other long>>",
+        "band",
+        "members",
     )
-    tiles = _tiles(labelled, sketches, rule.tile_side)
-    others = _confirmed(_plausible_in_tiles(tiles, rule), texts, rule)
-    return tied.select("one", "other").union(others.select("one", "other"))
+    others = _tiles(labelled, details, rule.tile_side).select(F.inline(links["links"]))
+    return tied.select("one", "other").union(others)
 
 
 def _bucket_members(sets: DataFrame, rule: Resemblance) -> DataFrame:
-    """Each `doc_id` in each `bucket` of two or more, with that bucket's `hub`."""
+    """Each `doc_id` in each `bucket` of two or more, and its `meetings` over all its buckets.
+
+    Aggregates by bucket also group by its `band`. That leaves the join after them a shuffle of its
+    own, in which Spark can split a hot bucket.
+    """
     width = rule.band_registers * set_sketch.REGISTER.itemsize
+    bucket = f"xxhash64(band, substring(sketch, 1 + band * {width}, {width})) AS bucket"
     bands = sets.selectExpr("*", f"explode(sequence(0, {rule.bands - 1})) AS band").selectExpr(
-        f"xxhash64(band, substring(sketch, 1 + band * {width}, {width})) AS bucket", "doc_id"
+        "band", bucket, "doc_id"
     )
-    shared = bands.groupBy("bucket").count().where("count > 1").hint("rebalance")
-    meetings = F.sum("count").over(Window.partitionBy("doc_id"))
-    members = bands.join(shared, "bucket").select("bucket", "doc_id", meetings.alias("meetings"))
-    hubs = members.groupBy("bucket").agg(F.max(F.struct("meetings", "doc_id")).alias("hub"))
-    return look_up(members, hubs, ["bucket"]).drop("meetings")
+    shared = bands.groupBy("band", "bucket").count().where("count > 1")
+    meetings = F.sum("count").over(Window.partitionBy("doc_id")).alias("meetings")
+    return bands.drop("band").join(shared, "bucket").select("band", "bucket", "doc_id", meetings)
+
+
+def _confirmed(pairs: DataFrame, details: DataFrame, rule: Resemblance) -> DataFrame:
+    """The pairs whose `one` and `other` are linked."""
 
+    def test(one: pa.StructArray, other: pa.StructArray) -> list[np.ndarray]:
+        compared = _Compared(pa.concat_arrays([one, other]).flatten(), rule)
+        places = np.arange(2 * len(one)).reshape(2, -1)
+        linked = compared.plausible(places)
+        linked[linked] = [compared.confirms(*pair) for pair in places.T[linked].tolist()]
+        return [linked]
 
-def _tiles(members: DataFrame, sketches: DataFrame, side: int) -> DataFrame:
+    joined = pairs
+    for end in ("one", "other"):
+        of_end = details.select("doc_id", F.struct(*_DETAILS)).toDF(end, f"of_{end}")
+        joined = joined.join(of_end, end)
+    verdict = batched(test, "linked boolean", "of_one", "of_other")
+    return with_fields(joined, verdict).where("linked").select(*pairs.columns)
+
+
+def _tiles(members: DataFrame, details: DataFrame, side: int) -> DataFrame:
     """Lists of `members` such that any two of a bucket that differ in `label` meet in one.
 
     A bucket is dealt into blocks, its commonest label into blocks of its own. A tile is two blocks,
     and there is none for two blocks of that label, so a large group that is tied costs no pairs.
     """
-    sizes = members.groupBy("bucket", "label").count()
+    sizes = members.groupBy("band", "bucket", "label").count()
     mixed = (
-        sizes.groupBy("bucket")
+        sizes.groupBy("band", "bucket")
         .agg(F.sum("count").alias("size"), F.max(F.struct("count", "label")).alias("top"))
         .where("top.count < size")
         .selectExpr(
@@ -164,59 +188,69 @@ def _tiles(members: DataFrame, sketches: DataFrame, side: int) -> DataFrame:
     block = """if(label = commonest AND pure_blocks > 0,
         mixed_blocks + pmod(xxhash64(doc_id), pure_blocks), pmod(xxhash64(doc_id), mixed_blocks))"""
     facing = "sequence(0, mixed_blocks + if(block < mixed_blocks, pure_blocks, 0) - 1)"
-    member = "struct(doc_id, label, int(sign(block - facing)) AS side, n_shingles, sketch)"
+    member = F.struct("doc_id", "label", F.expr("int(sign(block - facing)) AS side"), *_DETAILS)
     return (
-        members.join(mixed.hint("rebalance"), "bucket")
-        .join(sketches, "doc_id")
+        members.join(mixed, "bucket")
+        .join(details, "doc_id")
         .withColumn("block", F.expr(block))
         .withColumn("facing", F.explode(F.expr(facing)))
-        .groupBy("bucket", F.least("block", "facing"), F.greatest("block", "facing"))
-        .agg(F.collect_list(F.expr(member)).alias("members"))
+        .groupBy("band", "bucket", F.least("block", "facing"), F.greatest("block", "facing"))
+        .agg(F.collect_list(member).alias("members"))
     )
 
 
-def _plausible_in_tiles(tiles: DataFrame, rule: Resemblance) -> DataFrame:
-    def compare(members: pa.ListArray) -> tuple:
-        tile, (*numbers, sketches) = unnest(members)
-        ids, labels, sides, sizes = (column.to_numpy() for column in numbers)
-        registers, places = rule.registers(sketches), np.arange(len(tile))
-        later = np.searchsorted(tile, tile, "right") - places - 1
-        pairs = np.stack([np.repeat(places, later), ranges(places + 1, later)])
-        pairs = pairs[:, (labels[pairs[0]] != labels[pairs[1]]) & (sides[pairs].sum(0) == 0)]
-        plausible = [
-            set_sketch.Comparison.of(*registers[some], *sizes[some]).may_reach(rule.percent / 100)
-            for some in np.array_split(pairs, 1 + pairs.shape[1] // _PAIRS_AT_ONCE, axis=1)
-        ]
-        pairs = pairs[:, np.concatenate(plausible)]
-        return [nest(tile[pairs[0]], len(members), one=ids[pairs].max(0), other=ids[pairs].min(0))]
-
-    pairs = batched(compare, "pairs array<struct<one long, other long>>", "members")
-    return tiles.select(F.inline(pairs["pairs"])).distinct()
+def _links_in_tiles(bands: np.ndarray, tiles: pa.ListArray, rule: Resemblance) -> list[list]:
+    """For each tile, links that connect its labels: fewer than it has members, however dense.
 
+    A pair is looked at only in the first band that it shares, and only while it is unconnected.
+    """
+    tile, (ids, labels, sides, *details) = unnest(tiles)
+    ids, labels, sides = ids.to_pylist(), labels.to_numpy(), sides.to_numpy()
+    compared, places = _Compared(details, rule), np.arange(len(tile))
+    later = np.searchsorted(tile, tile, "right") - places - 1
+    pairs = np.stack([np.repeat(places, later), ranges(places + 1, later)])
+    pairs = pairs[:, (labels[pairs[0]] != labels[pairs[1]]) & (sides[pairs].sum(0) == 0)]
+    pairs = pairs[:, compared.first_shared_band(pairs) == bands[tile[pairs[0]]]]
+
+    links, nodes = [[] for _ in bands], list(zip(tile.tolist(), labels.tolist()))
+    connected = {node: {node} for node in nodes}
+    for one, other in pairs.T[compared.plausible(pairs)].tolist():
+        group, other_group = connected[nodes[one]], connected[nodes[other]]
+        if group is not other_group and compared.confirms(one, other):
+            links[tile[one]].append((ids[one], ids[other]))
+            group |= other_group
+            connected |= dict.fromkeys(other_group, group)
+    return links
+
+
+class _Compared:
+    """The `_DETAILS` of some documents. Pairs are two rows of places among them."""
+
+    def __init__(self, details: list[pa.Array], rule: Resemblance):
+        sizes, sketches, texts = details
+        flat = np.frombuffer(b"".join(sketches.to_numpy(False)), set_sketch.REGISTER)
+        self._registers = flat.reshape(len(sizes), -1)
+        self._rule, self._sizes, self._sets = rule, sizes.to_numpy(), rule.sets(texts)
 
-def _plausible(pairs: DataFrame, sketches: DataFrame, rule: Resemblance) -> DataFrame:
-    def test(size: pa.Array, one: pa.Array, other_size: pa.Array, other: pa.Array) -> np.ndarray:
-        sizes = size.to_numpy(), other_size.to_numpy()
-        compared = set_sketch.Comparison.of(rule.registers(one), rule.registers(other), *sizes)
-        return compared.may_reach(rule.percent / 100)
-
-    return _passing(pairs, sketches.select("doc_id", "n_shingles", "sketch"), test)
+    def first_shared_band(self, pairs: np.ndarray) -> np.ndarray:
+        by_band = self._registers.reshape(len(self._sizes), self._rule.bands, -1)
+        keys = by_band @ mix(np.arange(1, 1 + self._rule.band_registers, dtype=np.uint64))
+        return _in_steps(lambda some: np.equal(*keys[some]).argmax(1), pairs)
 
+    def plausible(self, pairs: np.ndarray) -> np.ndarray:
+        def test(some: np.ndarray) -> np.ndarray:
+            compared = set_sketch.Comparison.of(*self._registers[some], *self._sizes[some])
+            return compared.may_reach(self._rule.percent / 100)
 
-def _confirmed(pairs: DataFrame, texts: DataFrame, rule: Resemblance) -> DataFrame:
-    def test(text: pa.Array, other_text: pa.Array) -> np.ndarray:
-        one, other = rule.sets(text), rule.sets(other_text)
-        common = np.array([len(np.intersect1d(one[r], other[r], True)) for r in range(len(one))])
-        return 100 * common >= rule.percent * (one.sizes() + other.sizes() - common) + (common == 0)
+        return _in_steps(test, pairs)
 
-    return _passing(pairs, texts, test)
+    def confirms(self, one: int, other: int) -> bool:
+        both = np.concatenate((self._sets[one], self._sets[other]))
+        both.sort()
+        common = np.count_nonzero(both[1:] == both[:-1])
+        return common > 0 and 100 * common >= self._rule.percent * (len(both) - common)
 
 
-def _passing(pairs: DataFrame, details: DataFrame, test: Callable[..., np.ndarray]) -> DataFrame:
-    """The pairs that pass a test of the `details` of their `one` and then of their `other`."""
-    joined, values = pairs, details.columns[1:]
-    for end in ("one", "other"):
-        joined = joined.join(details.toDF(end, *(f"{end}_{name}" for name in values)), end)
-    columns = [f"{end}_{name}" for end in ("one", "other") for name in values]
-    verdict = batched(lambda *arrays: [test(*arrays)], "passes boolean", *columns)
-    return with_fields(joined, verdict).where("passes").select(*pairs.columns)
+def _in_steps(compute: Callable[[np.ndarray], np.ndarray], pairs: np.ndarray) -> np.ndarray:
+    steps = np.array_split(pairs, 1 + pairs.shape[1] // _PAIRS_AT_ONCE, axis=1)
+    return np.concatenate([compute(some) for some in steps])
