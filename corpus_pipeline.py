@@ -55,7 +55,8 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Per row, its `token_ids`, none for a null text, and whether they decode to the text again."""
-    encoded = byte_bpe.encode_and_decode(docs.select("doc_id", "text"), byte_bpe.ByteBpe.from_ranks())
+    tokenizer = byte_bpe.ByteBpe.from_ranks()
+    encoded = byte_bpe.encode_and_decode(docs.select("doc_id", "text"), tokenizer)
     intact = F.col("decoded") == text_of().cast("binary")
     return encoded.select("doc_id", "n_tokens", "token_ids", intact.alias("decodes_to_text"))
 
@@ -70,10 +71,15 @@ STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] =
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to `documents`. Each result is written to shared storage and read again."""
+    """Apply the stages to `documents`.
+
+    Each result is written to shared storage and read again, and removed once the next is written.
+    """
     docs, scratch = read_table(spark, sf_dir, "documents"), Scratch(spark)
     for _, stage in STAGES:
-        docs = stored(scratch, stage(spark, docs, sf_dir))
+        with scratch:
+            scratch = Scratch(spark)
+            docs = stored(scratch, stage(spark, docs, sf_dir))
     return docs
 
 
@@ -83,4 +89,5 @@ def _packed(docs: DataFrame) -> DataFrame:
 
 
 def _unpacked(packed: DataFrame) -> DataFrame:
-    return packed.select(F.col("rest").withField("text", F.col("text")).alias("row")).select("row.*")
+    row = F.col("rest").withField("text", F.col("text"))
+    return packed.select(row.alias("row")).select("row.*")

@@ -19,8 +19,8 @@ WRITERS = {
 @pytest.fixture(scope="module")
 def model(spark):
     rows = [(lang, writer.text(3000)) for lang, writer in WRITERS.items()]
-    labelled = spark.createDataFrame([*rows, (None, "text"), ("dd", None)], "lang string, text string")
-    return language.train_language_model(labelled)
+    rows += [(None, "text"), ("dd", None)]
+    return language.train_language_model(spark.createDataFrame(rows, "lang string, text string"))
 
 
 @pytest.fixture(scope="module")
@@ -56,7 +56,8 @@ def test_a_mixture_gives_its_languages_in_proportion_and_no_others(spark, model)
     for texts, row in zip(parts, in_order(language.identify_languages(docs, model))):
         sizes = np.array([len(text.encode()) for text in texts.values()])
         assert [found["lang"] for found in row["languages"]] == list(texts)
-        assert [f["share"] for f in row["languages"]] == pytest.approx(sizes / sizes.sum(), abs=0.03)
+        shares = [found["share"] for found in row["languages"]]
+        assert shares == pytest.approx(sizes / sizes.sum(), abs=0.03)
 
 
 def test_a_stray_word_does_not_pay_for_a_language(spark, model):

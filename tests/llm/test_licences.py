@@ -18,8 +18,8 @@ SAMPLE_NOTICES = {
 # Wordings that the model is not trained on. Their authors and products are made up.
 UNSEEN = {
     "Widgetry may be used and shared subject to the MIT licence.": "MIT",
-    "# Copyright 2020 Example Ltd. All rights reserved.\n# Use is governed by the Apache\n# License": "Apache",
-    "You can modify it under the terms of the GNU Lesser General\nPublic License, version 2.1.": "LGPL",
+    "# (c) Example Ltd. All rights reserved.\n# Use is governed by the Apache\n# License": "Apache",
+    "Modify it under the terms of the GNU Lesser General\nPublic License, version 2.1.": "LGPL",
     "Photo by Ann Example (CC BY-SA 2.5)": "CC-BY-SA",
     "Shared under a Creative Commons Attribution 4.0 licence.": "CC-BY",
     "// SPDX-License-Identifier: BSD-3-Clause": "BSD",
@@ -40,7 +40,8 @@ def test_the_sample_documents_get_the_families_of_their_notices(spark, sample):
     rows = in_order(document_licences(spark, sample))
     for doc, row in zip(sample_rows(sample), rows, strict=True):
         text = " ".join(doc["text"].split())
-        assert row["licences"] == [name for notice, name in SAMPLE_NOTICES.items() if notice in text]
+        held = [family for notice, family in SAMPLE_NOTICES.items() if notice in text]
+        assert row["licences"] == held
     assert {row["licence"] for row in rows} == {*SAMPLE_NOTICES.values(), "unknown"}
     assert sum(not notice["confirmed"] for row in rows for notice in row["notices"]) <= 10
 

@@ -47,7 +47,8 @@ def test_blocks_go_from_the_later_document_and_short_lines_only_in_company(spark
         [A, "Yes.", B, "No.", C, A],
         [A, "Mine.", D],
     )
-    assert [(row["text"].split("\n"), row["n_deleted_lines"], row["source_ids"]) for row in rows] == [
+    found = [(row["text"].split("\n"), row["n_deleted_lines"], row["source_ids"]) for row in rows]
+    assert found == [
         ([A, "Yes.", B, "No.", C, A], 0, []),
         ([OWN, "", "Maybe.", "No.", ""], 3, [0]),
         (["Moved.", "Twice.", D], 4, [0]),

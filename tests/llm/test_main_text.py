@@ -18,12 +18,14 @@ LINKS = "<ul>" + '<li><a href="/x">Some other page</a>' * 12 + "</ul>"
 
 LAYOUTS = {
     "semantic": f"""<header><h1>Site</h1></header><nav>{LINKS}</nav><aside><p>{NOISE}</aside>
-        <article><header><h1>Title</h1><p>By someone</header>{STORY}<footer>{NOISE}</footer></article>
+        <article><header><h1>Title</h1><p>By someone</header>{STORY}
+        <footer>{NOISE}</footer></article>
         <section id="comments"><article><p>{NOISE * 5}</article></section>""",
     "named boxes": f"""<div class="cookieNotice">{NOISE}</div><div class="page sidebar-left">
         <div class="post"><h1>Title</h1>{STORY}<form><p>{NOISE}<input></form></div>
         <div class="comment-list"><p>{NOISE * 5}</div></div>""",
-    "nameless boxes": f"""<div>{NOISE}</div><div>{LINKS}</div><div><h1>Title</h1>{STORY}{LINKS}</div>
+    "nameless boxes": f"""<div>{NOISE}</div><div>{LINKS}</div>
+        <div><h1>Title</h1>{STORY}{LINKS}</div>
         <div><h3>More</h3><p>{NOISE}</p></div><div>(c) Site</div>""",
     "interrupted": f"""<div><h1>Title</h1><p>{FIRST}<div class=ad><p>{NOISE}</div><p>Yes.
         <span hidden>{NOISE}</span>{LINKS}<script>if (a<b) "</p>"</script><p>{SECOND}</div>""",
@@ -33,6 +35,7 @@ LAYOUTS = {
         <td><p>Offers</table>""",
     "one big form": f"<form><div id=nav>{NOISE}</div><main><h1>Title</h1>{STORY}</main></form>",
 }
+TAGS = re.findall("<[^>]*>", "".join(LAYOUTS.values()))
 
 
 @pytest.mark.parametrize("layout", LAYOUTS)
@@ -45,7 +48,8 @@ def test_the_article_is_found_in_any_layout(layout, indent):
 @pytest.mark.parametrize(
     "page, text",
     [
-        ("<P title='a>b'> a<b>b</b>\n&lt;p&gt;&amp;amp; &#233;&#x1F600;<!-- <p>c -->", "ab <p>&amp; é😀"),
+        ("<P title='a>b'> a<b>b</b>\n c<!-- <p>d -->", "ab c"),
+        ("&lt;p&gt;&amp;amp; &#233;&#x1F600;", "<p>&amp; é😀"),
         ("1 < 2 and 3 > 2", "1 < 2 and 3 > 2"),
         ("</div></p>text<a href='", "text"),
         ("<p>a</p><script>never closed <p>b", "a"),
@@ -68,7 +72,7 @@ def test_deep_and_unclosed_markup_takes_linear_time():
 
 
 @settings(deadline=None, database=None)
-@given(st.lists(st.sampled_from(re.findall("<[^>]*>", "".join(LAYOUTS.values())) + [*"<>&#9 a\n'"])))
+@given(st.lists(st.sampled_from([*TAGS, *"<>&#9 a\n'"])))
 def test_any_soup_gives_trimmed_blocks(parts):
     text = main_text("".join(parts))
     assert not text or all(line and line == " ".join(line.split()) for line in text.split("\n"))
@@ -77,6 +81,7 @@ def test_any_soup_gives_trimmed_blocks(parts):
 def test_the_sample_pages_give_exactly_their_articles(spark, sample):
     rows = in_order(page_texts(spark, sample), "page_id")
     for page, row in zip(sample_rows(sample, "pages"), rows, strict=True):
-        blocks = re.split("<[^>]*>", re.search("<article>(.*)</article>", page.pop("html"), re.S)[1])
+        article = re.search("<article>(.*)</article>", page.pop("html"), re.DOTALL)[1]
+        blocks = re.split("<[^>]*>", article)
         text = "\n".join(filter(None, (" ".join(html.unescape(b).split()) for b in blocks)))
         assert row == {**page, "text": text, "n_chars": len(text)}

@@ -57,8 +57,9 @@ def test_groups_equal_those_of_comparing_all_pairs(spark, rule):
         chain.append(writer.edited(chain[-1], 3))
     texts = [writer.edited(base, 1 + n % 9) for base in (absent, present) for n in range(90)]
     # Pairs that are like each other, and share buckets with a group that they do not belong to.
-    texts += [t + end for n in range(20) for t in [writer.edited(present, 4 + n)] for end in ("", " x")]
-    texts += [*chain, *[present] * 40, present.upper(), None, None, "", " ", "One", "one\n", "É", "é"]
+    strays = [writer.edited(present, 4 + n) for n in range(20)]
+    texts += [*strays, *(f"{text} x" for text in strays), *chain, *[present] * 40, present.upper()]
+    texts += [None, None, "", " ", "One", "one\n", "É", "é"]
     texts += ["a b c d e", "a b c d e f", "p q r s", "p q r s t"]
     writer.chance.shuffle(texts)
 
@@ -69,8 +70,10 @@ def test_groups_equal_those_of_comparing_all_pairs(spark, rule):
 
 
 def test_tiles_are_small_and_pair_all_members_of_different_labels(spark):
-    members = spark.range(300).selectExpr("0 AS band", "7L AS bucket", "id AS doc_id", "if(id < 20, id, -1) AS label")
-    described = spark.range(300).selectExpr("id AS doc_id", "1L AS n_shingles", "X'00' AS sketch", "'' AS text")
+    ids = spark.range(300).toDF("doc_id")
+    label = "if(doc_id < 20, doc_id, -1) AS label"
+    members = ids.selectExpr("*", "0 AS band", "7L AS bucket", label)
+    described = ids.selectExpr("*", "1L AS n_shingles", "X'00' AS sketch", "'' AS text")
     tiles = [row["members"] for row in rows_of(near_dedup._tiles(members, described, side=10))]
     met = [
         frozenset((one["doc_id"], other["doc_id"]))

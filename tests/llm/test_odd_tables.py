@@ -23,20 +23,32 @@ from tillhouse.llm import (
 )
 
 PROSE, LONG = Writer(1).text(80) + ".", Writer(2).text(150_000) + "."
-ROWS = [(1, None), (2, ""), (3, " \n"), (4, PROSE), (4, PROSE), (None, PROSE), (5, LONG), (6, "x" * 300_000)]
-CLASHING = """fields evidence rest row digest sketch bucket count source_id start end one other root
-    summary place leaks n_words KEPT score notices secrets passages n_deleted_lines token_ids a.b""".split()
+ROWS = [(1, None), (2, ""), (3, " \n"), (4, PROSE), (4, PROSE), (None, PROSE)]
+ROWS += [(5, LONG), (6, "x" * 300_000)]
+CLASHING = """
+    fields evidence rest row digest sketch bucket count source_id start end one other root summary
+    place leaks n_words KEPT score notices secrets passages n_deleted_lines token_ids a.b
+""".split()
+
+
+def with_licences(docs):
+    model = licences.train_licence_model(licences.labelled_paragraphs(docs))
+    return licences.scan_licences(docs, model)
+
+
+def with_secrets(docs):
+    model = secret_scan.train_secret_model(secret_scan.labelled_tokens(docs))
+    return secret_scan.find_secrets(docs, model)
+
+
+def with_leaks(docs):
+    return decontamination.find_leaks(docs, documents(docs.sparkSession, [PROSE, None], "item_id"))
+
 
 # Each operator, and what it adds to a null text.
 OPERATORS = {
-    "licences": (
-        lambda d: licences.scan_licences(d, licences.train_licence_model(licences.labelled_paragraphs(d))),
-        {"licence": "unknown", "licences": [], "notices": []},
-    ),
-    "secrets": (
-        lambda d: secret_scan.find_secrets(d, secret_scan.train_secret_model(secret_scan.labelled_tokens(d))),
-        {"secrets": [], "redacted_text": ""},
-    ),
+    "licences": (with_licences, {"licence": "unknown", "licences": [], "notices": []}),
+    "secrets": (with_secrets, {"secrets": [], "redacted_text": ""}),
     "language": (
         lambda d: language.identify_languages(d, language.train_language_model(d)),
         {"lang_pred": "und", "score": 0, "languages": []},
@@ -46,10 +58,7 @@ OPERATORS = {
         lambda d: quality.apply_policy(quality.quality_ledger(d)),
         {"n_words": 0, "word_chars": 0, "failed_rules": ["too_few_words"], "kept": False},
     ),
-    "leaks": (
-        lambda d: decontamination.find_leaks(d, documents(d.sparkSession, [PROSE, None], "item_id")),
-        {"leaks": [], "contaminated": False},
-    ),
+    "leaks": (with_leaks, {"leaks": [], "contaminated": False}),
     "lines": (line_dedup.delete_common_blocks, {"n_deleted_lines": 0, "source_ids": []}),
     "pages": (
         lambda d: main_text.extract_main_text(d.withColumn("html", F.col("text"))),
@@ -101,8 +110,8 @@ def test_an_operator_keeps_every_row_and_every_column_that_it_does_not_make(resu
 
 def test_groups_of_odd_rows(results):
     found = {row.pop("doc_id"): tuple(row.values()) for row in results["groups"][0].result()}
-    assert [found[n] for n in (1, 2, 3, 6)] == [(0, 1, True), (0, 2, True), (0, 3, True), (1, 6, True)]
-    assert (found[4], found[None]) == ((76, 4, True), (76, None, True))
+    assert all(found[doc_id] == (0, doc_id, True) for doc_id in (1, 2, 3))
+    assert (found[4], found[None], found[6]) == ((76, 4, True), (76, None, True), (1, 6, True))
 
 
 @pytest.mark.parametrize(

@@ -17,8 +17,11 @@ def tree_nodes(values: list[int], left: int, right: int, shortest: int) -> list[
     if right - left + 1 < shortest:
         return []
     centre = min(range(left, right + 1), key=values.__getitem__)
-    below = tree_nodes(values, left, centre - 1, shortest), tree_nodes(values, centre + 1, right, shortest)
-    return [*below[0], (left, centre, right), *below[1]]
+    return [
+        *tree_nodes(values, left, centre - 1, shortest),
+        (left, centre, right),
+        *tree_nodes(values, centre + 1, right, shortest),
+    ]
 
 
 def cut(spark, texts) -> list[dict]:
@@ -41,7 +44,8 @@ def test_each_subsequence_lies_in_one_window_that_has_its_minimum(rows, length):
     windows = compact_windows(hashes, length)
     first, last = windows.starts(length)
     minima = np.repeat(hashes.values[windows.centre] >> 32, last - first + 1).tolist()
-    assert minima == [min(row[at : at + length]) for row in rows for at in range(len(row) - length + 1)]
+    runs = [row[at : at + length] for row in rows for at in range(len(row) - length + 1)]
+    assert minima == list(map(min, runs))
 
 
 def test_matches_agree_only_if_they_overlap_with_one_source_and_shift():
@@ -69,8 +73,8 @@ def test_near_copies_are_cut_and_distant_ones_and_new_insertions_are_not(spark):
     words, new = writer.words(400), writer.text(40)
 
     def every(step: int, change) -> str:
-        changed = (change(word) if at % step == step // 2 else word for at, word in enumerate(words))
-        return " ".join(changed)
+        places = range(step // 2, len(words), step)
+        return " ".join(change(word) if at in places else word for at, word in enumerate(words))
 
     texts = [
         " ".join(words),

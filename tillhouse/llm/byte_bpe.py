@@ -71,7 +71,7 @@ class ByteBpe:
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The token ids of each text. What recurs among them is split once and merged once."""
         phrases = _cut_at_spaces(texts) if self._split.pattern == SPLIT_PATTERN else _uncut(texts)
-        return _flat_map(phrases, lambda distinct: _flat_map(self._pre_tokens(distinct), self._merge))
+        return _flat_map(phrases, self._split_and_merge)
 
     def decode(self, ids: pa.ListArray) -> pa.BinaryArray:
         """The bytes that each list of ids stands for, or null if one of them is no token."""
@@ -85,9 +85,10 @@ class ByteBpe:
     def _processor(self) -> sentencepiece.SentencePieceProcessor:
         return sentencepiece.SentencePieceProcessor(model_proto=self.model)
 
-    def _pre_tokens(self, texts: pa.Array) -> pa.ListArray:
+    def _split_and_merge(self, phrases: pa.Array) -> pa.ListArray:
         split = partial(self._split.findall, concurrent=False)
-        return pa.array(list(map(split, texts.to_numpy(False))), pa.list_(pa.string()))
+        pre_tokens = pa.array(list(map(split, phrases.to_numpy(False))), pa.list_(pa.string()))
+        return _flat_map(pre_tokens, self._merge)
 
     def _merge(self, pre_tokens: pa.Array) -> pa.ListArray:
         """The ids of each pre-token. One that is itself a token stays whole.

@@ -105,8 +105,8 @@ def deepest_overlap(first: np.ndarray, last: np.ndarray) -> np.ndarray:
     """For each interval, the most intervals that hold one of its places, itself included."""
     starts = np.sort(first)
     depths = np.arange(1, len(starts) + 1) - np.searchsorted(np.sort(last), starts)
-    within = np.column_stack([np.searchsorted(starts, first), np.searchsorted(starts, last, "right")])
-    return np.maximum.reduceat(np.append(depths, 0), within.ravel())[::2]
+    within = np.searchsorted(starts, first), np.searchsorted(starts, last, "right")
+    return np.maximum.reduceat(np.append(depths, 0), np.column_stack(within).ravel())[::2]
 
 
 def _changes(values: np.ndarray) -> np.ndarray:

@@ -65,10 +65,11 @@ class LeakRule:
 def find_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:
     """Add the `leaks` in each whole text, by `item_id`, and whether it is `contaminated`.
 
-    `benchmark` has an integer `item_id` and a `text`. Case of A-Z, ASCII punctuation and line breaks
-    do not matter. A leak's `similarity` is the weighted share of the item's shingles found in one
-    place. A null or empty text, or an empty benchmark, gives no leaks; repeated items count once.
-    Each row is judged by itself, whatever its id; columns named like the new ones are replaced.
+    `benchmark` has an integer `item_id` and a `text`. The case of A-Z, ASCII punctuation and line
+    breaks do not matter. A leak's `similarity` is the weighted share of the item's shingles found
+    in one place. A null or empty text, or an empty benchmark, gives no leaks; a repeated item
+    counts once. Each row is judged by itself, whatever its id; columns named like the new ones are
+    replaced.
     """
     with Scratch(docs.sparkSession) as scratch:
         items = stored(scratch, _weighted_items(benchmark, rule))
@@ -138,7 +139,8 @@ class _ItemBlock:
                     rows = np.searchsorted(words.bounds, begin + places, "right") - 1
                     starts = begin + places - words.bounds[rows] - windows.offsets[found]
                     within = begin + places + windows.size <= words.bounds[rows + 1]
-                    yield from zip(*np.stack([rows, windows.items[found], starts])[:, within].tolist())
+                    candidates = np.stack([rows, windows.items[found], starts])
+                    yield from zip(*candidates[:, within].tolist())
 
     @cached_property
     def _windows(self) -> list[_Windows]:
@@ -156,13 +158,13 @@ class _ItemBlock:
 
 
 def _features(texts: pa.Array) -> tuple[Ragged, Ragged]:
-    """The words, and which weigh fully. Short ones are so common that all windows would look alike."""
+    """The words, and which weigh fully. The short, common ones would make all windows alike."""
     words = Words.of(texts, AT_PUNCTUATION)
     return words.hashes, Ragged(words.lengths() > _LIGHT_WORD_BYTES, words.hashes.bounds)
 
 
 def _weighted_items(benchmark: DataFrame, rule: LeakRule) -> DataFrame:
-    """Each item's `words`, and its `shingles` with `weights` of one over the texts that have them."""
+    """Each item's `words` and `shingles`. The `weights` are 1 / n for one in n wordings."""
 
     def split(texts: pa.Array) -> list[pa.Array]:
         words, heavy = _features(texts)
@@ -202,7 +204,9 @@ def _leaks_by_block(docs: DataFrame, items: DataFrame, words: int, rule: LeakRul
     for before in range(0, words, rule.block_words):
         part = ranked.where(F.col("running_total").between(before + 1, before + rule.block_words))
         leaks = _ItemBlock(part.toArrow(), rule).leaks_of(text_of())["leaks"]
-        found.append(stored(lasting, docs.select(digest.alias(key), F.explode(leaks).alias("leak"))))
-    by_text = reduce(DataFrame.union, found).groupBy(key).agg(F.collect_set("leak").alias("leaks"))
+        hits = docs.select(digest.alias(key), F.explode(leaks).alias("leak"))
+        found.append(stored(lasting, hits))
+    listed = F.sort_array(F.collect_set("leak")).alias("leaks")
+    by_text = reduce(DataFrame.union, found).groupBy(key).agg(listed)
     joined = look_up(docs.drop("leaks").withColumn(key, digest), by_text, [key]).drop(key)
     return joined.withColumn("leaks", F.coalesce("leaks", F.array().cast(_LEAKS)))

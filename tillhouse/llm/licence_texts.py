@@ -59,7 +59,7 @@ NOTICES = {
     ),
     **{
         family: (
-            f"free software: you can redistribute it and/or modify it under the terms of the "
+            "free software: you can redistribute it and/or modify it under the terms of the "
             f"{NAMES[family][0]} as published by the Free Software Foundation",
         )
         for family in ("GPL", "LGPL", "AGPL")
@@ -112,11 +112,8 @@ _DECOYS = (
 
 def templates() -> dict[str, list[str]]:
     """For each family, the wordings that confirm it, in both spellings of "licence"."""
-    return {
-        family: sorted({*wordings, *map(_british, wordings)})
-        for family in sorted(NAMES | NOTICES)
-        for wordings in [NAMES.get(family, ()) + NOTICES.get(family, ())]
-    }
+    given = {name: NAMES.get(name, ()) + NOTICES.get(name, ()) for name in sorted(NAMES | NOTICES)}
+    return {name: sorted({*texts, *map(_british, texts)}) for name, texts in given.items()}
 
 
 def labelled_paragraphs(
@@ -124,7 +121,7 @@ def labelled_paragraphs(
 ) -> Iterator[tuple[str, str]]:
     """Paragraphs with their family: notices, alone or set in the given ordinary `prose`.
 
-    That prose, scraps of it, the decoys and grants of licences with invented names are labelled `UNKNOWN`.
+    That prose, scraps of it, the decoys and grants of licences with invented names are `UNKNOWN`.
     """
     chance = random.Random(seed)
     prose = [*prose, *_DECOYS]
@@ -147,8 +144,8 @@ def labelled_paragraphs(
                 text = f"Copyright (c) {chance.randint(1990, 2030)}. All rights reserved. {text}"
             yield varied(text), family
     for _ in range(2 * per_family):
-        invented = f"Name{chance.getrandbits(32)} {chance.choice(('', 'Public', 'Software'))} License"
-        yield varied(grant(invented)), UNKNOWN
+        kind = chance.choice(("", "Public", "Software"))
+        yield varied(grant(f"Name{chance.getrandbits(32)} {kind} License")), UNKNOWN
         yield varied(chance.choice(_DECOYS)), UNKNOWN
     for text in prose:
         yield text, UNKNOWN

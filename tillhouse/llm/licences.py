@@ -33,7 +33,7 @@ _LONGEST_NGRAM = 3
 _LEAST_SURPLUS = 5
 _FILTER_BITS = 18
 _EPOCHS, _BATCH_ROWS, _LEARNING_RATE, _L1_PENALTY = 12, 64, 0.5, 2e-6
-_LEGAL_WORDS = r"(?i)licen[cs]|copyright|rights|permi[st]|public|proprietary|reproduc|commons|\bcc|gpl"
+_LEGAL_WORDS = r"(?i)licen[cs]|right|permi[st]|public|proprietary|reproduc|commons|\bcc|gpl"
 
 
 class Notice(NamedTuple):
@@ -63,7 +63,8 @@ class LicenceModel:
             places = np.flatnonzero(self._filter.take((hashes >> 64 - _FILTER_BITS).view(np.int64)))
             numbers = np.searchsorted(self.ngrams, hashes[places]) % max(len(self.ngrams), 1)
             rows = np.searchsorted(words.bounds, places, "right") - 1
-            held = (self.ngrams[numbers] == hashes[places]) & (places + length <= words.bounds[rows + 1])
+            within = places + length <= words.bounds[rows + 1]
+            held = within & (self.ngrams[numbers] == hashes[places])
             found.append((rows * MOST_FEATURES + numbers)[held])
         cells = np.sort(np.concatenate(found))
         rows, numbers = np.divmod(cells[np.diff(cells, prepend=-1) > 0], MOST_FEATURES)
@@ -105,7 +106,7 @@ def train_licence_model(samples: DataFrame, most_samples: int = 20_000) -> Licen
     families = (UNKNOWN, *sorted(set(table["family"].to_pylist()) - {UNKNOWN}))
     labels = pc.index_in(table["family"], pa.array(families)).to_numpy()
     texts, split = table["text"].combine_chunks(), len(labels) - len(labels) // 5
-    fitting, held_out = (Words.of(part, AT_PUNCTUATION).hashes for part in (texts[:split], texts[split:]))
+    fitting, held_out = _words(texts[:split]), _words(texts[split:])
 
     ngrams = _vocabulary(fitting, labels[:split] > 0)
     # Without evidence a paragraph is no notice, so the fit starts from there.
@@ -123,15 +124,16 @@ def scan_licences(
 ) -> DataFrame:
     """Add the `notices` of each whole text, their confirmed families as `licences`, and `licence`.
 
-    A paragraph is a line, or lines that were wrapped. It is a notice if `unknown` has less than half
-    its probability. The notice is confirmed if it holds `least_match` of the word pairs of one of its
-    family's `templates`; further likely families are listed only if confirmed. `licence` is the
-    likeliest confirmed family, on a tie the first, and a reservation of rights only if nothing is
-    granted. Without any, as for a null or empty text, it is `unknown`. Each row is scanned by
-    itself, whatever its id; columns named like the new ones are replaced.
+    A paragraph is a line, or lines that were wrapped. It is a notice if `unknown` has less than
+    half its probability, and confirmed if it holds `least_match` of the word pairs of one of its
+    family's `templates`. Further likely families are listed only if confirmed.
+
+    `licence` is the likeliest confirmed family, on a tie the first, and a reservation of rights
+    only if nothing is granted. Without any, as for a null or empty text, it is `unknown`. Each row
+    is scanned by itself, whatever its id; columns named like the new ones are replaced.
     """
     wordings = {
-        family: [_pairs(Words.of(pa.array([text]), AT_PUNCTUATION).hashes[0]) for text in texts]
+        family: [_pairs(_words(pa.array([text]))[0]) for text in texts]
         for family, texts in (templates or licence_texts.templates()).items()
     }
 
@@ -180,7 +182,7 @@ def _paragraphs(lines: pa.ListArray) -> tuple[Ragged, np.ndarray]:
     A short line that ends no sentence was wrapped, and runs on unless a line without words follows.
     """
     flat = lines.flatten()
-    words = Words.of(flat, AT_PUNCTUATION).hashes
+    words = _words(flat)
     has_words = words.sizes() > 0
     runs_on = has_words & (pc.binary_length(flat).to_numpy() <= WRAPPED_LINE_BYTES)
     runs_on[runs_on] = ~pc.match_substring_regex(flat.filter(runs_on), r"[.!?]\s*$").to_numpy(False)
@@ -191,6 +193,10 @@ def _paragraphs(lines: pa.ListArray) -> tuple[Ragged, np.ndarray]:
     return Ragged(words.values, words.bounds[edges]), edges
 
 
+def _words(texts: pa.Array) -> Ragged:
+    return Words.of(texts, AT_PUNCTUATION).hashes
+
+
 def _pairs(words: np.ndarray) -> set:
     """The pairs of neighbouring words, or the only word."""
     return set(pairwise(words.tolist())) or set(words.tolist())

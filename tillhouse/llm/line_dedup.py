@@ -1,11 +1,11 @@
 """Deleting blocks of lines that a document has in common with an earlier one.
 
-Documents overlap if they share a *clue*: a line that is too long to recur by chance, or a short line
-together with as many neighbours as make it that rare. Every clue names one partner, the earliest
-document that holds it. So no clue needs a cap: one in a third of all documents makes no more pairs
-than it has holders. Partners are aligned by patience diff, the one with the rarest clue first, as
-it is the likeliest source. A commoner clue is followed up only if it is still there afterwards.
-Only line hashes travel to the alignment, those of a long partner in sections.
+Documents overlap if they share a *clue*: a line that is too long to recur by chance, or a short
+line together with as many neighbours as make it that rare. Every clue names one partner, the
+earliest document that holds it. So no clue needs a cap: one in a third of all documents makes no
+more pairs than it has holders. Partners are aligned by patience diff, the one with the rarest clue
+first, as it is the likeliest source. A commoner clue is followed up only if it is still there
+afterwards. Only line hashes travel to the alignment, those of a long partner in sections.
 """
 
 from __future__ import annotations
@@ -180,7 +180,7 @@ def _partner_sections(hashed: DataFrame, overlap: int) -> DataFrame:
         clues.join(shared.hint("rebalance"), "clue")
         .where("source.doc_id < doc.doc_id")
         .groupBy("doc", "source", F.expr(f"home div {SECTION_LINES} AS section"))
-        .agg(F.min("times").alias("rarest"), F.collect_set(placed).alias("clues"))
+        .agg(F.min("times").alias("rarest"), F.sort_array(F.collect_set(placed)).alias("clues"))
     )
     sections = hashed.selectExpr(
         "*", f"explode(sequence(0, size(hashes) div {SECTION_LINES})) AS section"

@@ -198,7 +198,6 @@ def _line(pieces: list[tuple[Element, str]]) -> Line | None:
         return None
     first = next(element for element, text in shown if text.strip())
     linked = sum(len(text.strip()) for element, text in shown if element.link)
-    is_link = bool(linked) and linked > 3 * sum(
-        sum(map(str.isalnum, text)) for element, text in shown if not element.link
-    )
-    return Line(text, first.container, is_link and not first.headline, first.headline, first.content)
+    unlinked = (sum(map(str.isalnum, text)) for element, text in shown if not element.link)
+    is_link = linked > 0 and linked > 3 * sum(unlinked) and not first.headline
+    return Line(text, first.container, is_link, first.headline, first.content)

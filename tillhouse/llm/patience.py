@@ -24,8 +24,8 @@ def align(one: Sequence[Hashable], other: Sequence[Hashable]) -> list[Pair]:
                 here, there = here[rest], there[rest]
         if not (here and there):
             continue
-        theirs = _unique(other, there)
-        chain = _longest_chain([(at, theirs[x]) for x, at in _unique(one, here).items() if x in theirs])
+        ours, theirs = _unique(one, here), _unique(other, there)
+        chain = _longest_chain([(at, theirs[item]) for item, at in ours.items() if item in theirs])
         if chain:
             matches += chain
             starts = [(here.start - 1, there.start - 1), *chain]

@@ -90,7 +90,7 @@ def quality_ledger(docs: DataFrame) -> DataFrame:
 
 
 def apply_policy(ledger: DataFrame, policy: Policy = STANDARD) -> DataFrame:
-    """Add a policy's verdict: its `policy` version, the `failed_rules` among its own, and `kept`."""
+    """Add the `policy` version, the `failed_rules` among those of the policy, and `kept`."""
     named = [F.when(_fails(BITS[rule]), rule) for rule in policy.rules]
     return ledger.withColumns(
         {

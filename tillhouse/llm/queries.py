@@ -93,7 +93,8 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each document holds items of the benchmark, and which."""
-    judged = decontamination.find_leaks(_texts(spark, folder), read_table(spark, folder, "benchmark"))
+    benchmark = read_table(spark, folder, "benchmark")
+    judged = decontamination.find_leaks(_texts(spark, folder), benchmark)
     return judged.select("doc_id", "contaminated", "leaks")
 
 

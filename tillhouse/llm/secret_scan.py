@@ -59,7 +59,8 @@ CODE_WORDS = """
     process product project property provider proxy public query queue read record release request
     resource response result schema search security server service session set settings size socket
     source status storage stream string support system table task template test thread timeout
-    transaction type update url user utils validate value version view widget window worker write xml
+    transaction type update url user utils validate value version view widget window worker write
+    xml
 """.split()
 
 _ALPHABET = string.ascii_letters + string.digits + "+/_=-"
@@ -140,7 +141,8 @@ def find_secrets(
 
     secret = "struct<kind string, start long, end long, log_ratio double>"
     fields = f"secrets array<{secret}>, redacted_text string"
-    return with_fields(docs, batched(scan, fields, text_of()))
+    found = with_fields(docs, batched(scan, fields, text_of()))
+    return found.withColumn("redacted_text", F.coalesce("redacted_text", text_of()))
 
 
 class _Secret(NamedTuple):
@@ -175,13 +177,14 @@ def _combined(fixed: list[_Secret], random: list[_Secret]) -> list[_Secret]:
     return sorted(fixed + added, key=lambda secret: secret.start)
 
 
-def _redacted(text: str, secrets: list[_Secret]) -> str:
+def _redacted(text: str, secrets: list[_Secret]) -> str | None:
+    """None for a text without secrets, which then need not travel back."""
     parts, done = [], 0
     for secret in secrets:
         if secret.start >= done:
             parts += [text[done : secret.start], "[SECRET]"]
         done = max(done, secret.end)
-    return "".join([*parts, text[done:]])
+    return "".join([*parts, text[done:]]) if secrets else None
 
 
 def _transitions(tokens: pa.Array) -> Ragged:

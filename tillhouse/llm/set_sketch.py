@@ -84,8 +84,8 @@ class Comparison:
 
         higher = chance_of_lead(self.first_share, 1 - self.first_share)
         lower = chance_of_lead(1 - self.first_share, self.first_share)
-        equal = np.maximum(1 - higher - lower, 1e-12)
-        return self.higher * np.log(higher) + self.lower * np.log(lower) + self.equal * np.log(equal)
+        unequal = self.higher * np.log(higher) + self.lower * np.log(lower)
+        return unequal + self.equal * np.log(np.maximum(1 - higher - lower, 1e-12))
 
     def estimate(self) -> np.ndarray:
         """The most likely similarity, by ternary search, as the likelihood has a single peak."""

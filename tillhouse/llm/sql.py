@@ -3,8 +3,10 @@
 The statements are written to be obviously right, not fast.
 """
 
+from string import ascii_lowercase, ascii_uppercase
+
 _WORDS = r"regexp_extract_all({}, '[^\x20\x09-\x0D]+')"
-_LOWERED = "translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
+_LOWERED = f"translate(coalesce(text, ''), '{ascii_uppercase}', '{ascii_lowercase}')"
 
 BASE_QUALITY_MEASURES = rf"""
 WITH split AS (
@@ -12,11 +14,11 @@ WITH split AS (
         list_filter(string_split(body, chr(10)), lambda line: len({_WORDS.format("line")}) > 0)
             AS lines
     FROM documents),
-numbered AS (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM split),
+numbered AS (
+    SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM split),
 windows AS (
-    SELECT doc_id, place,
-        list(word) OVER (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 7 FOLLOWING)
-            AS eight
+    SELECT doc_id, place, list(word) OVER (
+        PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 7 FOLLOWING) AS eight
     FROM numbered),
 repeated AS (
     SELECT doc_id, place FROM windows WHERE len(eight) = 8
@@ -36,7 +38,8 @@ NEAR_DUPLICATES = f"""
 WITH RECURSIVE split AS (SELECT doc_id, {_WORDS.format(_LOWERED)} AS words FROM documents),
 shingles AS (
     SELECT DISTINCT doc_id, concat_ws(' ', one, other) AS shingle
-    FROM (SELECT doc_id, len(words) AS n, unnest(words) AS one, unnest(words[2:]) AS other FROM split)
+    FROM (
+        SELECT doc_id, len(words) AS n, unnest(words) AS one, unnest(words[2:]) AS other FROM split)
     WHERE other IS NOT NULL OR n = 1),
 sized AS (SELECT *, count(*) OVER (PARTITION BY doc_id) AS size FROM shingles),
 links AS (
