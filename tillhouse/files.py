@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from bisect import bisect_left
+from contextlib import closing
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -23,15 +25,52 @@ def absolute_path(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toUri().getPath()
 
 
+def uri(spark: SparkSession, path: str) -> str:
+    """The path with its scheme, as Spark reports the files that it reads."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toString()
+
+
 def matching(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern, sorted."""
     system, location = _locate(spark, pattern)
     return sorted(found.getPath().toString() for found in system.globStatus(location) or ())
 
 
-def any_matching(spark: SparkSession, pattern: str) -> bool:
-    system, location = _locate(spark, pattern)
-    return bool(system.globStatus(location))
+def size_in_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of all files under a folder."""
+    system, location = _locate(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
+def last_numbered(spark: SparkSession, folder: str) -> int:
+    """Of files named 1, 2, 3, ... the last, or 0. It is found by bisection, not by a listing."""
+    system, location = _locate(spark, folder)
+
+    def is_missing(number: int) -> bool:
+        return not system.exists(location.suffix(f"/{number}"))
+
+    beyond = 1
+    while not is_missing(beyond):
+        beyond *= 2
+    return bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_missing) - 1
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    system, location = _locate(spark, path)
+    with closing(system.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def create_text(spark: SparkSession, path: str, text: str) -> None:
+    """Make a small file appear whole, or raise `FileExistsError` if someone else was first."""
+    system, location = _locate(spark, path)
+    draft = location.suffix(f".{uuid4().hex}.draft")
+    with closing(system.create(draft)) as stream:
+        stream.write(text.encode())
+    if system.exists(location) or not system.rename(draft, location):
+        system.delete(draft, False)
+        raise FileExistsError(path)
 
 
 def touch(spark: SparkSession, path: str) -> None:

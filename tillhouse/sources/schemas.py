@@ -26,6 +26,7 @@ class TableSpec:
         columns: Names and types, as they stand in a plain Parquet export of the table.
         widened: Roomier types for the rows that jobs write, where a count or an amount of a
             large business would overflow the exported type.
+        key: The column by which `Table.update` replaces rows.
         serial: An id column that gets values above all stored ones, with gaps.
         stamped: A column that gets the time of the write.
         defaults: Columns that get a constant.
@@ -36,6 +37,7 @@ class TableSpec:
     name: str
     columns: Mapping[str, str]
     widened: Mapping[str, str] = field(default_factory=dict)
+    key: str | None = None
     serial: str | None = None
     stamped: str | None = None
     defaults: Mapping[str, Any] = field(default_factory=dict)
@@ -65,6 +67,8 @@ LANDING_LINES = TableSpec(
     "landing_lines", {"file_name": "string", "line_no": "bigint", "content": "binary"}
 )
 
+WORKBOOK_FILES = TableSpec("workbook_files", {"file_name": "string", "content": "binary"})
+
 DIM_PRODUCT = TableSpec(
     "dim_product",
     {
@@ -73,6 +77,7 @@ DIM_PRODUCT = TableSpec(
         "unit_cost": "decimal(10,2)",
         "first_seen_date": "date",
     },
+    key="stock_code",
 )
 
 DIM_CUSTOMER = TableSpec(

@@ -1,22 +1,25 @@
 """Parquet tables that a stopped job cannot damage.
 
-Every write goes to a folder of its own and counts once Spark has put `_SUCCESS` in it::
+Every write goes to a folder of its own, and counts once a small numbered file names it::
 
-    dim_customer/write=00000001-full/
-    dim_customer/write=00000002-append/
+    dim_customer/write=00000001-full-5f2c09d1/
+    dim_customer/write=00000002-append-b7e410aa/
+    dim_customer/_versions/2
 
-A table is its latest full write and what was added after it. Until there is a full write, its
-origin takes that place. A `merged` write stands for the run of appends just before it. Nothing
-is overwritten or removed, so a reader sees the old table or the new one, and a job may replace
-the table that it reads. A table takes one writer at a time.
+The last such file lists the folders that make up the table: its latest full write and what came
+after. Until there is a full write, its origin takes that place. Nothing is overwritten or removed,
+so a reader sees the old table or the new one, and a job may replace the table that it reads. Of two
+jobs that write at once, the second fails instead of undoing the first.
 """
 
 from __future__ import annotations
 
-import re
+import json
+from collections.abc import Callable, Sequence
 from datetime import date
 from functools import reduce
 from typing import NamedTuple
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,19 +38,27 @@ from tillhouse.sources.schemas import TableSpec, casts, ddl
 
 MOST_APPENDS = 100
 
-_FULL, _APPEND, _MERGED = "full", "append", "merged"
+_FULL, _APPEND, _MERGED, _UPDATE = "full", "append", "merged", "update"
 _MONTH = "stored_month"
-_WRITE_FOLDER = re.compile(r"(.*/write=(\d+)-(full|append|merged)(?:-[^/]+)?)(?:/_SUCCESS)?")
 
 
 class MissingTableError(FileNotFoundError):
     """A table was read that has never been written."""
 
 
-class _Write(NamedTuple):
+class WriteConflictError(RuntimeError):
+    """Another job wrote to a table between this one's reading and writing it."""
+
+
+class _Version(NamedTuple):
+    """The names of a table's write folders, and that of its last labelled append by its label."""
+
     number: int
-    kind: str
-    path: str
+    writes: list[str]
+    labelled: dict[str, str]
+
+    def of_kind(self, *kinds: str) -> list[str]:
+        return [name for name in self.writes if name.split("-")[1] in kinds]
 
 
 class Export:
@@ -63,23 +74,45 @@ class Export:
         columns = self.spec.columns
         return [self.spark.read.schema(ddl(columns)).parquet(self.path).selectExpr(*columns)]
 
+    def locations(self) -> list[str]:
+        return [self.path] if files.exists(self.spark, self.path) else []
+
 
 class Table:
     """One table of a warehouse."""
 
     def __init__(self, spark: SparkSession, spec: TableSpec, folder: str, origin: Table | Export):
         self.spark, self.spec, self.folder, self._origin = spark, spec, folder, origin
+        self._version_read: int | None = None
 
     def parts(self, days: Days | None = None) -> list[DataFrame]:
         """The frames that make up the table; none if it does not exist."""
-        writes = self._current_writes()
-        own = [self._scan(writes, days)] if writes else []
-        if writes and writes[0].kind == _FULL:
-            return own
-        return self._origin.parts(days) + own
+        version = self._version()
+        self._version_read = version.number
+        parts = [] if version.of_kind(_FULL) else self._origin.parts(days)
+        if added := version.of_kind(_FULL, _APPEND, _MERGED):
+            parts.append(self._scan(added, days))
+        if updates := version.of_kind(_UPDATE):
+            newest = self._newest_rows(updates)
+            parts = [*(part.join(newest, self.spec.key, "left_anti") for part in parts), newest]
+        return parts
+
+    def pinned(self) -> Table:
+        """Like a read, make the next write fail if anyone else writes before it."""
+        self._version_read = self._version().number
+        return self
+
+    def locations(self) -> list[str]:
+        """The export and the write folders that a read opens."""
+        version = self._version()
+        inherited = [] if version.of_kind(_FULL) else self._origin.locations()
+        return inherited + [f"{self.folder}/{name}" for name in version.writes]
+
+    def size_in_bytes(self) -> int:
+        return sum(files.size_in_bytes(self.spark, path) for path in self.locations())
 
     def exists(self) -> bool:
-        return bool(self.parts())
+        return bool(self.locations())
 
     def read(self, days: Days | None = None) -> DataFrame:
         """The table as it is now; later writes do not change the frame.
@@ -99,10 +132,9 @@ class Table:
 
     def latest_day(self) -> date | None:
         """The greatest date in a dated table. Of the stored months, only the last is opened."""
-        current = {write.path for write in self._current_writes()}
-        folders = files.matching(self.spark, f"{self.folder}/write=*/{_MONTH}=[0-9]*")
-        found = (folder.split(f"/{_MONTH}=") for folder in folders)
-        months = [date.fromisoformat(month) for path, month in found if path in current]
+        patterns = (f"{path}/{_MONTH}=[0-9]*" for path in self.locations())
+        folders = (folder for pattern in patterns for folder in files.matching(self.spark, pattern))
+        months = [date.fromisoformat(folder.rpartition("=")[2]) for folder in folders]
         days = DayRange.of_month(max(months)) if months else None
         return greatest_value(self.read(days), self.spec.dated_by)
 
@@ -115,17 +147,32 @@ class Table:
     ) -> DataFrame:
         """Add rows, creating the table if need be, and return them as stored.
 
-        An append with the `label` of an earlier one is skipped, which makes it safe to repeat.
+        An append with the `label` of the last labelled one is skipped, so it is safe to repeat.
         Rows that are already `in_day_order` are spared the shuffle that gathers each month.
         """
-        if label is not None:
-            for earlier in self._writes(f"write=*-{_APPEND}-{label}/_SUCCESS"):
-                return self._scan([earlier])
+        if label and (earlier := self._version().labelled.get(label)):
+            return self._scan([earlier])
         return self._write(rows, _APPEND, label, in_day_order)
 
-    def replace(self, rows: DataFrame) -> DataFrame:
-        """Make `rows` the table's new version, and return them as stored."""
-        return self._write(rows, _FULL)
+    def create_if_missing(self) -> None:
+        if not self.exists():
+            self.append(self.no_rows())
+
+    def update(self, rows: DataFrame) -> None:
+        """Write only these rows, which take the place of any with the same `key`."""
+        self._write(rows, _UPDATE)
+
+    def replace(
+        self,
+        rows: DataFrame,
+        in_day_order: bool = False,
+        check: Callable[[DataFrame], None] | None = None,
+    ) -> DataFrame:
+        """Make `rows` the table's new version, and return them as stored.
+
+        `check` sees them as stored first. If it raises, the table stays as it was.
+        """
+        return self._write(rows, _FULL, in_day_order=in_day_order, check=check)
 
     def with_serial(self, rows: DataFrame) -> DataFrame:
         """Give rows that are about to be written new ids, ascending in their order.
@@ -137,59 +184,63 @@ class Table:
 
     def next_serial(self) -> int:
         """An id above all stored ones. Ids only rise, so the newest write usually settles it."""
-        newest = self._current_writes()[-1:]
+        newest = self._version().writes[-1:]
         highest = greatest_value(self._scan(newest), self.spec.serial) if newest else None
         if highest is None:
             highest = greatest_value(self.read_or_empty(), self.spec.serial)
         return 1 if highest is None else highest + 1
 
     def next_write_number(self) -> int:
-        """The number that the next write gets; unfinished writes keep theirs."""
-        return max((write.number for write in self._writes("write=*")), default=0) + 1
+        return self._version().number + 1
 
     def folder_count(self) -> int:
         """How many written folders a read has to open."""
-        return len(self._current_writes())
+        return len(self._version().writes)
 
     def compact(self, most_appends: int = MOST_APPENDS) -> None:
-        """Merge the latest appends into one folder if they are too many. No row is merged twice."""
-        appends = [write for write in self._current_writes() if write.kind == _APPEND]
-        if len(appends) > most_appends:
+        """Fold in the updates, or else merge the latest appends, if they are too many.
+
+        No appended row is merged twice.
+        """
+        version = self._version()
+        if len(version.of_kind(_UPDATE)) > most_appends:
+            self.replace(self.read())
+        elif len(appends := version.of_kind(_APPEND)) > most_appends:
+            self._version_read = version.number
             self._write(self._scan(appends), _MERGED)
 
     def superseded_folders(self) -> list[str]:
         """Folders that were replaced, merged or abandoned. Only readers begun earlier need any."""
-        current = [write.number for write in self._current_writes()]
-        unused = set(range(max(current, default=0))).difference(current)
-        return [write.path for write in self._writes("write=*") if write.number in unused]
-
-    def _writes(self, pattern: str) -> list[_Write]:
-        paths = files.matching(self.spark, f"{self.folder}/{pattern}")
-        found = filter(None, map(_WRITE_FOLDER.fullmatch, paths))
-        return [_Write(int(match[2]), match[3], match[1]) for match in found]
-
-    def _current_writes(self) -> list[_Write]:
-        current: list[_Write] = []
-        for write in self._writes("write=*/_SUCCESS"):
-            if write.kind == _FULL:
-                current = []
-            elif write.kind == _MERGED:
-                current = [earlier for earlier in current if earlier.kind != _APPEND]
-            current.append(write)
-        return current
-
-    def _scan(self, writes: list[_Write], days: Days | None = None) -> DataFrame:
+        version = self._version()
+        needed = {*version.writes, *version.labelled.values()}
+        upcoming = f"write={version.number + 1:08d}"
+        paths = files.matching(self.spark, f"{self.folder}/write=*")
+        named = ((path.rpartition("/")[2], path) for path in paths)
+        return [path for name, path in named if name < upcoming and name not in needed]
+
+    def _version(self) -> _Version:
+        number = files.last_numbered(self.spark, f"{self.folder}/_versions")
+        if not number:
+            return _Version(0, [], {})
+        listed = files.read_text(self.spark, f"{self.folder}/_versions/{number}")
+        return _Version(**json.loads(listed))
+
+    def _scan(self, writes: Sequence[str], days: Days | None = None) -> DataFrame:
         columns = self.spec.stored_columns
         partitions = {_MONTH: "date"} if self.spec.dated_by else {}
         rows = (
             self.spark.read.schema(ddl({**columns, **partitions}))
             .option("basePath", self.folder)
-            .parquet(*(write.path for write in writes))
+            .parquet(*(f"{self.folder}/{name}" for name in writes))
         )
         if self.spec.dated_by and days is not None:
             rows = rows.where(self._may_hold(sorted(days)))
         return rows.selectExpr(*columns)
 
+    def _newest_rows(self, updates: Sequence[str]) -> DataFrame:
+        newest = F.max_by(F.struct(*self.spec.columns), "_metadata.file_path").alias("row")
+        return self._scan(updates).groupBy(self.spec.key).agg(newest).select("row.*")
+
     def _may_hold(self, days: list[date]) -> Column:
         """A test for the month folders, and within them the row groups, that hold these days."""
         if not days:
@@ -200,8 +251,35 @@ class Table:
         )
 
     def _write(
-        self, rows: DataFrame, kind: str, label: str | None = None, in_day_order: bool = False
+        self,
+        rows: DataFrame,
+        kind: str,
+        label: str | None = None,
+        in_day_order: bool = False,
+        check: Callable[[DataFrame], None] | None = None,
     ) -> DataFrame:
+        before, read = self._version(), self._version_read
+        number = 1 + (before.number if read is None else read)
+        name = f"write={number:08d}-{kind}-{uuid4().hex[:8]}"
+        self._store(rows, f"{self.folder}/{name}", in_day_order)
+        stored = self._scan([name])
+        if check:
+            check(stored)
+
+        superseded = {_FULL: before.writes, _MERGED: before.of_kind(_APPEND)}.get(kind, [])
+        writes = [*(write for write in before.writes if write not in superseded), name]
+        self._commit(_Version(number, writes, {label: name} if label else before.labelled))
+        return stored
+
+    def _commit(self, version: _Version) -> None:
+        path = f"{self.folder}/_versions/{version.number}"
+        try:
+            files.create_text(self.spark, path, json.dumps(version._asdict()))
+        except FileExistsError as taken:
+            raise WriteConflictError(f"Another job has written to {self.folder}") from taken
+        self._version_read = None
+
+    def _store(self, rows: DataFrame, path: str, in_day_order: bool) -> None:
         spec, given = self.spec, rows.columns
         partitions = [_MONTH] if spec.dated_by else []
         if spec.dated_by:
@@ -215,12 +293,5 @@ class Table:
             rows = rows.withColumn(spec.stamped, time_literal(utc_now()))
         for name in spec.defaults.keys() - given:
             rows = rows.withColumn(name, F.lit(spec.defaults[name]))
-
-        number = self.next_write_number()
-        path = f"{self.folder}/write={number:08d}-{kind}" + (f"-{label}" if label else "")
-        (
-            rows.selectExpr(*casts(spec.stored_columns), *partitions)
-            .write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-            .parquet(path, mode="errorifexists", partitionBy=partitions or None)
-        )
-        return self._scan([_Write(number, kind, path)])
+        typed = rows.selectExpr(*casts(spec.stored_columns), *partitions)
+        typed.write.parquet(path, mode="errorifexists", partitionBy=partitions or None)

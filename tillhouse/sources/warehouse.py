@@ -53,8 +53,8 @@ class Warehouse:
 
     def written_tables(self) -> list[str]:
         """The names of the tables that any job has written to."""
-        writes = files.matching(self.spark, f"{self.home()}/*/write=*")
-        return sorted({path.split("/")[-2] for path in writes})
+        versions = files.matching(self.spark, f"{self.home()}/*/_versions")
+        return [path.split("/")[-2] for path in versions]
 
     def read(self, spec: TableSpec) -> DataFrame:
         return self.table(spec).read()
