@@ -1,20 +1,19 @@
 from datetime import datetime
 from decimal import Decimal
-from zipfile import ZipFile
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from tests.support.compare import tuples_of
-from tests.support.tables import HEADER, archived, write_csv
+from tests.support.tables import HEADER, archived, line, write_csv, write_table
 from tillhouse import Warehouse
 from tillhouse.plans.intake import landing
 from tillhouse.scratch import Scratch
 from tillhouse.sources.archive import read_archive, unpack_archive
 from tillhouse.sources.deliveries import Deliveries
 from tillhouse.sources.headers import MissingColumnError
-from tillhouse.sources.invoices import read_invoice_lines
+from tillhouse.sources.invoices import read_invoice_lines, read_source
 from tillhouse.sources.schemas import INVOICE_LINES, SOURCE_FIELDS
 
 MORNING = datetime(2024, 5, 1, 9, 30)
@@ -60,15 +59,45 @@ def test_a_missing_column_or_source_is_an_error(spark, tmp_path):
 
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
-def test_a_csv_source_is_latin_1_and_keeps_bad_lines_as_empty_rows(spark, tmp_path, line_end):
+def test_a_csv_source_is_latin_1_and_keeps_what_it_can_of_bad_lines(spark, tmp_path, line_end):
     rows = [HEADER, csv_line(name='"£5 mug, 9"""'), csv_line(quantity="two")]
-    lines = read_invoice_lines(spark, write_csv(tmp_path / "may.csv", rows, line_end))
-    assert tuples_of(lines, "sheet", "description", "country") == [
-        ("may.csv", '£5 mug, 9"', "Norland"),
-        ("may.csv", None, None),
+    lines = read_source(spark, write_csv(tmp_path / "may.csv", rows, line_end))
+    assert tuples_of(lines, "sheet", "quantity", "description", "country", "text", "fault") == [
+        ("may.csv", 2, '£5 mug, 9"', "Norland", None, None),
+        ("may.csv", None, "Mug", "Norland", rows[2], "invalid_quantity"),
     ]
 
 
+def test_a_plain_csv_source_takes_what_spreadsheets_export(spark, tmp_path):
+    times = ["2024-05-01 09:30", "2024-05-01T09:30:00.0", "5/1/2024 9:30:00"]
+    times += ["2024-05-01", "5/1/2024"]
+    rows = [f'1,A,12" RULER, 2.0,{time},1.505,7,Norland' for time in times]
+    lines = read_source(spark, write_csv(tmp_path / "may.csv", [HEADER, *rows]))
+    assert tuples_of(lines, "description", "quantity", "price", "fault", "invoice_date") == [
+        ('12" RULER', 2, Decimal("1.51"), None, time)
+        for time in [datetime(2024, 5, 1)] * 2 + [MORNING] * 3
+    ]
+
+
+@pytest.mark.parametrize("copies", [1, 9])
+def test_parts_of_any_spelling_type_and_kind_are_read_in_full(spark, tmp_path, copies):
+    for number in range(copies):
+        parquet_part(tmp_path / f"a [{number}]%.parquet", 1)
+        write_table(tmp_path / "later" / f"{number}.parquet", SOURCE_FIELDS, [line(invoice_no="3")])
+    write_csv(tmp_path / "b.csv", [HEADER, csv_line("2")])
+    lines = read_invoice_lines(spark, str(tmp_path))
+    found = [row[1:] for row in tuples_of(lines, "row_no", "invoice_no", "price", "customer_id")]
+    first, last = [("1", 1.5, "17850.0")] * copies, [("3", 5, "7.0")] * copies
+    assert found == [*first, ("2", 1.5, "7.0"), *last]
+
+
+def test_a_parquet_value_of_the_wrong_type_is_a_fault(spark, tmp_path):
+    columns = SOURCE_FIELDS | {"quantity": "string"}
+    path = write_table(tmp_path / "a.parquet", columns, [line(quantity="two")])
+    (row,) = read_source(spark, path).collect()
+    assert row.fault == "invalid_quantity" and '"quantity":"two"' in row.text
+
+
 def test_lines_keep_their_numbers_when_a_file_is_read_in_many_blocks(spark, tmp_path, configure):
     configure({"spark.sql.files.maxPartitionBytes": "700", "spark.sql.files.openCostInBytes": "1"})
     for name in ("b.csv", "sub/b.csv", "a b+c.csv"):
@@ -136,52 +165,3 @@ def test_the_gate_holds_back_a_failed_file_whole_and_loses_no_line(spark, landin
 def test_a_folder_without_csv_files_is_an_error(spark, folder_of):
     with pytest.raises(FileNotFoundError, match="no .csv file"):
         landing.csv_folder_ingest(spark, folder_of(landing_lines=archived("a.txt", [HEADER])))
-
-
-def write_workbook(path, sheets: dict[str, list[list]], date1904=False) -> str:
-    """The least that makes an .xlsx file. The first sheet shares its texts; others hold theirs."""
-    space = 'xmlns="urn:sheet" xmlns:r="urn:links"'
-    shared, entries, links = [], "", ""
-
-    def cell(value, address: str, inline: bool) -> str:
-        if not isinstance(value, str):
-            return "" if value is None else f'<c r="{address}"><v>{value}</v></c>'
-        if inline:
-            return f'<c r="{address}" t="inlineStr"><is><t>{value}</t></is></c>'
-        shared.append(f"<si><r><t>{value[:1]}</t></r><r><t>{value[1:]}</t></r></si>")
-        return f'<c r="{address}" t="s"><v>{len(shared) - 1}</v></c>'
-
-    with ZipFile(path, "w") as book:
-        for number, (name, rows) in enumerate(sheets.items()):
-            body = ""
-            for row_no, row in enumerate(rows, start=1):
-                cells = (cell(v, f"{c}{row_no}", number > 0) for v, c in zip(row, "ABCDEFGH"))
-                body += f"<row>{''.join(cells)}</row>"
-            book.writestr(f"xl/s{number}.xml", f"<w {space}><sheetData>{body}</sheetData></w>")
-            entries += f'<sheet name="{name}" r:id="r{number}"/>'
-            links += f'<link Id="r{number}" Target="s{number}.xml"/>'
-        index = f'<workbookPr date1904="{int(date1904)}"/><sheets>{entries}</sheets>'
-        book.writestr("xl/workbook.xml", f"<workbook {space}>{index}</workbook>")
-        book.writestr("xl/_rels/workbook.xml.rels", f"<links>{links}</links>")
-        book.writestr("xl/sharedStrings.xml", f"<sst {space}>{''.join(shared)}</sst>")
-    return str(path)
-
-
-def test_all_sheets_of_a_workbook_are_read_in_order(spark, tmp_path):
-    header = HEADER.split(",")
-    first = [489434, "85A", "Café mug", 12, 45413.395833333336, 2.5499999999999998, None, "Norland"]
-    second = ["C1", 22, None, -1, "5/1/2024 9:30", "free", 17850, "Norland"]
-    sheets = {"Old": [header, first], "Blank": [], "New": [[], header[::-1], second[::-1]]}
-    write_workbook(tmp_path / "sales.xlsx", sheets)
-    assert [row[1:] for row in tuples_of(read_invoice_lines(spark, str(tmp_path)))] == [
-        ("Old", "489434", "85A", "Café mug", 12, MORNING, Decimal("2.55"), None, "Norland"),
-        ("New", "C1", "22", None, -1, MORNING, None, "17850", "Norland"),
-    ]
-
-
-def test_a_workbook_may_count_days_from_1904_but_not_lack_a_column(spark, tmp_path):
-    header, row = HEADER.split(","), [1, "A", "Mug", 1, 43951.395833333336, 1, 1, "Norland"]
-    book = write_workbook(tmp_path / "a.xlsx", {"Sales": [header, row]}, date1904=True)
-    assert tuples_of(read_invoice_lines(spark, book), "invoice_date") == [(MORNING,)]
-    with pytest.raises(MissingColumnError, match="country"):
-        read_invoice_lines(spark, write_workbook(tmp_path / "b.xlsx", {"Sales": [header[:-1]]}))

@@ -1,31 +1,40 @@
-"""Strict reading of CSV text: whatever is not plainly valid comes out as null.
+"""Reading CSV text by a stated grammar: whatever it does not allow comes out as null.
 
 Spark's CSV reader takes one column order for all files and repairs bad quoting silently, and its
-casts trim and round. Deliveries need the opposite on all three counts.
+casts trim and round. Deliveries need the opposite on all three counts, and are read by `STRICT`.
+A plain source is read by `TOLERANT`, which also takes what spreadsheets commonly export.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass
+from functools import partial
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Possessive quantifiers keep matching linear, and off the stack, however long a field is.
 _CELL = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
-_SOUND_LINE = rf"\A{_CELL}(?:,{_CELL})*+\z"
+_CELL_WITH_INCH_MARKS = r'(?:"(?:[^"]++|"")*+"|(?!")[^,]*+)'
 
 _INTEGER = r"\A[+-]?\d++\z"
+_WHOLE_NUMBER = r"\A[+-]?(?=\.?\d)\d*+(?:\.0*+)?\z"
 _WHOLE_PENCE = r"\A[+-]?(?=\.?\d)\d*+(?:\.\d{0,2}0*+)?\z"
+_DECIMAL = r"\A[+-]?(?=\.?\d)\d*+(?:\.\d*+)?\z"
 
-# The two accepted time formats: yyyy-MM-dd HH:mm:ss and M/d/yyyy H:mm.
+# The two strict time formats: yyyy-MM-dd HH:mm:ss and M/d/yyyy H:mm.
 _ISO_TIME = r"\A(?!0000)\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z"
 _MONTH_FIRST_TIME = r"\A(\d\d?)/(\d\d?)/(?!0000)(\d{4}) (\d\d?:\d\d)\z"
+_SHORT_ISO_TIME = r"\A(?!0000)\d{4}-\d\d-\d\d(?: \d\d:\d\d)?\z"
+_ANY_ISO_TIME = r"\A(?!0000)\d{4}-\d\d?-\d\d?(?:[ T]\d\d?:\d\d(?::\d\d(?:\.\d++)?)?)?\z"
 
 
-def split_cells(line: Column) -> Column:
+def split_cells(line: Column, cell: str = _CELL) -> Column:
     """The line's cells with their quotes still on, or null if the quoting is broken."""
-    quoted_cells = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_CELL}),"), 1)
-    is_plain = ~line.contains('"')
-    return F.when(is_plain, F.split(line, ",")).when(line.rlike(_SOUND_LINE), quoted_cells)
+    quoted_cells = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({cell}),"), 1)
+    is_plain, is_sound = ~line.contains('"'), line.rlike(rf"\A{cell}(?:,{cell})*+\z")
+    return F.when(is_plain, F.split(line, ",")).when(is_sound, quoted_cells)
 
 
 def cell_text(cell: Column) -> Column:
@@ -38,13 +47,62 @@ def parse_quantity(text: Column) -> Column:
     return F.when(text.rlike(_INTEGER), text.try_cast("int"))
 
 
+def parse_whole_number(text: Column) -> Column:
+    """Like `parse_quantity`, but zeros may follow a point."""
+    return F.when(text.rlike(_WHOLE_NUMBER), text.try_cast("decimal(10,0)").try_cast("int"))
+
+
 def parse_price(text: Column) -> Column:
     """A plain decimal that needs no more than eight digits before the point and two after."""
     return F.when(text.rlike(_WHOLE_PENCE), text.try_cast("decimal(10,2)"))
 
 
+def parse_rounded_price(text: Column) -> Column:
+    """Any plain decimal that fits once it is taken to the penny, halves away from zero."""
+    return F.when(text.rlike(_DECIMAL), text.try_cast("decimal(10,2)"))
+
+
 def parse_time(text: Column) -> Column:
     year_first = F.when(text.rlike(_ISO_TIME), text).when(
         text.rlike(_MONTH_FIRST_TIME), F.regexp_replace(text, _MONTH_FIRST_TIME, "$3-$1-$2 $4:00")
     )
     return year_first.try_cast("timestamp_ntz")
+
+
+def parse_short_time(text: Column) -> Column:
+    """Like `parse_time`, but an ISO date may lack its seconds or its whole time."""
+    short = F.when(text.rlike(_SHORT_ISO_TIME), text.try_cast("timestamp_ntz"))
+    return short.otherwise(parse_time(text))
+
+
+def parse_any_time(text: Column) -> Column:
+    """A date, year or month first, with or without a time, its seconds and their fraction."""
+    year_first = F.regexp_replace(F.trim(text), r"\A(\d\d?)/(\d\d?)/(\d{4})\b", "$3-$1-$2")
+    return F.when(year_first.rlike(_ANY_ISO_TIME), year_first.try_cast("timestamp_ntz"))
+
+
+def first_invalid(originals: Mapping[str, Column]) -> Column:
+    """`invalid_<name>` for the first column that is null although its original is not."""
+    lost = {name: F.isnull(name) & given.isNotNull() for name, given in originals.items()}
+    return F.coalesce(*(F.when(is_lost, f"invalid_{name}") for name, is_lost in lost.items()))
+
+
+@dataclass(frozen=True)
+class Grammar:
+    """How a line is cut into cells, and how the fields that are not text are parsed."""
+
+    split: Callable[[Column], Column]
+    parsers: Mapping[str, Callable[[Column], Column]]
+
+
+STRICT = Grammar(
+    split_cells, {"quantity": parse_quantity, "price": parse_price, "invoice_date": parse_time}
+)
+TOLERANT = Grammar(
+    partial(split_cells, cell=_CELL_WITH_INCH_MARKS),
+    {
+        "quantity": lambda text: parse_whole_number(F.trim(text)),
+        "price": lambda text: parse_rounded_price(F.trim(text)),
+        "invoice_date": parse_any_time,
+    },
+)

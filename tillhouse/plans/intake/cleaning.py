@@ -15,8 +15,15 @@ from tillhouse.sources.warehouse import Warehouse
 
 LINE_QUARANTINE = TableSpec(
     "line_quarantine",
-    {**INVOICE_LINES.columns, "reason": "string", "quarantined_at": "timestamp_ntz"},
+    {
+        **INVOICE_LINES.columns,
+        "text": "string",
+        "reason": "string",
+        "run_id": "bigint",
+        "quarantined_at": "timestamp_ntz",
+    },
     stamped="quarantined_at",
+    defaults={"text": None, "run_id": None},
 )
 
 
@@ -27,8 +34,10 @@ def clean(source: DataFrame) -> DataFrame:
 
 
 def rejects(source: DataFrame) -> DataFrame:
-    """The lines that `clean` drops, unchanged, with the `reason`."""
-    return source.where(~rules.is_loadable()).withColumn("reason", rules.rejection_reason())
+    """The lines that `clean` drops, unchanged, with the `reason`: first any reading `fault`."""
+    faults = ["fault"] if "fault" in source.columns else []
+    reason = F.coalesce(*faults, rules.rejection_reason())
+    return source.where(~rules.is_loadable()).withColumn("reason", reason)
 
 
 def with_keys(lines: DataFrame, within: Sequence[str] = ()) -> DataFrame:
@@ -43,9 +52,13 @@ def with_keys(lines: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     return numbered.withColumn("source_row_key", rules.row_key())
 
 
-def quarantine_rejects(warehouse: Warehouse, source: DataFrame) -> DataFrame:
-    """Make the source's rejected lines the content of the quarantine table."""
-    return warehouse.table(LINE_QUARANTINE).replace(rejects(source))
+def quarantine_rejects(
+    warehouse: Warehouse, source: DataFrame, run_id: int | None = None
+) -> DataFrame:
+    """Append and return the source's rejected lines, under the load that met them."""
+    quarantine = warehouse.table(LINE_QUARANTINE)
+    quarantine.compact()
+    return quarantine.append(rejects(source).withColumn("run_id", F.lit(run_id)))
 
 
 def clean_invoice_lines(spark: SparkSession, folder: str) -> DataFrame:

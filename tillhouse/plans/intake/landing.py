@@ -101,6 +101,8 @@ def gate_deliveries(warehouse: Warehouse, parsed: Deliveries) -> DataFrame:
     lines = parsed.lines.join(checks.select("file_name", "status"), "file_name", "left")
     held_back = F.when(F.col("status") == FAILED, FILE_HELD_BACK)
     reason = F.coalesce("fault", rejection_reason(), held_back)
+    # Parsing keeps no text for a sound line, so one that is held back is shown by its fields.
+    lines = lines.withColumn("text", F.coalesce("text", F.to_json(F.struct(*SOURCE_FIELDS))))
     run_together(
         warehouse.spark,
         lambda: warehouse.table(RELEASED_LINES).replace(lines.where(reason.isNull())),

@@ -1,4 +1,4 @@
-"""The delivery archive: a table that keeps every text line of every delivered file."""
+"""The archives: tables that keep every text line of every delivered file, and every workbook."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.scratch import Scratch
-from tillhouse.sources.schemas import LANDING_LINES
+from tillhouse.sources.schemas import LANDING_LINES, WORKBOOK_FILES
 from tillhouse.sources.warehouse import Warehouse
 
 LINES_PER_PART = 250_000
@@ -49,3 +49,15 @@ def restored_landing_folder(spark: SparkSession, folder: str) -> str:
     target = Scratch(spark).new_path()
     unpack_archive(read_archive(spark, folder), target)
     return target
+
+
+def restored_workbook_folder(spark: SparkSession, folder: str) -> str:
+    """Write the archived workbooks in `folder` out to scratch space as files.
+
+    Spark ends each file with a line break, which readers of zip files pass over.
+    """
+    target = Scratch(spark).new_path()
+    books = Warehouse(spark, folder).read(WORKBOOK_FILES)
+    delivered = books.selectExpr("file_name AS delivery", "0 AS part", "string(content)")
+    delivered.write.partitionBy("delivery", "part").text(target)
+    return target

@@ -18,6 +18,8 @@ from pyspark.sql.streaming import DataStreamReader
 
 from tillhouse import files
 from tillhouse.functions import csv_text
+from tillhouse.functions.csv_text import Grammar
+from tillhouse.functions.lines import is_loadable
 from tillhouse.scratch import Scratch
 from tillhouse.sources.headers import cell_of, first_missing_field, with_positions
 from tillhouse.sources.schemas import SOURCE_FIELDS
@@ -27,13 +29,7 @@ SUFFIX = ".csv"
 ACCEPTED, REJECTED, IGNORED = "accepted", "rejected", "ignored"
 INCOMPLETE_FILE = "incomplete_file"
 
-_PART_OF_DELIVERY = r"/delivery=([^/]*\.csv)/part=[^/]*/[^/]*\z"
-
-_PARSERS = {
-    "quantity": csv_text.parse_quantity,
-    "price": csv_text.parse_price,
-    "invoice_date": csv_text.parse_time,
-}
+_PART_OF_DELIVERY = r"/delivery=([^/]*)/part=[^/]*/[^/]*\z"
 
 
 @dataclass(frozen=True)
@@ -42,26 +38,31 @@ class Deliveries:
 
     Attributes:
         headers: One row per file or part, as `read_headers` gives it.
-        lines: One row per data line of a CSV file: `file_name`, `part`, `line_no`, its `text`,
-            the eight typed fields, and a `fault` that is null if the line is well-formed.
+        lines: One row per data line of a CSV file: `file_name`, `part`, `line_no`, the eight
+            typed fields, a `fault` that is null if the line is well-formed, and the `text` of a
+            line that cannot be loaded.
     """
 
     headers: DataFrame
     lines: DataFrame
 
     @classmethod
-    def parse(cls, numbered_lines: DataFrame, scratch: Scratch) -> Deliveries:
+    def parse(
+        cls, numbered_lines: DataFrame, scratch: Scratch, grammar: Grammar = csv_text.STRICT
+    ) -> Deliveries:
         """Match each file's lines to its header. The result lasts as long as `scratch`."""
         headers = scratch.materialize(read_headers(numbered_lines))
-        return cls(headers, scratch.materialize(_parse_lines(numbered_lines, headers)))
+        return cls(headers, scratch.materialize(_parse_lines(numbered_lines, headers, grammar)))
 
     @classmethod
-    def in_folder(cls, spark: SparkSession, folder: str, scratch: Scratch) -> Deliveries:
+    def in_folder(
+        cls, spark: SparkSession, folder: str, scratch: Scratch, grammar: Grammar = csv_text.STRICT
+    ) -> Deliveries:
         """Parse every delivery under a folder, or a single file. There must be at least one."""
         scanned = scan_folder(spark.read, folder)
         if scanned.isEmpty():
             raise FileNotFoundError(f"There is no {SUFFIX} file in {folder}")
-        return cls.parse(number_lines(scanned, folder, scratch), scratch)
+        return cls.parse(number_lines(scanned, folder, scratch), scratch, grammar)
 
     def well_formed(self) -> DataFrame:
         return self.lines.where("fault IS NULL")
@@ -74,7 +75,7 @@ def scan_folder(reader: DataFrameReader | DataStreamReader, folder: str) -> Data
     content = F.when(has_carriage_return, F.substring(line, 1, F.length(line) - 1)).otherwise(line)
     return (
         reader.text(folder, lineSep="\n", recursiveFileLookup=True)
-        .where(path.endswith(SUFFIX) | path.contains(f"{SUFFIX}/part="))
+        .where(is_delivered(path, SUFFIX))
         .select(
             path.alias("part"),
             F.col("_metadata.file_block_start").alias("block"),
@@ -91,6 +92,7 @@ def number_lines(scanned: DataFrame, folder: str, scratch: Scratch) -> DataFrame
     """
     ordered = scratch.materialize(scanned.withColumn("arrival", F.monotonically_increasing_id()))
     through_block = F.sum("size").over(Window.partitionBy("part").orderBy("block"))
+    name = delivery_name(F.col("part"), files.absolute_path(scratch.spark, folder))
     blocks = (
         ordered.groupBy("part", "block")
         .agg(F.count("*").alias("size"), F.max("arrival").alias("last_arrival"))
@@ -98,7 +100,7 @@ def number_lines(scanned: DataFrame, folder: str, scratch: Scratch) -> DataFrame
             "part",
             "block",
             (through_block - F.col("last_arrival")).alias("shift"),
-            _delivery_name(files.absolute_path(scratch.spark, folder)).alias("file_name"),
+            name.alias("file_name"),
         )
     )
     return ordered.join(scratch.materialize(blocks), ["part", "block"]).selectExpr(
@@ -106,13 +108,18 @@ def number_lines(scanned: DataFrame, folder: str, scratch: Scratch) -> DataFrame
     )
 
 
-def _delivery_name(folder: str) -> Column:
-    """The name of the delivery that the file at the URI `part` belongs to."""
+def is_delivered(uri: Column, suffix: str) -> Column:
+    """The file is a delivery of this kind, or a part of one."""
+    return uri.endswith(suffix) | uri.contains(f"{suffix}/part=")
+
 
-    def unescaped(text: Column | str) -> Column:
+def delivery_name(uri: Column, folder: str) -> Column:
+    """The name of the delivery that a file under `folder` belongs to."""
+
+    def unescaped(text: Column) -> Column:
         return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
 
-    path, prefix = unescaped("part"), f"{folder}/"
+    path, prefix = unescaped(uri), f"{folder}/"
     below_folder = F.substr(path, F.instr(path, prefix) + len(prefix))
     name_of_whole = unescaped(F.regexp_extract(path, _PART_OF_DELIVERY, 1))
     return (
@@ -147,16 +154,18 @@ def read_headers(numbered_lines: DataFrame) -> DataFrame:
     )
 
 
-def _parse_lines(numbered_lines: DataFrame, headers: DataFrame) -> DataFrame:
-    fault = (
+def _parse_lines(numbered_lines: DataFrame, headers: DataFrame, grammar: Grammar) -> DataFrame:
+    """The cells of a line that does not fit its header mean nothing, so its fields are null."""
+    misfit = (
         F.when(F.col("status") == REJECTED, INCOMPLETE_FILE)
         .when(F.isnull("cells"), "broken_quoting")
         .when(F.array_size("cells") != F.col("field_count"), "wrong_field_count")
     )
-    for name in _PARSERS:
-        fault = fault.when(F.isnotnull(f"{name}_text") & F.isnull(name), f"invalid_{name}")
+    originals = {name: F.col(f"{name}_text") for name in grammar.parsers}
     texts = {
-        f"{name}_text" if name in _PARSERS else name: csv_text.cell_text(cell_of(name))
+        f"{name}_text" if name in originals else name: F.when(
+            F.isnull("misfit"), csv_text.cell_text(cell_of(name))
+        )
         for name in SOURCE_FIELDS
     }
     return (
@@ -164,8 +173,11 @@ def _parse_lines(numbered_lines: DataFrame, headers: DataFrame) -> DataFrame:
         .join(headers.where(F.col("status") != IGNORED), ["file_name", "part"])
         .where("line_no != header_line")
         .withColumn("text", F.decode("content", ENCODING))
-        .withColumn("cells", csv_text.split_cells(F.col("text")))
+        .withColumn("cells", grammar.split(F.col("text")))
+        .withColumn("misfit", misfit)
         .withColumns(texts)
-        .withColumns({name: parse(F.col(f"{name}_text")) for name, parse in _PARSERS.items()})
-        .select("file_name", "part", "line_no", "text", *SOURCE_FIELDS, fault.alias("fault"))
+        .withColumns({name: parse(originals[name]) for name, parse in grammar.parsers.items()})
+        .withColumn("fault", F.coalesce("misfit", csv_text.first_invalid(originals)))
+        .withColumn("text", F.when(~is_loadable(), F.col("text")))
+        .select("file_name", "part", "line_no", "text", *SOURCE_FIELDS, "fault")
     )

@@ -2,37 +2,53 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse import files
+from tillhouse.functions import csv_text
 from tillhouse.operators.ranking import rank_with_running_total
 from tillhouse.scratch import Scratch
 from tillhouse.sources import deliveries, workbooks
 from tillhouse.sources.headers import MissingColumnError, columns_by_field
+from tillhouse.sources.parquet_parts import read_by_schema
 from tillhouse.sources.schemas import INVOICE_LINES, SOURCE_FIELDS, casts
 from tillhouse.sources.warehouse import export_path
 
+_LINE = ("sheet", *SOURCE_FIELDS, "text", "fault")
 
-def read_invoice_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Read a Parquet, CSV or .xlsx file, or a folder of one kind, as `INVOICE_LINES`.
-
-    All files and sheets are read, and `row_no` ascends through them in name order. Headers may
-    be spelled in any known way; a missing field raises `MissingColumnError`.
-    """
 
-    def holds(suffix: str) -> bool:
-        return path.endswith(suffix) or files.any_matching(spark, f"{path}/*{suffix}")
+def read_source(spark: SparkSession, path: str) -> DataFrame:
+    """Read a Parquet, CSV or .xlsx file, or a folder with any of them, as `INVOICE_LINES`.
 
+    All files and sheets are read, and `row_no` ascends through them in name order. Headers may be
+    spelled in any known way, file by file; a missing field raises `MissingColumnError`. A line that
+    cannot be read in full keeps its original `text` and has a `fault` that says why.
+    """
     if not files.exists(spark, path):
         raise FileNotFoundError(f"There is no source at {path}")
-    if holds(deliveries.SUFFIX):
-        lines = numbered_across_parts(_csv_lines(spark, path))
-    elif holds(workbooks.SUFFIX):
-        lines = numbered_across_parts(workbooks.read_workbooks(spark, path, Scratch(spark)))
-    else:
-        lines = _parquet_lines(spark, path)
-    return lines.selectExpr(*casts(INVOICE_LINES.columns))
+    listed = spark.read.load(path, format="binaryFile", recursiveFileLookup=True).inputFiles()
+    readers = {deliveries.SUFFIX: _csv_lines, workbooks.SUFFIX: _workbook_lines}
+    kinds = [s for s in readers if any(u.endswith(s) or f"{s}/part=" in u for u in listed)]
+    # Parquet files need no suffix, unless there is something else to read.
+    parquet = [uri for uri in listed if uri.endswith(".parquet") or not kinds]
+    parts = [_parquet_lines(stored) for stored in read_by_schema(spark, path, parquet)]
+    parts += [readers[suffix](spark, path) for suffix in kinds]
+    if not parts:
+        raise FileNotFoundError(f"There is no source file in {path}")
+
+    is_numbered = all("row_no" in part.columns for part in parts)
+    position = ["row_no"] if is_numbered else ["part", "line_no"]
+    lines = reduce(DataFrame.unionByName, (part.select(*position, *_LINE) for part in parts))
+    numbered = lines if is_numbered else numbered_across_parts(lines)
+    return numbered.selectExpr(*casts(INVOICE_LINES.columns), "text", "fault")
+
+
+def read_invoice_lines(spark: SparkSession, path: str) -> DataFrame:
+    """`read_source` without the account of what could not be read."""
+    return read_source(spark, path).drop("text", "fault")
 
 
 def source_path(folder: str) -> str:
@@ -45,24 +61,41 @@ def source_in(spark: SparkSession, folder: str) -> DataFrame:
     return read_invoice_lines(spark, source_path(folder))
 
 
-def _parquet_lines(spark: SparkSession, path: str) -> DataFrame:
-    stored = spark.read.parquet(path)
-    columns = {"sheet": F.col("_metadata.file_name"), **columns_by_field(stored, path)}
-    fields = [columns[name].alias(name) for name in INVOICE_LINES.columns if name in columns]
-    if "row_no" in columns:
-        return stored.select(*fields)
-    position = [F.expr("_metadata.file_path AS part"), F.expr("_metadata.row_index + 1 AS line_no")]
-    return numbered_across_parts(stored.select(*fields, *position))
+def _parquet_lines(stored: DataFrame) -> DataFrame:
+    given = columns_by_field(stored, min(stored.inputFiles()))
+    given.setdefault("sheet", F.col("_metadata.file_name"))
+    wanted = {name: kind for name, kind in INVOICE_LINES.columns.items() if name in given}
+    original = {name: F.col(f"original.{name}") for name in SOURCE_FIELDS}
+    return (
+        stored.select(
+            *(given[name].try_cast(kind).alias(name) for name, kind in wanted.items()),
+            F.struct(*(given[name].alias(name) for name in SOURCE_FIELDS)).alias("original"),
+            F.expr("_metadata.file_path AS part"),
+            F.expr("_metadata.row_index + 1 AS line_no"),
+        )
+        .withColumn("fault", csv_text.first_invalid(original))
+        .withColumn("text", F.when(F.isnotnull("fault"), F.to_json("original")))
+    )
 
 
 def _csv_lines(spark: SparkSession, path: str) -> DataFrame:
-    """A malformed line becomes an empty row, so that a load counts it among those it rejects."""
-    parsed = deliveries.Deliveries.in_folder(spark, path, Scratch(spark))
+    parsed = deliveries.Deliveries.in_folder(spark, path, Scratch(spark), csv_text.TOLERANT)
     lacking = parsed.headers.where(F.col("status") == deliveries.REJECTED).first()
     if lacking:
         raise MissingColumnError(lacking["missing_column"], lacking["file_name"])
-    fields = [F.when(F.isnull("fault"), F.col(name)).alias(name) for name in SOURCE_FIELDS]
-    return parsed.lines.select("part", "line_no", F.col("file_name").alias("sheet"), *fields)
+    return parsed.lines.withColumnRenamed("file_name", "sheet")
+
+
+def _workbook_lines(spark: SparkSession, path: str) -> DataFrame:
+    parsed = workbooks.Workbooks.in_folder(spark, path, Scratch(spark), header_row=None)
+    if refused := parsed.books.where(F.col("status") != deliveries.ACCEPTED).first():
+        if refused["error"]:
+            raise ValueError(f"{refused['file_name']} cannot be read: {refused['error']}")
+        raise MissingColumnError(refused["missing_column"], refused["file_name"])
+    part = F.format_string("%s/%s#%05d", F.lit(files.uri(spark, path)), "file_name", "sheet_no")
+    text = F.when(F.isnotnull("fault"), F.to_json("cells"))
+    lines = parsed.rows.withColumnRenamed("row_no", "line_no")
+    return lines.withColumns({"part": part, "text": text})
 
 
 def numbered_across_parts(lines: DataFrame) -> DataFrame:

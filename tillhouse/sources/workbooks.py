@@ -1,138 +1,128 @@
-"""Excel workbooks (.xlsx) as a source.
+"""Excel workbooks (.xlsx) as a source. Cells come as text; headers and types are settled in Spark.
 
-A zipped sheet cannot be split, but the format caps it at about a million rows. So each sheet is
-one task, which streams its cells out as text; headers and types are then settled in Spark.
+A workbook is a file `<name>.xlsx` anywhere under a folder, or `delivery=<name>.xlsx/part=0/<any>`.
 """
 
 from __future__ import annotations
 
-import io
-import posixpath
-from collections.abc import Iterator
-from itertools import islice
-from xml.etree import ElementTree
-from zipfile import ZipFile
+from dataclasses import dataclass
+from datetime import date
+from functools import partial
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.csv_text import parse_time
+from tillhouse import files
+from tillhouse.functions import csv_text
 from tillhouse.scratch import Scratch
-from tillhouse.sources.headers import (
-    MissingColumnError,
-    cell_of,
-    first_missing_field,
-    with_positions,
-)
+from tillhouse.sources import xlsx
+from tillhouse.sources.deliveries import ACCEPTED, REJECTED, delivery_name, is_delivered
+from tillhouse.sources.headers import cell_of, with_positions
 from tillhouse.sources.schemas import SOURCE_FIELDS
 
 SUFFIX = ".xlsx"
+UNREADABLE = "unreadable"
 
 # Day 0 of the two date systems that a workbook may use.
-_EPOCH_1900, _EPOCH_1904 = "1899-12-30", "1904-01-01"
-_LAST_SERIAL_DAY = 2_957_003
-_ROWS_PER_BATCH = 10_000
+_EPOCH_1900, _EPOCH_1904 = date(1899, 12, 30), date(1904, 1, 1)
+_DAY_SECONDS = 86_400
 
-_SHEETS = "part string, sheet string, member string, epoch string, content binary"
-_ROWS = "part string, sheet string, epoch string, line_no long, cells array<string>"
 
+@dataclass(frozen=True)
+class Workbooks:
+    """Workbooks after parsing.
 
-def read_workbooks(spark: SparkSession, path: str, scratch: Scratch) -> DataFrame:
-    """The rows below the header of every sheet: `part`, `sheet`, `line_no` and the eight fields.
-
-    `part` sorts in workbook and then sheet order. A cell of the wrong type reads as null.
+    Attributes:
+        books: Per `file_name`, its `status`, and the `error` that makes it unreadable or the
+            `missing_column` that is on none of its sheets.
+        rows: The rows below the headers of the accepted books: `file_name`, `sheet_no`, `sheet`,
+            `row_no`, all `cells`, the eight typed fields, and a `fault` that is null if all are
+            valid. A field that a sheet lacks is null.
     """
-    books = spark.read.load(path, format="binaryFile", pathGlobFilter=f"*{SUFFIX}")
-    sheets = books.select("path", "content").mapInArrow(_list_sheets, _SHEETS)
-    spread = sheets.repartition(spark.sparkContext.defaultParallelism, "part")
-    rows = scratch.materialize(spread.mapInArrow(_read_sheets, _ROWS))
-    headers = scratch.materialize(
-        rows.groupBy("part")
-        .agg(F.min("line_no").alias("header_line"), F.min_by("cells", "line_no").alias("header"))
-        .transform(with_positions, F.col("header"))
+
+    books: DataFrame
+    rows: DataFrame
+
+    @classmethod
+    def in_folder(
+        cls,
+        spark: SparkSession,
+        folder: str,
+        scratch: Scratch,
+        header_row: int | None = 1,
+        piece_bytes: int = xlsx.PIECE_BYTES,
+    ) -> Workbooks:
+        """Parse every workbook under a folder, or one file. There must be at least one.
+
+        Without a `header_row`, a sheet's header is its first row that holds anything.
+        """
+        path = F.col("_metadata.file_path")
+        name = delivery_name(path, files.absolute_path(spark, folder)).alias("file_name")
+        listed = spark.read.load(folder, format="binaryFile", recursiveFileLookup=True)
+        found = listed.where(is_delivered(path, SUFFIX)).select(name, "content")
+        cut = partial(xlsx.cut_workbooks, piece_bytes=piece_bytes)
+        pieces = found.mapInArrow(cut, xlsx.PIECE_SCHEMA)
+        spread = pieces.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")))
+        rows = scratch.materialize(spread.mapInArrow(xlsx.parse_pieces, xlsx.ROW_SCHEMA))
+        sheets = scratch.materialize(_sheet_headers(rows, header_row))
+        if sheets.isEmpty():
+            raise FileNotFoundError(f"There is no {SUFFIX} file in {folder}")
+        books = _verdicts(sheets)
+        accepted = books.where(F.col("status") == ACCEPTED)
+        return cls(books, _typed(rows, sheets.join(accepted, "file_name", "left_semi")))
+
+
+def _sheet_headers(rows: DataFrame, header_row: int | None) -> DataFrame:
+    row_no = F.col("row_no")
+    candidate = row_no if header_row is None else F.when(row_no == header_row, row_no)
+    return (
+        rows.groupBy("file_name", "sheet_no")
+        .agg(
+            F.max("error").alias("error"),
+            F.min(candidate).alias("header_row"),
+            F.min_by("cells", candidate).alias("header"),
+        )
+        .transform(with_positions, F.coalesce("header", F.array()))
+    )
+
+
+def _verdicts(sheets: DataFrame) -> DataFrame:
+    absent = (F.when(F.max(f"positions.{name}") == 0, name) for name in SOURCE_FIELDS)
+    is_readable = F.max("error").isNull()
+    status = F.when(F.isnotnull("error"), UNREADABLE).when(F.isnull("missing_column"), ACCEPTED)
+    return (
+        sheets.groupBy("file_name")
+        .agg(
+            F.max("error").alias("error"),
+            F.when(is_readable, F.coalesce(*absent)).alias("missing_column"),
+        )
+        .withColumn("status", status.otherwise(REJECTED))
     )
-    lacking = headers.select("part", first_missing_field().alias("field")).dropna().first()
-    if lacking:
-        raise MissingColumnError(lacking["field"], lacking["part"])
 
-    fields = {name: cell_of(name).try_cast(kind) for name, kind in SOURCE_FIELDS.items()}
-    fields["invoice_date"] = _cell_time(cell_of("invoice_date"))
+
+def _typed(rows: DataFrame, sheets: DataFrame) -> DataFrame:
+    is_serial = F.expr("get(numeric, positions.invoice_date - 1)")
+    time = cell_of("invoice_date")
+    serial = F.when(is_serial, _serial_time(time))
+    parsed = {
+        "quantity": csv_text.parse_whole_number(cell_of("quantity")),
+        "price": csv_text.parse_rounded_price(cell_of("price")),
+        "invoice_date": serial.otherwise(csv_text.parse_short_time(time)),
+    }
     return (
-        rows.join(headers, "part")
-        .where("line_no > header_line")
-        .withColumns(fields)
-        .select("part", "sheet", "line_no", *SOURCE_FIELDS)
+        rows.join(sheets, ["file_name", "sheet_no"])
+        .where("row_no > header_row")
+        .withColumns({name: parsed.get(name, cell_of(name)) for name in SOURCE_FIELDS})
+        .withColumn("fault", csv_text.first_invalid({name: cell_of(name) for name in parsed}))
+        .select("file_name", "sheet_no", "sheet", "row_no", "cells", *SOURCE_FIELDS, "fault")
     )
 
 
-def _cell_time(cell: Column) -> Column:
-    """A time written as text, or as days since the workbook's epoch."""
-    days = cell.try_cast("double")
-    seconds = F.when(days.between(0, _LAST_SERIAL_DAY), F.round(days * 86_400).cast("long"))
-    serial = F.col("epoch").cast("timestamp_ntz") + seconds.cast("interval second")
-    return F.coalesce(parse_time(cell), serial)
-
-
-def _list_sheets(books: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for book in (row for batch in books for row in batch.to_pylist()):
-        archive = ZipFile(io.BytesIO(book["content"]))
-        index = ElementTree.fromstring(archive.read("xl/workbook.xml"))
-        links = ElementTree.fromstring(archive.read("xl/_rels/workbook.xml.rels"))
-        targets = {link.get("Id"): link.get("Target") for link in links}
-        uses_1904 = any(p.get("date1904") in ("1", "true") for p in index.iterfind("{*}workbookPr"))
-        for number, sheet in enumerate(index.iterfind("{*}sheets/{*}sheet")):
-            link = next(value for key, value in sheet.attrib.items() if key.endswith("}id"))
-            entry = {
-                "part": f"{book['path']}#{number:05d}",
-                "sheet": sheet.get("name"),
-                "member": posixpath.join("/xl", targets[link]).lstrip("/"),
-                "epoch": _EPOCH_1904 if uses_1904 else _EPOCH_1900,
-                "content": book["content"],
-            }
-            yield pa.RecordBatch.from_pylist([entry])
-
-
-def _read_sheets(sheets: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for sheet in (row for batch in sheets for row in batch.to_pylist()):
-        labels = {name: sheet[name] for name in ("part", "sheet", "epoch")}
-        rows = _sheet_rows(ZipFile(io.BytesIO(sheet["content"])), sheet["member"])
-        while batch := list(islice(rows, _ROWS_PER_BATCH)):
-            yield pa.RecordBatch.from_pylist([{**labels, **row} for row in batch])
-
-
-def _sheet_rows(archive: ZipFile, member: str) -> Iterator[dict]:
-    """The sheet's rows that hold anything, with their cells as text."""
-    shared = [_rich_text(item) for item in _elements(archive, "xl/sharedStrings.xml", "si")]
-    for line_no, row in enumerate(_elements(archive, member, "row"), start=1):
-        cells: list[str | None] = []
-        for cell in row.iterfind("{*}c"):
-            cells += [None] * (_column_index(cell.get("r", "")) - len(cells))
-            kind, value = cell.get("t"), cell.findtext("{*}v")
-            if kind == "s" and value:
-                value = shared[int(value)]
-            elif kind == "inlineStr":
-                value = "".join(map(_rich_text, cell.iterfind("{*}is")))
-            cells.append(value if value and kind != "e" else None)
-        if any(cells):
-            yield {"line_no": line_no, "cells": cells}
-
-
-def _elements(archive: ZipFile, member: str, tag: str) -> Iterator[ElementTree.Element]:
-    if member not in archive.namelist():
-        return
-    with archive.open(member) as document:
-        for _, element in ElementTree.iterparse(document):
-            if element.tag.endswith(f"}}{tag}"):
-                yield element
-                element.clear()
-
-
-def _rich_text(item: ElementTree.Element) -> str:
-    return "".join(run.text or "" for path in ("{*}t", "{*}r/{*}t") for run in item.iterfind(path))
-
-
-def _column_index(address: str) -> int:
-    """0 for 'A7', 26 for 'AA7', and -1 for a cell without an address."""
-    letters = address.rstrip("0123456789")
-    return sum((ord(letter) - 64) * 26**power for power, letter in enumerate(letters[::-1])) - 1
+def _serial_time(days: Column) -> Column:
+    """A number of days since the workbook's day 0, to the second, within the years 1 to 9999."""
+    shift = F.when(F.col("from_1904"), (_EPOCH_1904 - _EPOCH_1900).days).otherwise(0)
+    seconds = F.round(days.try_cast("decimal(30,22)") * _DAY_SECONDS).cast("long")
+    seconds += shift * _DAY_SECONDS
+    first, last = ((day - _EPOCH_1900).days * _DAY_SECONDS for day in (date.min, date.max))
+    valid = F.when(seconds.between(first, last + _DAY_SECONDS - 1), seconds)
+    return F.lit(_EPOCH_1900.isoformat()).cast("timestamp_ntz") + valid.cast("interval second")
