@@ -2,17 +2,23 @@ import pytest
 
 from tests.support.compare import assert_same_rows, rows_of, run_sql, tuples_of
 from tests.support.faults import stopped_at
-from tests.support.tables import day, fact, key_of, line, product
+from tests.support.metrics import recorded_steps
+from tests.support.tables import HEADER, day, fact, key_of, line, product, write_csv, write_table
+from tillhouse import Warehouse
 from tillhouse.functions.dates import DayRange
+from tillhouse.plans.dashboard.leaders import top_products
 from tillhouse.plans.intake.cleaning import LINE_QUARANTINE, source_row_keys
 from tillhouse.plans.intake.quality import SourceCounts, count_repeated_keys, grade
 from tillhouse.plans.load import sql
+from tillhouse.plans.load.delivered import load_deliveries
 from tillhouse.plans.load.dimensions import dim_location_extend
 from tillhouse.plans.load.facts import LINE_COLUMNS
 from tillhouse.plans.load.loader import LoadOptions, load_late_lines, run_load
 from tillhouse.plans.load.mark import pending_ranges, read_mark
 from tillhouse.plans.upkeep.integrity import check_integrity
+from tillhouse.scratch import Scratch
 from tillhouse.sources import schemas
+from tillhouse.sources.deliveries import Deliveries
 from tillhouse.sources.invoices import source_path
 
 SOURCE = [
@@ -30,8 +36,7 @@ def load(warehouse, **options):
 
 
 def assert_sound(warehouse):
-    assert tuples_of(check_integrity(warehouse).where("violations > 0")) == []
-    assert warehouse.facts().join(warehouse.read(schemas.DIM_DATE), "date_id", "anti").isEmpty()
+    assert tuples_of(check_integrity(warehouse, dates=True).where("violations > 0")) == []
 
 
 @pytest.mark.parametrize(
@@ -91,8 +96,60 @@ def test_a_failed_check_blocks_the_load_unless_incomplete_lines_may_be_skipped(w
 
     load(warehouse, strict=False)
     assert tuples_of(warehouse.facts(), "source_row_key") == KEYS
-    quarantined = tuples_of(warehouse.read(LINE_QUARANTINE), "row_no", "description", "reason")
-    assert quarantined == [(6, "Blue mug", "missing_required_value")]
+    quarantine = warehouse.read(LINE_QUARANTINE)
+    quarantined = tuples_of(quarantine, "run_id", "row_no", "description", "reason")
+    assert quarantined == [(run, 6, "Blue mug", "missing_required_value") for run in (1, 2)]
+    checks = warehouse.read(schemas.ETL_QUALITY_CHECK).where("check_name LIKE 'required%'")
+    assert tuples_of(checks, "observed_value", "status") == [(1, "failed"), (1, "warning")]
+
+
+def test_unreadable_csv_lines_stay_in_quarantine_with_text_and_reason(spark, tmp_path):
+    # The faulty lines are made up for the test.
+    good = "1,A,Mug,2,2024-01-05,1.50,7,Norland"
+    faulty = {good.replace("1.50", "free"): "invalid_price", "1,A": "wrong_field_count"}
+    warehouse = Warehouse.trial(spark)
+    run_load(warehouse, write_csv(tmp_path / "a.csv", [HEADER, good, *faulty]))
+    run_load(warehouse, write_csv(tmp_path / "b.csv", [HEADER, good]))
+    assert dict(tuples_of(warehouse.read(LINE_QUARANTINE), "text", "reason")) == faulty
+
+
+def test_a_part_that_lacks_a_column_fails_before_the_mark_moves(spark, tmp_path):
+    narrow = {name: kind for name, kind in schemas.SOURCE_FIELDS.items() if name != "customer_id"}
+    write_table(tmp_path / "a.parquet", schemas.SOURCE_FIELDS, SOURCE)
+    write_table(tmp_path / "b.parquet", narrow, SOURCE)
+    warehouse = Warehouse.trial(spark)
+    with pytest.raises(ValueError, match="b.parquet has no column for customer_id"):
+        run_load(warehouse, str(tmp_path))
+    assert read_mark(warehouse) is None
+
+
+def test_a_load_scans_its_source_five_times_and_shuffles_few_stored_keys(
+    spark, warehouse_of, configure
+):
+    configure({"spark.sql.maxMetadataStringLength": "2000"})
+    undated = fact(None, source_row_key=key_of(SOURCE[2]))
+    misdated = fact(-9, source_row_key=key_of(SOURCE[3]))
+    stored = [*[fact(1)] * 20_000, undated, misdated]
+    warehouse = warehouse_of(invoice_lines=SOURCE, fact_sales=stored)
+    with recorded_steps(spark) as steps:
+        assert load(warehouse).record.inserted_fact_rows == len(SOURCE) - 2
+    assert 3 <= sum("invoice_lines" in step.description for step in steps) <= 5
+    assert 0 < max(step.rows for step in steps if step.description.startswith("Exchange")) < 50
+
+
+def test_delivered_products_are_costed_with_resent_lines_counted_once(spark, tmp_path):
+    cheap, dear = (f"1,NEW,Pan,1,1/2/2024 9:00,{price},7,Norland" for price in (10, 100))
+    warehouse, costs = Warehouse(spark, str(tmp_path / "warehouse")), set()
+    for names in (["a", "a again"], ["a once more"]):
+        write_csv(tmp_path / "landing" / "b.csv", [HEADER, dear])
+        for name in names:
+            write_csv(tmp_path / "landing" / f"{name}.csv", [HEADER, cheap])
+        parsed = Deliveries.in_folder(spark, str(tmp_path / "landing"), Scratch(spark))
+        load_deliveries(warehouse, parsed)
+        costs.update(tuples_of(warehouse.read(schemas.DIM_PRODUCT), "unit_cost"))
+    ((cost,),) = costs
+    assert 0.4 * 55 <= cost <= 0.7 * 55
+    assert set(tuples_of(top_products(spark, warehouse.root), "profit")) == {(110 - 2 * cost,)}
 
 
 def test_an_error_is_logged_and_raised(warehouse_of):

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support.compare import tuples_of
+from tillhouse.operators.bit_filter import possibly_among
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.joins import look_up, unseen_rows, upsert
 from tillhouse.operators.ranking import exact_median, number_copies, rank_with_running_total
@@ -117,3 +118,10 @@ def test_lookup_of_a_hot_key_is_split_when_it_cannot_be_broadcast(spark, configu
     wrong = counted.where("coalesce(count, 0) != if(id % 3 = 0, 30000, 1)")
     assert "skew=true" in executed_plan(wrong)
     assert wrong.isEmpty()
+
+
+@pytest.mark.parametrize("words, most_passing", [(4, 30_000), (1000, 1100), (1 << 21, 1000)])
+def test_a_bit_filter_of_any_size_passes_every_wanted_key(spark, words, most_passing):
+    rows = spark.range(30_000).selectExpr("id", "string(id) AS key")
+    passing = possibly_among(rows, rows.where("id % 30 = 0"), "key", words)
+    assert passing.where("id % 30 = 0").count() == 1000 <= passing.count() <= most_passing

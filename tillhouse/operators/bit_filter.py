@@ -16,8 +16,8 @@ def possibly_among(
     """All `rows` whose `key` is among those of `wanted`, and few others, without shuffling them.
 
     Each key sets a few bits in one of `words` 64-bit words. Only words with a bit set are
-    broadcast, so never more than `words` pairs of numbers, whatever the size of `wanted`. By default
-    about 1% of the other rows pass for ten million keys; far beyond that, all of them do.
+    broadcast, so never more than `words` pairs of numbers, whatever the size of `wanted`. By
+    default about 1% of the other rows pass for ten million keys; far beyond that, all of them do.
     """
     word = F.pmod(F.xxhash64(key), F.lit(words))
     places = (f"int(shiftright(xxhash64({key}), {58 - 6 * n}) & 63)" for n in range(_BITS_PER_KEY))

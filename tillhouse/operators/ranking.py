@@ -99,16 +99,16 @@ def rank_with_running_total(rows: DataFrame, order: Sequence[Column], amount: st
     )
 
 
-def exact_median(rows: DataFrame, group: str, value: str) -> DataFrame:
+def exact_median(rows: DataFrame, group: str, value: str, weight: str | None = None) -> DataFrame:
     """Per group, its `row_count` and the `median` of a non-null decimal `value`.
 
     Equal values are counted before the shuffle, so the work per group follows its number of
-    distinct values and not its number of rows.
+    distinct values and not its number of rows. A row stands for as many as its `weight` says.
     """
     whole = Window.partitionBy(group)
     histogram = (
         rows.groupBy(group, value)
-        .count()
+        .agg((F.sum(weight) if weight else F.count("*")).alias("count"))
         .select(
             group,
             value,

@@ -17,10 +17,10 @@ from tillhouse.sources.invoices import source_in
 _MEDIAN_PRICE = "decimal(11,3)"
 
 
-def product_costs(lines: DataFrame) -> DataFrame:
+def product_costs(lines: DataFrame, weight: str | None = None) -> DataFrame:
     """Per product, the exact median price of its clean lines, returns included, and its cost."""
     return (
-        exact_median(lines, "stock_code", "price")
+        exact_median(lines, "stock_code", "price", weight)
         .select(
             "stock_code",
             F.col("row_count").alias("line_count"),

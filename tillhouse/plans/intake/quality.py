@@ -65,11 +65,15 @@ class SourceCounts:
         return sum(self.clean_by_day.get(day, 0) for day in days)
 
 
-def fault_counts(is_clean: Column) -> list[Column]:
-    """Aggregates: the lines that count as clean, and the faults found among them."""
+def fault_counts(is_clean: Column, needs_values: Column | None = None) -> list[Column]:
+    """Aggregates: the lines that count as clean, and the faults found among them.
+
+    Missing values are counted wherever a line `needs_values`, if that is given.
+    """
+    gaps = F.when(is_clean if needs_values is None else needs_values, rules.missing_values())
     return [
         F.count_if(is_clean).alias("clean_rows"),
-        or_zero(F.sum(F.when(is_clean, rules.missing_values()))).alias("missing_values"),
+        or_zero(F.sum(gaps)).alias("missing_values"),
         F.count_if(is_clean & rules.is_unmarked_negative()).alias("negative_non_returns"),
     ]
 
@@ -86,13 +90,13 @@ def overall_status(set_aside: Column) -> Column:
 def count_source(source: DataFrame, strict: bool = True) -> SourceCounts:
     """Count a source's lines and faults.
 
-    A priced line without invoice, product or time is lost revenue. If `strict`, it counts as a
-    clean line with missing values, which fails a check; otherwise it is merely rejected.
+    A priced line without invoice, product or time is lost revenue, and its missing values are
+    always counted. If `strict`, it counts as a clean line; otherwise as a rejected one.
     """
     is_clean = rules.is_priced() if strict else rules.is_loadable()
     days = (
         source.groupBy(rules.invoice_day().alias("day"))
-        .agg(F.count("*").alias("source_rows"), *fault_counts(is_clean))
+        .agg(F.count("*").alias("source_rows"), *fault_counts(is_clean, rules.is_priced()))
         .collect()
     )
     totals = ("source_rows", "clean_rows", "missing_values", "negative_non_returns")
@@ -106,8 +110,9 @@ def count_repeated_keys(keyed_lines: DataFrame) -> int:
     return keyed_lines.selectExpr("count(*) - count(DISTINCT source_row_key)").first()[0]
 
 
-def grade(counts: SourceCounts, repeated_keys: int) -> list[Check]:
+def grade(counts: SourceCounts, repeated_keys: int, strict: bool = True) -> list[Check]:
     """The outcome of each check. A failed one blocks a load; a warning does not."""
+    for_gaps = FAILED if strict else WARNING
 
     def check(name: str, observed: int, if_none: str = PASSED, if_any: str = PASSED) -> Check:
         return Check(name, observed, if_any if observed else if_none, CHECK_DETAILS[name])
@@ -115,7 +120,7 @@ def grade(counts: SourceCounts, repeated_keys: int) -> list[Check]:
     return [
         check("clean_rows_available", counts.clean_rows, if_none=FAILED),
         check("unique_source_row_keys", repeated_keys, if_any=FAILED),
-        check("required_fact_values_present", counts.missing_values, if_any=FAILED),
+        check("required_fact_values_present", counts.missing_values, if_any=for_gaps),
         check("rejected_source_rows", counts.source_rows - counts.clean_rows, if_any=WARNING),
         check("negative_quantities_marked_as_returns", counts.negative_non_returns, if_any=WARNING),
     ]

@@ -19,10 +19,11 @@ def load_deliveries(warehouse: Warehouse, parsed: Deliveries) -> DataFrame:
 
     A failed file holds up no other and can be sent again once it is mended, so the mark plays
     no part. Identical lines are numbered per file, which gives a resent line the same key.
+    A product without a cost gets one from the released lines, with resent ones counted once.
     """
     gate_deliveries(warehouse, parsed)
     lines = clean(numbered_across_parts(warehouse.read(RELEASED_LINES)))
-    return append_lines(warehouse, lines, within=["file_name"])
+    return append_lines(warehouse, lines, within=["file_name"], cost_new=True)
 
 
 def csv_delivery_load(spark: SparkSession, folder: str) -> DataFrame:

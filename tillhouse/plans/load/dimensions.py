@@ -7,6 +7,7 @@ which follow the latest source.
 from __future__ import annotations
 
 from functools import partial
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from tillhouse.functions.money import or_zero
 from tillhouse.operators.joins import unseen_rows, upsert
 from tillhouse.plans.intake.cleaning import clean
 from tillhouse.plans.intake.costs import product_costs
-from tillhouse.scratch import materialize
+from tillhouse.scratch import Scratch, materialize
 from tillhouse.session import run_together
 from tillhouse.sources.invoices import source_in
 from tillhouse.sources.schemas import DIM_CUSTOMER, DIM_DATE, DIM_LOCATION, DIM_PRODUCT
@@ -49,9 +50,9 @@ def date_rows(lines: DataFrame) -> DataFrame:
     return lines.select("date_id").distinct().withColumns(calendar_attributes())
 
 
-def merged_products(stored: DataFrame, lines: DataFrame) -> DataFrame:
+def merged_products(stored: DataFrame, lines: DataFrame, weight: str | None = None) -> DataFrame:
     """The product dimension after taking in the lines, with the `action` on each product."""
-    costs = product_costs(lines).select("stock_code", "unit_cost")
+    costs = product_costs(lines, weight).select("stock_code", "unit_cost")
     incoming = product_rows(lines).join(costs, "stock_code")
     return upsert(stored, incoming, ["stock_code"], overwrite=["description", "unit_cost"])
 
@@ -61,10 +62,10 @@ def location_ids(locations: DataFrame) -> DataFrame:
     return locations.groupBy("country").agg(F.min("location_id").alias("location_id"))
 
 
-def upsert_products(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
+def upsert_products(warehouse: Warehouse, lines: DataFrame, weight: str | None = None) -> DataFrame:
     """Store and return the `merged_products` as the new version of the dimension."""
     products = warehouse.table(DIM_PRODUCT)
-    return products.replace(merged_products(products.read_or_empty(), lines))
+    return products.replace(merged_products(products.read_or_empty(), lines, weight))
 
 
 def add_products(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
@@ -73,6 +74,14 @@ def add_products(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
     return _add_unseen(warehouse.table(DIM_PRODUCT), uncosted, "stock_code")
 
 
+def cost_uncosted_products(warehouse: Warehouse, lines: DataFrame) -> None:
+    """Give the stored products that have no cost the one that these lines' prices suggest."""
+    products = warehouse.table(DIM_PRODUCT)
+    uncosted = products.read().where("unit_cost IS NULL").drop("unit_cost")
+    if not uncosted.isEmpty():
+        products.update(uncosted.join(product_costs(lines), "stock_code"))
+
+
 def add_customers(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
     return _add_unseen(warehouse.table(DIM_CUSTOMER), customer_rows(lines), "customer_id")
 
@@ -97,9 +106,29 @@ def update_dimensions(warehouse: Warehouse, lines: DataFrame, recost: bool) -> N
     """Make sure that every line finds its four dimension rows.
 
     With `recost`, the lines are a whole source and set their products' descriptions and costs.
+    They are read once, into one row per price of a product, country of a customer, and day.
     """
-    steps = (upsert_products if recost else add_products, add_customers, add_dates, add_locations)
-    run_together(warehouse.spark, *(partial(step, warehouse, lines) for step in steps))
+    grains = [["stock_code", "description", "price"], ["customer_id", "country"], ["day"]]
+    reduced = (
+        lines.withColumn("day", F.col("date_id"))
+        .groupingSets(grains, *chain(*grains))
+        .agg(
+            F.min("row_no").alias("row_no"),
+            F.min("date_id").alias("date_id"),
+            F.count("*").alias("line_count"),
+        )
+    )
+    write_products = partial(upsert_products, weight="line_count") if recost else add_products
+    with Scratch(warehouse.spark) as scratch:
+        summary = scratch.materialize(reduced)
+        products, customers, days = (summary.where(F.isnotnull(grain[0])) for grain in grains)
+        run_together(
+            warehouse.spark,
+            partial(write_products, warehouse, products),
+            partial(add_customers, warehouse, customers),
+            partial(add_locations, warehouse, customers),
+            partial(add_dates, warehouse, days),
+        )
 
 
 def _flagged(stored: DataFrame, added: DataFrame) -> DataFrame:

@@ -10,9 +10,11 @@ from pyspark.sql import DataFrame
 from tillhouse.functions.dates import Days
 from tillhouse.functions.facts import profit_at
 from tillhouse.functions.lines import line_revenue
+from tillhouse.operators.bit_filter import possibly_among
 from tillhouse.operators.joins import look_up, unseen_rows
 from tillhouse.plans.intake.cleaning import with_keys
-from tillhouse.plans.load.dimensions import location_ids, update_dimensions
+from tillhouse.plans.load.dimensions import cost_uncosted_products, location_ids, update_dimensions
+from tillhouse.scratch import Scratch
 from tillhouse.session import run_together
 from tillhouse.sources.schemas import DIM_LOCATION, DIM_PRODUCT, FACT_SALES
 from tillhouse.sources.tables import Table
@@ -55,10 +57,13 @@ def days_of(lines: DataFrame) -> list[date]:
 def not_yet_stored(keyed_lines: DataFrame, table: Table, days: Days) -> DataFrame:
     """The lines, all dated on `days`, whose key is not in the table.
 
-    A key covers the line's time, so stored rows of other days cannot match and are skipped.
-    Keys barely compress, which makes Spark underrate them; the hint rules out a broadcast.
+    A key covers the line's time, so stored rows of other days cannot match and are skipped. The
+    rest, and all of an export, pass a filter of the lines' keys first, so that the shuffle follows
+    the new lines and not the history. Give lines that are cheap to read twice.
     """
-    return unseen_rows(keyed_lines, table.read_or_empty(days).hint("merge"), ["source_row_key"])
+    stored = possibly_among(table.read_or_empty(days), keyed_lines, "source_row_key")
+    # Keys barely compress, which makes Spark underrate them; the hint rules out a broadcast.
+    return unseen_rows(keyed_lines, stored.hint("merge"), ["source_row_key"])
 
 
 def new_facts(warehouse: Warehouse, keyed_lines: DataFrame, days: Days) -> DataFrame:
@@ -75,17 +80,25 @@ def new_facts(warehouse: Warehouse, keyed_lines: DataFrame, days: Days) -> DataF
     )
 
 
-def append_lines(warehouse: Warehouse, lines: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+def append_lines(
+    warehouse: Warehouse, lines: DataFrame, within: Sequence[str] = (), cost_new: bool = False
+) -> DataFrame:
     """Append and return facts for the clean lines that are not stored, whatever the mark says.
 
-    Missing dimension rows are added first, and costs stay as the dimension has them. If lines
-    are numbered `within` some columns, those that end up with the same key count once.
+    Missing dimension rows are added first. Known costs stay as the dimension has them; with
+    `cost_new`, products that have none get one from these lines. If lines are numbered `within`
+    some columns, those that end up with the same key count once.
     """
-    keyed, days, _ = run_together(
-        warehouse.spark,
-        lambda: with_keys(lines, within).select(*FACT_INPUTS),
-        lambda: days_of(lines),
-        lambda: update_dimensions(warehouse, lines, recost=False),
-    )
-    facts = new_facts(warehouse, keyed.distinct() if within else keyed, days)
-    return warehouse.table(FACT_SALES).append(facts)
+    with Scratch(warehouse.spark) as scratch:
+
+        def store_keyed() -> DataFrame:
+            keyed = with_keys(lines, within).select(*FACT_INPUTS)
+            return scratch.materialize(keyed.distinct() if within else keyed)
+
+        keyed, _ = run_together(
+            warehouse.spark, store_keyed, lambda: update_dimensions(warehouse, lines, recost=False)
+        )
+        if cost_new:
+            cost_uncosted_products(warehouse, keyed)
+        table = warehouse.table(FACT_SALES).pinned()
+        return table.append(new_facts(warehouse, keyed, days_of(keyed)))

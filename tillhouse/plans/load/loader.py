@@ -30,7 +30,7 @@ from tillhouse.plans.load.facts import FACT_INPUTS, append_lines, new_facts
 from tillhouse.plans.load.mark import pending_ranges, read_mark, write_mark
 from tillhouse.scratch import Scratch
 from tillhouse.session import run_together
-from tillhouse.sources.invoices import read_invoice_lines
+from tillhouse.sources.invoices import read_invoice_lines, read_source
 from tillhouse.sources.schemas import FACT_SALES, FAILED
 from tillhouse.sources.warehouse import Warehouse
 
@@ -42,8 +42,8 @@ class LoadOptions:
     Attributes:
         chunk_days: The most days to load before moving the mark; 0 means all.
         backfill: Go on, chunk after chunk, until the source is used up.
-        strict: Fail if a priced line lacks its invoice, product or time. Otherwise such lines
-            are quarantined with the other rejects and the rest is loaded.
+        strict: Fail if a priced line lacks its invoice, product or time. Otherwise that is a
+            warning and the rest is loaded. Either way such lines are quarantined with the rejects.
     """
 
     chunk_days: int = 0
@@ -83,7 +83,7 @@ def run_load(
     spark, chunks = warehouse.spark, []
     with logged_run(warehouse, source_path) as record, Scratch(spark) as scratch:
         source, mark = run_together(
-            spark, partial(read_invoice_lines, spark, source_path), partial(read_mark, warehouse)
+            spark, partial(read_source, spark, source_path), partial(read_mark, warehouse)
         )
         counts, pending = run_together(
             spark,
@@ -94,8 +94,8 @@ def run_load(
         due = {days: counts.clean_in(days) for days in (ranges if options.backfill else ranges[:1])}
         _record_counts(record, counts, mark, due)
 
-        checks = grade(counts, count_repeated_keys(pending))
-        if _admit(warehouse, record, source, checks, options) and due:
+        checks = grade(counts, count_repeated_keys(pending), options.strict)
+        if _admit(warehouse, record, source, checks) and due:
             for chunk in _store_facts(warehouse, pending, due, scratch):
                 if on_stored:
                     on_stored(record, chunk)
@@ -126,17 +126,12 @@ def _record_counts(
     record.last_source_date = max(by_day, default=None)
 
 
-def _admit(
-    warehouse: Warehouse,
-    record: RunRecord,
-    source: DataFrame,
-    checks: list[Check],
-    options: LoadOptions,
-) -> bool:
-    """Log the checks, update the dimensions unless one failed, and tell whether to go on."""
-    steps = [partial(log_checks, warehouse, record.run_id, checks)]
-    if not options.strict:
-        steps.append(partial(quarantine_rejects, warehouse, source))
+def _admit(warehouse: Warehouse, record: RunRecord, source: DataFrame, checks: list[Check]) -> bool:
+    """Log checks and rejects, update the dimensions unless a check failed, and tell if none did."""
+    steps = [
+        partial(log_checks, warehouse, record.run_id, checks),
+        partial(quarantine_rejects, warehouse, source, record.run_id),
+    ]
     if failed := [check.check_name for check in checks if check.status == FAILED]:
         record.error_message = f"Blocked by failed quality checks: {', '.join(failed)}"
     else:
@@ -149,7 +144,7 @@ def _store_facts(
     warehouse: Warehouse, keyed_lines: DataFrame, due: Mapping[DayRange, int], scratch: Scratch
 ) -> Iterator[StoredChunk]:
     """Append the new facts of each range, given with its number of lines, pausing after each."""
-    table, is_staged = warehouse.table(FACT_SALES), len(due) > 1
+    table, is_staged = warehouse.table(FACT_SALES).pinned(), len(due) > 1
     facts = new_facts(warehouse, keyed_lines, [day for days in due for day in days])
     if is_staged:
         # Joined once and laid out by day, so that each range only has to copy its own rows.

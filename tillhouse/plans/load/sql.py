@@ -127,8 +127,12 @@ invoice_lines AS (
 keyed_per_file AS (
     SELECT * REPLACE (left(source_row_key, 33)
         || row_number() OVER (PARTITION BY sheet, identity) - 1 AS source_row_key)
-    FROM keyed)
-SELECT DISTINCT {_FACT_COLUMNS} FROM keyed_per_file LEFT JOIN dim_product USING (stock_code)
+    FROM keyed),
+product_costs AS (
+    WITH kept AS (SELECT DISTINCT source_row_key, stock_code, price FROM keyed_per_file), {COSTS}
+    SELECT stock_code, coalesce(dim_product.unit_cost, costs.unit_cost) AS unit_cost
+    FROM costs LEFT JOIN dim_product USING (stock_code))
+SELECT DISTINCT {_FACT_COLUMNS} FROM keyed_per_file JOIN product_costs USING (stock_code)
 WHERE source_row_key NOT IN (SELECT source_row_key FROM fact_sales)
 """
 

@@ -58,13 +58,14 @@ def run_nightly(
     source: str,
     threshold: float = DROP_THRESHOLD_POINTS,
     send: Sender | None = None,
+    options: LoadOptions = LoadOptions(),
 ) -> NightlyResult:
     """Run the three jobs in order. A rerun after a stop doubles no fact and no alert.
 
-    Nobody is there to mend a source at night, so incomplete lines are quarantined and the rest
-    is loaded. If the forecast fails, the alerts are still raised before its error is.
+    A load that a failed check blocks is logged as failed, and the forecast and the alerts go on
+    from the stored facts. If the forecast fails, the alerts are still raised before its error is.
     """
-    load = run_load(warehouse, source, LoadOptions(strict=False))
+    load = run_load(warehouse, source, options)
     try:
         forecast = publish_forecast(warehouse)
     finally:

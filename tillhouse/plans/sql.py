@@ -7,6 +7,7 @@ from tillhouse.plans.sql_parts import (
     KEYED,
     LATEST_RUN,
     MARK,
+    PRICED,
     TODAY,
     TOP_MARGIN_DROPS,
     WEEKLY,
@@ -14,17 +15,19 @@ from tillhouse.plans.sql_parts import (
 
 # The inner statement sees `fact_sales` and `dim_product` as they are after the load.
 SCHEDULED_DAILY_RUN = f"""
-WITH {KEYED}, {COSTS},
+WITH {KEYED}, {COSTS}, {PRICED},
+admitted AS (SELECT * FROM keyed WHERE NOT EXISTS (SELECT * FROM priced WHERE gaps > 0)),
 appended AS (
     SELECT stock_code, date_id, is_return, revenue, revenue - unit_cost * quantity AS profit
-    FROM keyed JOIN costs USING (stock_code)
+    FROM admitted JOIN costs USING (stock_code)
     WHERE coalesce(date_id > {MARK}, true)
         AND source_row_key NOT IN (SELECT source_row_key FROM fact_sales)),
 facts_after AS (
     SELECT stock_code, date_id, is_return, revenue, profit FROM fact_sales
     UNION ALL SELECT * FROM appended),
 products_after AS (
-    SELECT stock_code, '' AS description FROM dim_product UNION SELECT stock_code, '' FROM kept)
+    SELECT stock_code, '' AS description FROM dim_product
+    UNION SELECT stock_code, '' FROM admitted)
 SELECT * FROM (
     WITH fact_sales AS (SELECT * FROM facts_after), dim_product AS (SELECT * FROM products_after),
     published AS ({FORECAST_PUBLISH}), {LATEST_RUN},
