@@ -1,4 +1,6 @@
 import json
+import time
+from pathlib import Path
 from unittest.mock import patch
 
 import pytest
@@ -10,10 +12,14 @@ from tillhouse import Warehouse
 from tillhouse.plans.alerts.dispatch import ALERT_OUTBOX, raise_alerts
 from tillhouse.plans.alerts.margins import margin_alerts
 from tillhouse.plans.alerts.webhook import webhook_sender
-from tillhouse.plans.alerts.wording import WRITER_SETTING, alert_written_recommendations
+from tillhouse.plans.alerts.wording import (
+    TIME_LIMIT_SETTING,
+    WRITER_SETTING,
+    alert_written_recommendations,
+)
 from tillhouse.plans.nightly import run_nightly
 from tillhouse.sources.invoices import source_path
-from tillhouse.sources.schemas import ALERT_LOG, DIM_PRODUCT, FACT_SALES
+from tillhouse.sources.schemas import ALERT_LOG, DIM_PRODUCT, ETL_QUALITY_CHECK, FACT_SALES
 
 FORECAST = {"forecast_run": [forecast_run()], "forecast_sales": [forecast_row("A")]}
 HALVED = (1000, 500, 1000, 250)
@@ -90,6 +96,32 @@ def test_margin_alerts_need_no_forecast_tables(spark, warehouse_of):
     assert tuples_of(raise_alerts(warehouse), "alert_type") == [("margin_drop",)]
 
 
+@pytest.mark.parametrize("table", FORECAST)
+def test_margin_alerts_survive_an_unreadable_forecast(warehouse_of, table):
+    warehouse = warehouse_of(**two_weeks(A=HALVED), **FORECAST)
+    Path(warehouse.root, f"{table}.parquet").write_text("Damaged on purpose for the test")
+    assert tuples_of(raise_alerts(warehouse), "alert_type") == [("margin_drop",)]
+
+
+def test_both_alerts_are_worded_exactly_so(warehouse_of):
+    risk = forecast_row("A", forecast_revenue=1234.5, expected_change_pct=-30.25)
+    warehouse = warehouse_of(**two_weeks(A=HALVED), **FORECAST | {"forecast_sales": [risk]})
+    assert dict(tuples_of(raise_alerts(warehouse), "alert_type", "message")) == {
+        "margin_drop": "Product A (Old A) margin dropped from 50.0% to 25.0% week over week. "
+        "Consider reviewing pricing, discounting, or supplier cost for this item.",
+        "forecast_demand_drop": "Product A (Old A) is forecast to generate £1,234 next week, a "
+        "-30.2% change from its recent four-week average. Model confidence: 80%. Review demand, "
+        "stock, and promotion plans.",
+    }
+
+
+def test_a_writer_that_hangs_holds_up_no_alert(warehouse_of, configure):
+    configure({TIME_LIMIT_SETTING: "0.2"})
+    warehouse = warehouse_of(**two_weeks(A=HALVED))
+    raised = raise_alerts(warehouse, writer=lambda _: time.sleep(90) or "Late")
+    assert raised.first().message.startswith("Product A (Old A) margin dropped")
+
+
 def test_a_writer_words_what_it_can_and_the_rest_keeps_the_fixed_text(spark, folder_of, configure):
     # A stand-in for a language model; its reply is made up for the test.
     def writer(prompt: str) -> str:
@@ -134,3 +166,13 @@ def test_a_night_whose_forecast_fails_still_alerts_and_its_rerun_doubles_nothing
     summary = run_nightly(warehouse, source).summary().first()
     assert (summary.inserted_rows, summary.sku_count, summary.new_margin_alerts) == (0, 1, 0)
     assert (warehouse.facts().count(), warehouse.read(ALERT_LOG).count()) == (13, 1)
+
+
+def test_a_night_whose_load_is_blocked_logs_why_and_still_alerts(warehouse_of):
+    source = [line(12), line(12, invoice_no=None, stock_code=None)]
+    warehouse = warehouse_of(**two_weeks(A=HALVED), invoice_lines=source)
+    night = run_nightly(warehouse, source_path(warehouse.root))
+    (failed,) = warehouse.read(ETL_QUALITY_CHECK).where("status = 'failed'").collect()
+    assert (failed.check_name, failed.observed_value) == ("required_fact_values_present", 2)
+    assert (night.load.record.status, warehouse.facts().count()) == ("failed", 2)
+    assert tuples_of(night.alerts, "alert_type") == [("margin_drop",)]

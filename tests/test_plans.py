@@ -5,8 +5,9 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from tests.support.metrics import recorded_steps
 from tillhouse import Warehouse
-from tillhouse.plans.alerts.hindsight import margin_alert_replay
+from tillhouse.plans.alerts.hindsight import demand_alert_outcomes, margin_alert_replay
 from tillhouse.plans.alerts.margins import margin_alert_messages
 from tillhouse.plans.dashboard import customers, headlines, leaders, outlook, returns
 from tillhouse.plans.forecast.backtests import forecast_history_replay
@@ -15,7 +16,9 @@ from tillhouse.plans.forecast.history import history_in
 from tillhouse.plans.intake.cleaning import clean, clean_invoice_lines, with_keys
 from tillhouse.plans.load.audit import load_audit_history
 from tillhouse.plans.load.facts import new_facts
+from tillhouse.plans.upkeep.restatement import restated
 from tillhouse.sources.invoices import source_in
+from tillhouse.sources.schemas import DIM_PRODUCT
 
 
 @pytest.fixture(autouse=True)
@@ -61,6 +64,14 @@ def test_filters_reach_the_parquet_scans(spark, sample):
     assert "GreaterThanOrEqual(date_id," in pushed_filters(margin_alert_messages(spark, sample))
     assert "EqualTo(forecast_run_id," in pushed_filters(outlook.forecast_risks_top10(spark, sample))
     assert "GreaterThan(price,0.00)" in pushed_filters(clean_invoice_lines(spark, sample))
+    outcomes = pushed_filters(demand_alert_outcomes(spark, sample))
+    assert "GreaterThanOrEqual(date_id," in outcomes and "LessThanOrEqual(date_id," in outcomes
+
+
+def test_the_full_history_page_scans_the_facts_twice(spark, sample):
+    with recorded_steps(spark) as steps:
+        headlines.dashboard_full_history(spark, sample).collect()
+    assert sum("fact_sales" in step.description for step in steps) == 2
 
 
 def test_top_lists_are_cut_before_they_are_shuffled(spark, sample):
@@ -77,9 +88,9 @@ def test_stored_keys_are_never_broadcast(spark, sample):
     assert re.search(r"SortMergeJoin \[source_row_key.* LeftAnti", plan_of(facts))
 
 
-def test_a_hot_product_and_country_are_split_when_dimensions_are_not_broadcast(
-    spark, sample, configure
-):
+@pytest.fixture
+def large_dimensions(configure):
+    """Nothing is broadcast, and even the sample's partitions are large enough to be split."""
     configure(
         {
             "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -90,6 +101,18 @@ def test_a_hot_product_and_country_are_split_when_dimensions_are_not_broadcast(
             "spark.sql.shuffle.partitions": "32",
         }
     )
+
+
+def test_restating_splits_a_hot_product(spark, sample, large_dimensions):
+    warehouse = Warehouse(spark, sample)
+    hot_code = F.expr("if(sales_id % 3 = 0, 'HOT', stock_code)")
+    stored = warehouse.facts().repartition(8).withColumn("stock_code", hot_code)
+    facts = restated(stored, warehouse.read(DIM_PRODUCT))
+    facts.collect()
+    assert "SortMergeJoin(skew=true) [stock_code" in plan_of(facts)
+
+
+def test_loading_splits_a_hot_product_and_country(spark, sample, large_dimensions):
     hot_code = F.expr("if(row_no % 3 = 0, 'HOT', stock_code)")
     lines = with_keys(clean(source_in(spark, sample).withColumn("stock_code", hot_code)))
     facts = new_facts(Warehouse(spark, sample), lines, days=[])

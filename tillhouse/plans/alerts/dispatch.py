@@ -5,6 +5,7 @@ A check raises at most five alerts of each type, so they are fetched and sent on
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -35,6 +36,8 @@ ALERT_OUTBOX = TableSpec(
     "alert_outbox", {**_ALERT, "queued_at": "timestamp_ntz"}, stamped="queued_at"
 )
 
+log = logging.getLogger(__name__)
+
 
 def raise_alerts(
     warehouse: Warehouse,
@@ -75,8 +78,13 @@ def _new_margin_alerts(warehouse: Warehouse, threshold: float, writer: Writer |
 
 
 def _new_demand_alerts(warehouse: Warehouse) -> list[Row]:
-    found = _typed(demand_alerts(warehouse), DEMAND_DROP, "expected_change_pct")
-    return _not_in(warehouse.table(ALERT_LOG), found).select(*_ALERT).collect()
+    """None if the forecast cannot be read for any reason, since margin alerts do not need it."""
+    try:
+        found = _typed(demand_alerts(warehouse), DEMAND_DROP, "expected_change_pct")
+        return _not_in(warehouse.table(ALERT_LOG), found).select(*_ALERT).collect()
+    except Exception:
+        log.exception("The forecast could not be checked, so there are no demand alerts")
+        return []
 
 
 def _typed(alerts: DataFrame, alert_type: str, metric: str) -> DataFrame:

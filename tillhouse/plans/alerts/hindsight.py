@@ -9,10 +9,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions import margins as rule
-from tillhouse.functions.dates import day_literal
+from tillhouse.functions.dates import DayRange, day_literal
 from tillhouse.functions.facts import is_sale
 from tillhouse.functions.margins import DROP_THRESHOLD_POINTS, PERIOD_DAYS
 from tillhouse.functions.money import or_zero, to_pence, to_pounds, total
+from tillhouse.operators.bit_filter import possibly_among
 from tillhouse.operators.joins import look_up
 from tillhouse.operators.ranking import top_per_group
 from tillhouse.plans.alerts.dispatch import DEMAND_DROP
@@ -138,17 +139,21 @@ def sweep_thresholds(
     return tallies.agg(outcomes.alias("outcomes")).select(F.inline("outcomes"))
 
 
-def check_demand_alerts(alerts: DataFrame, facts: DataFrame, today: date | None) -> DataFrame:
+def check_demand_alerts(warehouse: Warehouse) -> DataFrame:
     """Whether the week that each demand alert warned of fell below the weeks the forecast saw.
 
-    Those ended a week before the warned-of week began. Each product and period is spread over
-    the days that it needs, which turns the range condition into an equality.
+    Those ended a week before the warned-of week began. Only the alerts' span of days and their
+    products are summed. Each product and period is spread over the days that it needs, which turns
+    the range condition into an equality.
     """
-    keys = ["stock_code", "period_end"]
+    keys, days_back = ["stock_code", "period_end"], 7 * (ACTIVITY_WEEKS + 1)
+    alerts, today = warehouse.read(ALERT_LOG), warehouse.latest_day()
     warnings = alerts.where((F.col("alert_type") == DEMAND_DROP) & F.isnotnull("stock_code"))
-    offsets = f"concat(sequence({-7 * (ACTIVITY_WEEKS + 1)}, -8), sequence(0, 6))"
-    sales = facts.where(is_sale())
+    first, last = warnings.agg(F.min("period_end") - days_back, F.max("period_end") + 6).first()
+    facts = warehouse.facts(DayRange(first, last)) if first else warehouse.facts().limit(0)
+    sales = possibly_among(facts.where(is_sale()), warnings, "stock_code")
     daily = sales.groupBy("stock_code", "date_id").agg(F.sum("revenue").alias("revenue"))
+    offsets = f"concat(sequence({-days_back}, -8), sequence(0, 6))"
     sums = (
         warnings.select(keys)
         .distinct()
@@ -197,5 +202,4 @@ def margin_threshold_sweep(spark: SparkSession, folder: str) -> DataFrame:
 
 def demand_alert_outcomes(spark: SparkSession, folder: str) -> DataFrame:
     """Every logged demand alert checked against what was then sold."""
-    warehouse = Warehouse(spark, folder)
-    return check_demand_alerts(warehouse.read(ALERT_LOG), warehouse.facts(), warehouse.latest_day())
+    return check_demand_alerts(Warehouse(spark, folder))

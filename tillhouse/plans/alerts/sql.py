@@ -1,6 +1,5 @@
 """The alert queries in plain SQL for DuckDB, each named after its query."""
 
-from tillhouse.functions.messages import DEMAND_MESSAGE, MARGIN_MESSAGE
 from tillhouse.plans.sql_parts import (
     DROP_POINTS,
     LATEST_RUN,
@@ -13,6 +12,17 @@ from tillhouse.plans.sql_parts import (
     scaled,
 )
 
+# The two texts are spelled out again, so that a change to the library's wording shows.
+_MARGIN_TEXT = (
+    "Product %s (%s) margin dropped from %s%% to %s%% week over week. "
+    "Consider reviewing pricing, discounting, or supplier cost for this item."
+)
+_DEMAND_TEXT = (
+    "Product %s (%s) is forecast to generate £%s next week, "
+    "a %s%% change from its recent four-week average. "
+    "Model confidence: %s%%. Review demand, stock, and promotion plans."
+)
+
 _TOP_RISKS = f"""{LATEST_RUN},
 top_risks AS (
     SELECT * FROM latest_rows JOIN dim_product USING (stock_code) WHERE risk_level = 'high'
@@ -34,7 +44,7 @@ WITH {TOP_MARGIN_DROPS}
 SELECT stock_code, coalesce(description, 'UNKNOWN') AS description, period_end, prior_revenue,
     recent_revenue, 100 * prior_profit / prior_revenue AS prior_margin_pct,
     if(recent_revenue > 0, 100 * recent_profit / recent_revenue, NULL) AS recent_margin_pct,
-    printf('{MARGIN_MESSAGE}', stock_code, coalesce(description, 'UNKNOWN'),
+    printf('{_MARGIN_TEXT}', stock_code, coalesce(description, 'UNKNOWN'),
         {_margin_text("prior")}, {_margin_text("recent")}) AS message
 FROM top_drops
 """
@@ -43,7 +53,7 @@ DEMAND_ALERT_MESSAGES = f"""
 WITH {_TOP_RISKS}
 SELECT stock_code, coalesce(description, 'UNKNOWN') AS description, forecast_week AS period_end,
     forecast_revenue, expected_change_pct, confidence_score,
-    printf('{DEMAND_MESSAGE}', stock_code, coalesce(description, 'UNKNOWN'),
+    printf('{_DEMAND_TEXT}', stock_code, coalesce(description, 'UNKNOWN'),
         format('{{:,}}', {nearest_even(pence("forecast_revenue"), "100")}::BIGINT),
         coalesce({scaled(nearest_even(pence("expected_change_pct"), "10"), 1)}::VARCHAR, 'n/a'),
         {nearest_even(pence("100 * confidence_score"), "100")}::VARCHAR) AS message

@@ -1,7 +1,8 @@
 """Recommendations worded by a language model, with the fixed message to fall back on.
 
 No model is built in. A *writer* is any function from a prompt to a text. Pass one, or name one
-as `package.module:function` in the setting `spark.tillhouse.recommendationWriter`.
+as `package.module:function` in the setting `spark.tillhouse.recommendationWriter`. It has 20
+seconds for each alert, or as many as `spark.tillhouse.recommendationSeconds` says.
 """
 
 from __future__ import annotations
@@ -9,6 +10,8 @@ from __future__ import annotations
 import logging
 import pkgutil
 from collections.abc import Callable
+from concurrent.futures import Future
+from threading import Thread
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +24,8 @@ from tillhouse.sources.warehouse import Warehouse
 Writer = Callable[[str], str]
 
 WRITER_SETTING = "spark.tillhouse.recommendationWriter"
+TIME_LIMIT_SETTING = "spark.tillhouse.recommendationSeconds"
+TIME_LIMIT_SECONDS = 20
 
 PROMPT = (
     "You advise the manager of a shop. Item %s, '%s', earned a margin of %s%% on sales of £%s "
@@ -39,14 +44,24 @@ def configured_writer(spark: SparkSession) -> Writer | None:
 def with_recommendations(drops: DataFrame, writer: Writer | None) -> DataFrame:
     """Replace each margin alert's `message` by the writer's, and tell which in `worded_by`.
 
-    The fixed message stays if there is no writer, or if it fails or says nothing for an alert.
+    The fixed message stays if there is no writer, or if it fails, says nothing or takes too long.
     """
     if writer is None:
         return drops.withColumn("worded_by", F.lit("template"))
+    patience = float(drops.sparkSession.conf.get(TIME_LIMIT_SETTING, str(TIME_LIMIT_SECONDS)))
+
+    def ask(prompt: str, reply: Future) -> None:
+        try:
+            reply.set_result(writer(prompt).strip() or None)
+        except Exception as error:
+            reply.set_exception(error)
 
     def attempt(prompt: str) -> str | None:
+        # A call that hangs cannot be stopped. On a daemon thread, nothing has to wait for it.
+        reply = Future()
+        Thread(target=ask, args=(prompt, reply), daemon=True).start()
         try:
-            return writer(prompt).strip() or None
+            return reply.result(patience)
         except Exception:
             log.warning("The writer failed, so the fixed message is kept", exc_info=True)
             return None

@@ -38,7 +38,10 @@ def warehouse_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def data_freshness(spark: SparkSession, folder: str) -> DataFrame:
-    """The newest fact, the latest load and the mark. Facts beyond the mark mean a stopped load."""
+    """The newest fact, the latest load and the mark.
+
+    Facts beyond the mark come from deliveries and streams, which leave it alone, or a stopped load.
+    """
     warehouse = Warehouse(spark, folder)
     mark = day_literal(read_mark(warehouse))
     return warehouse.facts().agg(

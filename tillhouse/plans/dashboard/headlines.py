@@ -84,6 +84,25 @@ def period_figures(facts: DataFrame) -> DataFrame:
     )
 
 
+def _sums_and_counts(facts: DataFrame) -> DataFrame:
+    """The `_sums`, `total_orders` and `active_skus` of all facts, from one scan.
+
+    Each fact is grouped twice: under its invoice alone, and under its product with its amounts.
+    """
+    amounts = ("revenue", "profit", "quantity")
+    of_order = [rules.ordered_invoice(), F.lit(None), *(F.lit(None) for _ in amounts)]
+    of_product = [F.lit(None), rules.sold_product(), *amounts]
+    twice = F.stack(F.lit(2), *of_order, *of_product).alias("invoice", "product", *amounts)
+    grouped = facts.select("is_return", twice).groupBy("invoice", "product").agg(*_sums())
+    return grouped.agg(
+        *(total(name).alias(name) for name in ("gross_revenue", "net_revenue", "net_profit")),
+        total_or_zero("returned").alias("returned"),
+        F.sum("net_units").alias("net_units"),
+        F.count("invoice").alias("total_orders"),
+        F.count("product").alias("active_skus"),
+    )
+
+
 def full_history(facts: DataFrame) -> DataFrame:
     """One row over all facts, with the customer base split into one-time and repeat buyers.
 
@@ -102,19 +121,16 @@ def full_history(facts: DataFrame) -> DataFrame:
     )
     leaders = customers.orderBy(F.desc_nulls_last("revenue")).limit(TOP_SIZE).agg(F.sum("revenue"))
     top_ten_share = percent_or_zero("top_ten_revenue", "base.registered_revenue")
-    counted = {"total_orders": rules.ordered_invoice(), "active_skus": rules.sold_product()}
-    counts = count_values(distinct_values(facts, [], counted), [], list(counted))
     return (
-        facts.agg(*_sums())
+        _sums_and_counts(facts)
         .withColumns({"base": base.scalar(), "top_ten_revenue": leaders.scalar()})
-        .withColumn("counts", counts.select(F.struct(*counted)).scalar())
-        .select("*", "counts.*")
         .select(
             "gross_revenue",
             "net_revenue",
             "net_profit",
             "net_units",
-            *counted,
+            "total_orders",
+            "active_skus",
             "base.registered_customers",
             "base.one_time_customers",
             "base.repeat_customers",

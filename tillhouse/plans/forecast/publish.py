@@ -47,8 +47,10 @@ def publish_forecast(warehouse: Warehouse) -> PublishedForecast:
     """Forecast every active product and append the run to the saved ones.
 
     The product rows are written first and the header last. Readers find runs by their headers,
-    so they see all of a run or none of it.
+    so they see all of a run or none of it. Both tables exist afterwards, even without a run.
     """
+    for spec in (FORECAST_SALES, FORECAST_RUN):
+        warehouse.table(spec).create_if_missing()
     history = WeeklyHistory.of(warehouse)
     forecasts, run_id = run_together(
         warehouse.spark,
