@@ -1,10 +1,19 @@
+from decimal import Decimal
+from unittest.mock import patch
+
+import pytest
+
 from tests.support.compare import tuples_of
 from tests.support.faults import stopped_at
-from tests.support.tables import fact, forecast_row, forecast_run, noon, product
+from tests.support.tables import day, fact, forecast_row, forecast_run, noon, product
+from tillhouse.plans.upkeep.compaction import describe_months, partition_facts
+from tillhouse.plans.upkeep.integrity import check_integrity
 from tillhouse.plans.upkeep.lifecycle import delete_unfinished_forecasts
+from tillhouse.plans.upkeep.repair import LINK_CHECK, repair_dimensions
 from tillhouse.plans.upkeep.restatement import restate_costs
 from tillhouse.plans.upkeep.summary import MONTHLY_SUMMARY, merge_new_facts, summarise
 from tillhouse.sources.schemas import FACT_SALES, FORECAST_RUN, FORECAST_SALES
+from tillhouse.sources.tables import Table
 
 
 def test_restating_changes_only_cost_and_profit_and_only_once(warehouse_of):
@@ -55,3 +64,56 @@ def test_cleaning_up_forecasts_never_harms_a_completed_run(warehouse_of):
     assert [tuples_of(warehouse.read(spec))[:1] for spec in specs] == completed
     delete_unfinished_forecasts(warehouse)
     assert [tuples_of(warehouse.read(spec)) for spec in specs] == completed
+
+
+def test_a_repair_adds_what_the_facts_name_even_across_a_stop(warehouse_of):
+    tables = {
+        "fact_sales": [
+            fact(5, stock_code="", unit_cost=0.01, location_id=9),
+            fact(None, stock_code="", unit_cost=0.02),
+            fact(5, customer_id="GUEST"),
+            fact(5, stock_code=None, customer_id=None),
+        ],
+        "dim_product": [product()],
+        "dim_location": [{"country": "Norland"}],
+    }
+    assert tuples_of(repair_dimensions(warehouse_of(**tables))) == [
+        ("customer", "7", 2, day(5), "Unspecified", None),
+        ("customer", "GUEST", 1, day(5), "Norland", None),
+        ("date", "2024-01-06", 3, day(5), "Saturday", None),
+        ("product", "", 2, day(5), "UNKNOWN", Decimal("0.02")),
+    ]
+
+    warehouse = warehouse_of(**tables)
+    assert ("reference:fact_sales.date_id", 3) in tuples_of(check_integrity(warehouse, dates=True))
+    with stopped_at("dim_customer"):
+        repair_dimensions(warehouse)
+    assert tuples_of(repair_dimensions(warehouse), "member") == [("7",), ("GUEST",)]
+    left = warehouse.read(LINK_CHECK).where("moment = 'after'")
+    assert tuples_of(left, "fact_column", "null_rows", "unknown_rows") == [
+        ("customer_id", 1, 0),
+        ("date_id", 1, 0),
+        ("location_id", 0, 1),
+        ("stock_code", 1, 0),
+    ]
+
+
+def test_partitioning_keeps_every_fact_and_splits_a_month_by_the_target_size(warehouse_of):
+    warehouse = warehouse_of(fact_sales=[fact(0)] * 900 + [fact(40), fact(None)])
+    stored, table = tuples_of(warehouse.facts()), warehouse.table(FACT_SALES)
+    for files in (4, 1):
+        months = describe_months(partition_facts(warehouse, table.size_in_bytes() // files + 1))
+        counts = dict(tuples_of(months, "period", "file_count"))
+        assert counts == {"2024-01": files, "2024-02": 1, "undated": 1}
+        assert tuples_of(warehouse.facts()) == stored
+
+
+def test_a_rewrite_that_differs_never_replaces_the_facts(warehouse_of):
+    warehouse, store = warehouse_of(fact_sales=[fact(0), fact(40)]), Table._store
+
+    def store_wrongly(table, rows, *args):
+        store(table, rows.replace("MUG", "JUG"), *args)
+
+    with patch.object(Table, "_store", store_wrongly), pytest.raises(RuntimeError, match="differ"):
+        partition_facts(warehouse)
+    assert tuples_of(warehouse.facts(), "stock_code") == [("MUG",)] * 2

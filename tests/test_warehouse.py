@@ -7,13 +7,14 @@ import pytest
 
 from tests.support.compare import tuples_of
 from tests.support.tables import day, fact, product
-from tillhouse import Warehouse
+from tillhouse import Warehouse, files
 from tillhouse.functions.dates import DayRange
-from tillhouse.plans.upkeep.lifecycle import compact, partition_facts, reset, table_sizes
+from tillhouse.plans.upkeep.compaction import partition_facts
+from tillhouse.plans.upkeep.lifecycle import compact, reset, table_sizes
 from tillhouse.scratch import Scratch, shared_root
 from tillhouse.sources import schemas
 from tillhouse.sources.schemas import DIM_PRODUCT, FACT_SALES, TableSpec
-from tillhouse.sources.tables import MissingTableError
+from tillhouse.sources.tables import MissingTableError, WriteConflictError
 
 NOTES = TableSpec(
     "notes",
@@ -104,6 +105,50 @@ def test_the_latest_day_is_found_in_exports_appends_and_new_versions(warehouse_o
     assert warehouse.latest_day() == day(3)
 
 
+def test_a_trial_that_appends_older_months_still_knows_the_latest_day(spark, warehouse_of):
+    base = warehouse_of(fact_sales=[fact(40), fact(171)])
+    partition_facts(base)
+    trial = Warehouse.trial(spark, base.root)
+    trial.table(FACT_SALES).append(base.facts().where("sales_id = 1"))
+    assert trial.latest_day() == day(171)
+
+
+def test_the_second_of_two_writers_fails_and_loses_no_row_of_the_first(spark, tmp_path, notes):
+    notes.append(texts(spark, "a"))
+    rival, stale = Warehouse(spark, str(tmp_path)).table(NOTES), notes.read()
+    rival.append(texts(spark, "b"))
+    with pytest.raises(WriteConflictError):
+        notes.replace(stale)
+    with pytest.raises(WriteConflictError):
+        notes.replace(notes.read(), check=lambda _: rival.append(texts(spark, "c")))
+    assert tuples_of(notes.read(), "text") == [("a",), ("b",), ("c",)]
+
+
+def test_reads_and_writes_never_list_the_folders_of_old_versions(spark, notes):
+    with patch("tillhouse.files.matching", side_effect=AssertionError):
+        for text in "abc":
+            notes.replace(texts(spark, text))
+        notes.append(texts(spark, "d"), label="batch1")
+        assert tuples_of(notes.read(), "text") == [("c",), ("d",)]
+
+
+def test_the_last_numbered_file_is_found(spark, tmp_path):
+    for number in range(20):
+        assert files.last_numbered(spark, str(tmp_path)) == number
+        (tmp_path / str(number + 1)).touch()
+
+
+def test_updates_replace_rows_by_key_until_they_are_folded_in(warehouse_of):
+    table = warehouse_of(dim_product=[product("A"), product("B")]).table(DIM_PRODUCT)
+    first = table.read().where("stock_code = 'A'")
+    table.update(first.replace("Old A", "Older"))
+    table.update(first.replace("Old A", "New").union(first.replace("A", "C")))
+    for folders in (2, 1):
+        assert tuples_of(table.read(), "description") == [("New",), ("Old A",), ("Old B",)]
+        assert table.folder_count() == folders
+        table.compact(most_appends=1)
+
+
 def test_own_sql_sees_the_core_tables_and_takes_parameters(warehouse_of):
     warehouse = warehouse_of(fact_sales=[fact(revenue=5), fact(revenue=9)], dim_product=[product()])
     statement = """SELECT description, revenue FROM fact_sales JOIN dim_product USING (stock_code)

@@ -46,8 +46,11 @@ def _orphans(rows: DataFrame, column: str, parent: DataFrame) -> DataFrame:
     return unknown.selectExpr("coalesce(sum(count), 0) AS violations")
 
 
-def check_integrity(warehouse: Warehouse) -> DataFrame:
-    """One row per constraint with its number of violations."""
+def check_integrity(warehouse: Warehouse, dates: bool = False) -> DataFrame:
+    """One row per constraint with its number of violations.
+
+    The facts' `dates` are checked only on request, since an export has no date dimension.
+    """
     specs = [spec for spec in schemas.WAREHOUSE_TABLES if spec is not schemas.DIM_DATE]
     tables = {spec.name: warehouse.read(spec) for spec in specs}
 
@@ -58,6 +61,9 @@ def check_integrity(warehouse: Warehouse) -> DataFrame:
     for spec, column, parent in FOREIGN_KEYS:
         orphans = _orphans(tables[spec.name], column, tables[parent.name])
         checks[f"reference:{spec.name}.{column}"] = orphans
+    if dates:
+        calendar = warehouse.table(schemas.DIM_DATE).read_or_empty()
+        checks["reference:fact_sales.date_id"] = _orphans(tables["fact_sales"], "date_id", calendar)
     has_gap = " OR ".join(f"{name} IS NULL" for name in REQUIRED_FACT_COLUMNS)
     facts, control = tables[schemas.FACT_SALES.name], tables[schemas.ETL_CONTROL.name]
     checks["required:fact_sales"] = facts.selectExpr(f"count_if({has_gap}) AS violations")
@@ -67,6 +73,6 @@ def check_integrity(warehouse: Warehouse) -> DataFrame:
     return reduce(DataFrame.unionByName, named)
 
 
-def warehouse_integrity_report(spark: SparkSession, folder: str) -> DataFrame:
+def warehouse_integrity_report(spark: SparkSession, folder: str, dates: bool = False) -> DataFrame:
     """How many rows break each of the warehouse's constraints."""
-    return check_integrity(Warehouse(spark, folder))
+    return check_integrity(Warehouse(spark, folder), dates)

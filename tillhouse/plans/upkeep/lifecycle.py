@@ -13,7 +13,6 @@ from tillhouse.session import run_together
 from tillhouse.sources.schemas import (
     COMPLETED,
     ETL_CONTROL,
-    FACT_SALES,
     FORECAST_RUN,
     FORECAST_SALES,
     WAREHOUSE_TABLES,
@@ -39,15 +38,6 @@ def reset(warehouse: Warehouse) -> None:
         run_together(spark, *(partial(create, spec, folder) for spec in WAREHOUSE_TABLES))
 
 
-def partition_facts(warehouse: Warehouse) -> None:
-    """Rewrite exported facts by month, once, so that later loads read only the days they touch.
-
-    From then on a fact is looked for under its own day, or among the undated ones.
-    """
-    facts = warehouse.table(FACT_SALES)
-    facts.replace(facts.read())
-
-
 def compact(warehouse: Warehouse, most_appends: int = MOST_APPENDS) -> list[str]:
     """Merge the appends of each core table that has more than `most_appends` of them.
 

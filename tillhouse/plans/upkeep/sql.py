@@ -1,6 +1,6 @@
 """The upkeep queries in plain SQL for DuckDB, each named after its query."""
 
-from tillhouse.plans.sql_parts import KEYED
+from tillhouse.plans.sql_parts import KEYED, nearest, pence, scaled
 
 _EXPORTED_TABLES = (
     "fact_sales",
@@ -112,3 +112,28 @@ SELECT stock_code, date_trunc('month', date_id)::DATE AS month_start, count(*) A
         ELSE 'kept' END AS action
 FROM aged WHERE stock_code IS NOT NULL AND date_id IS NOT NULL GROUP BY stock_code, month_start
 """
+
+_MEAN_COST = scaled(nearest(pence("sum(unit_cost)"), "nullif(count(unit_cost), 0)"), 2)
+
+DIMENSION_REPAIR = f"""
+SELECT 'date' AS dimension, date_id::VARCHAR AS member, count(*) AS fact_rows,
+    date_id AS first_date, dayname(date_id) AS label, NULL AS unit_cost
+FROM fact_sales WHERE date_id IS NOT NULL GROUP BY date_id
+UNION ALL SELECT 'product', stock_code, count(*), min(date_id), 'UNKNOWN', {_MEAN_COST}
+FROM fact_sales ANTI JOIN dim_product USING (stock_code)
+WHERE stock_code IS NOT NULL GROUP BY stock_code
+UNION ALL SELECT 'customer', customer_id, count(*), min(date_id),
+    arg_min(coalesce(country, 'Unspecified'), sales_id), NULL
+FROM fact_sales ANTI JOIN dim_customer USING (customer_id)
+LEFT JOIN dim_location USING (location_id)
+WHERE customer_id IS NOT NULL GROUP BY customer_id
+"""
+
+# While a month is smaller than the target size, it takes one file.
+FACT_TABLE_COMPACTION = """
+SELECT coalesce(strftime(date_id, '%Y-%m'), 'undated') AS period, count(*) AS fact_rows,
+    count(DISTINCT source_row_key) AS distinct_keys, min(date_id) AS first_day,
+    max(date_id) AS last_day, sum(revenue) AS net_revenue, coalesce(sum(profit), 0) AS profit,
+    1::BIGINT AS file_count
+FROM fact_sales GROUP BY period
+"""
