@@ -8,9 +8,10 @@ from tests.support.faults import stopped_at
 from tests.support.tables import HEADER, day, fact, key_of, line, product, write_csv, write_table
 from tillhouse import Warehouse
 from tillhouse.plans.upkeep.integrity import check_integrity
-from tillhouse.sources.schemas import FACT_SALES, INVOICE_LINES, ddl
+from tillhouse.sources.schemas import DIM_PRODUCT, FACT_SALES, INVOICE_LINES, ddl
 from tillhouse.streaming import loads, products, sql, totals, watches
 from tillhouse.streaming.inputs import replay, watch_folder
+from tillhouse.streaming.job import StreamJob
 from tillhouse.streaming.live import LiveTable
 
 
@@ -72,6 +73,37 @@ def test_a_table_of_many_files_is_replayed_where_it_lies(spark, tmp_path):
     assert str(tmp_path) in query.lastProgress["sources"][0]["description"]
 
 
+def test_a_large_table_is_replayed_where_it_lies_whoever_wrote_it(spark, warehouse_of):
+    warehouse = warehouse_of(fact_sales=[fact(0), fact(40), fact(None)])
+    for _ in range(2):
+        warehouse.table(FACT_SALES).append(warehouse.facts().drop("sales_id"))
+    stream, seen = replay(spark, warehouse.root, FACT_SALES, most_copied_bytes=0), []
+    query = StreamJob(warehouse, "all", stream, lambda rows, _: seen.extend(rows_of(rows))).start()
+    query.awaitTermination()
+    assert_same_rows(seen, rows_of(warehouse.facts()))
+    assert all(warehouse.root in source["description"] for source in query.lastProgress["sources"])
+
+
+def test_tracking_reads_only_its_week_into_the_given_state_partitions(spark, sample, configure):
+    configure({"spark.sql.maxMetadataStringLength": "2000"})
+    facts = replay(spark, sample, FACT_SALES)
+    job = watches.forecast_tracking_job(Warehouse.trial(spark, sample), facts)
+    query = job.start(state_partitions=3)
+    query.awaitTermination()
+    assert "GreaterThanOrEqual(date_id," in query._jsq.explainInternal(False)
+    assert query.lastProgress["stateOperators"][0]["numShufflePartitions"] == 3
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+
+
+def test_product_batches_write_only_what_they_change(spark, warehouse_of, lines_inbox):
+    warehouse = warehouse_of(dim_product=[product(code) for code in ("MUG", "PAN", "POT")])
+    lines_inbox.deliver(line(), line(stock_code="PAN", description="Old PAN"))
+    lines_inbox.deliver(line(row_no=9))
+    products.product_upsert_job(warehouse, lines_inbox.stream).catch_up()
+    _, written = warehouse.table(DIM_PRODUCT).locations()
+    assert tuples_of(spark.read.parquet(written), "description") == [("Blue mug",)]
+
+
 def test_a_trial_replay_ignores_what_the_same_stream_wrote_to_the_warehouse(
     spark, warehouse_of, lines_inbox
 ):

@@ -2,18 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
+from functools import reduce
 from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tillhouse.scratch import Scratch
-from tillhouse.sources.schemas import TableSpec
+from tillhouse.sources.schemas import TableSpec, ddl
 from tillhouse.sources.warehouse import Warehouse, export_path
 from tillhouse.streaming.job import StreamJob
 
 REPLAY_BATCHES = 3
+MOST_COPIED_BYTES = 32 << 20
 
 _FILES_PER_BATCH = 4
 
@@ -32,22 +34,41 @@ def watch_options(files_per_batch: int | None) -> dict[str, str | int]:
 
 
 def replay(
-    spark: SparkSession, folder: str, spec: TableSpec, batches: int = REPLAY_BATCHES
+    spark: SparkSession,
+    folder: str,
+    spec: TableSpec,
+    batches: int = REPLAY_BATCHES,
+    most_copied_bytes: int = MOST_COPIED_BYTES,
 ) -> DataFrame:
     """A table of the warehouse in `folder` as a stream of about `batches` batches.
 
-    An export of enough files is streamed where it lies. Any other table is first cut into files,
-    in its stored order and without a shuffle.
+    Its files are streamed where they lie. Only a small table that has too few files for that is
+    first cut into more, in its stored order and without a shuffle.
     """
+
+    def in_batches(path: str, columns: Mapping[str, str], **options: bool) -> DataFrame:
+        found = spark.read.load(path, "parquet", ddl(columns), **options).inputFiles()
+        options |= watch_options(ceil(len(found) / batches))
+        # A stream takes a single file only as a pattern.
+        parent, _, name = path.rpartition("/")
+        if any(file.endswith(f"/{name}") for file in found):
+            path = f"{parent}/{{{name}}}"
+        return spark.readStream.load(path, "parquet", ddl(columns), **options)
+
     warehouse = Warehouse(spark, folder)
-    table = warehouse.table(spec)
-    rows, path = table.read(), export_path(warehouse.home(), spec)
-    enough_files = batches * _FILES_PER_BATCH
-    if table.folder_count() or len(rows.inputFiles()) < enough_files:
+    table, enough_files = warehouse.table(spec), batches * _FILES_PER_BATCH
+    rows = table.read()
+    if len(rows.inputFiles()) < enough_files and table.size_in_bytes() <= most_copied_bytes:
         path = Scratch(spark).new_path()
         rows.write.option("maxRecordsPerFile", ceil(rows.count() / enough_files)).parquet(path)
-    file_count = len(spark.read.schema(rows.schema).parquet(path).inputFiles())
-    return watch_folder(spark, path, rows.schema, ceil(file_count / batches))
+        return in_batches(path, dict(rows.dtypes))
+
+    export, locations = export_path(warehouse.home(), spec), table.locations()
+    streams = [in_batches(export, spec.columns)] if export in locations else []
+    if written := [path.rpartition("/")[2] for path in locations if path != export]:
+        folders = f"{table.folder}/{{{','.join(written)}}}"
+        streams.append(in_batches(folders, spec.stored_columns, recursiveFileLookup=True))
+    return reduce(DataFrame.unionByName, streams)
 
 
 def replay_through(
@@ -58,5 +79,5 @@ def replay_through(
 ) -> Warehouse:
     """Run a job over the `replay` of a table, in a trial warehouse, and return that warehouse."""
     warehouse = Warehouse.trial(spark, folder)
-    make_job(warehouse, replay(spark, folder, spec)).catch_up()
+    make_job(warehouse, replay(spark, folder, spec)).try_out()
     return warehouse

@@ -33,8 +33,14 @@ class StreamJob:
     updates: DataFrame
     apply: Callable[[DataFrame, int], None]
 
-    def start(self, every: str | None = None) -> StreamingQuery:
-        """Start or resume: with a batch `every` interval, or else until the input is used up."""
+    def start(
+        self, every: str | None = None, state_partitions: int | None = None
+    ) -> StreamingQuery:
+        """Start or resume: with a batch `every` interval, or else until the input is used up.
+
+        The first start fixes the `state_partitions` for good, so size them for the state that is to
+        come. They default to `spark.sql.shuffle.partitions`.
+        """
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = (
             self.updates.writeStream.outputMode("update")
@@ -43,23 +49,34 @@ class StreamJob:
             .trigger(**trigger)
         )
         spark = self.warehouse.spark
-        partitions = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-        with _starting, _fallback_settings(spark, {**_STATE_SETTINGS, **partitions}):
+        settings = {name: spark.conf.get(name, value) for name, value in _STATE_SETTINGS.items()}
+        if state_partitions:
+            settings["spark.sql.shuffle.partitions"] = str(state_partitions)
+        with _starting, _with_settings(spark, settings):
             return writer.start()
 
-    def catch_up(self) -> None:
+    def catch_up(self, state_partitions: int | None = None) -> None:
         """Process everything that has arrived, and stop."""
-        self.start().awaitTermination()
+        self.start(state_partitions=state_partitions).awaitTermination()
+
+    def try_out(self) -> None:
+        """Catch up in a trial. Its state is not kept, so today's cores may size it."""
+        spark = self.warehouse.spark
+        configured = spark.conf.get("spark.sql.shuffle.partitions", None)
+        self.catch_up(int(configured or spark.sparkContext.defaultParallelism))
 
 
 @contextmanager
-def _fallback_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply the settings that the user has not, for as long as a query takes to copy them."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
+def _with_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply settings for as long as a query takes to copy them."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        for name in unset:
-            spark.conf.unset(name)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

@@ -20,7 +20,7 @@ from tillhouse.functions.money import or_zero, total
 from tillhouse.plans.intake.cleaning import LINE_QUARANTINE, clean, rejects, with_keys
 from tillhouse.plans.intake.landing import DELIVERED_FILES, DELIVERY_QUARANTINE, set_aside
 from tillhouse.plans.load.dimensions import update_dimensions
-from tillhouse.plans.load.facts import LINE_COLUMNS, days_of, new_facts, not_yet_stored
+from tillhouse.plans.load.facts import FACT_INPUTS, LINE_COLUMNS, days_of, new_facts, not_yet_stored
 from tillhouse.scratch import Scratch
 from tillhouse.session import run_together
 from tillhouse.sources.archive import restored_landing_folder
@@ -65,6 +65,7 @@ class _LedgerBatch:
         self._ledger, self._batch_id, self._line = ledger, batch_id, [*within, "digest"]
         self.lines = scratch.materialize(with_keys(lines, within).drop("source_row_key"))
         self.days = days_of(self.lines)
+        self._earlier = ledger.read_or_empty(self.days).where(F.col("batch_id") < batch_id)
 
     def record(self) -> None:
         """Enter the batch's lines in the ledger."""
@@ -72,9 +73,8 @@ class _LedgerBatch:
 
     def keyed(self) -> DataFrame:
         """The lines, with keys that count on from the copies in earlier batches."""
-        earlier = self._ledger.read_or_empty(self.days).where(F.col("batch_id") < self._batch_id)
         # Grouping by the day as well leaves the join its own shuffle, which Spark can then split.
-        copies = earlier.groupBy(*self._line, "date_id").count().drop("date_id")
+        copies = self._earlier.groupBy(*self._line, "date_id").count().drop("date_id")
         return (
             self.lines.join(copies.hint("merge"), self._line, "left")
             .withColumn("duplicate_ordinal", F.col("duplicate_ordinal") + or_zero("count"))
@@ -102,13 +102,14 @@ def _load_batch(warehouse: Warehouse, batch: DataFrame, batch_id: int) -> None:
     facts.compact()
     with Scratch(warehouse.spark) as scratch:
         numbered = _LedgerBatch(warehouse.table(LINE_LEDGER), batch_id, clean(batch), scratch)
-        run_together(
+        keyed, *_ = run_together(
             warehouse.spark,
+            lambda: scratch.materialize(numbered.keyed().select(*FACT_INPUTS)),
             numbered.record,
             lambda: _append_once(quarantine, rejects(batch), batch_id),
             lambda: update_dimensions(warehouse, numbered.lines, recost=False),
         )
-        facts.append(new_facts(warehouse, numbered.keyed(), numbered.days))
+        facts.pinned().append(new_facts(warehouse, keyed, numbered.days))
 
 
 def landing_job(
@@ -133,7 +134,7 @@ def _land_batch(warehouse: Warehouse, landing_folder: str, batch: DataFrame, bat
         position = F.expr("shiftleft(xxhash64(part), 40) + line_no")
         lines = clean(parsed.well_formed()).withColumn("row_no", position).drop("text", "part")
         numbered = _LedgerBatch(ledger, batch_id, lines, scratch, within=["file_name"])
-        once = numbered.keyed().select(*LANDED_LINES.columns).distinct()
+        once = scratch.materialize(numbered.keyed().select(*LANDED_LINES.columns).distinct())
         faulty = set_aside(parsed.lines, F.coalesce("fault", rejection_reason()))
         run_together(
             warehouse.spark,
@@ -163,7 +164,7 @@ def stream_fact_load(spark: SparkSession, folder: str) -> DataFrame:
     warehouse = Warehouse.trial(spark, folder)
     facts = warehouse.table(FACT_SALES)
     first_new_id = facts.next_serial()
-    fact_load_job(warehouse, replay(spark, folder, INVOICE_LINES)).catch_up()
+    fact_load_job(warehouse, replay(spark, folder, INVOICE_LINES)).try_out()
     return facts.read_or_empty().where(F.col("sales_id") >= first_new_id).select(*LINE_COLUMNS)
 
 
@@ -172,5 +173,5 @@ def stream_csv_landing(spark: SparkSession, folder: str) -> DataFrame:
     landing_folder = restored_landing_folder(spark, folder)
     file_count = len(scan_folder(spark.read, landing_folder).inputFiles())
     warehouse = Warehouse.trial(spark)
-    landing_job(warehouse, landing_folder, ceil(file_count / REPLAY_BATCHES)).catch_up()
+    landing_job(warehouse, landing_folder, ceil(file_count / REPLAY_BATCHES)).try_out()
     return landed_by_day(warehouse)

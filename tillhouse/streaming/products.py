@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import line_up
+from tillhouse.operators.bit_filter import possibly_among
 from tillhouse.plans.intake.cleaning import clean
+from tillhouse.scratch import Scratch
 from tillhouse.sources.schemas import DIM_PRODUCT, INVOICE_LINES
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.inputs import replay_through
@@ -38,30 +41,31 @@ def product_upsert_job(warehouse: Warehouse, source: DataFrame) -> StreamJob:
             F.count("*").alias("line_count"),
         )
     )
+    return StreamJob(warehouse, STREAMED_PRODUCTS.name, totals, partial(_merge_batch, warehouse))
+
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        dimension = warehouse.table(DIM_PRODUCT)
-        stored = dimension.read_or_empty()
-        seen_before = STREAMED_PRODUCTS.read(warehouse).select("stock_code", "is_new")
-        changed = (
-            batch.join(seen_before, "stock_code", "left")
-            .join(stored.selectExpr("stock_code", "true AS is_stored"), "stock_code", "left")
-            .withColumn("is_new", F.coalesce("is_new", F.isnull("is_stored")))
+def _merge_batch(warehouse: Warehouse, batch: DataFrame, batch_id: int) -> None:
+    """Write the batch's products that differ from the dimension; only they are shuffled."""
+    dimension, live = warehouse.table(DIM_PRODUCT), warehouse.table(STREAMED_PRODUCTS.spec)
+    dimension.compact()
+    with Scratch(warehouse.spark) as scratch:
+        seen = scratch.materialize(batch)
+        stored = possibly_among(dimension.read_or_empty(), seen, "stock_code")
+        earlier = possibly_among(live.read_or_empty(), seen, "stock_code")
+        lined_up = scratch.materialize(
+            seen.join(earlier.select("stock_code", "is_new").distinct(), "stock_code", "left")
+            .join(stored.select("stock_code", F.struct("*").alias("stored")), "stock_code", "left")
+            .withColumn("is_new", F.coalesce("is_new", F.isnull("stored")))
         )
         # Novelty is recorded before the dimension changes, so a repeated batch sees the same.
-        seen = STREAMED_PRODUCTS.update(warehouse, changed)
-        dimension.replace(_merged(stored, seen))
-
-    return StreamJob(warehouse, STREAMED_PRODUCTS.name, totals, merge)
-
-
-def _merged(stored: DataFrame, seen: DataFrame) -> DataFrame:
-    return line_up(stored, seen, ["stock_code"]).selectExpr(
-        "stock_code",
-        "coalesce(incoming.description, stored.description) AS description",
-        "stored.unit_cost",
-        "if(incoming.is_new, incoming.first_seen_date, stored.first_seen_date) AS first_seen_date",
-    )
+        STREAMED_PRODUCTS.update(warehouse, lined_up)
+        merged = F.expr(
+            "struct(stock_code, description, stored.unit_cost,"
+            " if(is_new, first_seen_date, stored.first_seen_date) AS first_seen_date)"
+        )
+        changed = lined_up.withColumn("merged", merged).where("NOT (merged <=> stored)")
+        if not changed.isEmpty():
+            dimension.update(changed.select("merged.*"))
 
 
 def products_with_line_counts(warehouse: Warehouse) -> DataFrame:

@@ -63,7 +63,8 @@ def _tracked_sales(forecast: SavedForecast) -> LiveTable:
 def forecast_tracking_job(warehouse: Warehouse, facts: DataFrame) -> StreamJob:
     """Keep each product's sales in the week of the forecast that is the latest at the start."""
     forecast = latest_forecast(warehouse)
-    in_week = F.datediff("date_id", day_literal(forecast.week)).between(0, 6)
+    monday = day_literal(forecast.week)
+    in_week = F.col("date_id").between(monday, F.date_add(monday, 6))
     sales = facts.where(is_sale() & in_week)
     totals = sales.groupBy("stock_code").agg(total("revenue").alias("actual_revenue"))
     return _tracked_sales(forecast).fed_by(warehouse, totals)
