@@ -1,8 +1,11 @@
+import re
+
 import pytest
 
 from tests.support.compare import tuples_of
 from tests.support.tables import HEADER, day, line, write_csv, write_table
 from tillhouse import Warehouse, cli
+from tillhouse.plans.dashboard.headlines import daily_revenue
 from tillhouse.plans.load.mark import read_mark
 from tillhouse.plans.upkeep.summary import MONTHLY_SUMMARY
 from tillhouse.sources.schemas import ALERT_LOG, INVOICE_LINES
@@ -69,3 +72,10 @@ def test_a_mended_or_resent_delivery_is_loaded_once(warehouse, tmp_path):
 def test_a_year_is_refused_for_a_report_that_has_none(warehouse):
     with pytest.raises(SystemExit, match="cannot be limited"):
         cli.main(["report", warehouse.root, "demand_outlook", "--year", "2024"])
+
+
+def test_a_report_is_shown_in_the_order_of_its_key(warehouse, sample, capsys):
+    cli.main(["report", sample, "daily_revenue"])
+    shown = re.findall(r"\d{4}-\d\d-\d\d", capsys.readouterr().out)
+    days = tuples_of(daily_revenue(warehouse.spark, sample), "date_id")
+    assert shown == [str(first) for (first,) in days[: cli.SHOWN_ROWS]]

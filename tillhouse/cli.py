@@ -22,6 +22,7 @@ from tillhouse.plans.forecast.publish import publish_forecast
 from tillhouse.plans.intake.landing import gate_folder, ingest_folder
 from tillhouse.plans.intake.profile import profile_lines
 from tillhouse.plans.intake.quality import check_source
+from tillhouse.plans.intake.workbooks import ingest_workbooks
 from tillhouse.plans.load.audit import RunRecord
 from tillhouse.plans.load.delivered import load_deliveries
 from tillhouse.plans.load.loader import LoadOptions, StoredChunk, load_late_lines, run_load
@@ -29,8 +30,8 @@ from tillhouse.plans.models.demand_model import evaluate_demand_model
 from tillhouse.plans.models.repeat_purchase import evaluate_repeat_purchase_model
 from tillhouse.plans.models.seasonal import evaluate_seasonal_model
 from tillhouse.plans.nightly import run_nightly
-from tillhouse.plans.upkeep import lifecycle, restatement, summary
-from tillhouse.reports import REPORTS, TABLES
+from tillhouse.plans.upkeep import compaction, lifecycle, repair, restatement, summary
+from tillhouse.reports import REPORT_KEYS, REPORTS, TABLES
 from tillhouse.scratch import Scratch
 from tillhouse.session import build_session
 from tillhouse.sources.archive import read_archive, unpack_archive
@@ -47,7 +48,8 @@ WEBHOOK_VARIABLE = "TILLHOUSE_WEBHOOK_URL"
 SHOWN_ROWS = 50
 
 UPKEEP_JOBS = {
-    "partition-facts": lifecycle.partition_facts,
+    "partition-facts": compaction.partition_facts,
+    "repair-dimensions": repair.repair_dimensions,
     "restate-costs": restatement.restate_costs,
     "merge-summary": summary.merge_new_facts,
     "rebuild-summary": summary.rebuild_summary,
@@ -56,9 +58,9 @@ UPKEEP_JOBS = {
 }
 
 MODELS = {
-    "seasonal": evaluate_seasonal_model,
-    "demand": evaluate_demand_model,
-    "repeat-purchase": evaluate_repeat_purchase_model,
+    "seasonal": (evaluate_seasonal_model, ["stock_code", "week_start"]),
+    "demand": (evaluate_demand_model, ["stock_code", "week_start"]),
+    "repeat-purchase": (evaluate_repeat_purchase_model, ["customer_id"]),
 }
 
 # Each stream job, the kind of Parquet rows that it reads, and how to read what it maintains.
@@ -111,6 +113,11 @@ def ingest(warehouse: Warehouse, args: Namespace) -> None:
     print(f"Stored {ingest_folder(warehouse, args.source).count()} well-formed lines")
 
 
+def ingest_xlsx(warehouse: Warehouse, args: Namespace) -> None:
+    """Read all sheets of a folder of .xlsx workbooks into one typed table."""
+    print(f"Stored {ingest_workbooks(warehouse, args.source).count()} valid rows")
+
+
 def gate(warehouse: Warehouse, args: Namespace) -> bool:
     """Check each CSV delivery in a folder and release those that do not fail."""
     return _show_verdicts(gate_folder(warehouse, args.source).orderBy("status", "file_name"))
@@ -140,14 +147,18 @@ def alerts(warehouse: Warehouse, args: Namespace) -> None:
 
 def nightly(warehouse: Warehouse, args: Namespace) -> bool:
     """Load, forecast and alert."""
-    result = run_nightly(warehouse, args.source, args.threshold, _sender())
+    options = LoadOptions(strict=not args.skip_incomplete)
+    result = run_nightly(warehouse, args.source, args.threshold, _sender(), options)
     _show(result.summary(), vertical=True)
     return result.load.record.status == FAILED
 
 
 def upkeep(warehouse: Warehouse, args: Namespace) -> None:
     """Run a maintenance job."""
-    UPKEEP_JOBS[args.job](warehouse)
+    if args.file_mb and args.job != "partition-facts":
+        raise SystemExit(f"{args.job} takes no file size")
+    options = {"target_file_bytes": args.file_mb << 20} if args.file_mb else {}
+    UPKEEP_JOBS[args.job](warehouse, **options)
 
 
 def compact(warehouse: Warehouse, args: Namespace) -> None:
@@ -156,8 +167,9 @@ def compact(warehouse: Warehouse, args: Namespace) -> None:
 
 
 def train(warehouse: Warehouse, args: Namespace) -> None:
-    """Fit a model and show how it does on held-out data."""
-    _show(MODELS[args.model](warehouse))
+    """Fit a model, and show or write what it makes of held-out data."""
+    evaluate, keys = MODELS[args.model]
+    _deliver(evaluate(warehouse), args.output, keys)
 
 
 def stream(warehouse: Warehouse, args: Namespace) -> None:
@@ -169,7 +181,7 @@ def stream(warehouse: Warehouse, args: Namespace) -> None:
         schema = ddl(spec.stored_columns)
         rows = watch_folder(warehouse.spark, args.source, schema, args.files_per_batch)
         job = make_job(warehouse, rows)
-    job.start(args.every).awaitTermination()
+    job.start(args.every, args.state_partitions).awaitTermination()
 
 
 def report(warehouse: Warehouse, args: Namespace) -> None:
@@ -178,13 +190,14 @@ def report(warehouse: Warehouse, args: Namespace) -> None:
     if args.year is not None and "year" not in inspect.signature(query).parameters:
         raise SystemExit(f"{args.name} cannot be limited to a year")
     options = {} if args.year is None else {"year": args.year}
-    _deliver(query(warehouse.spark, warehouse.root, **options), args.output)
+    _deliver(query(warehouse.spark, warehouse.root, **options), args.output, REPORT_KEYS[query])
 
 
 def live(warehouse: Warehouse, args: Namespace) -> None:
     """Show the start of the table that a stream maintains, or write all of it as Parquet."""
     read = loads.landed_by_day if args.job == CSV_STREAM else STREAMS[args.job][-1]
-    _deliver(read(warehouse), args.output)
+    rows = read(warehouse)
+    _deliver(rows, args.output, keys=rows.columns[:2])
 
 
 def sql(warehouse: Warehouse, args: Namespace) -> None:
@@ -193,7 +206,8 @@ def sql(warehouse: Warehouse, args: Namespace) -> None:
     _deliver(warehouse.spark.sql(args.statement), args.output)
 
 
-def _deliver(rows: DataFrame, output: str | None) -> None:
+def _deliver(rows: DataFrame, output: str | None, keys: Sequence[str] = ()) -> None:
+    rows = rows.orderBy(*keys) if keys else rows
     if output:
         rows.write.parquet(output)
     else:
@@ -235,23 +249,31 @@ def build_parser() -> ArgumentParser:
         command(run, invoices)
     for run in (ingest, gate, load_csv):
         command(run, "a folder of CSV deliveries")
-    for arguments in (command(alerts), command(nightly, invoices)):
+    command(ingest_xlsx, "a folder of .xlsx workbooks")
+    loading, overnight = command(load, invoices), command(nightly, invoices)
+    for arguments in (loading, overnight):
+        arguments.add_argument(
+            "--skip-incomplete", action="store_true", help="set such lines aside instead of failing"
+        )
+    for arguments in (command(alerts), overnight):
         arguments.add_argument(
             "--threshold", type=float, default=DROP_THRESHOLD_POINTS, help="in margin points"
         )
     command(restore).add_argument("target", help="a new folder")
-    command(upkeep).add_argument("job", choices=UPKEEP_JOBS)
-    command(train).add_argument("model", choices=MODELS)
 
-    option = command(load, invoices).add_argument
+    option = command(upkeep).add_argument
+    option("job", choices=UPKEEP_JOBS)
+    option("--file-mb", type=int, help="the size of the files that partition-facts aims at")
+
+    option = loading.add_argument
     option("--chunk-days", type=int, default=0, help="days to load at a time; 0 loads all")
     option("--backfill", action="store_true", help="go on until the source is used up")
-    option("--skip-incomplete", action="store_true", help="quarantine them instead of failing")
 
     option = command(stream, "the folder to watch").add_argument
     option("job", choices=[*STREAMS, CSV_STREAM])
     option("--every", help="keep running with this interval, such as '5 minutes'")
     option("--files-per-batch", type=int)
+    option("--state-partitions", type=int, help="fixed for good by the first start")
 
     def reading(run: Callable) -> ArgumentParser:
         arguments = command(run)
@@ -262,6 +284,7 @@ def build_parser() -> ArgumentParser:
     option("name", choices=REPORTS, metavar="name", help=", ".join(REPORTS))
     option("--year", type=int)
     reading(live).add_argument("job", choices=[*STREAMS, CSV_STREAM])
+    reading(train).add_argument("model", choices=MODELS)
     reading(sql).add_argument("statement")
     return parser
 
