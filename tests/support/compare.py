@@ -11,16 +11,39 @@ from pyspark.sql import DataFrame
 
 Rows = Sequence[dict]
 
+_SPARK_TYPES = {
+    "VARCHAR": "string",
+    "INTEGER": "int",
+    "BIGINT": "bigint",
+    "HUGEINT": "bigint",
+    "DECIMAL": "decimal",
+    "DOUBLE": "double",
+    "BOOLEAN": "boolean",
+    "DATE": "date",
+    "TIMESTAMP": "timestamp_ntz",
+}
+
 
 def run_sql(folder: str | Path, statement: str) -> list[dict]:
     """Run a statement with each Parquet file of the folder as a view of its name."""
+    return run_typed_sql(folder, statement)[0]
+
+
+def run_typed_sql(folder: str | Path, statement: str) -> tuple[list[dict], dict[str, str]]:
+    """The rows of `run_sql`, and DuckDB's type of each column."""
     with duckdb.connect() as connection:
         for path in Path(folder).glob("*.parquet"):
             files = f"{path}/*.parquet" if path.is_dir() else path
             connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{files}'")
         result = connection.execute(statement)
-        names = [column[0] for column in result.description]
-        return [dict(zip(names, row)) for row in result.fetchall()]
+        types = {name: str(kind) for name, kind, *_ in result.description}
+        return [dict(zip(types, row)) for row in result.fetchall()], types
+
+
+def assert_same_types(actual: Sequence[tuple[str, str]], expected: dict[str, str]) -> None:
+    """Spark's types must be DuckDB's, but for the digits of a decimal: DuckDB widens every sum."""
+    found = {name: kind.partition("(")[0] for name, kind in actual}
+    assert found == {name: _SPARK_TYPES[kind.partition("(")[0]] for name, kind in expected.items()}
 
 
 def rows_of(frame: DataFrame) -> list[dict]:

@@ -7,7 +7,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from tests.support.catalogue import queries_with_sql
-from tests.support.compare import assert_same_rows, rows_of, run_sql
+from tests.support.compare import assert_same_rows, assert_same_types, rows_of, run_typed_sql
 
 STATEMENTS = queries_with_sql()
 
@@ -16,8 +16,9 @@ STATEMENTS = queries_with_sql()
 def results(request, spark):
     """The selected cases' rows. Small queries leave most cores idle, so several run at once."""
 
-    def run(query, folder: str) -> list[dict]:
-        return rows_of(query(spark, folder))
+    def run(query, folder: str) -> tuple[list[dict], list[tuple[str, str]]]:
+        result = query(spark, folder)
+        return rows_of(result), result.dtypes
 
     selected = [item.callspec.params for item in request.session.items if item.path == request.path]
     with ThreadPoolExecutor(max_workers=5) as pool:
@@ -33,6 +34,8 @@ def results(request, spark):
 @pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
 @pytest.mark.parametrize("tables", ["sample", "awkward", "empty"])
 def test_query_equals_its_statement(request, results, query, tables):
-    expected = run_sql(request.getfixturevalue(tables), STATEMENTS[query])
+    expected, expected_types = run_typed_sql(request.getfixturevalue(tables), STATEMENTS[query])
     assert expected or tables != "sample"
-    assert_same_rows(results[query, tables].result(), expected)
+    rows, types = results[query, tables].result()
+    assert_same_rows(rows, expected)
+    assert_same_types(types, expected_types)
