@@ -1,9 +1,11 @@
 from datetime import timedelta
+from unittest.mock import patch
 
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark.ml.classification import LogisticRegressionModel
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import functions as F
 
 from tests.support.awkward import LAST_DAY, awkward_tables
@@ -82,6 +84,22 @@ def test_models_score_exactly_the_right_rows(
     assert_same_rows(rows, run_sql(folder, statement))
 
 
+def test_the_demand_model_fits_every_week_before_the_holdout_until_it_settles(spark, sample):
+    fit, sizes, coefficients = LinearRegression.fit, set(), []
+
+    def watched(regression, rows):
+        sizes.add(rows.count())
+        coefficients.append((model := fit(regression, rows)).coefficients.toArray())
+        return model
+
+    with patch.object(LinearRegression, "fit", watched):
+        feature_based_forecast(spark, sample)
+    weeks = run_sql(sample, WEEKLY_SERIES_DENSE)
+    cut = max(week["week_no"] for week in weeks) - 8
+    assert sizes == {sum(week["is_active"] and week["week_no"] < cut for week in weeks)}
+    assert coefficients[-1] == pytest.approx(coefficients[-2], abs=0.005)
+
+
 def test_a_flat_product_is_forecast_flat(spark, folder_of):
     folder = folder_of(fact_sales=weekly_facts("MUG", [100] * 70), dim_product=[product()])
     for query in (seasonal_forecast, feature_based_forecast):

@@ -7,7 +7,7 @@ squares with each example weighted down by the size of its last miss.
 
 from __future__ import annotations
 
-from math import tau
+from math import inf, tau
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import or_zero, ratio, ratio_or_zero, to_pounds
-from tillhouse.plans.forecast.baseline import predicted
+from tillhouse.plans.forecast.baseline import FIRST_PREDICTED_WEEK, predicted
 from tillhouse.plans.forecast.history import WeeklyHistory, each_week, sum_of_weeks, weeks_ago
 from tillhouse.plans.models.scores import record_holdout
 from tillhouse.plans.models.training import blank_examples, new_model_path
@@ -25,16 +25,19 @@ from tillhouse.sources.warehouse import Warehouse
 MODEL_NAME = "demand_regression"
 HOLDOUT_WEEKS = 8
 MIN_HISTORY_WEEKS = 26
-TRAINING_WEEKS = 52
 QUARTER_WEEKS = 13
-FITS = 4
+
+# The fit has converged once a step improves its loss by less than this share.
+TOLERANCE = 1e-6
 
 
 def _with_summaries(weeks: DataFrame) -> DataFrame:
     """Add what is known of a product going into `week_no`, with amounts in pounds."""
 
     def over_quarter(measure: str, term: str) -> Column:
-        quarter = f"slice({measure}, week_no - {QUARTER_WEEKS}, {QUARTER_WEEKS})"
+        """The weekly mean of a term; weeks before the calendar count as zero."""
+        known = f"least(week_no - 1, {QUARTER_WEEKS})"
+        quarter = f"slice({measure}, week_no - {known}, {known})"
         return F.expr(f"aggregate({quarter}, 0L, (sum, value) -> sum + {term}) / {QUARTER_WEEKS}")
 
     month = [weeks_ago(back) for back in range(1, 5)]
@@ -71,11 +74,11 @@ def _features() -> list[Column]:
     ]
 
 
-def examples(history: WeeklyHistory, first_week: int, last_week: int) -> DataFrame:
-    """One example per week and product that was active going into it, after the first quarter."""
+def examples(history: WeeklyHistory) -> DataFrame:
+    """One example per week and product that was active going into it."""
     series = history.series(min_weeks=MIN_HISTORY_WEEKS, measures=("pence", "units"))
     return (
-        _with_summaries(each_week(series, max(first_week, QUARTER_WEEKS + 1), last_week))
+        _with_summaries(each_week(series, FIRST_PREDICTED_WEEK, history.weeks))
         .where("month_mean > 0")
         .withColumn("week_start", history.week_start())
         .select(
@@ -92,21 +95,28 @@ def examples(history: WeeklyHistory, first_week: int, last_week: int) -> DataFra
     )
 
 
-def train(past: DataFrame) -> LinearRegressionModel:
-    """Fit the correction to `examples`."""
-    blank = blank_examples(past.sparkSession, len(_features()), labels=[0.0])
-    rows = past.unionByName(blank, allowMissingColumns=True).select(
-        array_to_vector("inputs").alias("features"), "label", or_zero("month_mean").alias("usual")
-    )
-    regression = LinearRegression(solver="normal", fitIntercept=False, weightCol="weight")
+def train(past: DataFrame, tolerance: float = TOLERANCE) -> LinearRegressionModel:
+    """Fit the correction to `examples`. Without any, it corrects nothing.
+
+    Every reweighting lowers the summed miss, in which small misses count quadratically.
+    """
+    if past.isEmpty():
+        blank = blank_examples(past.sparkSession, len(_features()), labels=[0.0])
+        past = blank.withColumn("month_mean", F.lit(0.0))
     # Misses smaller than a pound plus a tenth of a usual week all weigh the same.
-    weight = F.expr("1 / greatest(abs(label - prediction), 1 + usual / 10)")
+    small = F.expr("1 + month_mean / 10").alias("small")
+    rows = past.select(array_to_vector("inputs").alias("features"), "label", small)
+    regression = LinearRegression(solver="normal", fitIntercept=False, weightCol="weight")
+    miss = F.expr("abs(label - prediction)")
+    size = F.greatest(miss, "small")
 
-    fitted = rows.withColumn("prediction", F.lit(0.0))
-    for _ in range(FITS):
-        model = regression.fit(fitted.select("features", "label", weight.alias("weight")))
+    fitted, loss = rows.withColumn("prediction", F.lit(0.0)), inf
+    while True:
+        model = regression.fit(fitted.select("features", "label", (1 / size).alias("weight")))
         fitted = model.transform(rows)
-    return model
+        before, loss = loss, fitted.agg(F.sum(miss * miss / size + size)).first()[0]
+        if not before - loss > tolerance * loss:
+            return model
 
 
 def score(model_path: str, upcoming: DataFrame) -> DataFrame:
@@ -118,10 +128,10 @@ def score(model_path: str, upcoming: DataFrame) -> DataFrame:
 
 
 def evaluate_demand_model(warehouse: Warehouse) -> DataFrame:
-    """Train on the year before the holdout, save the model, and score the holdout with it."""
+    """Train on all weeks before the holdout, save the model, and score the holdout with it."""
     history = WeeklyHistory.of(warehouse)
     cut = history.weeks - HOLDOUT_WEEKS
-    rows = materialize(examples(history, cut - TRAINING_WEEKS + 1, history.weeks))
+    rows = materialize(examples(history))
     path = new_model_path(warehouse, MODEL_NAME)
     train(rows.where(F.col("week_no") <= cut)).save(path)
     return record_holdout(warehouse, MODEL_NAME, score(path, rows.where(F.col("week_no") > cut)))

@@ -56,8 +56,9 @@ def customers_at(orders: DataFrame, cut: date | None) -> DataFrame:
 
 def train(customers: DataFrame) -> LogisticRegressionModel:
     """Fit a logistic regression to `customers_at` a cut whose horizon has passed."""
-    known = materialize(customers.selectExpr("inputs", "double(ordered_again) AS label"))
-    rows = known.union(blank_examples(customers.sparkSession, len(_FEATURES), labels=[0.0, 1.0]))
+    rows = materialize(customers.selectExpr("inputs", "double(ordered_again) AS label"))
+    if rows.select("label").distinct().count() < 2:
+        rows = blank_examples(customers.sparkSession, len(_FEATURES), labels=[0.0, 1.0])
     regression = LogisticRegression(regParam=0.01, tol=1e-4)
     return regression.fit(rows.withColumn("features", array_to_vector("inputs")))
 

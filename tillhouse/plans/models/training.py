@@ -19,8 +19,8 @@ def new_model_path(warehouse: Warehouse, model_name: str) -> str:
 def blank_examples(spark: SparkSession, width: int, labels: Sequence[float]) -> DataFrame:
     """Examples whose `inputs` are all zero, one per label.
 
-    They weigh nothing beside real data, and let a young warehouse that has no examples, or only
-    one outcome, train a neutral model where fitting would otherwise fail.
+    They stand in for the real ones only where those cannot be fitted, as in a young warehouse
+    with no examples or with one outcome. The model that they give is neutral.
     """
     rows = ({"inputs": [0.0] * width, "label": label} for label in labels)
     return literal_rows(spark, rows, "inputs array<double>, label double")
