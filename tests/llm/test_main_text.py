@@ -33,6 +33,14 @@ LAYOUTS = {
         <section><p>Yes.<p>{SECOND}</section></div><div><p>Imprint</div>""",
     "table": f"""<table><tr><td>{LINKS}<td><h1>Title</h1>{FIRST}<br>Yes.<br/>{SECOND}
         <td><p>Offers</table>""",
+    "flat": f"Welcome!{LINKS}<h1>Title</h1>{STORY}{LINKS}<p>(c) Site",
+    "nameless advert": f"""<article><h1>Title</h1><p>{FIRST}<div><a href=x>Buy now</a></div>
+        <p>Yes.<p>{SECOND}</article>""",
+    "nameless comments": f"""<main><article><h1>Title</h1>{STORY}</article>
+        <article><p>{NOISE * 20}</article></main>""",
+    "two headers": f"""<div id=header><h1>Site</h1></div><div class=sidebar-layout>
+        <div class=post-header><h1>Title</h1><p>Today</div><div>{STORY}</div>
+        <div>{f"<div class=c7><p>Reader<p>{NOISE}</div>" * 4}</div></div>""",
     "one big form": f"<form><div id=nav>{NOISE}</div><main><h1>Title</h1>{STORY}</main></form>",
 }
 TAGS = re.findall("<[^>]*>", "".join(LAYOUTS.values()))

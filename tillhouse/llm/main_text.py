@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Hashable, Sequence
-from itertools import accumulate, groupby
+from itertools import accumulate, groupby, pairwise
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -52,28 +52,41 @@ def extract_main_text(
 
 
 def main_text(html: str, window: int = WINDOW_LINES, surge_chars: int = SURGE_CHARS) -> str:
-    """The text from the first surge to the last dive of the page's heaviest part."""
+    """The text from the first surge to the last dive of the page's heaviest part.
+
+    A body of text surges if a window of it holds `surge_chars`, if it has or follows a headline,
+    or if the page marks it as content. Only where none does may a lower one be the article.
+    """
     lines = text_lines(html)
     column = _spaced([line for line in lines if line.in_content] or lines, window)
     lengths = [len(line.text) if line and not line.is_link else 0 for line in column]
+    filled = [at for at, length in enumerate(lengths) if length]
+    leads = {after for at, after in pairwise(filled) if column[at].is_headline}
+
+    def is_headed(body: Body) -> bool:
+        return not leads.isdisjoint(range(body.surge, body.dive))
+
+    def surges(body: Body) -> bool:
+        return body.peak >= surge_chars or is_headed(body) or column[body.surge].in_content
+
+    def weight(bodies: list[Body]) -> tuple[bool, bool, int]:
+        headed = any(map(is_headed, bodies))
+        mass = sum(sum(lengths[body.surge : body.dive]) for body in bodies)
+        is_declared = headed and column[bodies[0].surge].container.tag == "article"
+        return is_declared, any(map(surges, bodies)), mass * (_HEADLINE_FAVOUR if headed else 1)
+
+    def is_text(at: int) -> bool:
+        """A mere link counts only as a paragraph between two lines of text."""
+        is_paragraph = column[at] and column[at].is_prose
+        return bool(lengths[at] or is_paragraph and lengths[at - 1] and lengths[at + 1])
+
     parts = defaultdict(list)
     for body in text_bodies(lengths, window):
         parts[_part(column[body.surge])].append(body)
     if not parts:
         return ""
-
-    def weight(bodies: list[Body]) -> tuple[bool, int]:
-        """A part that surges high enough, or has a headline over text, beats any that does not."""
-        places = [at for body in bodies for at in range(body.surge, body.dive) if lengths[at]]
-        headed = len(places) > 1 and any(column[at].is_headline for at in places)
-        mass = sum(lengths[at] for at in places) * (_HEADLINE_FAVOUR if headed else 1)
-        return headed or any(body.peak >= surge_chars for body in bodies), mass
-
-    def is_text(at: int) -> bool:
-        """A link on a line of its own is part of the article only between two lines of text."""
-        return bool(lengths[at] or column[at] and lengths[at - 1] and lengths[at + 1])
-
-    article = max(parts.values(), key=weight)
+    heaviest = max(parts.values(), key=weight)
+    article = list(filter(surges, heaviest)) or heaviest
     start, end = article[0].surge, article[-1].dive
     kept = [column[at] for at in range(start, end) if is_text(at)]
     if not any(line.is_headline for line in kept):

@@ -24,6 +24,7 @@ _BLOCKS = _LAYOUT | _names(
     "address blockquote br caption dd details dialog dl dt fieldset figcaption figure "
     "h1 h2 h3 h4 h5 h6 hgroup hr li menu ol p pre summary table th tr ul"
 )
+_PROSE = _names("blockquote figcaption h1 h2 h3 h4 h5 h6 p pre")
 _ENDS_ITS_SIBLING = _names("dd dt li option td th tr")
 _FURNITURE = _names("aside audio button canvas dialog footer menu nav object select svg video")
 # ARIA roles, and words in class names and ids, that mark what surrounds an article.
@@ -31,6 +32,7 @@ _FURNITURE_ROLES = _names(
     "alert alertdialog banner complementary contentinfo dialog form menu menubar navigation search"
 )
 _HEADER_WORDS = _names("banner header logo masthead topbar")
+_ARTICLE_WORDS = _names("article content entry post story")
 _FURNITURE_WORDS = _names(
     "ad ads adsbygoogle advert advertisement advertising adverts alert breadcrumb breadcrumbs "
     "comment comments consent cookie cookies copyright disclaimer discussion disqus foot footer "
@@ -55,7 +57,7 @@ _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORE
 
 @dataclass(eq=False, slots=True)
 class Element:
-    """An element of the page. The flags hold for all that it contains."""
+    """An element of the page. A `suspect` one is furniture unless it `wraps_content`."""
 
     tag: str
     parent: Element | None
@@ -63,12 +65,19 @@ class Element:
     holds_blocks: bool = False
     furniture: bool = False
     suspect: bool = False
+    wraps_content: bool = False
     header: bool = False
+    of_article: bool = False
     headline: bool = False
     link: bool = False
+    prose: bool = False
     content: bool = False
     container: Element | None = None
 
+    def is_shown(self) -> bool:
+        """Of a header, only an article's own headline is."""
+        return not self.furniture and (not self.header or self.headline and self.of_article)
+
 
 class Line(NamedTuple):
     """One block of text, and what the markup around it says."""
@@ -76,6 +85,7 @@ class Line(NamedTuple):
     text: str
     container: Element
     is_link: bool
+    is_prose: bool
     is_headline: bool
     in_content: bool
 
@@ -107,7 +117,6 @@ class _Page:
         self.elements: list[Element] = []
         self.blocks: list[list[tuple[Element, str]]] = [[]]
         self._stack, self._open = [root], Counter()
-        self._cleared_by: set[str] = set()
 
     def add_text(self, text: str) -> None:
         if text:
@@ -125,10 +134,9 @@ class _Page:
             return
         element = _element(tag, attributes, self._stack[-1])
         # A wrapper around the page's main part or headline is no furniture, whatever its name.
-        if tag in ("main", "h1") and tag not in self._cleared_by:
-            self._cleared_by.add(tag)
-            for wrapper in self._stack:
-                wrapper.suspect = False
+        wrapper = element.parent if tag in ("main", "h1") else None
+        while wrapper and not wrapper.wraps_content:
+            wrapper.wraps_content, wrapper = True, wrapper.parent
         self.elements.append(element)
         self._stack.append(element)
         self._open[tag] += 1
@@ -153,6 +161,7 @@ def _element(tag: str, attributes: str, parent: Element) -> Element:
         suspect=tag == "form",
         header=tag == "header",
         headline=tag == "h1",
+        prose=tag in _PROSE,
         content=tag in ("article", "main"),
     )
     if attributes and tag not in ("html", "body"):
@@ -164,6 +173,7 @@ def _element(tag: str, attributes: str, parent: Element) -> Element:
         element.link = tag == "a" and "href" in given
         element.content |= given.get("role") == "main" or given.get("itemprop") == "articleBody"
         element.header |= bool(words & _HEADER_WORDS)
+        element.of_article = bool(words & _ARTICLE_WORDS)
         element.suspect |= bool(words & _FURNITURE_WORDS) and tag != "main"
         element.furniture |= (
             given.get("role") in _FURNITURE_ROLES
@@ -177,22 +187,19 @@ def _element(tag: str, attributes: str, parent: Element) -> Element:
 def _inherit(element: Element) -> None:
     """Pass the parent's flags down. An article is one container, however it is divided."""
     parent = element.parent
-    element.furniture |= element.suspect or parent.furniture
+    element.furniture |= parent.furniture or element.suspect and not element.wraps_content
     element.header |= parent.header
     element.headline |= parent.headline
     element.link |= parent.link
+    element.prose |= parent.prose
     element.content |= parent.content
+    element.of_article |= parent.of_article or element.content
     divides = element.tag in _LAYOUT and element.holds_blocks and parent.container.tag != "article"
     element.container = element if divides or element.tag == "article" else parent.container
 
 
 def _line(pieces: list[tuple[Element, str]]) -> Line | None:
-    """A block's visible text. Of a header, only an article's own headline is visible."""
-    shown = [
-        (element, unescape(text))
-        for element, text in pieces
-        if not element.furniture and (not element.header or element.headline and element.content)
-    ]
+    shown = [(element, unescape(text)) for element, text in pieces if element.is_shown()]
     text = " ".join("".join(text for _, text in shown).split())
     if not text:
         return None
@@ -200,4 +207,4 @@ def _line(pieces: list[tuple[Element, str]]) -> Line | None:
     linked = sum(len(text.strip()) for element, text in shown if element.link)
     unlinked = (sum(map(str.isalnum, text)) for element, text in shown if not element.link)
     is_link = linked > 0 and linked > 3 * sum(unlinked) and not first.headline
-    return Line(text, first.container, is_link, first.headline, first.content)
+    return Line(text, first.container, is_link, first.prose, first.headline, first.content)
