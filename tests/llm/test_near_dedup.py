@@ -69,12 +69,13 @@ def test_groups_equal_those_of_comparing_all_pairs(spark, rule):
     assert [row["kept"] for row in rows] == [root == n for n, root in enumerate(expected)]
 
 
-def test_tiles_are_small_and_pair_all_members_of_different_labels(spark):
-    ids = spark.range(300).toDF("doc_id")
+@pytest.mark.parametrize("side, n_shingles", [(10, 1), (128, 100_000)])
+def test_tiles_are_small_and_pair_all_members_of_different_labels(spark, side, n_shingles):
+    ids = spark.range(300).selectExpr("id AS doc_id", f"{n_shingles} AS n_shingles")
     label = "if(doc_id < 20, doc_id, -1) AS label"
     members = ids.selectExpr("*", "0 AS band", "7L AS bucket", label)
-    described = ids.selectExpr("*", "1L AS n_shingles", "X'00' AS sketch", "'' AS text")
-    tiles = [row["members"] for row in rows_of(near_dedup._tiles(members, described, side=10))]
+    described = ids.selectExpr("*", "X'00' AS sketch", "'' AS text")
+    tiles = [row["members"] for row in rows_of(near_dedup._tiles(members, described, side))]
     met = [
         frozenset((one["doc_id"], other["doc_id"]))
         for tile in tiles

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -65,6 +66,9 @@ class Ragged:
     def __getitem__(self, row: int) -> np.ndarray:
         return self.values[self.bounds[row] : self.bounds[row + 1]]
 
+    def __iter__(self) -> Iterator[np.ndarray]:
+        return (self.values[start:end] for start, end in pairwise(self.bounds.tolist()))
+
     def sizes(self) -> np.ndarray:
         return np.diff(self.bounds)
 
@@ -91,10 +95,10 @@ class Ragged:
 
     def distinct(self) -> Ragged:
         """Each row as a sorted set."""
-        values = self.values.copy()
-        for start, end in pairwise(self.bounds.tolist()):
-            values[start:end].sort()
-        new = np.ones(len(values) + 1, bool)
-        new[1:-1] = values[1:] != values[:-1]
+        ordered = Ragged(self.values.copy(), self.bounds)
+        for row in ordered:
+            row.sort()
+        new = np.ones(len(self.values) + 1, bool)
+        new[1:-1] = ordered.values[1:] != ordered.values[:-1]
         new[self.bounds] = True
-        return Ragged(values, self.bounds).where(new[:-1])
+        return ordered.where(new[:-1])

@@ -100,9 +100,8 @@ def labelled_paragraphs(docs: DataFrame, sample_size: int = 2000) -> DataFrame:
 
 
 def train_licence_model(samples: DataFrame, most_samples: int = 20_000) -> LicenceModel:
-    """Fit on at most `most_samples` rows of `text` and `family`, of which a fifth calibrates."""
-    rows = samples.select("text", "family").dropna()
-    table = rows.orderBy(F.xxhash64("text"), "family").limit(most_samples).toArrow()
+    """Fit on at most `most_samples` distinct rows of `text` and `family`; a fifth calibrates."""
+    table = training_sample(samples.select("text", "family").dropna(), most_samples).toArrow()
     families = (UNKNOWN, *sorted(set(table["family"].to_pylist()) - {UNKNOWN}))
     labels = pc.index_in(table["family"], pa.array(families)).to_numpy()
     texts, split = table["text"].combine_chunks(), len(labels) - len(labels) // 5

@@ -24,12 +24,13 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm import set_sketch
 from tillhouse.llm.arrays import Ragged, mix, ranges, unnest
-from tillhouse.llm.frames import batched, identified, stored, text_of, with_fields
+from tillhouse.llm.frames import batched, identified, slices, stored, text_of, with_fields
 from tillhouse.llm.words import SHINGLE_WORDS, Words, shingles
 from tillhouse.operators.components import connected_components
 from tillhouse.scratch import Scratch
 
 _PAIRS_AT_ONCE = 4096
+_BLOCK_SHINGLES = 1_000_000
 _DETAILS = ("n_shingles", "sketch", "text")
 
 
@@ -93,7 +94,7 @@ def sketch_documents(docs: DataFrame, rule: Resemblance = Resemblance()) -> Data
 
     def summarise(texts: pa.Array) -> tuple:
         sets = rule.sets(texts)
-        digests = [xxhash.xxh3_128_digest(sets[row]) for row in range(len(sets))]
+        digests = list(map(xxhash.xxh3_128_digest, sets))
         registers = set_sketch.sketch(sets, rule.bands * rule.band_registers)
         return sets.sizes(), digests, [row.tobytes() for row in registers]
 
@@ -121,7 +122,7 @@ def _links(scratch: Scratch, sets: DataFrame, docs: DataFrame, rule: Resemblance
 
     best_hubs = tied.groupBy(F.col("one").alias("doc_id")).agg(F.max("hub").alias("tied_to"))
     labelled = spokes.join(best_hubs, "doc_id", "left").selectExpr(
-        "band", "bucket", "doc_id", "coalesce(tied_to.doc_id, doc_id) AS label"
+        "band", "bucket", "doc_id", "n_shingles", "coalesce(tied_to.doc_id, doc_id) AS label"
     )
     links = batched(
         lambda band, tile: [_links_in_tiles(band.to_numpy(), tile, rule)],
@@ -142,11 +143,11 @@ def _bucket_members(sets: DataFrame, rule: Resemblance) -> DataFrame:
     width = rule.band_registers * set_sketch.REGISTER.itemsize
     bucket = f"xxhash64(band, substring(sketch, 1 + band * {width}, {width})) AS bucket"
     bands = sets.selectExpr("*", f"explode(sequence(0, {rule.bands - 1})) AS band").selectExpr(
-        "band", bucket, "doc_id"
+        "band", bucket, "doc_id", "n_shingles"
     )
     shared = bands.groupBy("band", "bucket").count().where("count > 1")
-    meetings = F.sum("count").over(Window.partitionBy("doc_id")).alias("meetings")
-    return bands.drop("band").join(shared, "bucket").select("band", "bucket", "doc_id", meetings)
+    meetings = F.sum("count").over(Window.partitionBy("doc_id"))
+    return bands.drop("band").join(shared, "bucket").withColumn("meetings", meetings).drop("count")
 
 
 def _confirmed(pairs: DataFrame, details: DataFrame, rule: Resemblance) -> DataFrame:
@@ -172,17 +173,24 @@ def _tiles(members: DataFrame, details: DataFrame, side: int) -> DataFrame:
 
     A bucket is dealt into blocks, its commonest label into blocks of its own. A tile is two blocks,
     and there is none for two blocks of that label, so a large group that is tied costs no pairs.
+    A block has about `side` members, and fewer where they are long.
     """
-    sizes = members.groupBy("band", "bucket", "label").count()
+    sizes = members.groupBy("band", "bucket", "label").agg(
+        F.count("*").alias("count"), F.max("n_shingles").alias("longest")
+    )
     mixed = (
         sizes.groupBy("band", "bucket")
-        .agg(F.sum("count").alias("size"), F.max(F.struct("count", "label")).alias("top"))
+        .agg(
+            F.sum("count").alias("size"),
+            F.max(F.struct("count", "label")).alias("top"),
+            F.least(F.lit(side), F.ceil(_BLOCK_SHINGLES / F.max("longest"))).alias("room"),
+        )
         .where("top.count < size")
         .selectExpr(
             "bucket",
             "top.label AS commonest",
-            f"if(size <= {side}, 1, ceil((size - top.count) / {side})) AS mixed_blocks",
-            f"if(size <= {side}, 0, ceil(top.count / {side})) AS pure_blocks",
+            "if(size <= room, 1, ceil((size - top.count) / room)) AS mixed_blocks",
+            "if(size <= room, 0, ceil(top.count / room)) AS pure_blocks",
         )
     )
     block = """if(label = commonest AND pure_blocks > 0,
@@ -190,7 +198,8 @@ def _tiles(members: DataFrame, details: DataFrame, side: int) -> DataFrame:
     facing = "sequence(0, mixed_blocks + if(block < mixed_blocks, pure_blocks, 0) - 1)"
     member = F.struct("doc_id", "label", F.expr("int(sign(block - facing)) AS side"), *_DETAILS)
     return (
-        members.join(mixed, "bucket")
+        members.drop("n_shingles")
+        .join(mixed, "bucket")
         .join(details, "doc_id")
         .withColumn("block", F.expr(block))
         .withColumn("facing", F.explode(F.expr(facing)))
@@ -230,7 +239,8 @@ class _Compared:
         sizes, sketches, texts = details
         flat = np.frombuffer(b"".join(sketches.to_numpy(False)), set_sketch.REGISTER)
         self._registers = flat.reshape(len(sizes), -1)
-        self._rule, self._sizes, self._sets = rule, sizes.to_numpy(), rule.sets(texts)
+        self._rule, self._sizes = rule, sizes.to_numpy()
+        self._sets = [own for some in slices([texts]) for own in rule.sets(some)]
 
     def first_shared_band(self, pairs: np.ndarray) -> np.ndarray:
         by_band = self._registers.reshape(len(self._sizes), self._rule.bands, -1)
