@@ -1,5 +1,7 @@
 """From raw documents to token ids: filter, deduplicate, decontaminate and encode.
 
+    spark-submit corpus_pipeline.py FOLDER OUTPUT
+
 Each stage takes a session, the documents that the stage before it kept, and the folder of tables.
 All but the last return the columns that they were given. The operators see only `doc_id` and
 `text`, so other columns may hold nulls and have any name. An empty table stays empty.
@@ -7,6 +9,7 @@ All but the last return the columns that they were given. The operators see only
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +19,7 @@ from tillhouse.llm import byte_bpe, decontamination, line_dedup, near_dedup, qua
 from tillhouse.llm.frames import stored, text_of
 from tillhouse.llm.queries import read_table
 from tillhouse.scratch import Scratch
+from tillhouse.session import build_session
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -91,3 +95,15 @@ def _packed(docs: DataFrame) -> DataFrame:
 def _unpacked(packed: DataFrame) -> DataFrame:
     row = F.col("rest").withField("text", F.col("text"))
     return packed.select(row.alias("row")).select("row.*")
+
+
+def main() -> None:
+    parser = ArgumentParser(description="Turn raw documents into token ids.")
+    parser.add_argument("folder", help="holds documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder for the encoded documents")
+    args = parser.parse_args()
+    run(build_session(), args.folder).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()

@@ -27,7 +27,7 @@ from tillhouse.llm.words import folded_bytes
 
 
 class Shape(NamedTuple):
-    """What to look for. The secret is the pattern's last group, if that is long enough."""
+    """What to look for. A match counts if its value, the pattern's last group, is long enough."""
 
     kind: str
     pattern: str
@@ -118,13 +118,15 @@ def labelled_tokens(docs: DataFrame, sample_size: int = 300, draws: int = 4000)
 def find_secrets(
     docs: DataFrame, model: SecretModel, threshold: float = 10.0, per_character: float = 0.4
 ) -> DataFrame:
-    """Add the `secrets` of each whole text, by start, and the `redacted_text` without them.
+    """Add the `secrets` of each whole text, by start, and the `redacted_text` without their values.
 
-    A secret has a `kind`, a `start` and an exclusive `end` in code points, and its `log_ratio`.
-    Matches of `FIXED_SHAPES` always count, also where kinds overlap, and tie in that order. Any
-    other long token counts as `random` if its ratio reaches `threshold` in all and `per_character`
-    on average. A null or empty text has no secrets. Each row is scanned by itself, whatever its
-    id; columns named like the new ones are replaced.
+    A secret has a `kind`, a `start` and an exclusive `end` in code points. Its value, which in an
+    assignment follows the name, runs from `value_start` and has a `log_ratio`. Matches of
+    `FIXED_SHAPES` always count, also where kinds overlap, and tie in that order. Any other long
+    token counts as `random` if its ratio reaches `threshold` in all and `per_character` on average.
+
+    A null or empty text has no secrets. Each row is scanned by itself, whatever its id; columns
+    named like the new ones are replaced.
     """
 
     def scan(texts: pa.Array) -> tuple:
@@ -139,7 +141,7 @@ def find_secrets(
         secrets = list(map(_combined, fixed, random))
         return secrets, list(map(_redacted, strings, secrets))
 
-    secret = "struct<kind string, start long, end long, log_ratio double>"
+    secret = "struct<kind string, start long, value_start long, end long, log_ratio double>"
     fields = f"secrets array<{secret}>, redacted_text string"
     found = with_fields(docs, batched(scan, fields, text_of()))
     return found.withColumn("redacted_text", F.coalesce("redacted_text", text_of()))
@@ -148,6 +150,7 @@ def find_secrets(
 class _Secret(NamedTuple):
     kind: str
     start: int
+    value_start: int
     end: int
     log_ratio: float
 
@@ -158,14 +161,14 @@ def _matches(
     """Arrow's much faster matcher picks the texts in which Python then locates the matches."""
     pattern = re.compile(shape.pattern, re.ASCII)
     spans = [
-        (row, *match.span(pattern.groups))
+        (row, match.start(), *match.span(pattern.groups))
         for row in pc.indices_nonzero(pc.match_substring_regex(texts, shape.pattern)).to_pylist()
         for match in pattern.finditer(strings[row])
         if len(match[pattern.groups]) >= shape.shortest
     ]
-    tokens = pa.array([strings[row][start:end] for row, start, end in spans], pa.string())
-    for (row, start, end), ratio in zip(spans, model.score(tokens).tolist()):
-        yield row, _Secret(shape.kind, start, end, ratio)
+    tokens = pa.array([strings[row][start:end] for row, _, start, end in spans], pa.string())
+    for (row, *places), ratio in zip(spans, model.score(tokens).tolist()):
+        yield row, _Secret(shape.kind, *places, ratio)
 
 
 def _combined(fixed: list[_Secret], random: list[_Secret]) -> list[_Secret]:
@@ -180,10 +183,10 @@ def _combined(fixed: list[_Secret], random: list[_Secret]) -> list[_Secret]:
 def _redacted(text: str, secrets: list[_Secret]) -> str | None:
     """None for a text without secrets, which then need not travel back."""
     parts, done = [], 0
-    for secret in secrets:
-        if secret.start >= done:
-            parts += [text[done : secret.start], "[SECRET]"]
-        done = max(done, secret.end)
+    for start, end in sorted((secret.value_start, secret.end) for secret in secrets):
+        if start >= done:
+            parts += [text[done:start], "[SECRET]"]
+        done = max(done, end)
     return "".join([*parts, text[done:]]) if secrets else None
 
 
