@@ -59,8 +59,10 @@ def test_blocks_go_from_the_later_document_and_short_lines_only_in_company(spark
 
 def test_long_documents_are_aligned_whole(spark):
     short, long = [str(n) for n in range(1025)], [f"{A} {n}" for n in range(700)]
-    rows = shortened(spark, short, short, long, long[::-1], [B] * 20_000, [B] * 30_000 + [OWN])
-    assert [row["n_deleted_lines"] for row in rows] == [0, 1025, 0, 700, 0, 30_000]
+    few = Writer().chance.choices("abcdefghij", k=50_000)
+    texts = [short, short, long, long[::-1], [B] * 20_000, [B] * 30_000 + [OWN], few, few]
+    deleted = [row["n_deleted_lines"] for row in shortened(spark, *texts)]
+    assert deleted == [0, 1025, 0, 700, 0, 30_000, 0, 50_000]
 
 
 def test_a_copy_goes_whole_even_if_each_short_line_was_first_seen_elsewhere(spark):

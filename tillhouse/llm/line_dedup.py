@@ -10,8 +10,7 @@ afterwards. Only line hashes travel to the alignment, those of a long partner in
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -74,9 +73,6 @@ class LaterDocument:
         self._lines, self._all_lengths, self._shortest_block = hashes, lengths, shortest_block
         self._lengths = [length for length in lengths if length]
         self._deleted = [False] * len(hashes)
-        self._remaining = defaultdict(set)
-        for at, line in enumerate(hashes):
-            self._remaining[line].add(at)
 
     def delete_blocks_of(self, partner: list[int], clues: list[dict]) -> bool:
         """Delete what aligns with a partner's lines, unless its clues are gone; say which it was.
@@ -88,15 +84,14 @@ class LaterDocument:
         def is_open(clue: dict) -> bool:
             return not all(self._deleted[clue["place"] : clue["place"] + clue["size"]])
 
-        if not any(map(is_open, clues)):
-            return False
-        shared = sorted(at for line in set(partner) for at in self._remaining[line])
-        for number, theirs in align([self._lines[at] for at in shared], partner):
-            if not self._deleted[shared[number]]:
-                self._delete_around(shared[number], theirs, partner)
+        open_places = [clue["place"] for clue in filter(is_open, clues)]
+        places = list(self._left_within(len(partner), open_places))
+        for number, theirs in align([self._lines[at] for at in places], partner):
+            if not self._deleted[places[number]]:
+                self._delete_around(places[number], theirs, partner)
         for clue in filter(is_open, clues):
             self._delete_around(clue["place"], clue["source_place"], partner)
-        return True
+        return bool(open_places)
 
     def deleted_lines(self) -> list[bool]:
         """The fate of every line, blank ones included."""
@@ -106,6 +101,13 @@ class LaterDocument:
             fates.append(self._deleted[max(at, 0)])
         return fates
 
+    def _left_within(self, reach: int, places: list[int]) -> Iterator[int]:
+        """The undeleted lines near ascending places. Only these can share a block with them."""
+        end = 0
+        for place in places:
+            start, end = max(end, place - reach), min(place + reach, len(self._lines))
+            yield from (at for at in range(start, end) if not self._deleted[at])
+
     def _delete_around(self, place: int, theirs: int, partner: list[int]) -> None:
         """Delete all that both documents have in common around a line, if that is enough."""
         own, shift, start, end = self._lines, theirs - place, place, place
@@ -114,9 +116,7 @@ class LaterDocument:
         while end < min(len(own), len(partner) - shift) and own[end] == partner[end + shift]:
             end += 1
         if sum(self._lengths[start:end]) >= self._shortest_block:
-            for at in range(start, end):
-                self._deleted[at] = True
-                self._remaining[own[at]].discard(at)
+            self._deleted[start:end] = [True] * (end - start)
 
 
 def _hashed_lines(texts: DataFrame, shortest_block: int) -> DataFrame:
