@@ -17,6 +17,9 @@ class Step(NamedTuple):
     description: str
     rows: int
 
+    def scans(self, column: str) -> bool:
+        return self.description.startswith("FileScan") and f"{column}#" in self.description
+
 
 @contextmanager
 def recorded_steps(spark: SparkSession) -> Iterator[list[Step]]:
@@ -36,7 +39,6 @@ def recorded_steps(spark: SparkSession) -> Iterator[list[Step]]:
         by_id = dict(value.split(" -> ") for value in values if value)
         for node in listed(store.planGraph(execution).allNodes()):
             if node.name().startswith(("Scan", "Exchange")):
-                for metric in listed(node.metrics()):
-                    if metric.name() in _ROW_COUNTS and str(metric.accumulatorId()) in by_id:
-                        rows = int(by_id[str(metric.accumulatorId())].replace(",", ""))
-                        steps.append(Step(node.desc(), rows))
+                metrics = [one for one in listed(node.metrics()) if one.name() in _ROW_COUNTS]
+                counts = (by_id.get(str(metric.accumulatorId()), "0") for metric in metrics)
+                steps.append(Step(node.desc(), sum(int(n.replace(",", "")) for n in counts)))

@@ -8,7 +8,12 @@ from tillhouse import Warehouse
 from tillhouse.functions.dates import DayRange
 from tillhouse.plans.dashboard.leaders import top_products
 from tillhouse.plans.intake.cleaning import LINE_QUARANTINE, source_row_keys
-from tillhouse.plans.intake.quality import SourceCounts, count_repeated_keys, grade
+from tillhouse.plans.intake.quality import (
+    SourceCounts,
+    count_repeated_keys,
+    grade,
+    with_repeats_marked,
+)
 from tillhouse.plans.load import sql
 from tillhouse.plans.load.delivered import load_deliveries
 from tillhouse.plans.load.dimensions import dim_location_extend
@@ -62,7 +67,8 @@ def test_the_set_of_keys_does_not_depend_on_row_order(spark, folder_of):
 
 
 def test_a_repeated_key_fails_its_check(spark):
-    repeated = count_repeated_keys(spark.range(5).selectExpr("string(id % 3) AS source_row_key"))
+    keyed = spark.range(5).selectExpr("0 AS digest", "concat('0-', id % 3) AS source_row_key")
+    repeated = count_repeated_keys(with_repeats_marked(keyed))
     failed = [c for c in grade(SourceCounts(5, 5, 0, 0, {}), repeated) if c.status != "passed"]
     assert [(c.check_name, c.observed_value, c.status) for c in failed] == [
         ("unique_source_row_keys", 2, "failed")
@@ -123,17 +129,14 @@ def test_a_part_that_lacks_a_column_fails_before_the_mark_moves(spark, tmp_path)
     assert read_mark(warehouse) is None
 
 
-def test_a_load_scans_its_source_five_times_and_shuffles_few_stored_keys(
-    spark, warehouse_of, configure
-):
-    configure({"spark.sql.maxMetadataStringLength": "2000"})
+def test_a_load_scans_its_source_five_times_and_shuffles_few_stored_keys(spark, warehouse_of):
     undated = fact(None, source_row_key=key_of(SOURCE[2]))
     misdated = fact(-9, source_row_key=key_of(SOURCE[3]))
     stored = [*[fact(1)] * 20_000, undated, misdated]
     warehouse = warehouse_of(invoice_lines=SOURCE, fact_sales=stored)
     with recorded_steps(spark) as steps:
         assert load(warehouse).record.inserted_fact_rows == len(SOURCE) - 2
-    assert 3 <= sum("invoice_lines" in step.description for step in steps) <= 5
+    assert len([step for step in steps if step.scans("invoice_date")]) == 5
     assert 0 < max(step.rows for step in steps if step.description.startswith("Exchange")) < 50
 
 

@@ -71,7 +71,7 @@ def test_filters_reach_the_parquet_scans(spark, sample):
 def test_the_full_history_page_scans_the_facts_twice(spark, sample):
     with recorded_steps(spark) as steps:
         headlines.dashboard_full_history(spark, sample).collect()
-    assert sum("fact_sales" in step.description for step in steps) == 2
+    assert sum(step.scans("is_return") for step in steps) == 2
 
 
 def test_top_lists_are_cut_before_they_are_shuffled(spark, sample):

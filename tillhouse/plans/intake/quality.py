@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions import lines as rules
@@ -106,8 +106,17 @@ def count_source(source: DataFrame, strict: bool = True) -> SourceCounts:
     )
 
 
-def count_repeated_keys(keyed_lines: DataFrame) -> int:
-    return keyed_lines.selectExpr("count(*) - count(DISTINCT source_row_key)").first()[0]
+def with_repeats_marked(keyed_lines: DataFrame) -> DataFrame:
+    """Add `is_repeat`: another line has the same key, and stands for both.
+
+    Freshly keyed lines are still grouped by their `digest`, so this takes no further shuffle.
+    """
+    same_key = Window.partitionBy("digest", "source_row_key").orderBy("source_row_key")
+    return keyed_lines.withColumn("is_repeat", F.row_number().over(same_key) > 1)
+
+
+def count_repeated_keys(marked_lines: DataFrame) -> int:
+    return marked_lines.where("is_repeat").count()
 
 
 def grade(counts: SourceCounts, repeated_keys: int, strict: bool = True) -> list[Check]:
@@ -137,7 +146,7 @@ def check_source(warehouse: Warehouse, path: str) -> DataFrame:
     counts, repeated_keys = run_together(
         spark,
         lambda: count_source(source),
-        lambda: count_repeated_keys(with_keys(clean(source))),
+        lambda: count_repeated_keys(with_repeats_marked(with_keys(clean(source)))),
     )
     results = check_rows(spark, grade(counts, repeated_keys))
     return warehouse.table(SOURCE_CHECK).append(results.withColumn("source_path", F.lit(path)))

@@ -23,6 +23,7 @@ from tillhouse.plans.intake.quality import (
     count_repeated_keys,
     count_source,
     grade,
+    with_repeats_marked,
 )
 from tillhouse.plans.load.audit import RunRecord, log_checks, logged_run
 from tillhouse.plans.load.dimensions import update_dimensions
@@ -111,7 +112,7 @@ def run_load(
 def _keyed_after(lines: DataFrame, mark: date | None) -> DataFrame:
     """Identical lines share their day, so the days behind the mark need no keys at all."""
     pending = lines if mark is None else lines.where(F.col("date_id") > day_literal(mark))
-    return with_keys(pending).select(*FACT_INPUTS)
+    return with_repeats_marked(with_keys(pending)).select(*FACT_INPUTS, "is_repeat")
 
 
 def _record_counts(
