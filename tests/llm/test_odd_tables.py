@@ -1,6 +1,6 @@
 """What every operator and every stage of the pipeline makes of odd and of empty tables."""
 
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import ThreadPoolExecutor, wait
 
 import pyarrow.parquet as pq
 import pytest
@@ -136,3 +136,8 @@ def test_the_last_stage_encodes_every_odd_row(results):
 @pytest.mark.parametrize("name", [*OPERATORS, *STAGES, "groups"])
 def test_an_empty_table_stays_empty(results, name):
     assert results[name][1].result() == []
+
+
+def test_operators_that_ran_at_once_leave_the_session_as_it_was(spark, results):
+    wait(job for jobs in results.values() for job in jobs)
+    assert spark.conf.get("spark.sql.classic.shuffleDependency.fileCleanup.enabled") == "false"

@@ -69,12 +69,14 @@ def with_evidence(
 def stored(scratch: Scratch, rows: DataFrame) -> DataFrame:
     """Write a step's result to shared storage, and free the disk that its shuffles took."""
     settings = rows.sparkSession.conf
-    before = settings.get(_FREE_SHUFFLES)
+    # Whoever switches the setting on switches it off, so overlapping steps never leave it on.
+    if settings.get(_FREE_SHUFFLES) == "true":
+        return scratch.materialize(rows)
     settings.set(_FREE_SHUFFLES, "true")
     try:
         return scratch.materialize(rows)
     finally:
-        settings.set(_FREE_SHUFFLES, before)
+        settings.set(_FREE_SHUFFLES, "false")
 
 
 def slices[Batch: (pa.Array, pa.RecordBatch)](
