@@ -2,10 +2,13 @@ import base64
 import hashlib
 import os
 import struct
+import sys
+from itertools import batched
 from pathlib import Path
 
 import pyarrow as pa
 import pytest
+import regex
 import sentencepiece
 import tiktoken
 from hypothesis import given, settings
@@ -50,6 +53,15 @@ def test_ids_are_those_of_tiktoken_and_decode_exactly(pair, texts):
     assert tokenizer.decode(ids).to_pylist() == [text.encode() for text in texts]
 
 
+def test_every_letter_and_number_of_any_age_is_split_alike(default):
+    tokenizer, known = default
+    characters = regex.findall(r"[\p{L}\p{N}\s]", "".join(map(chr, range(sys.maxunicode + 1))))
+    # The apostrophe of a contraction goes with the character before it only if that is a symbol.
+    texts = ["".join(f"{one}'s " for one in some) for some in batched(characters, 500)]
+    found = tokenizer.encode(pa.array(texts)).to_pylist()
+    assert [text[0] for text, ids in zip(texts, found) if ids != known.encode_ordinary(text)] == []
+
+
 def test_very_long_pre_tokens_merge_alike(default):
     tokenizer, known = default
     texts = ["a" * 20_001, "ab" * 9000 + " " * 5000 + "=" * 4097]

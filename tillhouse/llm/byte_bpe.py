@@ -43,6 +43,8 @@ _TO_VISIBLE = {byte: byte if 0x21 <= byte <= 0x7E else 0x100 + byte for byte in
 _FROM_VISIBLE = {visible: byte for byte, visible in _TO_VISIBLE.items()}
 _VISIBLE = np.array(list(_TO_VISIBLE.values()), "<u2")
 _UNKNOWN_PIECE = "⁇"
+_LETTER_OR_NUMBER = regex.compile(r"[\p{L}\p{N}]")
+_NEVER_ASSIGNED = "\uffff"
 
 
 class ByteBpe:
@@ -87,9 +89,16 @@ class ByteBpe:
 
     def _split_and_merge(self, phrases: pa.Array) -> pa.ListArray:
         split = partial(self._split.findall, concurrent=False)
+        if too_new := _too_new(phrases):
+            split = partial(self._split_masked, dict.fromkeys(map(ord, too_new), _NEVER_ASSIGNED))
         pre_tokens = pa.array(list(map(split, phrases.to_numpy(False))), pa.list_(pa.string()))
         return _flat_map(pre_tokens, self._merge)
 
+    def _split_masked(self, masks: dict[int, str], phrase: str) -> list[str]:
+        """Split a phrase as if some of its characters were others."""
+        matches = self._split.finditer(phrase.translate(masks))
+        return [phrase[match.start() : match.end()] for match in matches]
+
     def _merge(self, pre_tokens: pa.Array) -> pa.ListArray:
         """The ids of each pre-token. One that is itself a token stays whole.
 
@@ -179,6 +188,17 @@ def _original(piece: str) -> bytes:
     return piece.translate(_FROM_VISIBLE).encode("latin-1")
 
 
+def _too_new(phrases: pa.Array) -> list[str]:
+    """The characters that `regex` already knows as letters or numbers, and Arrow does not yet.
+
+    Arrow 23 and tiktoken 0.14 both follow Unicode 16, so tiktoken splits at these as at symbols.
+    """
+    beyond_ascii = phrases.filter(pc.invert(pc.string_is_ascii(phrases)))
+    characters = "".join(set("".join(beyond_ascii.to_numpy(False))))
+    claimed = pa.array(_LETTER_OR_NUMBER.findall(characters), pa.string())
+    return claimed.filter(pc.invert(pc.utf8_is_alnum(claimed))).to_pylist()
+
+
 def _cut_at_spaces(texts: pa.Array) -> pa.ListArray:
     """Cut before each space that touches printable ASCII, where `SPLIT_PATTERN` always splits."""
     content = folded_bytes(texts, table=None, margin=0)
