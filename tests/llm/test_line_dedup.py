@@ -107,3 +107,11 @@ def test_texts_of_a_few_common_lines_equal_brute_force(spark):
     chance, lines = Writer().chance, ["}", "end", "return;", "else:", "0123456789", A, B, ""]
     texts = [chance.choices(lines, [9, 9, 9, 9, 4, 1, 1, 2], k=n % 90) for n in range(0, 400, 7)]
     assert lines_left(shortened(spark, *texts)) == left_by_brute_force(list(map("\n".join, texts)))
+
+
+def test_each_of_many_texts_under_one_id_loses_its_own_lines(spark):
+    own = [Writer(seed).text(8) for seed in range(10, 310)]
+    rows = [(2, f"{A}\n{text}" if n % 2 else f"{text}\n{A}") for n, text in enumerate(own)]
+    docs = spark.createDataFrame([(1, A), *rows, *rows], "doc_id long, text string")
+    found = tuples_of(delete_common_blocks(docs).where("doc_id = 2"), "text", "n_deleted_lines")
+    assert found == sorted((text, 1) for text in own * 2)

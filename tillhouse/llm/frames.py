@@ -26,6 +26,11 @@ def text_of(column: str = "text") -> Column:
     return F.coalesce(F.make_valid_utf8(F.col(column).cast("string")), F.lit(""))
 
 
+def text_checksum() -> Column:
+    """A hash of the text, which tells apart the rows that share an id."""
+    return F.xxhash64(text_of())
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """`body` of a value that is computed once, even where `body` uses it inside a loop."""
     return F.transform(F.array(value), body)[0]
@@ -57,12 +62,16 @@ def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
 
 
 def with_evidence(
-    docs: DataFrame, evidence: DataFrame, judge: Callable[[Column], Column]
+    docs: DataFrame, evidence: DataFrame, judge: Callable[[Column], Column], **keys: Column
 ) -> DataFrame:
-    """Add the fields that `judge` makes of each document's row of `evidence`, or of null."""
+    """Add the fields that `judge` makes of each document's row of `evidence`, or of null.
+
+    That row has the document's `doc_id`, and its value for each further column named in `keys`.
+    """
     holder = unused_name(docs, "evidence")
     packed = evidence.select(F.struct("*").alias(holder))
-    joined = docs.join(packed, F.col("doc_id").cast("long") == F.col(holder)["doc_id"], "left")
+    keys = {"doc_id": F.col("doc_id").cast("long"), **keys}
+    joined = docs.join(packed, [own == F.col(holder)[name] for name, own in keys.items()], "left")
     return with_fields(joined, judge(F.col(holder))).drop(holder)
 
 

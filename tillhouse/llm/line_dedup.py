@@ -23,6 +23,7 @@ from tillhouse.llm.frames import (
     identified,
     let,
     stored,
+    text_checksum,
     text_of,
     with_evidence,
     with_fields,
@@ -60,10 +61,7 @@ def delete_common_blocks(docs: DataFrame, shortest_block: int = SHORTEST_BLOCK)
             F.coalesce(verdict["source_ids"], F.array()).alias("source_ids"),
         )
 
-    def carried_out(evidence: Column) -> Column:
-        return let(F.try_element_at(evidence["by_text"], F.xxhash64(text_of())), shortened)
-
-    return with_evidence(docs, verdicts, carried_out)
+    return with_evidence(docs, verdicts, shortened, checksum=text_checksum())
 
 
 class LaterDocument:
@@ -132,7 +130,7 @@ def _hashed_lines(texts: DataFrame, shortest_block: int) -> DataFrame:
         )
 
     lines = F.transform(F.split("text", "\n"), lambda line: F.btrim(line, F.lit(BLANKS)))
-    doc = F.struct("doc_id", F.xxhash64("text").alias("checksum")).alias("doc")
+    doc = F.struct("doc_id", text_checksum().alias("checksum")).alias("doc")
     hashed = with_fields(texts, let(lines, summary)).select(doc, "lengths", "hashes")
     clues = batched(
         lambda hashes, lengths: [_clues(hashes, lengths, shortest_block)],
@@ -198,7 +196,7 @@ def _partner_sections(hashed: DataFrame, overlap: int) -> DataFrame:
 
 
 def _verdicts(hashed: DataFrame, partners: DataFrame, shortest_block: int) -> DataFrame:
-    """Per `doc_id` that loses lines, `by_text`: which lines, for each text under that id."""
+    """For the `doc_id` and `checksum` of each text that loses lines: which lines, and to whom."""
 
     def judge(hashes: list[int], lengths: list[int], sections: list[dict]) -> tuple:
         later = LaterDocument(hashes, lengths, shortest_block)
@@ -211,10 +209,9 @@ def _verdicts(hashed: DataFrame, partners: DataFrame, shortest_block: int) -> Da
 
     fields = "deleted array<boolean>, n_deleted_lines long, source_ids array<long>"
     verdict = batched(judge_all, fields, "hashes", "lengths", "sections")
-    entries = F.collect_set(F.struct("checksum", "verdict"))
     return (
         hashed.join(partners.hint("rebalance"), "doc")
         .select("doc.*", verdict.alias("verdict"))
-        .groupBy("doc_id")
-        .agg(F.map_from_entries(entries).alias("by_text"))
+        .select("doc_id", "checksum", "verdict.*")
+        .distinct()
     )
