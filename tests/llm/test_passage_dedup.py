@@ -119,3 +119,14 @@ def test_in_the_sample_exact_repeats_go_and_nothing_unlike_its_source(spark, lar
         missed_words += len(repeated - removed)
         missed_documents += bool(repeated) and not removed
     assert missed_words < 0.001 * repeated_words and missed_documents == 0
+
+
+def test_a_source_is_found_though_other_texts_share_its_id(spark):
+    writer = Writer()
+    sources, own = [writer.words(300) for _ in range(3)], writer.text(20)
+    rows = [(1, " ".join(words)) for words in sources]
+    rows += [(2 + n, " ".join([own, *words[35:95]])) for n, words in enumerate(sources)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = in_order(remove_repeated_passages(docs))
+    assert [row["n_removed_words"] for row in found] == [0, 0, 0, 60, 60, 60]
+    assert {row["text"] for row in found[3:]} == {own}
