@@ -5,6 +5,7 @@ import pytest
 
 from tests.llm.corpus import Writer, documents, in_order, shingle_list, words_of
 from tests.support.compare import assert_same_rows, rows_of, run_sql, tuples_of
+from tests.support.metrics import recorded_steps
 from tillhouse.llm import near_dedup, set_sketch, sql
 from tillhouse.llm.arrays import Ragged, bounds_of, mix
 from tillhouse.llm.near_dedup import Resemblance
@@ -71,10 +72,10 @@ def test_groups_equal_those_of_comparing_all_pairs(spark, rule):
 
 @pytest.mark.parametrize("side, n_shingles", [(10, 1), (128, 100_000)])
 def test_tiles_are_small_and_pair_all_members_of_different_labels(spark, side, n_shingles):
-    ids = spark.range(300).selectExpr("id AS doc_id", f"{n_shingles} AS n_shingles")
-    label = "if(doc_id < 20, doc_id, -1) AS label"
+    ids = spark.range(300).selectExpr("id AS member", f"{n_shingles} AS n_shingles")
+    label = "if(member < 20, member, -1) AS label"
     members = ids.selectExpr("*", "0 AS band", "7L AS bucket", label)
-    described = ids.selectExpr("*", "X'00' AS sketch", "'' AS text")
+    described = ids.selectExpr("*", "member AS doc_id", "X'00' AS sketch", "'' AS text")
     tiles = [row["members"] for row in rows_of(near_dedup._tiles(members, described, side))]
     met = [
         frozenset((one["doc_id"], other["doc_id"]))
@@ -91,3 +92,13 @@ def test_one_row_of_each_group_stays_even_if_rows_repeat(spark):
     rows = [(1, one), (1, one), (2, one + " x"), (3, None), (4, None), (None, one), (5, other)]
     kept = near_dedup.drop_near_duplicates(spark.createDataFrame(rows, "doc_id int, text string"))
     assert tuples_of(kept) == [(1, one), (3, None), (4, None), (5, other), (None, one)]
+
+
+def test_texts_under_one_id_are_not_multiplied_by_each_other(spark):
+    texts = [Writer(seed).text(50) for seed in range(40)]
+    rows = [(1, text) for text in texts] + [(2 + n, f"{text} x") for n, text in enumerate(texts)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    with recorded_steps(spark) as steps:
+        found = rows_of(near_dedup.near_duplicate_groups(docs))
+    assert [row["component_id"] for row in found] == [1] * len(rows)
+    assert max(step.rows for step in steps if step.scans("text")) == len(rows)

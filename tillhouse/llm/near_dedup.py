@@ -9,6 +9,7 @@
    tile leave it, never its pairs.
 
 A pair is a link only if the likelihood of its registers allows it and its full sets confirm it.
+Until then a `member` goes by the checksum of its text, as different texts may share an id.
 """
 
 from __future__ import annotations
@@ -24,14 +25,22 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm import set_sketch
 from tillhouse.llm.arrays import Ragged, mix, ranges, unnest
-from tillhouse.llm.frames import batched, identified, slices, stored, text_of, with_fields
+from tillhouse.llm.frames import (
+    batched,
+    identified,
+    slices,
+    stored,
+    text_checksum,
+    text_of,
+    with_fields,
+)
 from tillhouse.llm.words import SHINGLE_WORDS, Words, shingles
 from tillhouse.operators.components import connected_components
 from tillhouse.scratch import Scratch
 
 _PAIRS_AT_ONCE = 4096
 _BLOCK_SHINGLES = 1_000_000
-_DETAILS = ("n_shingles", "sketch", "text")
+_DETAILS = ("doc_id", "n_shingles", "sketch", "text")
 
 
 @dataclass(frozen=True)
@@ -90,7 +99,7 @@ def drop_near_duplicates(docs: DataFrame, rule: Resemblance = Resemblance()) ->
 
 
 def sketch_documents(docs: DataFrame, rule: Resemblance = Resemblance()) -> DataFrame:
-    """Per row: `doc_id`, and its shingle set's size `n_shingles`, `digest` and `sketch`."""
+    """Per row: `doc_id`, `checksum`, and its shingle set's `n_shingles`, `digest` and `sketch`."""
 
     def summarise(texts: pa.Array) -> tuple:
         sets = rule.sets(texts)
@@ -99,30 +108,32 @@ def sketch_documents(docs: DataFrame, rule: Resemblance = Resemblance()) -> Data
         return sets.sizes(), digests, [row.tobytes() for row in registers]
 
     summary = batched(summarise, "n_shingles long, digest binary, sketch binary", text_of())
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), summary.alias("summary"))
-    return rows.select("doc_id", "summary.*")
+    rows = docs.select(F.col("doc_id").cast("long"), text_checksum(), summary)
+    return rows.toDF("doc_id", "checksum", "summary").select("doc_id", "checksum", "summary.*")
 
 
 def _distinct_sets(sketches: DataFrame) -> DataFrame:
-    return sketches.groupBy("digest", "n_shingles").agg(
-        F.min("doc_id").alias("doc_id"), F.min("sketch").alias("sketch")
-    )
+    """Each set once, with its earliest document as `doc_id` and `member`."""
+    earliest = F.min(F.struct("doc_id", F.col("checksum").alias("member"), "sketch"))
+    folded = sketches.groupBy("digest", "n_shingles").agg(earliest.alias("earliest"))
+    return folded.select("digest", "n_shingles", "earliest.*")
 
 
 def _links(scratch: Scratch, sets: DataFrame, docs: DataFrame, rule: Resemblance) -> DataFrame:
     """Enough confirmed pairs of `one` and `other` to connect all that any pair would connect."""
     members = stored(scratch, _bucket_members(sets, rule))
-    involved = sets.join(members, "doc_id", "left_semi").join(docs, "doc_id")
-    details = stored(scratch, involved.select("doc_id", *_DETAILS).distinct())
+    texts = docs.withColumn("member", text_checksum())
+    involved = sets.join(members, "member", "left_semi").join(texts, ["doc_id", "member"])
+    details = stored(scratch, involved.select("member", *_DETAILS).distinct())
 
-    hubs = members.groupBy("band", "bucket").agg(F.max(F.struct("meetings", "doc_id")).alias("hub"))
-    spokes = members.join(hubs.drop("band"), "bucket").where("doc_id != hub.doc_id")
-    to_hubs = spokes.selectExpr("doc_id AS one", "hub.doc_id AS other", "hub").distinct()
+    hubs = members.groupBy("band", "bucket").agg(F.max(F.struct("meetings", "member")).alias("hub"))
+    spokes = members.join(hubs.drop("band"), "bucket").where("member != hub.member")
+    to_hubs = spokes.selectExpr("member AS one", "hub.member AS other", "hub").distinct()
     tied = stored(scratch, _confirmed(to_hubs, details, rule))
 
-    best_hubs = tied.groupBy(F.col("one").alias("doc_id")).agg(F.max("hub").alias("tied_to"))
-    labelled = spokes.join(best_hubs, "doc_id", "left").selectExpr(
-        "band", "bucket", "doc_id", "n_shingles", "coalesce(tied_to.doc_id, doc_id) AS label"
+    best_hubs = tied.groupBy(F.col("one").alias("member")).agg(F.max("hub").alias("tied_to"))
+    labelled = spokes.join(best_hubs, "member", "left").selectExpr(
+        "band", "bucket", "member", "n_shingles", "coalesce(tied_to.member, member) AS label"
     )
     links = batched(
         lambda band, tile: [_links_in_tiles(band.to_numpy(), tile, rule)],
@@ -131,11 +142,11 @@ def _links(scratch: Scratch, sets: DataFrame, docs: DataFrame, rule: Resemblance
         "members",
     )
     others = _tiles(labelled, details, rule.tile_side).select(F.inline(links["links"]))
-    return tied.select("one", "other").union(others)
+    return tied.select("link.*").union(others)
 
 
 def _bucket_members(sets: DataFrame, rule: Resemblance) -> DataFrame:
-    """Each `doc_id` in each `bucket` of two or more, and its `meetings` over all its buckets.
+    """Each `member` of each `bucket` of two or more, and its `meetings` over all its buckets.
 
     Aggregates by bucket also group by its `band`. That leaves the join after them a shuffle of its
     own, in which Spark can split a hot bucket.
@@ -143,15 +154,15 @@ def _bucket_members(sets: DataFrame, rule: Resemblance) -> DataFrame:
     width = rule.band_registers * set_sketch.REGISTER.itemsize
     bucket = f"xxhash64(band, substring(sketch, 1 + band * {width}, {width})) AS bucket"
     bands = sets.selectExpr("*", f"explode(sequence(0, {rule.bands - 1})) AS band").selectExpr(
-        "band", bucket, "doc_id", "n_shingles"
+        "band", bucket, "member", "n_shingles"
     )
     shared = bands.groupBy("band", "bucket").count().where("count > 1")
-    meetings = F.sum("count").over(Window.partitionBy("doc_id"))
+    meetings = F.sum("count").over(Window.partitionBy("member"))
     return bands.drop("band").join(shared, "bucket").withColumn("meetings", meetings).drop("count")
 
 
 def _confirmed(pairs: DataFrame, details: DataFrame, rule: Resemblance) -> DataFrame:
-    """The pairs whose `one` and `other` are linked."""
+    """The pairs whose members `one` and `other` are linked, with their two ids as `link`."""
 
     def test(one: pa.StructArray, other: pa.StructArray) -> list[np.ndarray]:
         compared = _Compared(pa.concat_arrays([one, other]).flatten(), rule)
@@ -162,10 +173,11 @@ def _confirmed(pairs: DataFrame, details: DataFrame, rule: Resemblance) -> DataF
 
     joined = pairs
     for end in ("one", "other"):
-        of_end = details.select("doc_id", F.struct(*_DETAILS)).toDF(end, f"of_{end}")
+        of_end = details.select("member", F.struct(*_DETAILS)).toDF(end, f"of_{end}")
         joined = joined.join(of_end, end)
     verdict = batched(test, "linked boolean", "of_one", "of_other")
-    return with_fields(joined, verdict).where("linked").select(*pairs.columns)
+    link = F.expr("struct(of_one.doc_id AS one, of_other.doc_id AS other) AS link")
+    return with_fields(joined, verdict).where("linked").select(*pairs.columns, link)
 
 
 def _tiles(members: DataFrame, details: DataFrame, side: int) -> DataFrame:
@@ -194,13 +206,13 @@ def _tiles(members: DataFrame, details: DataFrame, side: int) -> DataFrame:
         )
     )
     block = """if(label = commonest AND pure_blocks > 0,
-        mixed_blocks + pmod(xxhash64(doc_id), pure_blocks), pmod(xxhash64(doc_id), mixed_blocks))"""
+        mixed_blocks + pmod(xxhash64(member), pure_blocks), pmod(xxhash64(member), mixed_blocks))"""
     facing = "sequence(0, mixed_blocks + if(block < mixed_blocks, pure_blocks, 0) - 1)"
-    member = F.struct("doc_id", "label", F.expr("int(sign(block - facing)) AS side"), *_DETAILS)
+    member = F.struct("label", F.expr("int(sign(block - facing)) AS side"), *_DETAILS)
     return (
         members.drop("n_shingles")
         .join(mixed, "bucket")
-        .join(details, "doc_id")
+        .join(details, "member")
         .withColumn("block", F.expr(block))
         .withColumn("facing", F.explode(F.expr(facing)))
         .groupBy("band", "bucket", F.least("block", "facing"), F.greatest("block", "facing"))
@@ -213,8 +225,8 @@ def _links_in_tiles(bands: np.ndarray, tiles: pa.ListArray, rule: Resemblance) -
 
     A pair is looked at only in the first band that it shares, and only while it is unconnected.
     """
-    tile, (ids, labels, sides, *details) = unnest(tiles)
-    ids, labels, sides = ids.to_pylist(), labels.to_numpy(), sides.to_numpy()
+    tile, (labels, sides, *details) = unnest(tiles)
+    labels, sides = labels.to_numpy(), sides.to_numpy()
     compared, places = _Compared(details, rule), np.arange(len(tile))
     later = np.searchsorted(tile, tile, "right") - places - 1
     pairs = np.stack([np.repeat(places, later), ranges(places + 1, later)])
@@ -226,7 +238,7 @@ def _links_in_tiles(bands: np.ndarray, tiles: pa.ListArray, rule: Resemblance) -
     for one, other in pairs.T[compared.plausible(pairs)].tolist():
         group, other_group = connected[nodes[one]], connected[nodes[other]]
         if group is not other_group and compared.confirms(one, other):
-            links[tile[one]].append((ids[one], ids[other]))
+            links[tile[one]].append((compared.ids[one], compared.ids[other]))
             group |= other_group
             connected |= dict.fromkeys(other_group, group)
     return links
@@ -236,7 +248,8 @@ class _Compared:
     """The `_DETAILS` of some documents. Pairs are two rows of places among them."""
 
     def __init__(self, details: list[pa.Array], rule: Resemblance):
-        sizes, sketches, texts = details
+        ids, sizes, sketches, texts = details
+        self.ids = ids.to_pylist()
         flat = np.frombuffer(b"".join(sketches.to_numpy(False)), set_sketch.REGISTER)
         self._registers = flat.reshape(len(sizes), -1)
         self._rule, self._sizes = rule, sizes.to_numpy()
