@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.files import size_in_bytes
 from tillhouse.llm import (
     byte_bpe,
     decontamination,
@@ -20,10 +21,22 @@ from tillhouse.llm import (
 
 HELD_OUT_ONE_IN = 5
 
+_SMALL_FILE_BYTES = 128 << 20
+_LEAST_TASK_BYTES = 1 << 20
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """The table `documents`, `pages` or `benchmark` of a folder."""
-    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    """The table `documents`, `pages` or `benchmark` of a folder.
+
+    A single small file is usually one row group, which Spark leaves to one task. Work on texts
+    costs far more than moving so few of them, so its rows are dealt over the cores.
+    """
+    path = f"{folder.rstrip('/')}/{name}.parquet"
+    rows, size = spark.read.parquet(path), size_in_bytes(spark, path)
+    tasks = min(spark.sparkContext.defaultParallelism, size // _LEAST_TASK_BYTES)
+    if tasks > 1 and size <= _SMALL_FILE_BYTES and len(rows.inputFiles()) == 1:
+        return rows.repartition(tasks)
+    return rows
 
 
 def document_licences(spark: SparkSession, folder: str) -> DataFrame:
