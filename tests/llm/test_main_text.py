@@ -42,6 +42,33 @@ LAYOUTS = {
         <div class=post-header><h1>Title</h1><p>Today</div><div>{STORY}</div>
         <div>{f"<div class=c7><p>Reader<p>{NOISE}</div>" * 4}</div></div>""",
     "one big form": f"<form><div id=nav>{NOISE}</div><main><h1>Title</h1>{STORY}</main></form>",
+    "form without main": f"""<form><p>{NOISE}</p><div id=content><h2>Title</h2>{STORY}</div>
+        <div class=comments><div class=content><p>{NOISE * 5}</div></div></form>""",
+    "sidebar's frame": f"""<div class=layout-sidebar><article><h2>Title</h2>{STORY}</article>
+        <div class=sidebar><div class=content><p>{NOISE * 5}</div></div></div>""",
+    "headline above the frame": f"""<h1>Title</h1><div class=content-sidebar-wrap>
+        <div class=content>{STORY}</div><div class=sidebar><p>{NOISE}</div></div>""",
+    "sidebar with a headline": f"""<div class=sidebar><h1>About</h1><p>{NOISE}</div>
+        <div class=post><h2>Title</h2>{STORY}</div>""",
+    "state in a name": f"<article><h1>Title</h1><div class='a comments-open'>{STORY}</div>",
+    "declared body": f"<h1>Title</h1><div class=paywall itemprop=articleBody>{STORY}</div>",
+    "lesser headline": f"<article><header><h2>Title</h2><p>By someone</header>{STORY}</article>",
+    "site's name": f"""<div><h1><a href="/">Site</a></h1><p>Motto</div><div>{LINKS}</div>
+        <div><h2>Title</h2>{STORY}</div>""",
+    "long discussion": f"""<div class=a1><h1>Title</h1>{STORY}</div>
+        <div class=a2>{f"<div class=a3><b>Reader</b><p>{NOISE}</div>" * 30}</div>""",
+    "comments by heading": f"""<article><h1>Title</h1>{STORY}
+        <section><h2>Kommentare (2)</h2><div><h4>Reader</h4><p>{NOISE}</div></section></article>""",
+    "flat comments": f"<div><h1>Title</h1>{STORY}<h3>2 comments</h3><p>{NOISE}<p>{NOISE}</div>",
+    "joined names": f"""<div><h1>Title</h1><p>{FIRST}<div class=adbox><p>{NOISE}</div><p>Yes.
+        <p>{SECOND}<div id=commentlist>{NOISE}</div></div>""",
+    "labelled advert": f"<h1>Title</h1><p>{FIRST}<div>Advertisement</div><p>Yes.<p>{SECOND}",
+    "teasers": f"""<div><h1>Title</h1>{STORY}</div>
+        <div>{f"<article><h3><a href=x>Other</a></h3><p>{NOISE}</article>" * 3}</div>""",
+    "lead and body": f"""<div><h1>Title</h1><div class=lead><p>{FIRST}</div>
+        <div class=text><p>Yes.<p>{SECOND}</div><div class=a1><p>{NOISE}</div></div>""",
+    "divided main": f"""<main><h1>Title</h1><div><p>{FIRST}</div><div><p>Yes.</div>
+        <div><p>{SECOND}</div></main>""",
 }
 TAGS = re.findall("<[^>]*>", "".join(LAYOUTS.values()))
 
@@ -64,6 +91,9 @@ def test_the_article_is_found_in_any_layout(layout, indent):
         ("<p>a<p><a href=x>source</a><p>b <a href=x>c</a>", "a\nsource\nb c"),
         (f"<nav>{LINKS}</nav><article></article><footer>{NOISE}</footer>", ""),
         (f"<p>{NOISE}</p><article><p>Hi.</p></article>", "Hi."),
+        ("<pre>x = 1 <span class=comment># one</span></pre>", "x = 1 # one"),
+        ("<h1>Comments</h1><p>a<h2>Related posts</h2><p>b<h2>On</h2><p>c", "Comments\na\nOn\nc"),
+        (f"<form><p>{NOISE}</form><div class=left-sidebar><p>{NOISE}</div>", ""),
     ],
 )
 def test_small_pages(page, text):

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Hashable, Sequence
-from itertools import accumulate, groupby, pairwise
+from itertools import accumulate, groupby, pairwise, takewhile
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -23,6 +23,8 @@ WINDOW_LINES = 3
 SURGE_CHARS = 80
 
 _HEADLINE_FAVOUR = 4
+# Under a site's name stands at most a motto; this many surges of text make it an article's.
+_STORY_SURGES = 3
 
 
 class Body(NamedTuple):
@@ -55,10 +57,17 @@ def main_text(html: str, window: int = WINDOW_LINES, surge_chars: int = SURGE_CH
     """The text from the first surge to the last dive of the page's heaviest part.
 
     A body of text surges if a window of it holds `surge_chars`, if it has or follows a headline,
-    or if the page marks it as content. Only where none does may a lower one be the article.
+    or if the page marks it as content. Only where none does may a lower one be the article. If
+    that leaves no more than a headline, the article is looked for in forms and frames too.
     """
-    lines = text_lines(html)
-    column = _spaced([line for line in lines if line.in_content] or lines, window)
+    article = _article(text_lines(html), window, surge_chars)
+    if all(line.is_headline for line in article):
+        article = _article(text_lines(html, open_frames=True), window, surge_chars)
+    return "\n".join(line.text for line in article)
+
+
+def _article(lines: list[Line], window: int, surge_chars: int) -> list[Line]:
+    column = _spaced(_marked_content(lines) or lines, window)
     lengths = [len(line.text) if line and not line.is_link else 0 for line in column]
     filled = [at for at, length in enumerate(lengths) if length]
     leads = {after for at, after in pairwise(filled) if column[at].is_headline}
@@ -72,7 +81,9 @@ def main_text(html: str, window: int = WINDOW_LINES, surge_chars: int = SURGE_CH
     def weight(bodies: list[Body]) -> tuple[bool, bool, int]:
         headed = any(map(is_headed, bodies))
         mass = sum(sum(lengths[body.surge : body.dive]) for body in bodies)
-        is_declared = headed and column[bodies[0].surge].container.tag == "article"
+        first = column[bodies[0].surge]
+        is_story = first.container.holds_headline and mass >= _STORY_SURGES * surge_chars
+        is_declared = headed and (is_story or first.container.tag == "article")
         return is_declared, any(map(surges, bodies)), mass * (_HEADLINE_FAVOUR if headed else 1)
 
     def is_text(at: int) -> bool:
@@ -84,14 +95,23 @@ def main_text(html: str, window: int = WINDOW_LINES, surge_chars: int = SURGE_CH
     for body in text_bodies(lengths, window):
         parts[_part(column[body.surge])].append(body)
     if not parts:
-        return ""
+        return []
     heaviest = max(parts.values(), key=weight)
     article = list(filter(surges, heaviest)) or heaviest
     start, end = article[0].surge, article[-1].dive
     kept = [column[at] for at in range(start, end) if is_text(at)]
     if not any(line.is_headline for line in kept):
-        kept[:0] = [line for line in column[:start] if line and line.is_headline][-1:]
-    return "\n".join(line.text for line in kept)
+        above = takewhile(lambda line: line is not kept[0], lines)
+        kept[:0] = [line for line in above if line.is_headline][-1:]
+    return kept
+
+
+def _marked_content(lines: list[Line]) -> list[Line]:
+    """The lines marked as content, unless they are only teasers beside the headline's story."""
+    marked = [line for line in lines if line.in_content]
+    articles = {line.container for line in marked if line.container.tag == "article"}
+    headlines_marked = {line.in_content for line in lines if line.is_headline}
+    return [] if len(articles) > 1 and headlines_marked == {False} else marked
 
 
 def text_bodies(lengths: Sequence[int], window: int) -> list[Body]:

@@ -24,7 +24,8 @@ _BLOCKS = _LAYOUT | _names(
     "address blockquote br caption dd details dialog dl dt fieldset figcaption figure "
     "h1 h2 h3 h4 h5 h6 hgroup hr li menu ol p pre summary table th tr ul"
 )
-_PROSE = _names("blockquote figcaption h1 h2 h3 h4 h5 h6 p pre")
+_HEADINGS = _names("h1 h2 h3 h4 h5 h6")
+_PROSE = _HEADINGS | _names("blockquote figcaption p pre")
 _ENDS_ITS_SIBLING = _names("dd dt li option td th tr")
 _FURNITURE = _names("aside audio button canvas dialog footer menu nav object select svg video")
 # ARIA roles, and words in class names and ids, that mark what surrounds an article.
@@ -33,6 +34,8 @@ _FURNITURE_ROLES = _names(
 )
 _HEADER_WORDS = _names("banner header logo masthead topbar")
 _ARTICLE_WORDS = _names("article content entry post story")
+_BODY_WORDS = _ARTICLE_WORDS | _names("body intro lead main standfirst text")
+_FRAME_WORDS = _names("paywall side sidebar widget")
 _FURNITURE_WORDS = _names(
     "ad ads adsbygoogle advert advertisement advertising adverts alert breadcrumb breadcrumbs "
     "comment comments consent cookie cookies copyright disclaimer discussion disqus foot footer "
@@ -40,6 +43,14 @@ _FURNITURE_WORDS = _names(
     "promo recommended related replies reply respond share sharing side sidebar signup social "
     "sponsor sponsored subscribe toolbar widget"
 )
+# Whole lines, in English, German, French and Spanish, that label an advert or head an appendix.
+_ADVERT_LABELS = _names("advertisement sponsored anzeige werbung publicité publicidad")
+_APPENDIX_HEADING = re.compile(
+    r"""[\W\d]*+(?: (?:readers?'?\ )?comments | replies | leave\ a\ (?:comment|reply)
+      | related\ (?:articles|posts|stories) | (?:leser)?kommentare | ähnliche\ artikel
+      | commentaires | articles\ similaires | comentarios | artículos\ relacionados )[\W\d]*+""",
+    re.IGNORECASE | re.VERBOSE,
+)
 
 _MARKUP = re.compile(
     r"""<!--(?:-?>|.*?(?:--!?>|\Z))
@@ -51,13 +62,20 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
-_STATE_CLASS = re.compile(r"(?<!\S)(?:category|has|no|tag|with)[-_]\S*")
+_BOX_SUFFIX = re.compile(r"(?<=..)(?:area|banner|bar|block|box|form|links|list|menu|slot|wrap)$")
+_STATE_CLASS = re.compile(
+    r"(?<!\S)(?:(?:category|has|no|tag|with)[-_]\S*|comments[-_](?:closed|enabled|open))"
+)
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
 @dataclass(eq=False, slots=True)
 class Element:
-    """An element of the page. A `suspect` one is furniture unless it `wraps_content`."""
+    """An element of the page. A `suspect` one is furniture unless it `wraps_content`.
+
+    A `plain` suspect is called nothing but, say, "sidebar". A `frame` has a name that layouts also
+    give to what surrounds the whole article. A `continuation` is named as a piece of the article.
+    """
 
     tag: str
     parent: Element | None
@@ -65,18 +83,28 @@ class Element:
     holds_blocks: bool = False
     furniture: bool = False
     suspect: bool = False
+    plain: bool = False
+    frame: bool = False
+    framed: bool = False
+    continuation: bool = False
     wraps_content: bool = False
+    wraps_headline: bool = False
+    holds_headline: bool = False
     header: bool = False
     of_article: bool = False
     headline: bool = False
+    title: bool = False
+    code: bool = False
     link: bool = False
     prose: bool = False
     content: bool = False
     container: Element | None = None
 
     def is_shown(self) -> bool:
-        """Of a header, only an article's own headline is."""
-        return not self.furniture and (not self.header or self.headline and self.of_article)
+        """Of a header, only an article's own titles are."""
+        if self.furniture or self.framed:
+            return False
+        return not self.header or self.title and self.of_article
 
 
 class Line(NamedTuple):
@@ -90,8 +118,11 @@ class Line(NamedTuple):
     in_content: bool
 
 
-def text_lines(html: str) -> list[Line]:
-    """The page's blocks in order, decoded and trimmed, without the declared furniture."""
+def text_lines(html: str, open_frames: bool = False) -> list[Line]:
+    """The page's blocks in order, decoded and trimmed, without the declared furniture.
+
+    With `open_frames`, what is named as an article counts even inside a form or a sidebar's frame.
+    """
     page = _Page()
     done = 0
     for match in _MARKUP.finditer(html):
@@ -104,7 +135,7 @@ def text_lines(html: str) -> list[Line]:
     page.add_text(html[done:])
 
     for element in page.elements:
-        _inherit(element)
+        _inherit(element, open_frames)
     return list(filter(None, map(_line, page.blocks)))
 
 
@@ -117,6 +148,7 @@ class _Page:
         self.elements: list[Element] = []
         self.blocks: list[list[tuple[Element, str]]] = [[]]
         self._stack, self._open = [root], Counter()
+        self._headings = 0
 
     def add_text(self, text: str) -> None:
         if text:
@@ -128,25 +160,45 @@ class _Page:
                 self.close("p")
             self._end_block()
             self._stack[-1].holds_blocks = True
+        if tag in _HEADINGS:
+            self._headings += 1
+            if (under := self._stack[-1].tag).startswith("under ") and f"under {tag}" <= under:
+                self.close(under)
         if tag == "a" or tag in _ENDS_ITS_SIBLING and self._stack[-1].tag == tag:
             self.close(tag)
         if tag in _VOID or attributes.endswith((" /", '"/', "'/")) or attributes == "/":
             return
         element = _element(tag, attributes, self._stack[-1])
-        # A wrapper around the page's main part or headline is no furniture, whatever its name.
-        wrapper = element.parent if tag in ("main", "h1") else None
+        wrapper = element.parent if element.wraps_content else None
         while wrapper and not wrapper.wraps_content:
             wrapper.wraps_content, wrapper = True, wrapper.parent
-        self.elements.append(element)
-        self._stack.append(element)
-        self._open[tag] += 1
+        wrapper = element.parent if element.headline else None
+        while wrapper and not wrapper.wraps_headline:
+            wrapper.wraps_headline, wrapper = True, wrapper.parent
+        element.parent.holds_headline |= element.headline and element.parent.tag not in ("", "body")
+        self._push(element)
 
     def close(self, tag: str) -> None:
+        heads_appendix = tag in _HEADINGS and self._heads_appendix()
+        if heads_appendix:
+            self.blocks[-1].clear()
         if tag in _BLOCKS:
             self._end_block()
         before = self._open[tag]
         while before and self._open[tag] == before:
             self._open[self._stack.pop().tag] -= 1
+        if heads_appendix:
+            self._push(Element(f"under {tag}", self._stack[-1], suspect=True))
+
+    def _heads_appendix(self) -> bool:
+        """Whether comments or teasers follow, up to the next heading as high or the box's end."""
+        heading = " ".join(unescape("".join(text for _, text in self.blocks[-1])).split())
+        return self._headings > 1 and bool(_APPENDIX_HEADING.fullmatch(heading))
+
+    def _push(self, element: Element) -> None:
+        self.elements.append(element)
+        self._stack.append(element)
+        self._open[element.tag] += 1
 
     def _end_block(self) -> None:
         if self.blocks[-1]:
@@ -159,22 +211,27 @@ def _element(tag: str, attributes: str, parent: Element) -> Element:
         parent,
         furniture=tag in _FURNITURE,
         suspect=tag == "form",
+        frame=tag == "form",
+        continuation=parent.tag == "main" and not attributes,
+        wraps_content=tag == "main",
         header=tag == "header",
         headline=tag == "h1",
+        title=tag in ("h1", "h2"),
+        code=parent.code or tag in ("code", "pre"),
         prose=tag in _PROSE,
         content=tag in ("article", "main"),
     )
     if attributes and tag not in ("html", "body"):
         given = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
         element.classes = given.get("class", "")
-        # The id of a heading is made from its words, which say nothing of its part in the page.
-        names = element.classes + " " + ("" if re.fullmatch(r"h\d", tag) else given.get("id", ""))
-        words = {word.lower() for word in _NAME_WORD.findall(_STATE_CLASS.sub("", names))}
         element.link = tag == "a" and "href" in given
-        element.content |= given.get("role") == "main" or given.get("itemprop") == "articleBody"
-        element.header |= bool(words & _HEADER_WORDS)
-        element.of_article = bool(words & _ARTICLE_WORDS)
-        element.suspect |= bool(words & _FURNITURE_WORDS) and tag != "main"
+        element.header |= parent.headline and given.get("href") == "/"
+        if given.get("role") == "main" or given.get("itemprop") == "articleBody":
+            element.content = element.wraps_content = True
+        # Names in code mark its syntax, and a heading's id repeats its words: neither is layout.
+        if not parent.code:
+            own_id = "" if tag in _HEADINGS else given.get("id", "")
+            _read_names(element, _STATE_CLASS.sub("", f"{element.classes} {own_id}"))
         element.furniture |= (
             given.get("role") in _FURNITURE_ROLES
             or "hidden" in given
@@ -184,18 +241,38 @@ def _element(tag: str, attributes: str, parent: Element) -> Element:
     return element
 
 
-def _inherit(element: Element) -> None:
+def _read_names(element: Element, names: str) -> None:
+    """Set what the element's classes and id say about its part in the page."""
+    words = {word.lower() for word in _NAME_WORD.findall(names)}
+    suspicious = _FURNITURE_WORDS & (words | {_BOX_SUFFIX.sub("", word) for word in words})
+    element.header |= bool(words & _HEADER_WORDS)
+    element.of_article = bool(words & _ARTICLE_WORDS)
+    element.continuation = bool(words) and words <= _BODY_WORDS
+    element.suspect |= bool(suspicious)
+    element.plain = bool(words) and words <= _FURNITURE_WORDS
+    element.frame = element.suspect and suspicious <= _FRAME_WORDS
+
+
+def _inherit(element: Element, open_frames: bool) -> None:
     """Pass the parent's flags down. An article is one container, however it is divided."""
     parent = element.parent
-    element.furniture |= parent.furniture or element.suspect and not element.wraps_content
+    excused = element.wraps_content or element.wraps_headline and (open_frames or not element.plain)
+    if open_frames and element.frame and not element.plain:
+        element.framed, excused = not excused, True
+    else:
+        element.framed = parent.framed and not (element.content or element.of_article)
+    element.furniture |= parent.furniture or element.suspect and not excused
     element.header |= parent.header
     element.headline |= parent.headline
+    element.title |= parent.title
     element.link |= parent.link
     element.prose |= parent.prose
     element.content |= parent.content
     element.of_article |= parent.of_article or element.content
-    divides = element.tag in _LAYOUT and element.holds_blocks and parent.container.tag != "article"
-    element.container = element if divides or element.tag == "article" else parent.container
+    around = parent.container
+    continues = around.tag == "article" or around.holds_headline and element.continuation
+    divides = element.tag in _LAYOUT and element.holds_blocks and not continues
+    element.container = element if divides or element.tag == "article" else around
 
 
 def _line(pieces: list[tuple[Element, str]]) -> Line | None:
@@ -204,6 +281,8 @@ def _line(pieces: list[tuple[Element, str]]) -> Line | None:
     if not text:
         return None
     first = next(element for element, text in shown if text.strip())
+    if not first.prose and text.lower() in _ADVERT_LABELS:
+        return None
     linked = sum(len(text.strip()) for element, text in shown if element.link)
     unlinked = (sum(map(str.isalnum, text)) for element, text in shown if not element.link)
     is_link = linked > 0 and linked > 3 * sum(unlinked) and not first.headline
