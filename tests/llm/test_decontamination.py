@@ -1,5 +1,7 @@
 import re
 import string
+from functools import partial
+from unicodedata import normalize
 
 import numpy as np
 import pytest
@@ -57,6 +59,18 @@ def test_whole_reformatted_and_cut_items_leak_and_lesser_parts_do_not(spark, rul
     assert leaked(spark, texts, items, rule) == expected
 
 
+def test_case_and_typography_hide_no_item_in_any_script(spark):
+    items = ["l'été où Émile déjà ñoño große Straße", "ο δρόμος της πόλης είναι μακρύς"]
+    disguises = [
+        str.upper,
+        partial(normalize, "NFD"),
+        lambda item: item.replace(" ", "\N{NO-BREAK SPACE}"),
+        lambda item: "«" + item.replace("'", "’").replace(" ", "—") + "»",
+    ]
+    texts = [disguise(item) for disguise in disguises for item in items]
+    assert leaked(spark, texts, items) == [[0], [1]] * len(disguises)
+
+
 def test_lightly_edited_items_are_found(spark):
     writer = Writer(1)
     items = [writer.text(30 + n) for n in range(100)]
@@ -78,7 +92,8 @@ def test_an_empty_benchmark_leaks_nowhere(spark):
 
 def test_the_sample_equals_looking_for_every_item_in_every_document(spark, sample):
     def shingles(text: str) -> set:
-        return set(shingle_list(words_of(re.sub(f"[{re.escape(string.punctuation)}]", " ", text))))
+        spaced = re.sub(f"[{re.escape(string.punctuation)}]", " ", text.casefold())
+        return set(shingle_list(words_of(spaced)))
 
     items = {row["item_id"]: shingles(row["text"]) for row in sample_rows(sample, "benchmark")}
     rows = in_order(benchmark_leaks(spark, sample))

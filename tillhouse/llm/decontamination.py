@@ -17,9 +17,11 @@ from dataclasses import dataclass
 from functools import cached_property, reduce
 from math import ceil
 from typing import NamedTuple
+from unicodedata import normalize
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -34,6 +36,7 @@ from tillhouse.scratch import Scratch
 _LEAKS = "array<struct<item_id long, similarity double>>"
 _WORDS_AT_ONCE = 8192
 _LIGHT_WORD_BYTES = 3
+_PUNCTUATION_BEYOND_ASCII = r"[^\P{P}\x00-\x7F]"
 
 
 @dataclass(frozen=True)
@@ -65,11 +68,11 @@ class LeakRule:
 def find_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:
     """Add the `leaks` in each whole text, by `item_id`, and whether it is `contaminated`.
 
-    `benchmark` has an integer `item_id` and a `text`. The case of A-Z, ASCII punctuation and line
-    breaks do not matter. A leak's `similarity` is the weighted share of the item's shingles found
-    in one place. A null or empty text, or an empty benchmark, gives no leaks; a repeated item
-    counts once. Each row is judged by itself, whatever its id; columns named like the new ones are
-    replaced.
+    `benchmark` has an integer `item_id` and a `text`. Case, punctuation, line breaks and the way in
+    which accents are encoded do not matter, in any script. A leak's `similarity` is the weighted
+    share of the item's shingles found in one place. A null or empty text, or an empty benchmark,
+    gives no leaks; a repeated item counts once. Each row is judged by itself, whatever its id;
+    columns named like the new ones are replaced.
     """
     with Scratch(docs.sparkSession) as scratch:
         items = stored(scratch, _weighted_items(benchmark, rule))
@@ -159,7 +162,9 @@ class _ItemBlock:
 
 def _features(texts: pa.Array) -> tuple[Ragged, Ragged]:
     """The words, and which weigh fully. The short, common ones would make all windows alike."""
-    words = Words.of(texts, AT_PUNCTUATION)
+    folded = pa.array([normalize("NFKC", text).casefold() for text in texts.to_pylist()], "string")
+    spaced = pc.replace_substring_regex(folded, _PUNCTUATION_BEYOND_ASCII, " ")
+    words = Words.of(spaced, AT_PUNCTUATION)
     return words.hashes, Ragged(words.lengths() > _LIGHT_WORD_BYTES, words.hashes.bounds)
 
 
