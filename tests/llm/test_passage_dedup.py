@@ -98,6 +98,29 @@ def test_a_hot_passage_a_repeated_one_and_a_stutter(spark):
     assert [row["n_removed_words"] for row in rows[300:]] == [3000, 0, 0, 30_000]
 
 
+def test_an_earlier_quote_of_49_words_hides_no_repeat_of_a_slightly_longer_passage(spark):
+    writer, texts, expected = Writer(3), [], []
+    for size in [50, 51, 52, 53, 54, 55] * 4:
+        words, source_id = writer.words(size), len(texts) + 2
+        around = [(f"{writer.text(60)} a{n}", f"b{n} {writer.text(60)}") for n in range(11)]
+        texts += [" ".join(["begin", *quote, "end"]) for quote in (words[:49], words[-49:])]
+        texts += [" ".join([before, *words, after]) for before, after in around]
+        expected += [(text, []) for text in texts[source_id - 2 : source_id + 1]]
+        expected += [(" ".join(own), [(61, 61 + size, source_id, 1.0)]) for own in around[1:]]
+    rows = cut(spark, texts)
+    found = [(row["text"], [tuple(p.values()) for p in row["passages"][:1]]) for row in rows]
+    assert found == expected
+
+
+def test_a_hidden_repeat_is_cut_only_from_the_text_that_has_it_of_those_under_one_id(spark):
+    writer = Writer(4)
+    words, own, other = writer.words(51), writer.text(30), writer.text(200)
+    rows = [(0, " ".join([*words[:49], "end"])), (1, " ".join([*words, writer.text(60)]))]
+    rows += [(1, "short"), (2, " ".join([own, *words])), (2, other), (2, "short")]
+    result = remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {row["text"] for row in in_order(result)[3:]} == {own, other, "short"}
+
+
 def test_in_the_sample_exact_repeats_go_and_nothing_unlike_its_source(spark, large_sample):
     words = {doc["doc_id"]: words_of(doc["text"]) for doc in sample_rows(large_sample)}
     seen, repeated_words, missed_words, missed_documents = set(), 0, 0, 0
@@ -118,7 +141,7 @@ def test_in_the_sample_exact_repeats_go_and_nothing_unlike_its_source(spark, lar
         repeated_words += len(repeated)
         missed_words += len(repeated - removed)
         missed_documents += bool(repeated) and not removed
-    assert missed_words < 0.001 * repeated_words and missed_documents == 0
+    assert repeated_words > 0 and missed_words == 0 and missed_documents == 0
 
 
 def test_a_source_is_found_though_other_texts_share_its_id(spark):

@@ -109,6 +109,15 @@ def deepest_overlap(first: np.ndarray, last: np.ndarray) -> np.ndarray:
     return np.maximum.reduceat(np.append(depths, 0), np.column_stack(within).ravel())[::2]
 
 
+def covered_by(first: np.ndarray, last: np.ndarray, needed: int) -> tuple[np.ndarray, np.ndarray]:
+    """The starts and ends of the ranges of places that `needed` or more of the intervals hold."""
+    starts, ends = np.sort(first), np.sort(last) + 1
+    edges = np.sort(np.concatenate([starts, ends]))
+    depths = np.searchsorted(starts, edges, "right") - np.searchsorted(ends, edges, "right")
+    turns = edges[np.diff(depths >= needed, prepend=False)]
+    return turns[::2], turns[1::2]
+
+
 def _changes(values: np.ndarray) -> np.ndarray:
     """Where a value differs from the one before it, or is the first."""
     changed = np.ones(len(values), bool)
