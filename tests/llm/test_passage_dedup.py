@@ -89,6 +89,15 @@ def test_near_copies_are_cut_and_distant_ones_and_new_insertions_are_not(spark):
     assert all(0.8 <= found["similarity"] < 1 for found in rows[1]["passages"])
 
 
+def test_the_shortest_and_least_similar_repeats_are_cut(spark):
+    writer = Writer(5)
+    passages = [writer.words(50) for _ in range(400)]
+    # One new word in the middle leaves 41 of 51 shingles in common.
+    edited = [[*words[:25], "other", *words[26:]] for words in passages]
+    rows = cut(spark, [" ".join(words) for words in passages + edited])
+    assert [row["n_removed_words"] for row in rows] == [0] * 400 + [50] * 400
+
+
 def test_a_hot_passage_a_repeated_one_and_a_stutter(spark):
     writer = Writer(2)
     hot, own = writer.text(60), writer.text(60)
