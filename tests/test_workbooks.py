@@ -7,6 +7,7 @@ from decimal import Decimal
 from pathlib import Path
 from zipfile import ZipFile
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -15,6 +16,7 @@ from tests.support.tables import HEADER
 from tillhouse import Warehouse
 from tillhouse.plans.intake import workbooks
 from tillhouse.scratch import Scratch
+from tillhouse.sources import xlsx
 from tillhouse.sources.archive import restored_workbook_folder
 from tillhouse.sources.headers import MissingColumnError
 from tillhouse.sources.invoices import read_invoice_lines
@@ -47,7 +49,8 @@ def write_workbook(path, sheets: dict[str, list[list]], date1904=False) -> str:
             for row_no, row in enumerate(rows, start=1):
                 cells = (cell(v, f"{c}{row_no}", number > 0) for v, c in zip(row, "ABCDEFGH"))
                 body += f"<row>{''.join(cells)}</row>"
-            book.writestr(f"xl/s{number}.xml", f"<w {space}><sheetData>{body}</sheetData></w>")
+            sheet = f"<worksheet {space}><sheetData>{body}</sheetData></worksheet>"
+            book.writestr(f"xl/s{number}.xml", sheet)
             entries += f'<sheet name="{name}" r:id="r{number}"/>'
             links += f'<link Id="r{number}" Target="s{number}.xml"/>'
         index = f'<workbookPr date1904="{int(date1904)}"/><sheets>{entries}</sheets>'
@@ -122,6 +125,26 @@ def test_ingest_types_every_kind_of_cell_and_sets_bad_books_and_rows_aside(spark
         read_invoice_lines(spark, str(tmp_path / "cut.xlsx"))
 
 
+def test_shared_texts_travel_in_pieces_and_meet_their_cells_in_their_own_book(spark, tmp_path):
+    header, names = HEADER.split(","), [f" Mug {n} " for n in range(200)]
+    odd = ["", "x<![CDATA[" + "</si>" * 400 + "]]>"]
+    for book, texts in (("a", names + odd), ("b", names[::-1])):
+        rows = [[1, "A", text] for text in texts]
+        write_workbook(tmp_path / f"{book}.xlsx", {"Sales": [header, *rows]})
+    for book, cell in (("c", 't="s"><v>99</v>'), ("d", 't="n"><v>x</v>'), ("e", "a<b")):
+        write_workbook(tmp_path / f"{book}.xlsx", {"Sales": [header, [cell]]})
+
+    book = pa.record_batch({"file_name": ["b"], "content": [(tmp_path / "b.xlsx").read_bytes()]})
+    pieces = pa.Table.from_batches(xlsx.cut_workbooks([book], 500)).to_pylist()
+    assert sum(piece["sheet_no"] is None for piece in pieces) > 10
+
+    parsed = Workbooks.in_folder(spark, str(tmp_path), Scratch(spark), piece_bytes=500)
+    found = parsed.rows.orderBy("file_name", "row_no").collect()
+    assert [row.description for row in found] == [*names, None, "x" + "</si>" * 400, *names[::-1]]
+    unreadable = parsed.books.where("status = 'unreadable'")
+    assert tuples_of(unreadable, "file_name") == [("c.xlsx",), ("d.xlsx",), ("e.xlsx",)]
+
+
 def test_a_folder_without_workbooks_is_an_error(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("Not data")
     with pytest.raises(FileNotFoundError, match="no .xlsx file"):

@@ -19,6 +19,7 @@ from tillhouse.sources import xlsx
 from tillhouse.sources.deliveries import ACCEPTED, REJECTED, delivery_name, is_delivered
 from tillhouse.sources.headers import cell_of, with_positions
 from tillhouse.sources.schemas import SOURCE_FIELDS
+from tillhouse.sources.sheets import sheet_rows
 
 SUFFIX = ".xlsx"
 UNREADABLE = "unreadable"
@@ -63,7 +64,7 @@ class Workbooks:
         cut = partial(xlsx.cut_workbooks, piece_bytes=piece_bytes)
         pieces = found.mapInArrow(cut, xlsx.PIECE_SCHEMA)
         spread = pieces.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")))
-        rows = scratch.materialize(spread.mapInArrow(xlsx.parse_pieces, xlsx.ROW_SCHEMA))
+        rows = scratch.materialize(sheet_rows(spread, scratch))
         sheets = scratch.materialize(_sheet_headers(rows, header_row))
         if sheets.isEmpty():
             raise FileNotFoundError(f"There is no {SUFFIX} file in {folder}")

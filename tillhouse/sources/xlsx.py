@@ -1,17 +1,18 @@
-"""Getting cells out of an .xlsx file, which is a zip of XML documents. This runs on executors.
+"""Unpacking an .xlsx file, which is a zip of XML documents. This runs on executors.
 
-A zip cannot be split, so one task unpacks a workbook. It only cuts the sheets between rows, and
-leaves the much slower parsing of those pieces to as many tasks as there are.
+A zip cannot be split, so one task unpacks a workbook. It only cuts the sheets and the shared texts
+into pieces, and leaves the much slower parsing of those to as many tasks as there are.
 """
 
 from __future__ import annotations
 
+import codecs
 import io
 import posixpath
 import re
 import sys
 import zlib
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator
 from decimal import Decimal
 from typing import IO
 from xml.etree import ElementTree
@@ -33,21 +34,19 @@ _PLACE = {
     "sheet": pa.string(),
     "error": pa.string(),
 }
-_TEXTS, _CELLS = pa.map_(pa.int64(), pa.string()), pa.list_(pa.string())
-_PIECE = pa.schema(_PLACE | {"last_row": pa.int64(), "xml": pa.binary(), "texts": _TEXTS})
-_ROW = pa.schema(_PLACE | {"row_no": pa.int64(), "cells": _CELLS, "numeric": pa.list_(pa.bool_())})
-PIECE_SCHEMA, ROW_SCHEMA = from_arrow_schema(_PIECE), from_arrow_schema(_ROW)
+_PIECE = pa.schema(_PLACE | {"piece_no": pa.int64(), "last_row": pa.int64(), "xml": pa.string()})
+PIECE_SCHEMA = from_arrow_schema(_PIECE)
 
 _DAMAGE = (BadZipFile, EOFError, LookupError, RuntimeError, SyntaxError, ValueError, zlib.error)
-_DATA_START = re.compile(rb"<((?:\w+:)?)sheetData\s*>")
 _ROW_START = re.compile(rb"""<(?:\w+:)?row\b(?:[^>]*?\sr=["'](\d+))?""")
-_WHOLE_VALUE = re.compile(rb"v>\s*(\d{1,10})\s*<")
+_ENCODING = re.compile(rb"""<\?xml[^>]*\sencoding\s*=\s*["']([\w.-]+)""")
+_VERBATIM = (b"<![CDATA[", b"]]>"), (b"<!--", b"-->")
 
 
 def cut_workbooks(
     books: Iterator[pa.RecordBatch], piece_bytes: int = PIECE_BYTES
 ) -> Iterator[pa.RecordBatch]:
-    """From `file_name` and `content`, pieces of sheets, each with the shared texts that it uses."""
+    """From `file_name` and `content`, pieces of sheets and, without a `sheet_no`, shared texts."""
     for book in _records(books):
         try:
             for piece in _pieces(ZipFile(io.BytesIO(book["content"])), piece_bytes):
@@ -56,15 +55,20 @@ def cut_workbooks(
             yield pa.RecordBatch.from_pylist([book | {"error": repr(error)}], _PIECE)
 
 
-def parse_pieces(pieces: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The rows that hold anything, as text; and per piece one without cells, for any `error`."""
-    for piece in _records(pieces):
-        place = {name: piece[name] for name in _PLACE}
+def plain_numbers(values: pa.Array) -> pa.Array:
+    """Each text as the shortest plain decimal that gives the same double, or null if no number.
+
+    Spark's own cast is not always the shortest: on Java 17, 2e23 becomes 1.9999999999999998E23.
+    """
+
+    def plain(value: str) -> str | None:
         try:
-            rows = [] if piece["error"] else list(_rows(piece))
-        except _DAMAGE as error:
-            rows, place["error"] = [], repr(error)
-        yield pa.RecordBatch.from_pylist([place, *(place | row for row in rows)], _ROW)
+            return f"{Decimal(repr(float(value) + 0.0)):f}".removesuffix(".0")
+        except ValueError:
+            return None
+
+    coded = values.dictionary_encode()
+    return pa.array(map(plain, coded.dictionary.to_pylist()), pa.string()).take(coded.indices)
 
 
 def _records(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
@@ -79,77 +83,41 @@ def _pieces(archive: ZipFile, piece_bytes: int) -> Iterator[dict]:
         for link in links
         for key in (link.get("Id"), posixpath.basename(link.get("Type", "")))
     }
-    shared = _shared_texts(archive, members.get("sharedStrings", "xl/sharedStrings.xml"))
+    shared = members.get("sharedStrings", "xl/sharedStrings.xml")
+    if shared in archive.namelist():
+        for piece_no, xml in enumerate(_cut(archive.open(shared), piece_bytes, b"si", b"sst")):
+            yield {"piece_no": piece_no, "xml": _decoded(xml)}
     from_1904 = any(p.get("date1904") in ("1", "true") for p in index.iterfind("{*}workbookPr"))
     for sheet_no, sheet in enumerate(index.iterfind("{*}sheets/{*}sheet")):
         (link,) = (value for key, value in sheet.attrib.items() if key.endswith("}id"))
         piece = {"sheet_no": sheet_no, "sheet": sheet.get("name"), "from_1904": from_1904}
         last_row = 0
-        for xml in _cut_between_rows(archive.open(members[link]), piece_bytes):
-            used = set(map(int, _WHOLE_VALUE.findall(xml)))
-            texts = {number: shared[number] for number in used if number < len(shared)}
-            yield piece | {"last_row": last_row, "xml": xml, "texts": texts}
+        cut = _cut(archive.open(members[link]), piece_bytes, b"row", b"sheetData", b"worksheet")
+        for piece_no, xml in enumerate(cut):
+            yield piece | {"piece_no": piece_no, "last_row": last_row, "xml": _decoded(xml)}
             for number in _ROW_START.findall(xml):
                 last_row = int(number) if number else last_row + 1
 
 
-def _cut_between_rows(sheet: IO[bytes], piece_bytes: int) -> Iterator[bytes]:
-    """Well-formed documents that together hold the sheet's rows."""
-    waiting = sheet.read(piece_bytes)
-    while more := sheet.read(piece_bytes):
-        if start := _DATA_START.search(waiting):
-            rows, row_end, rest = waiting.rpartition(b"</%srow>" % start[1])
-            if row_end:
-                yield rows + row_end + b"</%ssheetData></%sworksheet>" % (start[1], start[1])
+def _cut(member: IO[bytes], piece_bytes: int, item: bytes, *parents: bytes) -> Iterator[bytes]:
+    """Well-formed documents that together hold the `item` elements; `parents` go outwards."""
+    list_start = re.compile(rb"<((?:\w+:)?)%s(?:\s[^>]*)?>" % parents[0])
+    waiting = member.read(piece_bytes)
+    while more := member.read(piece_bytes):
+        if start := list_start.search(waiting):
+            ends = [b"</%s%s>" % (start[1], name) for name in (item, *parents)]
+            items, found, rest = waiting.rpartition(ends[0])
+            if found and all(items.rfind(begin) <= items.rfind(end) for begin, end in _VERBATIM):
+                yield items + b"".join(ends)
                 waiting = waiting[: start.end()] + rest
         waiting += more
     yield waiting
 
 
-def _shared_texts(archive: ZipFile, member: str) -> list[str]:
-    texts = []
-    if member in archive.namelist():
-        for _, element in ElementTree.iterparse(archive.open(member)):
-            if element.tag.rpartition("}")[2] == "si":
-                texts.append(_rich_text(element))
-                element.clear()
-    return texts
-
-
-def _rows(piece: dict) -> Iterator[dict]:
-    row_no, shared = piece["last_row"], dict(piece["texts"])
-    for row in ElementTree.fromstring(piece["xml"]).iterfind("{*}sheetData/{*}row"):
-        row_no, space = int(row.get("r", row_no + 1)), row.tag.removesuffix("row")
-        cells, numeric = [], []
-        for cell in row.findall(f"{space}c"):
-            skipped = [None] * (_column_index(cell.get("r", "")) - len(cells))
-            cells += [*skipped, _cell_text(cell, space, shared) or None]
-            numeric += [*skipped, cell.get("t", "n") == "n"]
-        if any(cells):
-            yield {"row_no": row_no, "cells": cells, "numeric": numeric}
-
-
-def _cell_text(cell: ElementTree.Element, space: str, shared: Mapping[int, str]) -> str | None:
-    """A cell's stored value. A number is the shortest plain decimal that gives the same double."""
-    kind, value = cell.get("t", "n"), cell.findtext(f"{space}v")
-    if kind == "inlineStr":
-        return "".join(map(_rich_text, cell.findall(f"{space}is")))
-    if not value or kind == "e":
-        return None
-    if kind == "n":
-        return f"{Decimal(repr(float(value) + 0.0)):f}".removesuffix(".0")
-    if kind == "b":
-        return "TRUE" if value in ("1", "true") else "FALSE"
-    return shared[int(value)] if kind == "s" else value
-
-
-def _rich_text(item: ElementTree.Element) -> str:
-    return "".join(run.text or "" for path in ("{*}t", "{*}r/{*}t") for run in item.iterfind(path))
-
-
-def _column_index(address: str) -> int:
-    """0 for 'A7', 26 for 'AA7', and -1 for a cell without an address."""
-    number = 0
-    for letter in address.rstrip("0123456789"):
-        number = 26 * number + ord(letter) - ord("A") + 1
-    return number - 1
+def _decoded(xml: bytes) -> str:
+    if xml.startswith((codecs.BOM_UTF16_LE, codecs.BOM_UTF16_BE)):
+        return xml.decode("utf-16")
+    if 0 in xml[:2]:
+        return xml.decode("utf-16-le" if xml[0] else "utf-16-be")
+    declared = _ENCODING.match(xml)
+    return xml.decode(declared[1].decode() if declared else "utf-8-sig")
