@@ -5,7 +5,8 @@ from hypothesis import strategies as st
 from tests.llm.corpus import Writer, documents, in_order, sample_rows, shingle_list, words_of
 from tillhouse.llm.arrays import Ragged, bounds_of
 from tillhouse.llm.compact_windows import Agreements, compact_windows, join_intervals
-from tillhouse.llm.passage_dedup import remove_repeated_passages
+from tillhouse.llm.passage_dedup import PassageRule, remove_repeated_passages, similar_stretches
+from tillhouse.llm.prefix_filter import telling_places
 from tillhouse.llm.queries import repeated_passages
 
 
@@ -121,6 +122,38 @@ def test_an_earlier_quote_of_49_words_hides_no_repeat_of_a_slightly_longer_passa
     assert found == expected
 
 
+def test_earlier_quotes_however_many_hide_no_source_of_an_edited_repeat(spark):
+    writer, texts, expected = Writer(6), [], []
+    for quotes in [1] * 40 + [150] * 4:
+        words = writer.words(53)
+        edited = [*words[:26], "other", *words[27:]]
+        for n, passage in enumerate([*[words[:49], words[-49:]] * quotes, words, edited]):
+            texts.append(" ".join([*writer.words(59), f"a{n}", *passage, f"b{n}", writer.text(60)]))
+        expected += [*[[]] * (2 * quotes + 1), [(60, 113, len(texts) - 2, 44 / 54)]]
+    assert [[tuple(p.values()) for p in row["passages"]] for row in cut(spark, texts)] == expected
+
+
+def test_every_source_of_a_passage_holds_a_telling_token():
+    chance, rule, matched = np.random.default_rng(0), PassageRule(shortest_words=14), 0
+    for _ in range(300):
+        own = chance.integers(1, 90, 30).astype(np.uint64)
+        sources = [np.where(chance.random(30) < 0.2, own + 100, own) for _ in range(4)]
+        holders, standing = sum(np.isin(own, other) for other in sources), chance.random(30) < 0.3
+        telling = own[telling_places(own, holders, standing, rule.shortest, rule.similarity)]
+        for source in sources:
+            for low, high, _ in similar_stretches(own, source, 0, rule):
+                if (standing & np.isin(own, source))[low:high].any():
+                    matched += 1
+                    assert np.isin(telling, source).any()
+    assert matched > 100
+
+
+def test_the_holders_of_a_common_line_too_short_for_a_passage_are_not_asked_for():
+    holders = np.array([0] * 10 + [2] * 3 + [10**6] * 45 + [0] * 10)
+    asked = telling_places(np.arange(68), holders, np.ones(68, bool), 46, 0.8)
+    assert asked.tolist() == [10, 11, 12]
+
+
 def test_a_hidden_repeat_is_cut_only_from_the_text_that_has_it_of_those_under_one_id(spark):
     writer = Writer(4)
     words, own, other = writer.words(51), writer.text(30), writer.text(200)

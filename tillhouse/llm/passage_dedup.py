@@ -12,12 +12,18 @@ copy, and from the inside of a long repeat, to a document that has the very same
 
 Exact repeats do not depend on those matches. A run of words that two documents hold shares all of
 its min-hashes, so each shortest run that does so is hashed and joined to its own earliest holder.
+
+What the earliest holders leave standing is then held against all other earlier documents. The
+stretches with enough shared min-hashes are indexed by every token, and each asks for the holders of
+its rarest ones, which no source can lack. They are tried in growing batches, until the stretch is
+cut or no holder is left.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -42,13 +48,21 @@ from tillhouse.llm.frames import (
     text_checksum,
     text_of,
     with_evidence,
+    with_fields,
 )
+from tillhouse.llm.prefix_filter import telling_places
 from tillhouse.llm.words import SHINGLE_WORDS, Words, shingles
 from tillhouse.operators.bit_filter import possibly_among
+from tillhouse.operators.frames import greatest_value
 from tillhouse.scratch import Scratch
 
 _PIECE_WORDS = 64
 _WHOLE_WINDOW = 0
+_BATCH_GROWTH = 16
+_PROBE_FILTER_WORDS = 1 << 16
+_PASSAGE = "struct<first_word long, end_word long, source_id long, similarity double>"
+_PASSAGES = f"passages array<{_PASSAGE}>"
+_STRETCH = ["text_no", "start"]
 
 
 @dataclass(frozen=True)
@@ -103,21 +117,23 @@ def remove_repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule())
             holders = stored(bulky, _earliest_holders(runs))
             repeats = stored(scratch, _exact_repeats(runs, holders))
         candidates = _with_excerpts(leads.select("doc_id", F.inline("candidates")), texts)
-        evidence = stored(Scratch(docs.sparkSession), candidates.join(repeats, "doc_id", "full"))
-
-    def verified(found: Column) -> Column:
-        passage = "struct<first_word long, end_word long, source_id long, similarity double>"
-        cut = batched(
-            lambda *columns: _cut_passages(*columns, rule),
-            f"text string, n_removed_words long, passages array<{passage}>",
-            F.when(found.isNull(), "").otherwise(text_of()),
-            text_checksum(),
-            found["candidates"],
-            found["repeats"],
+        with Scratch(docs.sparkSession) as bulky:
+            evidence = stored(bulky, candidates.join(repeats, "doc_id", "full"))
+            verified = stored(scratch, _verified(texts, leads, evidence, rule))
+        stretches = verified.select("doc_id", "checksum", "text_no", F.inline("stretches"))
+        found = [verified, *_hidden_passages(stretches, rule, scratch)]
+        passages = stored(Scratch(docs.sparkSession), _by_text(found))
+
+    def cut(own: Column) -> Column:
+        shortened = batched(
+            _cut_passages,
+            f"text string, n_removed_words long, {_PASSAGES}",
+            F.when(own.isNull(), "").otherwise(text_of()),
+            own["passages"],
         )
-        return let(cut, lambda held: held.withField("text", F.coalesce(held["text"], "text")))
+        return let(shortened, lambda held: held.withField("text", F.coalesce(held["text"], "text")))
 
-    return with_evidence(docs, evidence, verified)
+    return with_evidence(docs, passages, cut, checksum=text_checksum())
 
 
 def similar_stretches(
@@ -222,6 +238,8 @@ def _leads(windows: DataFrame, sources: DataFrame, rule: PassageRule) -> DataFra
 
     `candidates` are ranges of its tokens, each with the pieces of a source to hold them against.
     `shared` are the ranges of starts whose every min-hash another document has, earlier or later.
+    `related` are the ranges of tokens in runs with enough such min-hashes to agree with a partner,
+    and `suspect` those where earlier documents have enough.
     """
     margin = rule.shortest
 
@@ -230,11 +248,17 @@ def _leads(windows: DataFrame, sources: DataFrame, rule: PassageRule) -> DataFra
         table = np.array([rows, *(field.to_numpy() for field in fields)], np.int64)
         _, source, *_, function = table
         old, min_hashes = source < ids.to_numpy()[rows], function != _WHOLE_WINDOW
-        return [agree(table[:, old], len(ids)), shared(table[:, min_hashes], len(ids))]
-
-    def shared(matches: np.ndarray, row_count: int) -> pa.ListArray:
+        return [
+            agree(table[:, old], len(ids)),
+            covered(table[:, min_hashes], len(ids), rule.hashes, 1),
+            covered(table[:, min_hashes], len(ids), rule.agreeing, rule.shortest),
+            covered(table[:, min_hashes & old], len(ids), rule.agreeing, rule.shortest),
+        ]
+
+    def covered(matches: np.ndarray, row_count: int, needed: int, length: int) -> pa.ListArray:
         rows, _, first, last, *_ = matches
-        start, end = covered_by((rows << 32) + first, (rows << 32) + last, rule.hashes)
+        start, end = covered_by((rows << 32) + first, (rows << 32) + last, needed)
+        start, end = covered_by(start, end + length - 2, 1)
         rows = start >> 32
         return nest(rows, row_count, start=start - (rows << 32), end=end - (rows << 32))
 
@@ -263,7 +287,8 @@ def _leads(windows: DataFrame, sources: DataFrame, rule: PassageRule) -> DataFra
         f" signature & {2**rule.function_bits - 1})"
     )
     fields = "source_id long, start long, end long, shift long, first_piece long, last_piece long"
-    leads = f"candidates array<struct<{fields}>>, shared array<struct<start long, end long>>"
+    spans = "array<struct<start long, end long>>"
+    leads = f"candidates array<struct<{fields}>>, shared {spans}, related {spans}, suspect {spans}"
     return (
         windows.join(sources, "signature")
         .select("doc_id", match.alias("match"))
@@ -354,19 +379,51 @@ def _with_excerpts(candidates: DataFrame, texts: DataFrame) -> DataFrame:
     )
 
 
-def _cut_passages(
-    texts: pa.Array,
-    checksums: pa.Array,
-    candidates: pa.ListArray,
-    repeats: pa.ListArray,
-    rule: PassageRule,
-) -> tuple:
-    """For each text: what is left of it, or null if that is all; the words cut; the passages."""
+def _verified(
+    texts: DataFrame, leads: DataFrame, evidence: DataFrame, rule: PassageRule
+) -> DataFrame:
+    """Per text, the `passages` that the evidence bears out, and its related `stretches`.
+
+    A token of a stretch is `standing` if it is suspect and has a word outside those passages.
+    """
+
+    def verify(
+        contents: pa.Array,
+        checksums: pa.Array,
+        candidates: pa.ListArray,
+        repeats: pa.ListArray,
+        related: pa.ListArray,
+        suspect: pa.ListArray,
+    ) -> tuple[list, list]:
+        words = Words.of(contents).hashes
+        tokens = shingles(words, rule.shingle_words)
+        passages, stretches = _similar_passages(tokens, candidates, rule), []
+        repeated = _exact_passages(checksums, repeats, rule)
+        listed = zip(passages, repeated, _tuples(related), _tuples(suspect))
+        for row, (found, exact, spans, doubts) in enumerate(listed):
+            found.update(_not_yet_traced(found, exact, len(words[row])))
+            stretches.append(list(_stretches(tokens[row], spans, doubts, found, exact, rule)))
+        return list(map(sorted, passages)), stretches
+
+    wanted = leads.where("size(related) > 0 OR size(candidates) > 0")
+    stretch = "struct<start long, tokens array<long>, standing array<boolean>>"
+    given = ("text", "checksum", "candidates", "repeats", "related", "suspect")
+    return (
+        texts.join(wanted.select("doc_id", "related", "suspect"), "doc_id")
+        .join(evidence, "doc_id", "left")
+        .withColumn("checksum", text_checksum())
+        .withColumn("found", batched(verify, f"{_PASSAGES}, stretches array<{stretch}>", *given))
+        .select("doc_id", "checksum", F.monotonically_increasing_id().alias("text_no"), "found.*")
+    )
+
+
+def _similar_passages(
+    own: Ragged, candidates: pa.ListArray, rule: PassageRule
+) -> list[set[Passage]]:
+    """For each text's tokens, the passages that resemble the excerpts of its candidates."""
     rows, (*numbers, excerpts) = unnest(candidates)
-    words = Words.of(texts)
-    own = shingles(words.hashes, rule.shingle_words)
     theirs = shingles(Words.of(excerpts).hashes, rule.shingle_words)
-    passages = [set() for _ in range(len(texts))]
+    passages = [set() for _ in range(len(own))]
     listed = zip(rows.tolist(), *(column.to_numpy().tolist() for column in numbers))
     for number, (row, source_id, start, end, shift) in enumerate(listed):
         stretches = similar_stretches(own[row][start:end], theirs[number], shift, rule)
@@ -374,13 +431,212 @@ def _cut_passages(
             Passage(start + low, start + high + rule.shingle_words - 1, source_id, similarity)
             for low, high, similarity in stretches
         )
+    return passages
+
+
+def _stretches(
+    tokens: np.ndarray,
+    related: list[tuple],
+    suspect: list[tuple],
+    found: set[Passage],
+    exact: list[Passage],
+    rule: PassageRule,
+) -> Iterator[tuple]:
+    """A text's related stretches, but for those that an earlier text holds word for word."""
+    standing, overlap = np.zeros(len(tokens), bool), rule.shingle_words - 1
+    for start, end in suspect:
+        standing[start:end] = True
+    for passage in found:
+        standing[passage.first_word : passage.end_word - overlap] = False
+    for start, end in related:
+        is_copy = any(run.first_word <= start and end + overlap <= run.end_word for run in exact)
+        if start + rule.shortest <= len(tokens) and not is_copy:
+            yield start, tokens[start:end].view(np.int64), standing[start:end]
+
+
+def _hidden_passages(
+    stretches: DataFrame, rule: PassageRule, scratch: Scratch
+) -> Iterator[DataFrame]:
+    """For each batch of holders, the `passages` by which they cut tokens that were standing.
+
+    Every holder has its turn, so nothing is lost, yet a passage that many hold is settled by the
+    first few. Only a stretch that nearly matches many sources, and none fully, meets all of them.
+    """
+    with Scratch(stretches.sparkSession) as bulky:
+        counts = stored(bulky, _token_counts(stretches))
+        unsettled = stored(scratch, _with_probes(_with_old_tokens(stretches, counts, rule), rule))
+    index, tried = None, 0
+    while tried < (greatest_value(unsettled.select(F.inline("probes")), "holders") or 0):
+        if index is None:
+            index = stored(scratch, _probed_holders(stretches, unsettled))
+        batch_end = max(tried, 1) * _BATCH_GROWTH
+        batch = index.where(F.col("turn").between(tried, batch_end - 1))
+        found = stored(scratch, _passages_from(batch, unsettled, stretches, rule))
+        yield found
+        unsettled = stored(scratch, _still_unsettled(unsettled, found, batch_end, rule))
+        tried = batch_end
+
+
+def _still_unsettled(
+    unsettled: DataFrame, found: DataFrame, tried: int, rule: PassageRule
+) -> DataFrame:
+    """The stretches with holders beyond those `tried`; where passages were `found`, probed anew."""
+    waiting = unsettled.where(F.array_max("probes.holders") > tried)
+    cuts = found.select(*_STRETCH, F.col("passages").alias("cuts"))
+    untouched = waiting.join(cuts, _STRETCH, "left_anti")
+    return untouched.unionByName(_with_probes(waiting.join(cuts, _STRETCH), rule))
+
+
+def _tokens(stretches: DataFrame) -> DataFrame:
+    return stretches.select("doc_id", *_STRETCH, F.posexplode("tokens").alias("place", "token"))
+
+
+def _token_counts(stretches: DataFrame) -> DataFrame:
+    return (
+        _tokens(stretches)
+        .groupBy("token")
+        .agg(F.min("doc_id").alias("earliest"), F.count("*").alias("holders"))
+        .where("holders > 1")
+    )
+
 
+def _with_old_tokens(stretches: DataFrame, counts: DataFrame, rule: PassageRule) -> DataFrame:
+    """The stretches with standing tokens and with enough `old` ones, which earlier texts have."""
+    standing = stretches.where(F.array_contains("standing", True))
+    old = (
+        _tokens(standing)
+        .join(counts.hint("merge"), "token")
+        .where("earliest < doc_id")
+        .repartition(*_STRETCH)
+        .groupBy(*_STRETCH)
+        .agg(F.collect_list(F.struct("place", "holders")).alias("old"))
+        .where(F.size("old") >= rule.similarity * rule.shortest)
+    )
+    return standing.join(old, _STRETCH).withColumn("cuts", F.array().cast(f"array<{_PASSAGE}>"))
+
+
+def _with_probes(stretches: DataFrame, rule: PassageRule) -> DataFrame:
+    """The stretches that may lose more than their `cuts`, with the `probes` for their sources."""
+
+    def choose(
+        starts: pa.Array,
+        tokens: pa.ListArray,
+        standing: pa.ListArray,
+        old: pa.ListArray,
+        cuts: pa.ListArray,
+    ) -> tuple[list, list]:
+        left, probes = [], []
+        listed = zip(starts.to_pylist(), Ragged.from_arrow(tokens, np.int64), _tuples(cuts))
+        for row, (start, own, passages) in enumerate(listed):
+            uncut, holders = standing[row].values.to_numpy(False), np.zeros(len(own), np.int64)
+            for first, end, *_ in passages:
+                uncut[first - start : end - start - rule.shingle_words + 1] = False
+            places, counts = (field.to_numpy() for field in old[row].values.flatten())
+            holders[places], asked = counts, places[:0]
+            if uncut[places].any():
+                asked = telling_places(own, holders, uncut, rule.shortest, rule.similarity)
+            left.append(uncut)
+            probes.append(list(zip(own[asked].tolist(), asked.tolist(), holders[asked].tolist())))
+        return left, probes
+
+    fields = "standing array<boolean>, probes array<struct<token long, place int, holders long>>"
+    chosen = batched(choose, fields, "start", "tokens", "standing", "old", "cuts")
+    return with_fields(stretches, chosen).where("size(probes) > 0").drop("cuts")
+
+
+def _probed_holders(stretches: DataFrame, unsettled: DataFrame) -> DataFrame:
+    """Every holder of a probe, with a `turn` below the number of that token's holders."""
+    probes = unsettled.select(F.inline("probes")).select("token", "holders")
+    held = possibly_among(_tokens(stretches), probes, "token", _PROBE_FILTER_WORDS)
+    return held.join(probes.distinct().hint("rebalance"), "token").selectExpr(
+        "token",
+        "doc_id AS source_id",
+        "text_no AS source_no",
+        "start AS source_start",
+        "place AS source_place",
+        f"floor(pmod(xxhash64(doc_id), {2**32}) / {2**32} * holders) AS turn",
+    )
+
+
+def _passages_from(
+    holders: DataFrame, unsettled: DataFrame, stretches: DataFrame, rule: PassageRule
+) -> DataFrame:
+    """Per unsettled stretch, the `passages` with a standing token that these holders bear out."""
+
+    def verify(*columns: pa.Array) -> list[list]:
+        *numbers, standing, tokens, source_tokens = columns
+        own, theirs = (Ragged.from_arrow(side, np.uint64) for side in (tokens, source_tokens))
+        uncut, passages = Ragged.from_arrow(standing, bool), [[] for _ in range(len(own))]
+        common = _possibly_common(own, theirs)
+        is_close = Ragged(common.astype(int), own.bounds).sums() >= rule.similarity * rule.shortest
+        for row in np.flatnonzero(is_close & Ragged(common & uncut.values, own.bounds).sums()):
+            start, source_id, shift = (column[row].as_py() for column in numbers)
+            passages[row] = [
+                Passage(start + low, start + high + rule.shingle_words - 1, source_id, similarity)
+                for low, high, similarity in similar_stretches(own[row], theirs[row], shift, rule)
+                if uncut[row][low:high].any()
+            ]
+        return [passages]
+
+    source, shift = ["source_no", "source_start"], F.expr("source_place - place")
+    given = ("start", "source_id", "shift", "standing", "tokens", "source_tokens")
+    text = ["doc_id", "checksum", *_STRETCH]
+    sources = stretches.select(*_STRETCH, "tokens").toDF(*source, "source_tokens")
+    # Spark underrates the size of arrays and of what they unfold to; the hints rule out broadcasts.
+    return (
+        unsettled.select("doc_id", *_STRETCH, F.inline("probes"))
+        .join(holders.hint("merge"), "token")
+        .where("source_id < doc_id")
+        .groupBy(*_STRETCH, "source_id", *source, F.floor(shift / rule.shortest))
+        .agg(F.min(shift).alias("shift"))
+        .join(sources.hint("merge"), source)
+        .join(unsettled.hint("merge"), _STRETCH)
+        .select(*text, F.inline(batched(verify, _PASSAGES, *given)["passages"]))
+        .groupBy(*text, "first_word", "end_word")
+        .agg(F.min(F.struct(*Passage._fields)).alias("passage"))
+        .groupBy(*text)
+        .agg(F.collect_list("passage").alias("passages"))
+    )
+
+
+def _possibly_common(own: Ragged, theirs: Ragged) -> np.ndarray:
+    """True for every token of `own` that the same row of `theirs` has, and for few others."""
+    bits = len(theirs.values).bit_length() + 6
+    salts, held = mix(np.arange(len(own), dtype=np.uint64)), np.zeros(1 << bits, bool)
+
+    def slots(side: Ragged) -> np.ndarray:
+        return ((side.values ^ np.repeat(salts, side.sizes())) >> (64 - bits)).view(np.int64)
+
+    held[slots(theirs)] = True
+    return held[slots(own)]
+
+
+def _by_text(found: list[DataFrame]) -> DataFrame:
+    parts = (part.select("doc_id", "checksum", F.explode("passages")) for part in found)
+    return (
+        reduce(DataFrame.union, parts)
+        .groupBy("doc_id", "checksum")
+        .agg(F.sort_array(F.collect_set("col")).alias("passages"))
+    )
+
+
+def _cut_passages(texts: pa.Array, passages: pa.ListArray) -> tuple:
+    """For each text: what is left of it, or null if that is all; the words cut; the passages."""
+    words, listed = Words.of(texts), _tuples(passages)
     left, removed = [None] * len(texts), [0] * len(texts)
-    for row, (found, exact) in enumerate(zip(passages, _exact_passages(checksums, repeats, rule))):
-        found.update(_not_yet_traced(found, exact, len(words.hashes[row])))
+    for row, found in enumerate(listed):
         if found:
             left[row], removed[row] = _without(texts[row].as_buffer(), words.byte_spans(row), found)
-    return left, removed, list(map(sorted, passages))
+    return left, removed, listed
+
+
+def _tuples(lists: pa.ListArray) -> list[list[tuple]]:
+    """Lists of structs of numbers as lists of tuples, with null as empty."""
+    rows, fields = unnest(lists)
+    listed = [[] for _ in range(len(lists))]
+    for row, values in zip(rows.tolist(), zip(*(field.to_numpy().tolist() for field in fields))):
+        listed[row].append(values)
+    return listed
 
 
 def _exact_passages(
@@ -405,11 +661,11 @@ def _not_yet_traced(known: set[Passage], others: list[Passage], n_words: int) ->
     return [new for new in others if new.source_id < earliest[new.first_word : new.end_word].max()]
 
 
-def _without(content: pa.Buffer, spans: np.ndarray, passages: set[Passage]) -> tuple[bytes, int]:
+def _without(content: pa.Buffer, spans: np.ndarray, passages: list[tuple]) -> tuple[bytes, int]:
     """A text without the passages' words and the white space after them, and how many those are."""
     gone = np.zeros(len(spans), bool)
-    for passage in passages:
-        gone[passage.first_word : passage.end_word] = True
+    for first, end, *_ in passages:
+        gone[first:end] = True
     sizes = np.diff(spans[1:, 0], prepend=0, append=len(content))
     left = np.frombuffer(content, np.uint8)[~np.repeat(gone, sizes)].tobytes()
     return left.rstrip() if gone[-1] else left, int(gone.sum())
