@@ -108,6 +108,13 @@ def test_partitioning_keeps_every_fact_and_splits_a_month_by_the_target_size(war
         assert tuples_of(warehouse.facts()) == stored
 
 
+def test_no_task_of_a_rewrite_sorts_more_than_one_month(warehouse_of):
+    warehouse = warehouse_of(fact_sales=[fact(0), fact(1), fact(40), fact(70), fact(None)])
+    written = partition_facts(warehouse).inputFiles()
+    tasks = {path.rpartition("/part-")[2][:5] for path in written}
+    assert len(written) == len(tasks) == 4
+
+
 def test_a_rewrite_that_differs_never_replaces_the_facts(warehouse_of):
     warehouse, store = warehouse_of(fact_sales=[fact(0), fact(40)]), Table._store
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from itertools import groupby
 from math import ceil
 
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import month_label, month_start
 from tillhouse.functions.money import total, total_or_zero
+from tillhouse.operators.frames import literal_rows
 from tillhouse.plans.intake.profile import UNDATED
 from tillhouse.session import run_together
 from tillhouse.sources.schemas import FACT_SALES, casts
@@ -33,10 +35,39 @@ def partition_facts(warehouse: Warehouse, target_file_bytes: int = TARGET_FILE_B
         if old != new:
             raise RuntimeError(f"The rewritten facts differ from the stored ones: {new}, not {old}")
 
+    by_file = _one_task_per_file(facts, table.size_in_bytes() / target_file_bytes)
+    return table.replace(by_file, in_day_order=True, check=check)
+
+
+def _one_task_per_file(facts: DataFrame, full_files: float) -> DataFrame:
+    """Cut each month, in day order, into its share of the `full_files` that all facts would fill.
+
+    A task then sorts no more than one file of one month. The calendar bounds the counts fetched.
+    """
+    day, month = F.unix_date("date_id"), F.unix_date(month_start())
+    counts = facts.groupBy(month.alias("month"), day.alias("day")).count().collect()
+    counts.sort(key=lambda row: (row.day is None, row.day))
+    all_rows, layout, file_count = sum(row["count"] for row in counts), [], 0
+    for _, group in groupby(counts, lambda row: row.month):
+        days = {row.day: row["count"] for row in group}
+        rows, before = sum(days.values()), 0
+        files = max(ceil(full_files * rows / all_rows), 1)
+        of_month = {"_first_file": file_count, "_file_rows": ceil(rows / files)}
+        for number, size in days.items():
+            layout.append({"_day": number, "_size": size, "_before": before, **of_month})
+            before += size
+        file_count += files
+
+    schema = "_day int, _size long, _before long, _first_file int, _file_rows long"
+    places = literal_rows(facts.sparkSession, layout, schema)
     # The id lets one huge day, or the undated facts, fill several files.
-    file_count = max(ceil(table.size_in_bytes() / target_file_bytes), 1)
-    in_ranges = facts.repartitionByRange(file_count, "date_id", "sales_id")
-    return table.replace(in_ranges, in_day_order=True, check=check)
+    file_no = F.expr("_first_file + (_before + pmod(xxhash64(sales_id), _size)) div _file_rows")
+    return (
+        facts.join(places, day.eqNullSafe(F.col("_day")))
+        .select(*facts.columns, file_no.cast("int").alias("_file"))
+        .repartitionById(max(file_count, 1), "_file")
+        .drop("_file")
+    )
 
 
 def _checksum(facts: DataFrame) -> Row:
@@ -48,17 +79,31 @@ def _checksum(facts: DataFrame) -> Row:
 
 def describe_months(facts: DataFrame) -> DataFrame:
     """For facts straight from their files, each month's rows, keys, days, amounts and files."""
-    return (
-        facts.withColumn("file", F.input_file_name())
-        .groupBy(month_start().alias("month"))
+    dated = facts.withColumn("month", month_start())
+    # Counted apart from the other figures, a key takes no room for them in a task's hash table.
+    keys = dated.groupBy("month").agg(F.count_distinct("source_row_key").alias("distinct_keys"))
+    by_file = (
+        dated.withColumn("file", F.input_file_name())
+        .groupBy("month", "file")
         .agg(
             F.count("*").alias("fact_rows"),
-            F.count_distinct("source_row_key").alias("distinct_keys"),
             F.min("date_id").alias("first_day"),
             F.max("date_id").alias("last_day"),
+            total("revenue").alias("revenue"),
+            total("profit").alias("profit"),
+        )
+    )
+    return (
+        by_file.unionByName(keys, allowMissingColumns=True)
+        .groupBy("month")
+        .agg(
+            F.sum("fact_rows").alias("fact_rows"),
+            F.sum("distinct_keys").alias("distinct_keys"),
+            F.min("first_day").alias("first_day"),
+            F.max("last_day").alias("last_day"),
             total("revenue").alias("net_revenue"),
             total_or_zero("profit").alias("profit"),
-            F.count_distinct("file").alias("file_count"),
+            F.count("file").alias("file_count"),
         )
         .select(F.coalesce(month_label("month"), F.lit(UNDATED)).alias("period"), "*")
         .drop("month")
