@@ -12,6 +12,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.support.compare import tuples_of
+from tests.support.metrics import recorded_steps
 from tests.support.tables import HEADER
 from tillhouse import Warehouse
 from tillhouse.plans.intake import workbooks
@@ -145,6 +146,16 @@ def test_shared_texts_travel_in_pieces_and_meet_their_cells_in_their_own_book(sp
     assert tuples_of(unreadable, "file_name") == [("c.xlsx",), ("d.xlsx",), ("e.xlsx",)]
 
 
+def test_neither_rows_nor_cells_are_shuffled_one_by_one(spark, tmp_path):
+    rows = [[n, 't="s"><v>0</v>', None, 1, 45413, 2.5, None, 7] for n in range(500)]
+    write_workbook(tmp_path / "a.xlsx", {"Sales": [HEADER.split(","), *rows]})
+    with recorded_steps(spark) as steps:
+        stored = workbooks.ingest_workbooks(Warehouse.trial(spark), str(tmp_path))
+    found = tuples_of(stored, "stock_code", "customer_id", "country")
+    assert found == [("Invoice", None, "7")] * 500
+    assert 0 < max(step.rows for step in steps if step.description.startswith("Exchange")) < 50
+
+
 def test_a_folder_without_workbooks_is_an_error(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("Not data")
     with pytest.raises(FileNotFoundError, match="no .xlsx file"):

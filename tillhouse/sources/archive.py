@@ -59,5 +59,5 @@ def restored_workbook_folder(spark: SparkSession, folder: str) -> str:
     target = Scratch(spark).new_path()
     books = Warehouse(spark, folder).read(WORKBOOK_FILES)
     delivered = books.selectExpr("file_name AS delivery", "0 AS part", "string(content)")
-    delivered.write.partitionBy("delivery", "part").text(target)
+    delivered.hint("rebalance").write.partitionBy("delivery", "part").text(target)
     return target

@@ -1,13 +1,27 @@
-"""From the XML pieces of workbooks to rows of text cells."""
+"""From the XML pieces of workbooks to rows of text cells.
+
+Cells stay in their piece throughout. Only the shared texts that a piece names are joined to it.
+"""
 
 from __future__ import annotations
 
+import sys
+from collections.abc import Iterator
+from string import digits
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.scratch import Scratch
 from tillhouse.sources import xlsx
 
+# `_lay_out` travels with its tasks, so executors need not have the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 _RICH_TEXT = "struct<t string, r array<struct<t string>>>"
 _CELL = f"struct<_r string, _t string, v string, is {_RICH_TEXT}>"
 _DOCUMENT = (
@@ -19,8 +33,15 @@ _XML_OPTIONS = {
     "ignoreSurroundingSpaces": "false",
     "columnNameOfCorruptRecord": "broken",
 }
-_ADDRESS = r"^([A-Za-z]{0,3})\d*$"
+_ADDRESS = r"^[A-Za-z]{0,3}\d*$"
 _SHEET = ["file_name", "from_1904", "sheet_no", "sheet"]
+_PIECE = ["file_name", "sheet_no", "piece_no"]
+_ROW = (
+    "file_name string, from_1904 boolean, sheet_no int, sheet string,"
+    " row_no long, error string, cells array<string>, numeric array<boolean>"
+)
+# A scan decodes thousands of a file's rows at once, and a piece is one row.
+_PIECES_PER_FILE = 16
 
 
 def sheet_rows(pieces: DataFrame, scratch: Scratch) -> DataFrame:
@@ -28,92 +49,154 @@ def sheet_rows(pieces: DataFrame, scratch: Scratch) -> DataFrame:
 
     A row has its `row_no`, its `cells` as text, and which of them are `numeric`.
     """
-    parsed = scratch.materialize(
-        pieces.withColumn("xml", F.from_xml("xml", _DOCUMENT, _XML_OPTIONS))
+    parsed = scratch.materialize(_parsed(pieces), maxRecordsPerFile=_PIECES_PER_FILE)
+    texts = (
+        parsed.select(*_PIECE, F.explode("text_nos").alias("text_no"))
+        .join(_shared_texts(parsed), ["file_name", "text_no"])
+        .groupBy(*_PIECE)
+        .agg(F.collect_list(F.struct("text_no", "text")).alias("texts"))
     )
-    cells = _cell_texts(scratch.materialize(_cells(parsed)), _shared_texts(parsed))
-    in_order = F.sort_array(F.collect_list(F.struct("column_no", "text", "is_number")))
     rows = (
-        cells.groupBy(*_SHEET, "piece_no", "place", "row_no")
-        .agg(
-            F.max("error").alias("error"),
-            in_order["text"].alias("cells"),
-            in_order["is_number"].alias("numeric"),
-        )
-        .where(F.isnotnull("error") | F.exists("cells", F.isnotnull))
-        .drop("piece_no", "place")
+        parsed.where("size(rows) > 0")
+        .select(*_SHEET, "piece_no", "last_row", "rows")
+        .join(texts, _PIECE, "left")
+        .mapInArrow(_lay_out, _ROW)
     )
-    error = F.coalesce("error", F.when(F.isnotnull("xml.broken"), "Malformed XML"))
-    return rows.unionByName(parsed.select(*_SHEET, error.alias("error")), allowMissingColumns=True)
+    return rows.unionByName(parsed.select(*_SHEET, "error"), allowMissingColumns=True)
 
 
-def _shared_texts(parsed: DataFrame) -> DataFrame:
-    """Each workbook's shared texts by their `text_no`, which runs on from piece to piece."""
-    pieces = parsed.where("sheet_no IS NULL AND size(xml.si) > 0")
-    so_far = Window.partitionBy("file_name").orderBy("piece_no")
-    earlier = F.sum("size").over(so_far) - F.col("size")
-    sizes = pieces.select("file_name", "piece_no", F.size("xml.si").alias("size"))
-    return (
-        pieces.join(sizes.withColumn("earlier", earlier), ["file_name", "piece_no"])
-        .select("file_name", "earlier", F.posexplode("xml.si").alias("place", "item"))
-        .select("file_name", F.expr("earlier + place AS text_no"), _rich_text("item").alias("text"))
-    )
+def _parsed(pieces: DataFrame) -> DataFrame:
+    """Each piece's `shared` texts, or else its `rows` and the `text_nos` that they refer to."""
 
+    def cell(given: Column) -> Column:
+        kind = F.coalesce(given["_t"], F.lit("n"))
+        value = F.when(kind == "inlineStr", _rich_text(given["is"])).when(kind != "e", given["v"])
+        return F.struct(
+            given["_r"].alias("address"),
+            kind.alias("kind"),
+            value.alias("value"),
+            F.when(kind == "s", given["v"].try_cast("long")).alias("text_no"),
+        )
 
-def _cells(parsed: DataFrame) -> DataFrame:
-    """The `kind` and `value` of every column of every row, up to the row's last cell."""
-    given, place = F.col("row._r").try_cast("int").cast("long"), F.col("place")
-    # A row without a number follows the one before it.
-    so_far = Window.partitionBy("file_name", "sheet_no", "piece_no").orderBy("place")
-    shift = F.coalesce(F.last(given - place, True).over(so_far), F.col("last_row") + 1)
-    misplaced = F.isnotnull("row._r") & given.isNull()
-    misplaced |= F.exists("row.c._r", lambda address: ~address.rlike(_ADDRESS))
-    kind = F.when(F.isnotnull("cell"), F.coalesce("cell._t", F.lit("n")))
-    value = F.when(kind == "inlineStr", _rich_text("cell.is")).when(kind != "e", F.col("cell.v"))
+    def row(given: Column) -> Column:
+        number = given["_r"].try_cast("int")
+        return F.struct(
+            number.alias("number"),
+            (given["_r"].isNotNull() & number.isNull()).alias("misnumbered"),
+            F.transform(given["c"], cell).alias("cells"),
+        )
+
+    named = F.transform("rows", lambda row: F.coalesce(row["cells"]["text_no"], F.array()))
     return (
-        parsed.select("*", F.posexplode("xml.sheetData.row").alias("place", "row"))
-        .withColumns({"row_no": place + shift, "error": F.when(misplaced, "Invalid address")})
-        .select("*", F.posexplode(_by_column("row.c")).alias("column_no", "cell"))
-        .withColumns({"kind": kind, "value": F.nullif(value, F.lit(""))})
-        .drop("xml", "last_row", "row", "cell")
+        pieces.withColumn("xml", F.from_xml("xml", _DOCUMENT, _XML_OPTIONS))
+        .select(
+            *_SHEET,
+            "piece_no",
+            "last_row",
+            F.coalesce("error", F.when(F.isnotnull("xml.broken"), "Malformed XML")).alias("error"),
+            F.transform("xml.si", _rich_text).alias("shared"),
+            F.transform("xml.sheetData.row", row).alias("rows"),
+        )
+        .withColumn("text_nos", F.array_distinct(F.flatten(named)))
     )
 
 
-def _cell_texts(cells: DataFrame, shared: DataFrame) -> DataFrame:
-    """Add each cell's `text`, or an `error` if its value is no number or shared text as it says."""
-    kind, value = F.col("kind"), F.col("value")
-    number = F.arrow_udf(xlsx.plain_numbers, "string")(F.when(kind == "n", value))
-    flag = F.when(value.isin("1", "true"), "TRUE").when(value.isNotNull(), "FALSE")
-    own = F.when(kind == "n", number).when(kind == "b", flag).otherwise(value)
-    refers = kind.eqNullSafe("s")
-    lost = F.when(F.isnull("text"), F.concat(F.lit("Invalid cell value: "), value))
+def _shared_texts(parsed: DataFrame) -> DataFrame:
+    """Each workbook's shared texts by their `text_no`, which runs on from piece to piece."""
+    pieces = parsed.where("sheet_no IS NULL AND size(shared) > 0")
+    so_far = Window.partitionBy("file_name").orderBy("piece_no")
+    earlier = F.sum("size").over(so_far) - F.col("size")
+    sizes = pieces.select("file_name", "piece_no", F.size("shared").alias("size"))
     return (
-        cells.where(refers)
-        .withColumn("text_no", value.try_cast("long"))
-        .join(shared, ["file_name", "text_no"], "left")
-        .drop("text_no")
-        .unionByName(cells.where(~refers).withColumn("text", own))
-        .withColumns({"is_number": kind == "n", "error": F.coalesce("error", lost)})
-        .withColumn("text", F.nullif("text", F.lit("")))
+        pieces.join(sizes.withColumn("earlier", earlier), ["file_name", "piece_no"])
+        .select("file_name", "earlier", F.posexplode("shared").alias("place", "text"))
+        .select("file_name", F.expr("earlier + place AS text_no"), "text")
     )
 
 
-def _by_column(cells: str) -> Column:
-    """A row's cells, with nulls for the columns that their addresses skip."""
-
-    def append(placed: Column, cell: Column) -> Column:
-        skipped = F.greatest(_column_index(cell["_r"]) - F.size(placed), F.lit(0))
-        return F.concat(placed, F.array_repeat(F.lit(None).cast(_CELL), skipped), F.array(cell))
+def _lay_out(pieces: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in pieces:
+        for at, last_row in enumerate(batch["last_row"].to_pylist()):
+            # A copy, as Arrow's `if_else` garbles the texts of a slice.
+            piece = batch.take([at])
+            rows = _rows(piece["rows"].flatten(), piece["texts"].flatten(), last_row)
+            sheet = {name: pa.repeat(batch[name][at], len(rows)) for name in _SHEET}
+            yield pa.record_batch(sheet | dict(zip(rows.schema.names, rows.columns)))
 
-    return F.aggregate(cells, F.array().cast(f"array<{_CELL}>"), append)
 
+def _rows(rows: pa.StructArray, shared: pa.StructArray, last_row: int) -> pa.RecordBatch:
+    """One piece's rows, with nulls for the columns that their cells' addresses skip.
 
-def _column_index(address: Column) -> Column:
-    """0 for 'A7', 26 for 'AA7', and null for a cell without an address."""
-    letters = F.lpad(F.upper(F.regexp_extract(address, _ADDRESS, 1)), 3, "@")
-    digits = (F.ascii(F.substring(letters, 3 - power, 1)) - ord("@") for power in range(3))
-    return sum(digit * 26**power for power, digit in enumerate(digits)) - 1
-
-
-def _rich_text(item: str) -> Column:
-    return F.concat_ws("", f"{item}.t", f"{item}.r.t")
+    A row without a number follows the one before it, and so does a cell without an address.
+    """
+    number, misnumbered, cells = rows.flatten()
+    address, kind, value, text_no = cells.flatten().flatten()
+    sizes, place = cells.value_lengths().fill_null(0).to_numpy(), np.arange(len(rows))
+    shift = pc.fill_null_forward(pc.subtract(number, place)).fill_null(last_row + 1).to_numpy()
+
+    owner = np.repeat(place, sizes)
+    nth = np.arange(len(owner)) - (np.cumsum(sizes) - sizes)[owner]
+    # Rows lie far apart on one axis, so that one running maximum serves them all.
+    skipped = np.maximum(_column_index(address) - nth, 0) + (owner << 32)
+    column = nth + np.maximum.accumulate(skipped) - (owner << 32)
+    widths = np.zeros(len(rows) + 1, np.int64)
+    np.maximum.at(widths, owner + 1, column + 1)
+    bounds = np.cumsum(widths)
+    slots = np.full(bounds[-1], -1)
+    slots[bounds[owner] + column] = np.arange(len(owner))
+
+    def by_column(values: pa.Array) -> pa.ListArray:
+        return pa.ListArray.from_arrays(bounds, values.take(pa.array(slots, mask=slots < 0)))
+
+    value = _unless_empty(value)
+    text = _cell_texts(kind, value, text_no, shared)
+    errors = np.full(len(rows), None)
+    for at in np.flatnonzero(pc.and_(text.is_null(), value.is_valid())):
+        errors[owner[at]] = max(errors[owner[at]] or "", f"Invalid cell value: {value[at]}")
+    misplaced = pc.invert(pc.match_substring_regex(address, _ADDRESS)).fill_null(False)
+    errors[owner[np.flatnonzero(pc.or_(misplaced, misnumbered.take(owner)))]] = "Invalid address"
+
+    text, is_wanted = _unless_empty(text), errors.astype(bool)
+    is_wanted[owner[np.flatnonzero(text.is_valid())]] = True
+    laid_out = {
+        "row_no": place + shift,
+        "error": pa.array(errors, pa.string()),
+        "cells": by_column(text),
+        "numeric": by_column(pc.equal(kind, "n")),
+    }
+    return pa.record_batch(laid_out).filter(is_wanted)
+
+
+def _cell_texts(
+    kind: pa.Array, value: pa.Array, text_no: pa.Array, shared: pa.StructArray
+) -> pa.Array:
+    """Each cell's text, or null if its value is no number or shared text as its kind says."""
+    numbers, texts = shared.flatten()
+    is_true = pc.or_(pc.equal(value, "1"), pc.equal(value, "true"))
+    special = {
+        "n": xlsx.plain_numbers(pc.if_else(pc.equal(kind, "n"), value, None)),
+        "b": pc.if_else(is_true, "TRUE", "FALSE"),
+        "s": texts.take(pc.index_in(text_no, numbers)),
+    }
+    for name, text in special.items():
+        value = pc.if_else(pc.equal(kind, name), text, value)
+    return value
+
+
+def _column_index(addresses: pa.Array) -> np.ndarray:
+    """0 for 'A7', 26 for 'AA7', and -1 for a cell without a valid address."""
+
+    def index(letters: str) -> int:
+        valid = letters if len(letters) <= 3 and letters.isascii() and letters.isalpha() else ""
+        return sum((ord(one) - ord("@")) * 26**power for power, one in enumerate(valid[::-1])) - 1
+
+    coded = pc.ascii_upper(pc.ascii_rtrim(addresses.fill_null(""), digits)).dictionary_encode()
+    return np.array(list(map(index, coded.dictionary.to_pylist())), int)[coded.indices.to_numpy()]
+
+
+def _unless_empty(texts: pa.Array) -> pa.Array:
+    return pc.if_else(pc.equal(texts, ""), None, texts)
+
+
+def _rich_text(item: Column) -> Column:
+    return F.concat_ws("", item["t"], item["r"]["t"])

@@ -110,10 +110,12 @@ def _typed(rows: DataFrame, sheets: DataFrame) -> DataFrame:
         "price": csv_text.parse_rounded_price(cell_of("price")),
         "invoice_date": serial.otherwise(csv_text.parse_short_time(time)),
     }
+    fields = F.struct(*(parsed.get(name, cell_of(name)).alias(name) for name in SOURCE_FIELDS))
+    # The fields pass through a generator, or Spark would parse them anew for every later filter.
     return (
         rows.join(sheets, ["file_name", "sheet_no"])
         .where("row_no > header_row")
-        .withColumns({name: parsed.get(name, cell_of(name)) for name in SOURCE_FIELDS})
+        .select("*", F.inline(F.array(fields)))
         .withColumn("fault", csv_text.first_invalid({name: cell_of(name) for name in parsed}))
         .select("file_name", "sheet_no", "sheet", "row_no", "cells", *SOURCE_FIELDS, "fault")
     )
