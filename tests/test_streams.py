@@ -5,6 +5,7 @@ import pytest
 
 from tests.support.compare import assert_same_rows, rows_of, run_sql, tuples_of
 from tests.support.faults import stopped_at
+from tests.support.metrics import recorded_steps
 from tests.support.tables import HEADER, day, fact, key_of, line, product, write_csv, write_table
 from tillhouse import Warehouse
 from tillhouse.plans.upkeep.integrity import check_integrity
@@ -201,3 +202,17 @@ def test_deliveries_land_once_however_they_are_named_split_or_interrupted(spark,
         ("monday.csv", "wrong_field_count"),
         ("narrow.csv", "incomplete_file"),
     ]
+
+
+def test_a_batch_shuffles_only_the_ledger_entries_of_its_own_lines(
+    spark, warehouse_of, lines_inbox
+):
+    warehouse = warehouse_of()
+    job = loads.fact_load_job(warehouse, lines_inbox.stream)
+    lines_inbox.deliver(*(line(quantity=n) for n in range(500)))
+    job.catch_up()
+    lines_inbox.deliver(line(quantity=7))
+    with recorded_steps(spark) as steps:
+        job.catch_up()
+    assert (key_of(line(quantity=7), 1),) in tuples_of(warehouse.facts(), "source_row_key")
+    assert 0 < max(step.rows for step in steps if step.description.startswith("Exchange")) < 50

@@ -7,7 +7,7 @@ stream state it can be as large as the facts, and a batch reads only the part fo
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import replace
 from functools import partial
 from math import ceil
@@ -15,8 +15,9 @@ from math import ceil
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.lines import line_revenue, rejection_reason, row_key
+from tillhouse.functions.lines import line_digest, line_revenue, rejection_reason, row_key
 from tillhouse.functions.money import or_zero, total
+from tillhouse.operators.bit_filter import possibly_among
 from tillhouse.plans.intake.cleaning import LINE_QUARANTINE, clean, rejects, with_keys
 from tillhouse.plans.intake.landing import DELIVERED_FILES, DELIVERY_QUARANTINE, set_aside
 from tillhouse.plans.load.dimensions import update_dimensions
@@ -52,34 +53,39 @@ LANDED_LINES = TableSpec(
 
 
 class _LedgerBatch:
-    """One batch's clean `lines`, numbered among themselves for each value of `within`."""
+    """One batch's clean lines, `keyed` on from their copies in earlier batches.
+
+    Numbering starts afresh for each value of `within`. Only the wanted `columns` are shuffled and
+    stored, and only once.
+    """
 
     def __init__(
         self,
         ledger: Table,
         batch_id: int,
         lines: DataFrame,
+        columns: Collection[str],
         scratch: Scratch,
         within: Sequence[str] = (),
     ):
-        self._ledger, self._batch_id, self._line = ledger, batch_id, [*within, "digest"]
-        self.lines = scratch.materialize(with_keys(lines, within).drop("source_row_key"))
-        self.days = days_of(self.lines)
-        self._earlier = ledger.read_or_empty(self.days).where(F.col("batch_id") < batch_id)
+        self._ledger, self._batch_id, self.days = ledger, batch_id, days_of(lines)
+        line = [*within, "digest"]
+        earlier = ledger.read_or_empty(self.days).where(F.col("batch_id") < batch_id)
+        earlier = possibly_among(earlier, lines.select(line_digest().alias("digest")), "digest")
+        # Grouping by the day as well leaves the join its own shuffle, which Spark can then split.
+        copies = earlier.groupBy(*line, "date_id").count().drop("date_id")
+        ordinal = F.col("duplicate_ordinal") + or_zero("count")
+        self._numbered = scratch.materialize(
+            with_keys(lines, within)
+            .join(copies.hint("merge"), line, "left")
+            .select(*line, ordinal.alias("duplicate_ordinal"), *columns)
+            .drop("source_row_key")
+        )
+        self.keyed = self._numbered.withColumn("source_row_key", row_key()).select(*columns)
 
     def record(self) -> None:
         """Enter the batch's lines in the ledger."""
-        _append_once(self._ledger, self.lines, self._batch_id)
-
-    def keyed(self) -> DataFrame:
-        """The lines, with keys that count on from the copies in earlier batches."""
-        # Grouping by the day as well leaves the join its own shuffle, which Spark can then split.
-        copies = self._earlier.groupBy(*self._line, "date_id").count().drop("date_id")
-        return (
-            self.lines.join(copies.hint("merge"), self._line, "left")
-            .withColumn("duplicate_ordinal", F.col("duplicate_ordinal") + or_zero("count"))
-            .withColumn("source_row_key", row_key())
-        )
+        _append_once(self._ledger, self._numbered, self._batch_id)
 
 
 def _append_once(table: Table, rows: DataFrame, batch_id: int) -> None:
@@ -99,17 +105,20 @@ def fact_load_job(warehouse: Warehouse, source: DataFrame) -> StreamJob:
 
 def _load_batch(warehouse: Warehouse, batch: DataFrame, batch_id: int) -> None:
     facts, quarantine = warehouse.table(FACT_SALES), warehouse.table(STREAMED_LINE_QUARANTINE)
+    ledger, lines = warehouse.table(LINE_LEDGER), clean(batch)
     facts.compact()
     with Scratch(warehouse.spark) as scratch:
-        numbered = _LedgerBatch(warehouse.table(LINE_LEDGER), batch_id, clean(batch), scratch)
-        keyed, *_ = run_together(
+        numbered, *_ = run_together(
             warehouse.spark,
-            lambda: scratch.materialize(numbered.keyed().select(*FACT_INPUTS)),
-            numbered.record,
+            lambda: _LedgerBatch(ledger, batch_id, lines, FACT_INPUTS, scratch),
             lambda: _append_once(quarantine, rejects(batch), batch_id),
-            lambda: update_dimensions(warehouse, numbered.lines, recost=False),
+            lambda: update_dimensions(warehouse, lines, recost=False),
+        )
+        run_together(
+            warehouse.spark,
+            numbered.record,
+            lambda: facts.pinned().append(new_facts(warehouse, numbered.keyed, numbered.days)),
         )
-        facts.pinned().append(new_facts(warehouse, keyed, numbered.days))
 
 
 def landing_job(
@@ -133,8 +142,9 @@ def _land_batch(warehouse: Warehouse, landing_folder: str, batch: DataFrame, bat
         # Any order will do for identical lines, if it keeps a delivery's parts apart.
         position = F.expr("shiftleft(xxhash64(part), 40) + line_no")
         lines = clean(parsed.well_formed()).withColumn("row_no", position).drop("text", "part")
-        numbered = _LedgerBatch(ledger, batch_id, lines, scratch, within=["file_name"])
-        once = scratch.materialize(numbered.keyed().select(*LANDED_LINES.columns).distinct())
+        columns = LANDED_LINES.columns
+        numbered = _LedgerBatch(ledger, batch_id, lines, columns, scratch, within=["file_name"])
+        once = scratch.materialize(numbered.keyed.distinct())
         faulty = set_aside(parsed.lines, F.coalesce("fault", rejection_reason()))
         run_together(
             warehouse.spark,
