@@ -14,7 +14,7 @@ from tillhouse.plans.intake.quality import (
     grade,
     with_repeats_marked,
 )
-from tillhouse.plans.load import sql
+from tillhouse.plans.load import loader, sql
 from tillhouse.plans.load.delivered import load_deliveries
 from tillhouse.plans.load.dimensions import dim_location_extend
 from tillhouse.plans.load.facts import LINE_COLUMNS
@@ -188,6 +188,16 @@ def test_chunks_and_a_resumed_backfill_end_with_the_facts_of_one_full_load(wareh
     assert_sound(staged)
 
 
+def test_several_tasks_share_each_range_of_a_backfill(warehouse_of, configure, monkeypatch):
+    monkeypatch.setattr(loader, "STAGED_ROW_GROUP_BYTES", 10_000, raising=False)
+    configure({"spark.sql.files.openCostInBytes": "1k", "spark.sql.files.minPartitionNum": "4"})
+    warehouse = warehouse_of(invoice_lines=[line(n % 10, quantity=n) for n in range(4000)])
+    first, second = (chunk.facts for chunk in load(warehouse, chunk_days=5, backfill=True).chunks)
+    for facts in (first, second):
+        assert facts.count() == 2000 and len(facts.inputFiles()) >= 3
+    assert max(tuples_of(first, "sales_id")) < min(tuples_of(second, "sales_id"))
+
+
 def test_a_new_cost_reaches_the_dimension_but_not_the_stored_facts(warehouse_of):
     warehouse = warehouse_of(invoice_lines=SOURCE, fact_sales=[fact(-5)], dim_product=[product()])
     stored = tuples_of(warehouse.facts())

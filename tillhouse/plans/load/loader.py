@@ -35,6 +35,9 @@ from tillhouse.sources.invoices import read_invoice_lines, read_source
 from tillhouse.sources.schemas import FACT_SALES, FAILED
 from tillhouse.sources.warehouse import Warehouse
 
+# A row group is the least that a task can read, so small ones let all cores share one range.
+STAGED_ROW_GROUP_BYTES = 2 << 20
+
 
 @dataclass(frozen=True)
 class LoadOptions:
@@ -147,17 +150,33 @@ def _store_facts(
     """Append the new facts of each range, given with its number of lines, pausing after each."""
     table, is_staged = warehouse.table(FACT_SALES).pinned(), len(due) > 1
     facts = new_facts(warehouse, keyed_lines, [day for days in due for day in days])
-    if is_staged:
-        # Joined once and laid out by day, so that each range only has to copy its own rows.
-        by_day = facts.repartitionByRange("date_id", "source_row_key")
-        facts = scratch.materialize(table.with_serial(by_day.sortWithinPartitions("date_id")))
-    for days, line_count in due.items():
+    parts = _staged(facts, table, list(due), scratch) if is_staged else [facts]
+    for (days, line_count), part in zip(due.items(), parts, strict=True):
         if line_count:
-            yield StoredChunk(days, table.append(facts.where(days.holds()), in_day_order=is_staged))
+            yield StoredChunk(days, table.append(part.where(days.holds()), in_day_order=is_staged))
         else:
             yield StoredChunk(days, table.no_rows())
 
 
+def _staged(
+    facts: DataFrame, table: Table, ranges: list[DayRange], scratch: Scratch
+) -> Iterator[DataFrame]:
+    """The facts of each of several consecutive ranges, joined once and with their ids.
+
+    Each range has a folder of its own, so Spark divides that range, and not all, among its tasks.
+    """
+    start, length = ranges[0].first, (ranges[1].first - ranges[0].first).days
+    range_no = F.floor(F.datediff("date_id", day_literal(start)) / length)
+    by_day = (
+        facts.repartitionByRange("date_id", "source_row_key")
+        .withColumn("range_no", range_no)
+        .sortWithinPartitions("range_no", "date_id")
+    )
+    layout = {"partitionBy": "range_no", "parquet.block.size": STAGED_ROW_GROUP_BYTES}
+    staged = scratch.materialize(table.with_serial(by_day), **layout)
+    return (staged.where(F.col("range_no") == number) for number in range(len(ranges)))
+
+
 def load_late_lines(warehouse: Warehouse, source_path: str) -> DataFrame:
     """Append and return the lines that arrived after the mark had passed their day.
 
