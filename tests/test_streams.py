@@ -1,5 +1,6 @@
 import os
 from itertools import count
+from unittest.mock import patch
 
 import pytest
 
@@ -9,6 +10,7 @@ from tests.support.metrics import recorded_steps
 from tests.support.tables import HEADER, day, fact, key_of, line, product, write_csv, write_table
 from tillhouse import Warehouse
 from tillhouse.plans.upkeep.integrity import check_integrity
+from tillhouse.scratch import Scratch
 from tillhouse.sources.schemas import DIM_PRODUCT, FACT_SALES, INVOICE_LINES, ddl
 from tillhouse.streaming import loads, products, sql, totals, watches
 from tillhouse.streaming.inputs import replay, watch_folder
@@ -216,3 +218,12 @@ def test_a_batch_shuffles_only_the_ledger_entries_of_its_own_lines(
         job.catch_up()
     assert (key_of(line(quantity=7), 1),) in tuples_of(warehouse.facts(), "source_row_key")
     assert 0 < max(step.rows for step in steps if step.description.startswith("Exchange")) < 50
+
+
+def test_a_batch_stores_its_lines_once_and_without_descriptions(warehouse_of, lines_inbox):
+    lines_inbox.deliver(line())
+    store = Scratch.materialize
+    with patch.object(Scratch, "materialize", autospec=True, side_effect=store) as spy:
+        loads.fact_load_job(warehouse_of(), lines_inbox.stream).catch_up()
+    stored = [call.args[1].columns for call in spy.call_args_list]
+    assert ["description" in columns for columns in stored if "invoice_no" in columns] == [False]
