@@ -3,6 +3,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.corpus import Writer, documents, in_order, sample_rows, shingle_list, words_of
+from tests.support.metrics import recorded_steps
 from tillhouse.llm.arrays import Ragged, bounds_of
 from tillhouse.llm.compact_windows import Agreements, compact_windows, join_intervals
 from tillhouse.llm.passage_dedup import PassageRule, remove_repeated_passages, similar_stretches
@@ -133,6 +134,21 @@ def test_earlier_quotes_however_many_hide_no_source_of_an_edited_repeat(spark):
     assert [[tuple(p.values()) for p in row["passages"]] for row in cut(spark, texts)] == expected
 
 
+def test_many_texts_that_nearly_match_shuffle_no_pairs_and_hide_no_source(spark, monkeypatch):
+    monkeypatch.setattr("tillhouse.llm.passage_dedup._BLOCK_TOKENS", 8192)
+    writer = Writer(7)
+    form = " {} ".join(writer.text(20) for _ in range(3))
+    # Two filled forms have 48 of 68 shingles in common, or 53 of 63 if one entry is the same.
+    texts = [form.format(f"a{n}", f"b{n}") for n in range(600)]
+    texts += [form.format(f"a{n}", f"c{n}") for n in range(0, 600, 15)]
+    with recorded_steps(spark) as steps:
+        rows = cut(spark, texts)
+    found = [[tuple(p.values()) for p in row["passages"]] for row in rows]
+    assert found == [[]] * 600 + [[(0, 62, n, 53 / 63)] for n in range(0, 600, 15)]
+    shuffled = [step.rows for step in steps if step.description.startswith("Exchange")]
+    assert max(shuffled) <= 62 * len(texts)
+
+
 def test_every_source_of_a_passage_holds_a_telling_token():
     chance, rule, matched = np.random.default_rng(0), PassageRule(shortest_words=14), 0
     for _ in range(300):

@@ -16,7 +16,8 @@ its min-hashes, so each shortest run that does so is hashed and joined to its ow
 What the earliest holders leave standing is then held against all other earlier documents. The
 stretches with enough shared min-hashes are indexed by every token, and each asks for the holders of
 its rarest ones, which no source can lack. They are tried in growing batches, until the stretch is
-cut or no holder is left.
+cut or no holder is left. Holders of the same tokens are packed into blocks, and a stretch travels
+once to each block that it needs, so no row is made for a pair of texts.
 """
 
 from __future__ import annotations
@@ -24,14 +25,16 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
+from itertools import repeat
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.llm.arrays import Ragged, mix, nest, ranges, unnest
+from tillhouse.llm.alignment import aligned_stretches
+from tillhouse.llm.arrays import Ragged, bounds_of, mix, nest, ranges, unnest
 from tillhouse.llm.compact_windows import (
     Agreements,
     compact_windows,
@@ -50,7 +53,7 @@ from tillhouse.llm.frames import (
     with_evidence,
     with_fields,
 )
-from tillhouse.llm.prefix_filter import telling_places
+from tillhouse.llm.prefix_filter import can_be_cut, telling_places
 from tillhouse.llm.words import SHINGLE_WORDS, Words, shingles
 from tillhouse.operators.bit_filter import possibly_among
 from tillhouse.operators.frames import greatest_value
@@ -59,6 +62,7 @@ from tillhouse.scratch import Scratch
 _PIECE_WORDS = 64
 _WHOLE_WINDOW = 0
 _BATCH_GROWTH = 16
+_BLOCK_TOKENS = 1 << 18
 _PROBE_FILTER_WORDS = 1 << 16
 _PASSAGE = "struct<first_word long, end_word long, source_id long, similarity double>"
 _PASSAGES = f"passages array<{_PASSAGE}>"
@@ -144,47 +148,9 @@ def similar_stretches(
     The tokens in common are taken as one stretch, which is split at its widest gap for as long as
     it is not similar enough, or that gap would take many new words with it.
     """
-    here, there = _counterparts(own, source, shift)
-    gaps = np.maximum(np.diff(here), np.abs(np.diff(there)))
-    fewest = rule.similarity * rule.shortest
-    pending = [(0, len(here))]
-    while pending:
-        low, high = pending.pop()
-        if high - low < fewest or here[high - 1] + 1 - here[low] < rule.shortest:
-            continue
-        start, end, inner = int(here[low]), int(here[high - 1]) + 1, gaps[low : high - 1]
-        theirs = source[there[low:high].min() : there[low:high].max() + 1]
-        widest = inner.max(initial=0)
-        if widest <= rule.shortest // 2 and len(theirs) >= fewest:
-            one, other = set(own[start:end].tolist()), set(theirs.tolist())
-            common = len(one & other)
-            similarity = common / (len(one) + len(other) - common)
-            if similarity >= rule.similarity:
-                yield start, end, similarity
-                continue
-        if widest > 1:
-            ties = np.flatnonzero(inner == widest)
-            middle = low + 1 + ties[len(ties) // 2]
-            pending += [(middle, high), (low, middle)]
-
-
-def _counterparts(own: np.ndarray, source: np.ndarray, shift: int) -> tuple[np.ndarray, np.ndarray]:
-    """The places of the tokens that `source` has too, and for each its place there.
-
-    Of several places, that is the one nearest to its own plus `shift`.
-    """
-    order = np.argsort(source, kind="stable")
-    ordered = source[order]
-    low = np.searchsorted(ordered, own)
-    here = np.flatnonzero(np.append(ordered, np.uint64(0))[low] == own)
-    low = low[here]
-    if not (ordered[1:] == ordered[:-1]).any():
-        return here, order[low]
-    high, expected = np.searchsorted(ordered, own[here], "right") - 1, here + shift
-    keys = (np.searchsorted(ordered, ordered) << 32) + order
-    at = np.searchsorted(keys, (low << 32) + expected)
-    before, after = order[np.clip(at - 1, low, high)], order[np.clip(at, low, high)]
-    return here, np.where(expected - before <= after - expected, before, after)
+    sides = (Ragged(tokens, np.array([0, len(tokens)])) for tokens in (own, source))
+    found = aligned_stretches(*sides, [(0, 0, shift)], rule.shortest, rule.similarity)
+    return (stretch[2:] for stretch in sorted(found))
 
 
 def _windows(texts: DataFrame, rule: PassageRule) -> DataFrame:
@@ -339,7 +305,7 @@ def _exact_repeats(runs: DataFrame, holders: DataFrame) -> DataFrame:
         .where("source_id < doc_id")
         .repartition("doc_id")
         .groupBy("doc_id", "checksum", "source_id")
-        .agg(F.sort_array(F.collect_set("start")).alias("starts"))
+        .agg(F.sort_array(F.array_distinct(F.collect_list("start"))).alias("starts"))
         .groupBy("doc_id")
         .agg(F.collect_list(F.struct("checksum", "source_id", "starts")).alias("repeats"))
     )
@@ -422,14 +388,17 @@ def _similar_passages(
 ) -> list[set[Passage]]:
     """For each text's tokens, the passages that resemble the excerpts of its candidates."""
     rows, (*numbers, excerpts) = unnest(candidates)
+    source_ids, starts, ends, shifts = (column.to_numpy() for column in numbers)
+    sizes = np.maximum(np.minimum(ends, own.sizes()[rows]) - starts, 0)
+    parts = Ragged(own.values[ranges(own.bounds[rows] + starts, sizes)], bounds_of(sizes))
     theirs = shingles(Words.of(excerpts).hashes, rule.shingle_words)
+    pairs = ((number, number, shift) for number, shift in enumerate(shifts.tolist()))
+    found = aligned_stretches(parts, theirs, pairs, rule.shortest, rule.similarity)
     passages = [set() for _ in range(len(own))]
-    listed = zip(rows.tolist(), *(column.to_numpy().tolist() for column in numbers))
-    for number, (row, source_id, start, end, shift) in enumerate(listed):
-        stretches = similar_stretches(own[row][start:end], theirs[number], shift, rule)
-        passages[row].update(
+    for number, _, low, high, similarity in found:
+        start, source_id = int(starts[number]), int(source_ids[number])
+        passages[rows[number]].add(
             Passage(start + low, start + high + rule.shingle_words - 1, source_id, similarity)
-            for low, high, similarity in stretches
         )
     return passages
 
@@ -465,13 +434,14 @@ def _hidden_passages(
     with Scratch(stretches.sparkSession) as bulky:
         counts = stored(bulky, _token_counts(stretches))
         unsettled = stored(scratch, _with_probes(_with_old_tokens(stretches, counts, rule), rule))
-    index, tried = None, 0
+    blocks, tried = None, 0
     while tried < (greatest_value(unsettled.select(F.inline("probes")), "holders") or 0):
-        if index is None:
-            index = stored(scratch, _probed_holders(stretches, unsettled))
+        if blocks is None:
+            blocks, directory = _holder_blocks(stretches, unsettled, scratch)
         batch_end = max(tried, 1) * _BATCH_GROWTH
-        batch = index.where(F.col("turn").between(tried, batch_end - 1))
-        found = stored(scratch, _passages_from(batch, unsettled, stretches, rule))
+        turns = range(tried, batch_end)
+        visits = stored(scratch, _visits(unsettled, directory, turns))
+        found = stored(scratch, _passages_from(blocks, visits, unsettled, turns, rule))
         yield found
         unsettled = stored(scratch, _still_unsettled(unsettled, found, batch_end, rule))
         tried = batch_end
@@ -488,12 +458,15 @@ def _still_unsettled(
 
 
 def _tokens(stretches: DataFrame) -> DataFrame:
-    return stretches.select("doc_id", *_STRETCH, F.posexplode("tokens").alias("place", "token"))
+    each = F.posexplode(F.arrays_zip("tokens", "standing")).alias("place", "each")
+    return stretches.select("doc_id", *_STRETCH, F.size("tokens").alias("size"), each).selectExpr(
+        "doc_id", *_STRETCH, "size", "place", "each.tokens AS token", "each.standing AS stands"
+    )
 
 
 def _token_counts(stretches: DataFrame) -> DataFrame:
     return (
-        _tokens(stretches)
+        stretches.select("doc_id", F.explode("tokens").alias("token"))
         .groupBy("token")
         .agg(F.min("doc_id").alias("earliest"), F.count("*").alias("holders"))
         .where("holders > 1")
@@ -501,16 +474,21 @@ def _token_counts(stretches: DataFrame) -> DataFrame:
 
 
 def _with_old_tokens(stretches: DataFrame, counts: DataFrame, rule: PassageRule) -> DataFrame:
-    """The stretches with standing tokens and with enough `old` ones, which earlier texts have."""
+    """The stretches with enough `old` tokens, which earlier texts have, and one of them standing.
+
+    Each is listed as one number: its holders times the stretch's size, plus its place.
+    """
     standing = stretches.where(F.array_contains("standing", True))
     old = (
         _tokens(standing)
         .join(counts.hint("merge"), "token")
         .where("earliest < doc_id")
+        .selectExpr(*_STRETCH, "stands", "holders * size + place AS old")
         .repartition(*_STRETCH)
         .groupBy(*_STRETCH)
-        .agg(F.collect_list(F.struct("place", "holders")).alias("old"))
-        .where(F.size("old") >= rule.similarity * rule.shortest)
+        .agg(F.collect_list("old").alias("old"), F.bool_or("stands").alias("stands"))
+        .where(F.col("stands") & (F.size("old") >= rule.similarity * rule.shortest))
+        .drop("stands")
     )
     return standing.join(old, _STRETCH).withColumn("cuts", F.array().cast(f"array<{_PASSAGE}>"))
 
@@ -525,16 +503,16 @@ def _with_probes(stretches: DataFrame, rule: PassageRule) -> DataFrame:
         old: pa.ListArray,
         cuts: pa.ListArray,
     ) -> tuple[list, list]:
-        left, probes = [], []
+        left, probes, limits = [], [], (rule.shortest, rule.similarity)
         listed = zip(starts.to_pylist(), Ragged.from_arrow(tokens, np.int64), _tuples(cuts))
         for row, (start, own, passages) in enumerate(listed):
             uncut, holders = standing[row].values.to_numpy(False), np.zeros(len(own), np.int64)
             for first, end, *_ in passages:
                 uncut[first - start : end - start - rule.shingle_words + 1] = False
-            places, counts = (field.to_numpy() for field in old[row].values.flatten())
+            counts, places = np.divmod(old[row].values.to_numpy(), len(own))
             holders[places], asked = counts, places[:0]
-            if uncut[places].any():
-                asked = telling_places(own, holders, uncut, rule.shortest, rule.similarity)
+            if uncut[places].any() and can_be_cut(own, holders > 0, uncut, *limits):
+                asked = telling_places(own, holders, uncut, *limits)
             left.append(uncut)
             probes.append(list(zip(own[asked].tolist(), asked.tolist(), holders[asked].tolist())))
         return left, probes
@@ -544,71 +522,150 @@ def _with_probes(stretches: DataFrame, rule: PassageRule) -> DataFrame:
     return with_fields(stretches, chosen).where("size(probes) > 0").drop("cuts")
 
 
-def _probed_holders(stretches: DataFrame, unsettled: DataFrame) -> DataFrame:
-    """Every holder of a probe, with a `turn` below the number of that token's holders."""
+def _luck() -> Column:
+    """A document's lot, from 0 to 1. Times the number of a token's holders it gives its turn."""
+    return F.pmod(F.xxhash64("doc_id"), F.lit(2**32)) / 2**32
+
+
+def _holder_blocks(
+    stretches: DataFrame, unsettled: DataFrame, scratch: Scratch
+) -> tuple[DataFrame, DataFrame]:
+    """Every holder of a probe in its `block`, and per token and block the turns of its holders.
+
+    Holders are laid out by the commonest and the least of their probed tokens, which keeps
+    relatives together. That order only saves visits: the directory is complete whatever it is.
+    """
     probes = unsettled.select(F.inline("probes")).select("token", "holders")
-    held = possibly_among(_tokens(stretches), probes, "token", _PROBE_FILTER_WORDS)
-    return held.join(probes.distinct().hint("rebalance"), "token").selectExpr(
-        "token",
-        "doc_id AS source_id",
-        "text_no AS source_no",
-        "start AS source_start",
-        "place AS source_place",
-        f"floor(pmod(xxhash64(doc_id), {2**32}) / {2**32} * holders) AS turn",
+    tokens = stretches.select(
+        "doc_id", *_STRETCH, F.size("tokens").alias("size"), F.explode("tokens").alias("token")
+    )
+    order = ["holders", "token", "luck", *_STRETCH]
+    filled = F.sum("size").over(Window.partitionBy("shelf").orderBy(*order)) - F.col("size")
+    block = F.shiftleft("shelf", 32) + F.floor(filled / _BLOCK_TOKENS)
+    turn = F.floor(F.col("luck") * F.col("holders"))
+    with Scratch(stretches.sparkSession) as bulky:
+        held = possibly_among(tokens, probes, "token", _PROBE_FILTER_WORDS)
+        held = stored(bulky, held.join(probes.distinct().hint("rebalance"), "token"))
+        held = held.withColumn("luck", _luck())
+        layout = stored(
+            bulky,
+            held.groupBy(*_STRETCH, "size", "luck")
+            .agg(F.max("holders").alias("holders"), F.min("token").alias("token"))
+            .repartitionByRange(*order)
+            .withColumn("shelf", F.spark_partition_id().cast("long"))
+            .select(*_STRETCH, block.alias("block")),
+        )
+        blocks = stretches.join(layout, _STRETCH).select(
+            "block", F.col("doc_id").alias("source_id"), _luck().alias("luck"), "tokens"
+        )
+        directory = (
+            held.join(layout, _STRETCH)
+            .groupBy("token", "block")
+            .agg(F.min(turn).alias("first_turn"), F.max(turn).alias("last_turn"))
+        )
+        return stored(scratch, blocks), stored(scratch, directory)
+
+
+def _visits(unsettled: DataFrame, directory: DataFrame, turns: range) -> DataFrame:
+    """Each unsettled stretch once with every `block` where its probes may have these turns."""
+    listed = (
+        directory.where((F.col("first_turn") < turns.stop) & (F.col("last_turn") >= turns.start))
+        .groupBy("token")
+        .agg(F.sort_array(F.collect_list("block")).alias("blocks"))
+    )
+    # Spark underrates the size of arrays and of what they unfold to; the hint rules out broadcasts.
+    return (
+        unsettled.select(*_STRETCH, F.size("standing").alias("size"), F.inline("probes"))
+        .where(F.col("holders") > turns.start)
+        .join(listed.hint("merge"), "token")
+        .repartition(*_STRETCH)
+        .groupBy(*_STRETCH, "size")
+        .agg(F.array_distinct(F.flatten(F.collect_set("blocks"))).alias("blocks"))
+        .select(*_STRETCH, "size", F.explode("blocks").alias("block"))
     )
 
 
 def _passages_from(
-    holders: DataFrame, unsettled: DataFrame, stretches: DataFrame, rule: PassageRule
+    blocks: DataFrame, visits: DataFrame, unsettled: DataFrame, turns: range, rule: PassageRule
 ) -> DataFrame:
-    """Per unsettled stretch, the `passages` with a standing token that these holders bear out."""
-
-    def verify(*columns: pa.Array) -> list[list]:
-        *numbers, standing, tokens, source_tokens = columns
-        own, theirs = (Ragged.from_arrow(side, np.uint64) for side in (tokens, source_tokens))
-        uncut, passages = Ragged.from_arrow(standing, bool), [[] for _ in range(len(own))]
-        common = _possibly_common(own, theirs)
-        is_close = Ragged(common.astype(int), own.bounds).sums() >= rule.similarity * rule.shortest
-        for row in np.flatnonzero(is_close & Ragged(common & uncut.values, own.bounds).sums()):
-            start, source_id, shift = (column[row].as_py() for column in numbers)
-            passages[row] = [
-                Passage(start + low, start + high + rule.shingle_words - 1, source_id, similarity)
-                for low, high, similarity in similar_stretches(own[row], theirs[row], shift, rule)
-                if uncut[row][low:high].any()
-            ]
-        return [passages]
-
-    source, shift = ["source_no", "source_start"], F.expr("source_place - place")
-    given = ("start", "source_id", "shift", "standing", "tokens", "source_tokens")
-    text = ["doc_id", "checksum", *_STRETCH]
-    sources = stretches.select(*_STRETCH, "tokens").toDF(*source, "source_tokens")
-    # Spark underrates the size of arrays and of what they unfold to; the hints rule out broadcasts.
-    return (
-        unsettled.select("doc_id", *_STRETCH, F.inline("probes"))
-        .join(holders.hint("merge"), "token")
-        .where("source_id < doc_id")
-        .groupBy(*_STRETCH, "source_id", *source, F.floor(shift / rule.shortest))
-        .agg(F.min(shift).alias("shift"))
-        .join(sources.hint("merge"), source)
+    """Per unsettled stretch, the `passages` with a standing token that these turns bear out.
+
+    The visitors of a block are dealt into tiles of about a block's size, so no group is large.
+    """
+    text, tile = ["doc_id", "checksum", *_STRETCH], ["block", "tile"]
+    kind = pa.struct(zip(Passage._fields, [*[pa.int64()] * 3, pa.float64()]))
+
+    def verify(visitors: pa.Table, holders: pa.Table) -> pa.Table:
+        own, theirs = (
+            Ragged.from_arrow(side["tokens"].combine_chunks(), np.int64)
+            for side in (visitors, holders)
+        )
+        standing = Ragged.from_arrow(visitors["standing"].combine_chunks(), bool).values
+        pairs = _probed_pairs(visitors, holders, theirs, turns, rule.shortest)
+        found = aligned_stretches(own, theirs, pairs, rule.shortest, rule.similarity, standing)
+        starts, source_ids = visitors["start"].to_pylist(), holders["source_id"].to_pylist()
+        earliest = {}
+        for row, source, low, high, similarity in found:
+            span = row, starts[row] + low, starts[row] + high + rule.shingle_words - 1
+            origin = source_ids[source], similarity
+            earliest[span] = min(origin, earliest.get(span, origin))
+        rows = pa.array([row for row, *_ in earliest], pa.int64())
+        passages = [(*span[1:], *origin) for span, origin in earliest.items()]
+        return visitors.select(text).take(rows).append_column("passage", pa.array(passages, kind))
+
+    schema = ", ".join([*(f"{name} long" for name in text), f"passage {_PASSAGE}"])
+    crowds = visits.groupBy("block").agg(F.ceil(F.sum("size") / _BLOCK_TOKENS).alias("tiles"))
+    visitors = (
+        visits.join(crowds, "block")
+        .withColumn("tile", F.pmod(F.xxhash64(*_STRETCH), "tiles"))
         .join(unsettled.hint("merge"), _STRETCH)
-        .select(*text, F.inline(batched(verify, _PASSAGES, *given)["passages"]))
-        .groupBy(*text, "first_word", "end_word")
-        .agg(F.min(F.struct(*Passage._fields)).alias("passage"))
+        .select(*tile, *text, "tokens", "standing", "probes")
+    )
+    holders = possibly_among(blocks, visits, "block", _PROBE_FILTER_WORDS)
+    holders = holders.join(crowds.hint("merge"), "block").selectExpr(
+        "block AS source_block",
+        "explode(sequence(0L, tiles - 1)) AS source_tile",
+        "source_id",
+        "luck",
+        "tokens",
+    )
+    return (
+        visitors.groupBy(*tile)
+        .cogroup(holders.groupBy("source_block", "source_tile"))
+        .applyInArrow(verify, schema)
+        .repartition(*_STRETCH)
+        .groupBy(*text, "passage.first_word", "passage.end_word")
+        .agg(F.min("passage").alias("passage"))
         .groupBy(*text)
         .agg(F.collect_list("passage").alias("passages"))
     )
 
 
-def _possibly_common(own: Ragged, theirs: Ragged) -> np.ndarray:
-    """True for every token of `own` that the same row of `theirs` has, and for few others."""
-    bits = len(theirs.values).bit_length() + 6
-    salts, held = mix(np.arange(len(own), dtype=np.uint64)), np.zeros(1 << bits, bool)
-
-    def slots(side: Ragged) -> np.ndarray:
-        return ((side.values ^ np.repeat(salts, side.sizes())) >> (64 - bits)).view(np.int64)
+def _probed_pairs(
+    visitors: pa.Table, holders: pa.Table, tokens: Ragged, turns: range, band: int
+) -> Iterator[tuple[int, int, int]]:
+    """The rows of a visitor and of an earlier holder of its probes whose turn it is, and a shift.
 
-    held[slots(theirs)] = True
-    return held[slots(own)]
+    A pair comes once for each `band` of shifts that its probes fall into, with the least of them.
+    """
+    order = np.argsort(tokens.values)
+    ordered, owners = tokens.values[order], tokens.owners()[order]
+    source_places = order - tokens.bounds[owners]
+    source_ids, luck = (holders[name].to_numpy()[owners] for name in ("source_id", "luck"))
+    for row, (doc_id, probes) in enumerate(zip(visitors["doc_id"].to_pylist(), visitors["probes"])):
+        asked, places, counts = (field.to_numpy() for field in probes.values.flatten())
+        low = np.searchsorted(ordered, asked)
+        sizes = np.searchsorted(ordered, asked, "right") - low
+        hits = ranges(low, sizes)
+        turn = luck[hits] * np.repeat(counts, sizes)
+        is_due = (source_ids[hits] < doc_id) & (turn >= turns.start) & (turn < turns.stop)
+        hits = hits[is_due]
+        shifts = source_places[hits] - np.repeat(places, sizes)[is_due]
+        keys = np.sort((owners[hits] << 32) + shifts)
+        sources = (keys + 2**31) >> 32
+        shifts = keys - (sources << 32)
+        is_least = np.diff(keys - shifts % band, prepend=-(2**32)) > 0
+        yield from zip(repeat(row), sources[is_least].tolist(), shifts[is_least].tolist())
 
 
 def _by_text(found: list[DataFrame]) -> DataFrame:

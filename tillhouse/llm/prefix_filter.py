@@ -38,3 +38,27 @@ def telling_places(
         range(len(places)), True, key=lambda taken: not len(in_reach(np.sort(places[taken:])))
     )
     return firsts[np.unique(kinds[places[:needed]])]
+
+
+def can_be_cut(
+    tokens: np.ndarray, old: np.ndarray, standing: np.ndarray, shortest: int, similarity: float
+) -> bool:
+    """Whether even a source with all `old` tokens could share a passage with a `standing` one.
+
+    Similarity counts a token once, so a long stutter of a common word makes up for no new token.
+    """
+    count, order = len(tokens), np.argsort(tokens, kind="stable")
+    same = tokens[order[:-1]] == tokens[order[1:]]
+    before, again = order[:-1][same], order[1:][same]
+    close = old[again] & (again - before < shortest)
+    gains = np.where(old, 1 - similarity, -similarity)
+    gains[again[close | ~old[again]]] = 0
+    credit = np.cumulative_sum(gains, include_initial=True)
+    # A close repeat does count for a passage that begins after the token's previous place.
+    opened, closed = (np.bincount(side[close] + 1, minlength=count + 1) for side in (before, again))
+    needed = credit - (1 - similarity) * np.cumsum(opened - closed)
+
+    firsts, uncut = np.flatnonzero(old), np.append(np.flatnonzero(standing), count)
+    lasts = np.maximum(firsts + shortest - 1, uncut[np.searchsorted(uncut, firsts)])
+    best = np.maximum.accumulate(np.append(credit[firsts + 1], -np.inf)[::-1])[::-1]
+    return bool((best[np.searchsorted(firsts, lasts)] >= needed[firsts] - 1e-3).any())
