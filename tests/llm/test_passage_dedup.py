@@ -149,6 +149,17 @@ def test_many_texts_that_nearly_match_shuffle_no_pairs_and_hide_no_source(spark,
     assert max(shuffled) <= 62 * len(texts)
 
 
+def test_long_texts_and_their_copies_shuffle_no_row_per_window_run_or_token(spark):
+    writer = Writer(8)
+    texts = [writer.text(5000) for _ in range(10)] * 2
+    with recorded_steps(spark) as steps:
+        rows = cut(spark, texts)
+    found = [[tuple(p.values()) for p in row["passages"]] for row in rows]
+    assert found == [[]] * 10 + [[(0, 5000, n, 1.0)] for n in range(10)]
+    shuffled = [step.rows for step in steps if step.description.startswith("Exchange")]
+    assert 0 < max(shuffled) <= 5000 * len(texts) / 50
+
+
 def test_every_source_of_a_passage_holds_a_telling_token():
     chance, rule, matched = np.random.default_rng(0), PassageRule(shortest_words=14), 0
     for _ in range(300):

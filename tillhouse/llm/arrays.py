@@ -24,6 +24,21 @@ def mix(values: np.ndarray) -> np.ndarray:
     return mixed
 
 
+def hash_order(hashes: np.ndarray) -> np.ndarray:
+    """The places of 64-bit hashes in ascending order.
+
+    Sorting them with their places in the low bits is several times faster than `argsort`, and
+    leaves only those to put right that agree in all other bits.
+    """
+    bits = len(hashes).bit_length()
+    numbered = np.sort(hashes >> bits << bits | np.arange(len(hashes), dtype=hashes.dtype))
+    order = numbered.view(np.int64) & 2**bits - 1
+    ordered = hashes[order]
+    if (ordered[1:] < ordered[:-1]).any():
+        return order[np.argsort(ordered, kind="stable")]
+    return order
+
+
 def bounds_of(sizes: np.ndarray) -> np.ndarray:
     """Where rows of these sizes begin when laid end to end, and where the last one ends."""
     return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])

@@ -13,7 +13,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from tillhouse.llm.arrays import Ragged, ranges
+from tillhouse.llm.arrays import Ragged
 
 _PLACE_BITS = 32
 _PLACES = np.uint64(2**_PLACE_BITS - 1)
@@ -46,16 +46,19 @@ def compact_windows(hashes: Ragged, shortest: int) -> Windows:
     """
     places = np.arange(len(hashes.values), dtype=np.uint64)
     lowest = _sliding_minimum(hashes.values & ~_PLACES | places, shortest)
-    lowest = lowest[ranges(hashes.bounds[:-1], np.maximum(hashes.sizes() - shortest + 1, 0))]
-    lowest = lowest[_changes(lowest)]
+    is_new = _changes(lowest)
+    is_new[hashes.bounds[:-1][hashes.sizes() >= shortest]] = True
+    starts = np.flatnonzero(is_new)
+    rows = np.searchsorted(hashes.bounds, starts, "right") - 1
+    in_one_row = starts + shortest <= hashes.bounds[rows + 1]
+    lowest, rows = lowest[starts[in_one_row]], rows[in_one_row]
     values, centres = lowest >> _PLACE_BITS, (lowest & _PLACES).view(np.int64)
-    rows = np.searchsorted(hashes.bounds, centres, "right") - 1
 
     begins = _changes(values) | _changes(rows)
     first, last = centres[begins], centres[np.roll(begins, -1)]
     values, rows = values[begins], rows[begins]
-    before = _nearest_smaller_before(values)
-    after = len(values) - 1 - _nearest_smaller_before(values[::-1])[::-1]
+    before = _nearest_smaller_before(values, rows)
+    after = len(values) - 1 - _nearest_smaller_before(values[::-1], rows[::-1])[::-1]
     left = np.maximum(np.append(last, -1)[before] + 1, hashes.bounds[rows])
     right = np.minimum(np.append(first, len(places))[after], hashes.bounds[rows + 1]) - 1
     return Windows(rows, left, first, last, right)
@@ -133,10 +136,10 @@ def _sliding_minimum(values: np.ndarray, length: int) -> np.ndarray:
     return values
 
 
-def _nearest_smaller_before(values: np.ndarray) -> np.ndarray:
+def _nearest_smaller_before(values: np.ndarray, rows: np.ndarray) -> np.ndarray:
     """The place of each value's nearest ancestor on the left, or -1, by pointer jumping."""
     unsettled = np.arange(len(values))
-    before = unsettled - 1
+    before = np.where(_changes(rows), -1, unsettled - 1)
     while len(unsettled):
         candidates = before[unsettled]
         unsettled = unsettled[(candidates >= 0) & (values[candidates] >= values[unsettled])]

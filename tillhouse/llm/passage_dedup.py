@@ -30,11 +30,12 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.llm.alignment import aligned_stretches
-from tillhouse.llm.arrays import Ragged, bounds_of, mix, nest, ranges, unnest
+from tillhouse.llm.arrays import Ragged, bounds_of, hash_order, mix, nest, ranges, unnest
 from tillhouse.llm.compact_windows import (
     Agreements,
     compact_windows,
@@ -54,6 +55,7 @@ from tillhouse.llm.frames import (
     with_fields,
 )
 from tillhouse.llm.prefix_filter import can_be_cut, telling_places
+from tillhouse.llm.shared_keys import Entries, Tallies, trace_shared_keys
 from tillhouse.llm.words import SHINGLE_WORDS, Words, shingles
 from tillhouse.operators.bit_filter import possibly_among
 from tillhouse.operators.frames import greatest_value
@@ -66,7 +68,9 @@ _BLOCK_TOKENS = 1 << 18
 _PROBE_FILTER_WORDS = 1 << 16
 _PASSAGE = "struct<first_word long, end_word long, source_id long, similarity double>"
 _PASSAGES = f"passages array<{_PASSAGE}>"
+_PROBES = "probes array<struct<token long, place int, holders long>>"
 _STRETCH = ["text_no", "start"]
+_MATCH = (np.int64, np.int32, np.int32, np.int32, np.int32)
 
 
 @dataclass(frozen=True)
@@ -113,17 +117,11 @@ def remove_repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule())
     texts = identified(docs)
     with Scratch(docs.sparkSession) as scratch:
         with Scratch(docs.sparkSession) as bulky:
-            windows = stored(bulky, _windows(texts, rule))
-            sources = stored(bulky, _earliest_of_shared(windows))
-            leads = stored(scratch, _leads(windows, sources, rule))
+            leads = stored(scratch, _leads(_window_matches(texts, rule, bulky), rule))
         with Scratch(docs.sparkSession) as bulky:
-            runs = stored(bulky, _shared_runs(leads, texts, rule))
-            holders = stored(bulky, _earliest_holders(runs))
-            repeats = stored(scratch, _exact_repeats(runs, holders))
+            repeats = stored(scratch, _exact_repeats(leads, texts, rule, bulky))
         candidates = _with_excerpts(leads.select("doc_id", F.inline("candidates")), texts)
-        with Scratch(docs.sparkSession) as bulky:
-            evidence = stored(bulky, candidates.join(repeats, "doc_id", "full"))
-            verified = stored(scratch, _verified(texts, leads, evidence, rule))
+        verified = stored(scratch, _verified(texts, leads, candidates, repeats, rule))
         stretches = verified.select("doc_id", "checksum", "text_no", F.inline("stretches"))
         found = [verified, *_hidden_passages(stretches, rule, scratch)]
         passages = stored(Scratch(docs.sparkSession), _by_text(found))
@@ -153,53 +151,52 @@ def similar_stretches(
     return (stretch[2:] for stretch in sorted(found))
 
 
-def _windows(texts: DataFrame, rule: PassageRule) -> DataFrame:
-    """Every compact window, with the starts of its subsequences counted from its centre.
+def _windows(texts: pa.Array, rule: PassageRule) -> Entries:
+    """Each compact window's signature, centre, way back to its first start, and further starts.
 
-    The low bits of a `signature` number its hash function, from 1. The windows of the first
+    The low bits of a signature number its hash function, from 1. The windows of the first
     function come once more under 0, signed by all their tokens.
     """
     seeds = mix(np.arange(1, rule.hashes + 1, dtype=np.uint64)) | np.uint64(1)
-
-    def describe(ids: np.ndarray, tokens: Ragged, function: int) -> Iterator[pa.RecordBatch]:
-        hashes = Ragged(tokens.values * seeds[function - 1], tokens.bounds)
-        windows = compact_windows(hashes, rule.shortest)
+    tokens, parts = shingles(Words.of(texts).hashes, rule.shingle_words), []
+    for function, seed in enumerate(seeds, 1):
+        windows = compact_windows(Ragged(tokens.values * seed, tokens.bounds), rule.shortest)
         first, last = windows.starts(rule.shortest)
-        places = {
-            "doc_id": ids[windows.row],
-            "centre": (windows.centre - tokens.bounds[windows.row]).astype(np.int32),
-            "first": (first - windows.centre).astype(np.int32),
-            "last": (last - windows.centre).astype(np.int32),
-        }
+        places = windows.centre - tokens.bounds[windows.row], windows.centre - first, last - first
         signed = {function: tokens.values[windows.centre]}
         if function == 1:
             running = np.cumulative_sum(tokens.values, include_initial=True)
             signed[_WHOLE_WINDOW] = running[last + rule.shortest] - running[first]
         for number, signatures in signed.items():
-            numbered = (signatures << rule.function_bits | number).view(np.int64)
-            yield pa.record_batch({"signature": numbered, **places})
+            parts.append((windows.row, signatures << rule.function_bits | number, *places))
+    rows, *fields = map(np.concatenate, zip(*parts))
+    return Entries(rows, fields).take(np.argsort(rows, kind="stable"))
 
-    def describe_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
-            tokens = shingles(Words.of(batch["text"]).hashes, rule.shingle_words)
-            for function in range(1, rule.hashes + 1):
-                yield from describe(batch["doc_id"].to_numpy(), tokens, function)
 
-    schema = "signature long, doc_id long, centre int, first int, last int"
-    return texts.mapInArrow(describe_all, schema)
+def _window_matches(texts: DataFrame, rule: PassageRule, scratch: Scratch) -> DataFrame:
+    """Per text, the packed `matches` of its shared windows with the earliest of their signature.
 
+    Each has that source, the first and the last start, the shift to the source, and the function.
+    """
 
-def _earliest_of_shared(windows: DataFrame) -> DataFrame:
-    earliest = F.min(F.struct("doc_id", "centre"))
-    return (
-        windows.groupBy("signature")
-        .agg(earliest.alias("earliest"), F.max("doc_id").alias("latest"))
-        .where("earliest.doc_id < latest")
-        .selectExpr("signature", "earliest.doc_id AS source_id", "earliest.centre AS source_centre")
-    )
+    def match(labels: pa.Table, windows: Entries, shared: np.ndarray, sources: Tallies) -> pa.Table:
+        rows, (signature, centre, before, more) = windows.take(shared)
+        first, function = centre - before, signature & 2**rule.function_bits - 1
+        fields = sources.earliest, first, first + more, sources.place - centre, function
+        return labels.append_column("matches", Entries(rows, fields).packed(len(labels), _MATCH))
+
+    return trace_shared_keys(
+        texts,
+        scratch,
+        labels=["doc_id"],
+        entries_of=lambda batch: _windows(batch["text"], rule),
+        kinds=(np.uint64, np.int32, np.int32, np.int32),
+        conclude=match,
+        schema="doc_id long, matches binary",
+    ).where("length(matches) > 0")
 
 
-def _leads(windows: DataFrame, sources: DataFrame, rule: PassageRule) -> DataFrame:
+def _leads(matched: DataFrame, rule: PassageRule) -> DataFrame:
     """Per `doc_id`, where to look for repeats.
 
     `candidates` are ranges of its tokens, each with the pieces of a source to hold them against.
@@ -210,9 +207,13 @@ def _leads(windows: DataFrame, sources: DataFrame, rule: PassageRule) -> DataFra
     margin = rule.shortest
 
     def follow(ids: pa.Array, matches: pa.ListArray) -> list[pa.Array]:
-        rows, fields = unnest(matches)
-        table = np.array([rows, *(field.to_numpy() for field in fields)], np.int64)
-        _, source, *_, function = table
+        text, fields = Entries.unpacked(matches.flatten(), _MATCH)
+        owners = np.repeat(np.arange(len(ids)), matches.value_lengths().to_numpy())
+        table = np.array([owners[text], *fields], np.int64)
+        if len(owners) > len(ids):
+            # A match that several texts under one id have counts once.
+            table = np.unique(table, axis=1)
+        rows, source, *_, function = table
         old, min_hashes = source < ids.to_numpy()[rows], function != _WHOLE_WINDOW
         return [
             agree(table[:, old], len(ids)),
@@ -248,67 +249,59 @@ def _leads(windows: DataFrame, sources: DataFrame, rule: PassageRule) -> DataFra
         }
         return nest(found.row, row_count, **columns)
 
-    match = F.expr(
-        "struct(source_id, centre + first, centre + last, source_centre - centre,"
-        f" signature & {2**rule.function_bits - 1})"
-    )
     fields = "source_id long, start long, end long, shift long, first_piece long, last_piece long"
     spans = "array<struct<start long, end long>>"
     leads = f"candidates array<struct<{fields}>>, shared {spans}, related {spans}, suspect {spans}"
     return (
-        windows.join(sources, "signature")
-        .select("doc_id", match.alias("match"))
-        .repartition("doc_id")
+        matched.repartition("doc_id")
         .groupBy("doc_id")
-        .agg(F.collect_set("match").alias("matches"))
+        .agg(F.collect_set("matches").alias("matches"))
         .select("doc_id", batched(follow, leads, "doc_id", "matches").alias("leads"))
         .select("doc_id", "leads.*")
     )
 
 
-def _shared_runs(leads: DataFrame, texts: DataFrame, rule: PassageRule) -> DataFrame:
-    """The hash of each `run` of the shortest length whose `start` is in a shared range."""
+def _exact_repeats(
+    leads: DataFrame, texts: DataFrame, rule: PassageRule, scratch: Scratch
+) -> DataFrame:
+    """Per `doc_id`, its `repeats`: for each text, the words that it shares with an earliest holder.
 
-    def hash_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
-            words = Words.of(batch["text"]).hashes
-            runs = shingles(words, rule.shortest_words)
-            rows, fields = unnest(batch["shared"])
-            start, end = (field.to_numpy() for field in fields)
-            # A range may stem from a longer text under the same id.
-            end = np.minimum(end, words.sizes()[rows] - rule.shortest_words + 1)
-            sizes = np.maximum(end - start, 0)
-            rows, starts = np.repeat(rows, sizes), ranges(start, sizes)
-            holders = {name: batch[name].take(rows) for name in ("doc_id", "checksum")}
-            hashes = runs.values[runs.bounds[rows] + starts].view(np.int64)
-            yield pa.record_batch({"run": hashes, **holders, "start": starts.astype(np.int32)})
+    Every run of the shortest length that starts in a shared range is hashed and traced. Runs are
+    joined where they follow each other with one source.
+    """
 
+    def hash_runs(batch: pa.RecordBatch) -> Entries:
+        words = Words.of(batch["text"]).hashes
+        runs = shingles(words, rule.shortest_words)
+        rows, fields = unnest(batch["shared"])
+        start, end = (field.to_numpy() for field in fields)
+        # A range may stem from a longer text under the same id.
+        end = np.minimum(end, words.sizes()[rows] - rule.shortest_words + 1)
+        sizes = np.maximum(end - start, 0)
+        rows, starts = np.repeat(rows, sizes), ranges(start, sizes)
+        return Entries(rows, [runs.values[runs.bounds[rows] + starts], starts])
+
+    def join(labels: pa.Table, runs: Entries, shared: np.ndarray, holders: Tallies) -> pa.Table:
+        is_old = holders.earliest < labels["doc_id"].to_numpy()[runs.rows[shared]]
+        (rows, (_, starts)), sources = runs.take(shared[is_old]), holders.earliest[is_old]
+        begins = np.ones(len(rows), bool)
+        begins[1:] = (np.diff(rows) > 0) | (np.diff(starts) > 1) | (sources[1:] != sources[:-1])
+        columns = starts[begins], starts[np.roll(begins, -1)] + rule.shortest_words, sources[begins]
+        return pa.table([*labels.take(rows[begins]).columns, *columns], ["doc_id", *passage])
+
+    passage = ["checksum", "first_word", "end_word", "source_id"]
     wanted = leads.where("size(shared) > 0").select("doc_id", "shared")
     holding = possibly_among(texts, wanted, "doc_id").join(wanted, "doc_id")
-    schema = "run long, doc_id long, checksum long, start int"
-    return holding.withColumn("checksum", text_checksum()).mapInArrow(hash_runs, schema)
-
-
-def _earliest_holders(runs: DataFrame) -> DataFrame:
-    return (
-        runs.groupBy("run")
-        .agg(F.min("doc_id").alias("source_id"), F.max("doc_id").alias("latest"))
-        .where("source_id < latest")
-        .drop("latest")
-    )
-
-
-def _exact_repeats(runs: DataFrame, holders: DataFrame) -> DataFrame:
-    """Per `doc_id`, its `repeats`: for each text and source, the `starts` of the source's runs."""
-    return (
-        runs.join(holders, "run")
-        .where("source_id < doc_id")
-        .repartition("doc_id")
-        .groupBy("doc_id", "checksum", "source_id")
-        .agg(F.sort_array(F.array_distinct(F.collect_list("start"))).alias("starts"))
-        .groupBy("doc_id")
-        .agg(F.collect_list(F.struct("checksum", "source_id", "starts")).alias("repeats"))
+    repeats = trace_shared_keys(
+        holding.withColumn("checksum", text_checksum()),
+        scratch,
+        labels=["doc_id", "checksum"],
+        entries_of=hash_runs,
+        kinds=(np.uint64, np.int32),
+        conclude=join,
+        schema="doc_id long, checksum long, first_word int, end_word int, source_id long",
     )
+    return repeats.groupBy("doc_id").agg(F.collect_set(F.struct(*passage)).alias("repeats"))
 
 
 def _with_excerpts(candidates: DataFrame, texts: DataFrame) -> DataFrame:
@@ -346,7 +339,7 @@ def _with_excerpts(candidates: DataFrame, texts: DataFrame) -> DataFrame:
 
 
 def _verified(
-    texts: DataFrame, leads: DataFrame, evidence: DataFrame, rule: PassageRule
+    texts: DataFrame, leads: DataFrame, candidates: DataFrame, repeats: DataFrame, rule: PassageRule
 ) -> DataFrame:
     """Per text, the `passages` that the evidence bears out, and its related `stretches`.
 
@@ -364,7 +357,7 @@ def _verified(
         words = Words.of(contents).hashes
         tokens = shingles(words, rule.shingle_words)
         passages, stretches = _similar_passages(tokens, candidates, rule), []
-        repeated = _exact_passages(checksums, repeats, rule)
+        repeated = _exact_passages(checksums, repeats)
         listed = zip(passages, repeated, _tuples(related), _tuples(suspect))
         for row, (found, exact, spans, doubts) in enumerate(listed):
             found.update(_not_yet_traced(found, exact, len(words[row])))
@@ -376,7 +369,8 @@ def _verified(
     given = ("text", "checksum", "candidates", "repeats", "related", "suspect")
     return (
         texts.join(wanted.select("doc_id", "related", "suspect"), "doc_id")
-        .join(evidence, "doc_id", "left")
+        .join(candidates.hint("merge"), "doc_id", "left")
+        .join(repeats, "doc_id", "left")
         .withColumn("checksum", text_checksum())
         .withColumn("found", batched(verify, f"{_PASSAGES}, stretches array<{stretch}>", *given))
         .select("doc_id", "checksum", F.monotonically_increasing_id().alias("text_no"), "found.*")
@@ -432,8 +426,7 @@ def _hidden_passages(
     first few. Only a stretch that nearly matches many sources, and none fully, meets all of them.
     """
     with Scratch(stretches.sparkSession) as bulky:
-        counts = stored(bulky, _token_counts(stretches))
-        unsettled = stored(scratch, _with_probes(_with_old_tokens(stretches, counts, rule), rule))
+        unsettled = stored(scratch, _unsettled(stretches, rule, bulky))
     blocks, tried = None, 0
     while tried < (greatest_value(unsettled.select(F.inline("probes")), "holders") or 0):
         if blocks is None:
@@ -457,40 +450,46 @@ def _still_unsettled(
     return untouched.unionByName(_with_probes(waiting.join(cuts, _STRETCH), rule))
 
 
-def _tokens(stretches: DataFrame) -> DataFrame:
-    each = F.posexplode(F.arrays_zip("tokens", "standing")).alias("place", "each")
-    return stretches.select("doc_id", *_STRETCH, F.size("tokens").alias("size"), each).selectExpr(
-        "doc_id", *_STRETCH, "size", "place", "each.tokens AS token", "each.standing AS stands"
-    )
-
-
-def _token_counts(stretches: DataFrame) -> DataFrame:
-    return (
-        stretches.select("doc_id", F.explode("tokens").alias("token"))
-        .groupBy("token")
-        .agg(F.min("doc_id").alias("earliest"), F.count("*").alias("holders"))
-        .where("holders > 1")
-    )
-
+def _unsettled(stretches: DataFrame, rule: PassageRule, scratch: Scratch) -> DataFrame:
+    """The stretches that may lose standing tokens, with the `probes` for their sources.
 
-def _with_old_tokens(stretches: DataFrame, counts: DataFrame, rule: PassageRule) -> DataFrame:
-    """The stretches with enough `old` tokens, which earlier texts have, and one of them standing.
-
-    Each is listed as one number: its holders times the stretch's size, plus its place.
+    Each `old` token, which earlier texts have, is listed as one number: its holders times the
+    stretch's size, plus its place.
     """
-    standing = stretches.where(F.array_contains("standing", True))
-    old = (
-        _tokens(standing)
-        .join(counts.hint("merge"), "token")
-        .where("earliest < doc_id")
-        .selectExpr(*_STRETCH, "stands", "holders * size + place AS old")
-        .repartition(*_STRETCH)
-        .groupBy(*_STRETCH)
-        .agg(F.collect_list("old").alias("old"), F.bool_or("stands").alias("stands"))
-        .where(F.col("stands") & (F.size("old") >= rule.similarity * rule.shortest))
-        .drop("stands")
+
+    def list_tokens(batch: pa.RecordBatch) -> Entries:
+        tokens = Ragged.from_arrow(batch["tokens"], np.uint64)
+        standing = Ragged.from_arrow(batch["standing"], bool)
+        return Entries(tokens.owners(), [tokens.values, ranges(0, tokens.sizes()), standing.values])
+
+    def probe(labels: pa.Table, entries: Entries, shared: np.ndarray, holders: Tallies) -> pa.Table:
+        rows, (tokens, places, standing) = entries
+        is_old = holders.earliest < labels["doc_id"].to_numpy()[rows[shared]]
+        at, bounds = shared[is_old], np.searchsorted(rows, np.arange(len(labels) + 1))
+        numbers = holders.times[is_old] * np.diff(bounds)[rows[at]] + places[at]
+        old = Ragged(numbers, np.searchsorted(at, bounds))
+        is_enough = old.sizes() >= rule.similarity * rule.shortest
+        left = (
+            labels.append_column("tokens", Ragged(tokens, bounds).to_arrow())
+            .append_column("standing", Ragged(standing, bounds).to_arrow())
+            .append_column("old", old.to_arrow())
+            .filter(is_enough & (old.where(standing[at]).sizes() > 0))
+        )
+        given = (left[name].combine_chunks() for name in ("tokens", "standing", "old"))
+        probes = _probes(*map(Ragged.from_arrow, given, (np.int64, bool, np.int64)), rule)
+        return left.append_column("probes", probes).filter(probes.value_lengths().to_numpy() > 0)
+
+    text = ["doc_id", "checksum", *_STRETCH]
+    lists = f"tokens array<long>, standing array<boolean>, old array<long>, {_PROBES}"
+    return trace_shared_keys(
+        stretches,
+        scratch,
+        labels=text,
+        entries_of=list_tokens,
+        kinds=(np.uint64, np.int32, np.bool_),
+        conclude=probe,
+        schema=", ".join([*(f"{name} long" for name in text), lists]),
     )
-    return standing.join(old, _STRETCH).withColumn("cuts", F.array().cast(f"array<{_PASSAGE}>"))
 
 
 def _with_probes(stretches: DataFrame, rule: PassageRule) -> DataFrame:
@@ -502,26 +501,35 @@ def _with_probes(stretches: DataFrame, rule: PassageRule) -> DataFrame:
         standing: pa.ListArray,
         old: pa.ListArray,
         cuts: pa.ListArray,
-    ) -> tuple[list, list]:
-        left, probes, limits = [], [], (rule.shortest, rule.similarity)
-        listed = zip(starts.to_pylist(), Ragged.from_arrow(tokens, np.int64), _tuples(cuts))
-        for row, (start, own, passages) in enumerate(listed):
-            uncut, holders = standing[row].values.to_numpy(False), np.zeros(len(own), np.int64)
+    ) -> tuple[pa.ListArray, pa.ListArray]:
+        own, known = Ragged.from_arrow(tokens, np.int64), Ragged.from_arrow(old, np.int64)
+        uncut = Ragged.from_arrow(standing, bool)
+        for row, (start, passages) in enumerate(zip(starts.to_pylist(), _tuples(cuts))):
             for first, end, *_ in passages:
-                uncut[first - start : end - start - rule.shingle_words + 1] = False
-            counts, places = np.divmod(old[row].values.to_numpy(), len(own))
-            holders[places], asked = counts, places[:0]
-            if uncut[places].any() and can_be_cut(own, holders > 0, uncut, *limits):
-                asked = telling_places(own, holders, uncut, *limits)
-            left.append(uncut)
-            probes.append(list(zip(own[asked].tolist(), asked.tolist(), holders[asked].tolist())))
-        return left, probes
-
-    fields = "standing array<boolean>, probes array<struct<token long, place int, holders long>>"
+                uncut[row][first - start : end - start - rule.shingle_words + 1] = False
+        return uncut.to_arrow(), _probes(own, uncut, known, rule)
+
+    fields = f"standing array<boolean>, {_PROBES}"
     chosen = batched(choose, fields, "start", "tokens", "standing", "old", "cuts")
     return with_fields(stretches, chosen).where("size(probes) > 0").drop("cuts")
 
 
+def _probes(tokens: Ragged, standing: Ragged, old: Ragged, rule: PassageRule) -> pa.ListArray:
+    """For each stretch, the tokens of which any source that cuts a standing one must hold one."""
+    limits = rule.shortest, rule.similarity
+    counted = Ragged(np.zeros(len(tokens.values), np.int64), tokens.bounds)
+    asked = [np.empty(0, np.int64)]
+    for row, (own, uncut, numbers, holders) in enumerate(zip(tokens, standing, old, counted)):
+        counts, places = np.divmod(numbers, len(own))
+        holders[places] = counts
+        if uncut[places].any() and can_be_cut(own, holders > 0, uncut, *limits):
+            asked.append(tokens.bounds[row] + telling_places(own, holders, uncut, *limits))
+    at = np.concatenate(asked)
+    rows = np.searchsorted(tokens.bounds, at, "right") - 1
+    place = (at - tokens.bounds[rows]).astype(np.int32)
+    return nest(rows, len(tokens), token=tokens.values[at], place=place, holders=counted.values[at])
+
+
 def _luck() -> Column:
     """A document's lot, from 0 to 1. Times the number of a token's holders it gives its turn."""
     return F.pmod(F.xxhash64("doc_id"), F.lit(2**32)) / 2**32
@@ -596,12 +604,13 @@ def _passages_from(
     kind = pa.struct(zip(Passage._fields, [*[pa.int64()] * 3, pa.float64()]))
 
     def verify(visitors: pa.Table, holders: pa.Table) -> pa.Table:
+        holders, is_due = _due_holders(visitors, holders, turns)
         own, theirs = (
             Ragged.from_arrow(side["tokens"].combine_chunks(), np.int64)
             for side in (visitors, holders)
         )
         standing = Ragged.from_arrow(visitors["standing"].combine_chunks(), bool).values
-        pairs = _probed_pairs(visitors, holders, theirs, turns, rule.shortest)
+        pairs = _probed_pairs(visitors, holders, theirs, is_due, rule.shortest)
         found = aligned_stretches(own, theirs, pairs, rule.shortest, rule.similarity, standing)
         starts, source_ids = visitors["start"].to_pylist(), holders["source_id"].to_pylist()
         earliest = {}
@@ -641,26 +650,39 @@ def _passages_from(
     )
 
 
+def _due_holders(
+    visitors: pa.Table, holders: pa.Table, turns: range
+) -> tuple[pa.Table, np.ndarray]:
+    """The holders whose turn it is for a visitor's probe, and which of their tokens those are."""
+    _, (asked, _, counts) = unnest(visitors["probes"].combine_chunks())
+    tokens = Ragged.from_arrow(holders["tokens"].combine_chunks(), np.int64)
+    probe = pc.index_in(tokens.values, asked).fill_null(-1).to_numpy()
+    is_due = probe >= 0
+    turn = holders["luck"].to_numpy()[tokens.owners()[is_due]] * counts.to_numpy()[probe[is_due]]
+    is_due[probe >= 0] = (turn >= turns.start) & (turn < turns.stop)
+    has_turn = tokens.where(is_due).sizes() > 0
+    return holders.filter(has_turn), is_due[np.repeat(has_turn, tokens.sizes())]
+
+
 def _probed_pairs(
-    visitors: pa.Table, holders: pa.Table, tokens: Ragged, turns: range, band: int
+    visitors: pa.Table, holders: pa.Table, tokens: Ragged, is_due: np.ndarray, band: int
 ) -> Iterator[tuple[int, int, int]]:
     """The rows of a visitor and of an earlier holder of its probes whose turn it is, and a shift.
 
     A pair comes once for each `band` of shifts that its probes fall into, with the least of them.
     """
-    order = np.argsort(tokens.values)
+    order = np.flatnonzero(is_due)[hash_order(tokens.values[is_due])]
     ordered, owners = tokens.values[order], tokens.owners()[order]
     source_places = order - tokens.bounds[owners]
-    source_ids, luck = (holders[name].to_numpy()[owners] for name in ("source_id", "luck"))
+    source_ids = holders["source_id"].to_numpy()[owners]
     for row, (doc_id, probes) in enumerate(zip(visitors["doc_id"].to_pylist(), visitors["probes"])):
-        asked, places, counts = (field.to_numpy() for field in probes.values.flatten())
+        asked, places, _ = (field.to_numpy() for field in probes.values.flatten())
         low = np.searchsorted(ordered, asked)
         sizes = np.searchsorted(ordered, asked, "right") - low
         hits = ranges(low, sizes)
-        turn = luck[hits] * np.repeat(counts, sizes)
-        is_due = (source_ids[hits] < doc_id) & (turn >= turns.start) & (turn < turns.stop)
-        hits = hits[is_due]
-        shifts = source_places[hits] - np.repeat(places, sizes)[is_due]
+        is_earlier = source_ids[hits] < doc_id
+        hits = hits[is_earlier]
+        shifts = source_places[hits] - np.repeat(places, sizes)[is_earlier]
         keys = np.sort((owners[hits] << 32) + shifts)
         sources = (keys + 2**31) >> 32
         shifts = keys - (sources << 32)
@@ -696,18 +718,12 @@ def _tuples(lists: pa.ListArray) -> list[list[tuple]]:
     return listed
 
 
-def _exact_passages(
-    checksums: pa.Array, repeats: pa.ListArray, rule: PassageRule
-) -> list[list[Passage]]:
-    """For each text, its repeated runs, joined where they follow each other with one source."""
-    rows, (holders, sources, starts) = unnest(repeats)
-    sources, starts = sources.to_pylist(), Ragged.from_arrow(starts, np.int32)
-    passages = [[] for _ in range(len(checksums))]
-    for number in np.flatnonzero(holders.to_numpy() == checksums.to_numpy()[rows]):
-        for joined in np.split(starts[number], np.flatnonzero(np.diff(starts[number]) > 1) + 1):
-            first, end = int(joined[0]), int(joined[-1]) + rule.shortest_words
-            passages[rows[number]].append(Passage(first, end, sources[number], 1.0))
-    return passages
+def _exact_passages(checksums: pa.Array, repeats: pa.ListArray) -> list[list[Passage]]:
+    """For each text, those of the repeats under its id that are its own."""
+    return [
+        [Passage(*passage, 1.0) for holder, *passage in listed if holder == checksum]
+        for checksum, listed in zip(checksums.to_pylist(), _tuples(repeats))
+    ]
 
 
 def _not_yet_traced(known: set[Passage], others: list[Passage], n_words: int) -> list[Passage]:
